@@ -58,7 +58,7 @@ class HotKeys:
         """
         if self._is_small or not spread_by or fits_broadcast(few) or not self.salts:
             return many, few, []
-        salt = f"_salt_{len(many.columns)}"
+        salt = f"_salt_{sum(name.startswith('_salt_') for name in many.columns)}"
         count = self._salt_count(F.col(key))
         return (
             many.withColumn(salt, F.pmod(F.hash(*spread_by), count)),

@@ -91,6 +91,7 @@ class EdgeSuggester:
             related,
             **{name: f"avg(if(relation = '{name}', nvl(exists, 0), NULL))" for name in _RELATIONS},
         )
-        rates = " ".join(f"WHEN '{name}' THEN {learned.metrics[name] or 0.0!r}D" for name in _RELATIONS)
+        self.rates = {name: rate or 0.0 for name, rate in learned.metrics.items()}
+        rates = " ".join(f"WHEN '{name}' THEN {rate!r}D" for name, rate in self.rates.items())
         either = f"1 - (1 - popularity) * (1 - CASE relation {rates} END)"
         return learned.frame.selectExpr("src", "dst", f"{either} AS score")
