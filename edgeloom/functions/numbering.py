@@ -1,4 +1,4 @@
-"""Consecutive row numbers over a whole table, without passing it through one task."""
+"""Sorting and numbering a whole table, without passing it through one task."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,14 @@ from edgeloom.plans.workspace import materialize
 _ROW_BITS = 33
 
 
+def largest_first(frame: DataFrame, measure: str, *keys: str) -> DataFrame:
+    """Sort by a measure that many rows may share, such as a degree of 1.
+
+    Equal sort values all go to one task, so ties are broken by ``keys`` and then by partition.
+    """
+    return frame.orderBy(F.desc(measure), *keys, F.spark_partition_id())
+
+
 def number_rows(
     frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:

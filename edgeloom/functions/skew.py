@@ -8,7 +8,6 @@ balance, so the search for hot keys is skipped and the join is a plain one.
 import math
 from collections.abc import Sequence
 from functools import cached_property
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,43 +24,56 @@ _MIN_SAMPLE_SHARE = 0.001
 
 
 class HotKeys:
-    """The values of one column that would fill half a shuffle partition on their own."""
+    """The values of a key that would fill half a shuffle partition on their own."""
 
-    def __init__(self, frame: DataFrame, column: str) -> None:
+    def __init__(self, frame: DataFrame, *keys: str) -> None:
         self._frame = frame
-        self._column = column
+        self._keys = keys
 
     @cached_property
-    def salts(self) -> dict[Any, int]:
-        """The number of salts for each hot value, estimated from a sample on first use."""
+    def salts(self) -> dict[int, int]:
+        """The number of salts per hash of a hot value, estimated from a sample on first use."""
         if self._is_small:
             return {}
-        share = min(1.0, max(_MIN_SAMPLE_SHARE, _SAMPLE_BYTES / (estimated_bytes(self._frame) + 1)))
-        sample = self._frame.select(F.col(self._column).alias("key")).sample(share, seed=0)
-        counts = sample.rollup("key").agg(F.expr("count(1) AS n"), F.expr("grouping(key) AS whole"))
-        top = counts.orderBy(F.desc("whole"), F.desc("n")).take(MAX_HOT_KEYS + 1)
-        partitions = shuffle_partitions(self._frame.sparkSession)
-        filled = {
-            row.key: partitions * row.n / top[0].n
-            for row in top[1:]
-            if row.n >= MIN_HOT_ROWS * share
+        share = _SAMPLE_BYTES / max(estimated_bytes(self._frame), _SAMPLE_BYTES)
+        share = max(share, _MIN_SAMPLE_SHARE)
+        sample = self._frame.select(F.xxhash64(*self._keys).alias("key")).sample(share, seed=0)
+        counts = sample.rollup("key").agg(F.expr("count(1) AS n"))
+        # The row without a key is the size of the whole sample.
+        top = dict(counts.orderBy(F.desc("n"), "key").take(MAX_HOT_KEYS + 1))
+        partition_rows = top.pop(None, 0) / shuffle_partitions(self._frame.sparkSession)
+        return {
+            key: math.ceil(_SALTS_PER_PARTITION * rows / partition_rows)
+            for key, rows in top.items()
+            if rows > max(partition_rows / 2, MIN_HOT_ROWS * share)
         }
-        return {key: math.ceil(n * _SALTS_PER_PARTITION) for key, n in filled.items() if n > 0.5}
+
+    def salt_count(self, *keys: str) -> Column:
+        """Return the number of salts for the value in these columns: 1 unless it is hot."""
+        if not self.salts:
+            return F.lit(1)
+        key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+        hashes = ", ".join(f"{value}L" for value in self.salts)
+        entries = ", ".join(f"{value}L, {salts}" for value, salts in self.salts.items())
+        return F.expr(f"if({key} IN ({hashes}), map({entries})[{key}], 1)")
 
     def split(
-        self, many: DataFrame, few: DataFrame, key: str, spread_by: Sequence[str]
+        self, many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
     ) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Salt both sides of a join on ``key``. Return them and the columns to add to the key.
+        """Salt both sides of a join on ``keys``. Return them and the columns to add to the keys.
 
-        ``many`` is the side that holds the hot values. Its salt is a hash of ``spread_by``, so a
-        retried task sends each row to the same place as before.
+        ``many`` is the side that holds the hot values. Its salt comes from ``spread_by`` and from
+        the row's partition, which also separates identical rows. Both are the same when a task is
+        retried, so every row goes where it went before.
         """
-        if self._is_small or not spread_by or fits_broadcast(few) or not self.salts:
+        if self._is_small or fits_broadcast(few) or not self.salts:
             return many, few, []
+        if any(many.schema[key].dataType != few.schema[key].dataType for key in keys):
+            raise TypeError(f"both sides must have the same types for {list(keys)}")
         salt = f"_salt_{sum(name.startswith('_salt_') for name in many.columns)}"
-        count = self._salt_count(F.col(key))
+        count = self.salt_count(*keys)
         return (
-            many.withColumn(salt, F.pmod(F.hash(*spread_by), count)),
+            many.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *spread_by), count)),
             few.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1))),
             [salt],
         )
@@ -70,19 +82,11 @@ class HotKeys:
     def _is_small(self) -> bool:
         return fits_broadcast(self._frame)
 
-    def _salt_count(self, key: Column) -> Column:
-        count = F.when(key.isNull(), self.salts.get(None, 1))
-        values = {value: salts for value, salts in self.salts.items() if value is not None}
-        if values:
-            lookup = F.create_map(*[F.lit(item) for entry in values.items() for item in entry])
-            count = count.when(key.isin(list(values)), lookup[key])
-        return count.otherwise(1)
-
 
 def salted_join(
     many: DataFrame,
     few: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     *,
     hot: HotKeys | None = None,
@@ -95,10 +99,10 @@ def salted_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    if spread_by is None:
-        spread_by = [column for column in many.columns if column != key]
-    many, few, salt = (hot or HotKeys(many, key)).split(many, few, key, spread_by)
-    joined = many.join(few, [key, *salt], how)
+    keys = [on] if isinstance(on, str) else list(on)
+    spread_by = many.columns if spread_by is None else spread_by
+    many, few, salt = (hot or HotKeys(many, *keys)).split(many, few, keys, spread_by)
+    joined = many.join(few, keys + salt, how)
     return joined.drop(*salt) if salt else joined
 
 
@@ -129,9 +133,11 @@ class Hubs:
         return kept.selectExpr(*[f"`{column}`" for column in edges.columns])
 
 
-def chain_join(first: DataFrame, second: DataFrame, first_hot: HotKeys, second_hot: HotKeys) -> DataFrame:
+def chain_join(
+    first: DataFrame, second: DataFrame, first_hot: HotKeys, second_hot: HotKeys
+) -> DataFrame:
     """Join ``first(src, via, ...)`` to ``second(via, dst, ...)``; ``via`` may be hot in either."""
-    first, second, first_salt = first_hot.split(first, second, "via", ["src"])
-    second, first, second_salt = second_hot.split(second, first, "via", ["dst"])
+    first, second, first_salt = first_hot.split(first, second, ["via"], ["src"])
+    second, first, second_salt = second_hot.split(second, first, ["via"], ["dst"])
     salts = first_salt + second_salt
     return first.join(second, ["via", *salts]).drop(*salts)

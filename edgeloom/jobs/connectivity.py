@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.functions.numbering import largest_first
 from edgeloom.functions.skew import salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.components import connected_components, lone_vertices
@@ -28,7 +29,7 @@ def course_connectivity_report(
     members = store.resume("components", stamp, lambda: connected_components(graph))
     connected = graph.drop_isolated_vertices()
     store.write_all(
-        component_sizes=group_sizes(members, "component").orderBy(F.desc("size")),
+        component_sizes=largest_first(group_sizes(members, "component"), "size", "component"),
         lone_courses=graph.annotate(lone_vertices(graph)),
         vertices=connected.vertices,
         edges=connected.edges,
@@ -42,7 +43,7 @@ def course_connectivity_report(
 def component_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """Count the courses in each weak component, largest first."""
     members = connected_components(course_graph(spark, source))
-    return group_sizes(members, "component").orderBy(F.desc("size"))
+    return largest_first(group_sizes(members, "component"), "size", "component")
 
 
 def singleton_components(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,7 +81,7 @@ def strong_component_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """Count each strong component's courses and inner edges; an acyclic catalog has no such edge."""
     graph = course_graph(spark, source)
     profiles = group_profiles(graph, strongly_connected_components(graph), "component")
-    return profiles.drop("outer_edges").orderBy(F.desc("size"))
+    return largest_first(profiles.drop("outer_edges"), "size", "component")
 
 
 def condensation_graph(spark: SparkSession, source: Source) -> DataFrame:

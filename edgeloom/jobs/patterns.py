@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from edgeloom.operators import triangles
 from edgeloom.operators.motif_counts import WalkCounter
 from edgeloom.operators.motifs import chain, cycle, find, flatten
+from edgeloom.plans.concurrency import run_together
 from edgeloom.plans.levels import union_all
+from edgeloom.plans.workspace import materialize
 from edgeloom.sources.tables import Source, chain_graph, course_graph
 
 FINAL_COURSE = "HYDR 690"
@@ -87,13 +89,18 @@ def prerequisite_pattern_audit(
     """Count the catalog's chains and short cycles, and the courses at which they end."""
     graph = course_graph(spark, source)
     counter = WalkCounter(graph)
-    chains = counter.chains(max_edges=5)
+    chains, pairs, circles = run_together(
+        spark,
+        lambda: counter.chains(max_edges=5),
+        lambda: materialize(counter.cycles(2)),
+        lambda: materialize(counter.cycles(3)),
+    )
     targets = graph.vertices.where(F.col("code") == code)
     named_counts = {
         "concat('chain', length + 1)": chains,
         "'chain5_to_target'": chains.where("length = 4").join(targets, "id", "semi"),
-        "'cycle2'": counter.cycles(2),
-        "'cycle3'": counter.cycles(3),
+        "'cycle2'": pairs,
+        "'cycle3'": circles,
     }
     per_course = [
         counts.selectExpr(f"{name} AS pattern", "matches") for name, counts in named_counts.items()

@@ -12,6 +12,7 @@ from edgeloom.models.links import EdgeSuggester
 from edgeloom.models.next_state import predict_next_states, with_previous_state
 from edgeloom.models.scoring import accuracy_report
 from edgeloom.operators.edge_lists import directed_pairs
+from edgeloom.plans.concurrency import run_together
 from edgeloom.plans.workspace import materialize
 from edgeloom.sources.store import TableStore
 from edgeloom.sources.tables import Source, course_graph, read_table
@@ -56,16 +57,18 @@ def prerequisite_suggestion(
     graph = course_graph(spark, source)
     is_training = _before("recorded_at", cutoff)
     model = EdgeSuggester(graph.filter_edges(is_training), limit)
-    suggestions = materialize(model.suggest())
-
     pair = ["src", "dst"]
-    cases = (
-        directed_pairs(graph.filter_edges(~is_training), loops=False)
-        .join(model.known_pairs, pair, "anti")
-        .join(suggestions.selectExpr(*pair, "true AS by_model"), pair, "left")
-        .join(model.suggest_baseline().selectExpr(*pair, "true AS by_baseline"), pair, "left")
-    )
-    _publish(spark, "prerequisite_suggestion", output, accuracy_report(cases, "by_model", "by_baseline"))
+
+    def check_baseline() -> DataFrame:
+        later = directed_pairs(graph.filter_edges(~is_training), loops=False)
+        later = materialize(later.join(model.known_pairs, pair, "anti"))
+        baseline = model.suggest_baseline(later).selectExpr(*pair, "true AS by_baseline")
+        return materialize(later.join(baseline, pair, "left"))
+
+    suggestions, cases = run_together(spark, lambda: materialize(model.suggest()), check_baseline)
+    cases = cases.join(suggestions.selectExpr(*pair, "true AS by_model"), pair, "left")
+    report = accuracy_report(cases, "by_model", "by_baseline")
+    _publish(spark, "prerequisite_suggestion", output, report)
     return suggestions.selectExpr("dst AS class_id", "position", "src AS prereq_id", "score")
 
 

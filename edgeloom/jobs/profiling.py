@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions.grouping import tally
-from edgeloom.functions.numbering import number_rows
+from edgeloom.functions.numbering import largest_first, number_rows
 from edgeloom.graph import Graph
 from edgeloom.operators import degrees, edge_lists, validation
 from edgeloom.operators.groups import group_links
@@ -28,13 +28,15 @@ def graph_summary(spark: SparkSession, source: Source) -> DataFrame:
 def in_degrees(spark: SparkSession, source: Source) -> DataFrame:
     """Count each course's prerequisites, the most demanding course first."""
     graph = course_graph(spark, source)
-    return graph.annotate(degrees.in_degrees(graph)).drop("credits").orderBy(F.desc("in_degree"))
+    courses = graph.annotate(degrees.in_degrees(graph)).drop("credits")
+    return largest_first(courses, "in_degree", "id")
 
 
 def out_degrees(spark: SparkSession, source: Source) -> DataFrame:
     """Count the edges that start at each course, the most required course first."""
     graph = course_graph(spark, source)
-    return graph.annotate(degrees.out_degrees(graph)).drop("credits").orderBy(F.desc("out_degree"))
+    courses = graph.annotate(degrees.out_degrees(graph)).drop("credits")
+    return largest_first(courses, "out_degree", "id")
 
 
 def degree_ranking(spark: SparkSession, source: Source) -> DataFrame:

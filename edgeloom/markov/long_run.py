@@ -11,7 +11,8 @@ from edgeloom.functions.grouping import with_group_total
 from edgeloom.functions.skew import HotKeys, Hubs, salted_join
 from edgeloom.markov.classes import cells_by_class
 from edgeloom.markov.dense import balance_classes, leave_classes
-from edgeloom.markov.reduction import MAX_CLASS_JUMPS, reduce_classes
+from edgeloom.markov.reduction import MAX_DENSE_STATES, reduce_classes
+from edgeloom.operators.diffusion import Flow, diffuse
 from edgeloom.operators.links import Links
 from edgeloom.operators.strong_components import cycle_labels
 from edgeloom.plans.levels import STEPS_PER_PLAN, repeat, sum_levels, union_all
@@ -25,7 +26,9 @@ _HELD_BACK = 0.2
 _AS_JUMPS = ("class_id AS piece", "src", "dst", "value AS p", "value AS t")
 
 
-def stationary_distribution(transitions: DataFrame, max_class_jumps: int = MAX_CLASS_JUMPS) -> DataFrame:
+def stationary_distribution(
+    transitions: DataFrame, max_dense_states: int = MAX_DENSE_STATES
+) -> DataFrame:
     """Return ``(id, class_id, probability)`` for the states of every closed class."""
     cells = save(transitions)
     id_type = dict(transitions.dtypes)["src"]
@@ -33,9 +36,8 @@ def stationary_distribution(transitions: DataFrame, max_class_jumps: int = MAX_C
     classed = cells_by_class(cells.frame, labels)
     transient = classed.where("leaves").select("class_id").distinct()
     closed = salted_join(classed, transient, "class_id", "anti", hot=HotKeys(labels, "component"))
-    jumps = save(closed.selectExpr(*_AS_JUMPS))
 
-    reduction = reduce_classes(jumps.frame, jumps.rows, max_class_jumps)
+    reduction = reduce_classes(closed.selectExpr(*_AS_JUMPS), max_dense_states)
     schema = f"piece {id_type}, id {id_type}, mass DOUBLE"
     parts = [pieces.finish_small(balance_classes, schema) for pieces in reduction.small]
     if reduction.tangled is not None:
@@ -52,7 +54,10 @@ def stationary_distribution(transitions: DataFrame, max_class_jumps: int = MAX_C
 
 
 def exit_times(
-    states: DataFrame, transitions: DataFrame, is_exit: str, max_class_jumps: int = MAX_CLASS_JUMPS
+    states: DataFrame,
+    transitions: DataFrame,
+    is_exit: str,
+    max_dense_states: int = MAX_DENSE_STATES,
 ) -> DataFrame:
     """Return ``(id, exit_probability, expected_moves)`` for every state.
 
@@ -64,7 +69,7 @@ def exit_times(
     cells = save(transitions.join(exits.toDF("src"), "src", "anti"))
     jumps = cells_by_class(cells.frame, cycle_labels(cells)).selectExpr(*_AS_JUMPS)
 
-    reduction = reduce_classes(jumps, cells.rows, max_class_jumps)
+    reduction = reduce_classes(jumps, max_dense_states)
     schema = f"src {id_type}, dst {id_type}, p DOUBLE, t DOUBLE"
     parts = [pieces.finish_small(leave_classes, schema) for pieces in reduction.small]
     if reduction.tangled is not None:
@@ -72,17 +77,14 @@ def exit_times(
     onward = union_all(parts + reduction.leaving)
 
     backwards = Links(materialize(onward.selectExpr("dst AS src", "src AS dst", "p", "t")))
-    arriving = ("sum(p * chance) AS chance", "sum(t * chance + p * time) AS time")
-    totals = sum_levels(
-        exits.selectExpr("id", "1D AS chance", "0D AS time"),
-        lambda level: backwards.send(level, *arriving),
-        ["chance", "time"],
+    flow = Flow(
+        {"chance": [("p", "chance")], "time": [("t", "chance"), ("p", "time")]},
         negligible=0.0 if reduction.tangled is None else _SETTLED,
     )
-    return states.select("id").join(totals, "id", "left").selectExpr(
-        "id",
-        "least(coalesce(chance, 0D), 1D) AS exit_probability",
-        "try_divide(time, chance) AS expected_moves",
+    start = states.selectExpr("id", f"if({is_exit}, 1D, 0D) AS chance", "0D AS time")
+    return diffuse(backwards, start, flow).groupBy("id").agg(
+        F.expr("least(sum(chance), 1D) AS exit_probability"),
+        F.expr("try_divide(sum(time), sum(chance)) AS expected_moves"),
     )
 
 

@@ -118,9 +118,9 @@ def forecast(transitions: DataFrame, starts: DataFrame, moves: int) -> DataFrame
     levels = Levels(
         starts.selectExpr("id AS start_id", "id", "1D AS probability"),
         lambda level: links.send(level, arriving, keys=("start_id",)),
+        moves,
     )
-    later = levels.advance(moves).rows(with_start=False)
-    return later.selectExpr("start_id", "level AS n", "id", "probability")
+    return levels.rows().where("level > 0").selectExpr("start_id", "level AS n", "id", "probability")
 
 
 def dense_blocks(graph: Graph, group: str, weight: str = "weight") -> DataFrame:

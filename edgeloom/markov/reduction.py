@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.skew import HotKeys, Hubs, chain_join
 from edgeloom.operators.pieces import Pieces, split_by_size
-from edgeloom.plans.workspace import Saved, materialize, save
+from edgeloom.plans.workspace import materialize, save
 
-# A class with this many jumps fits a dense matrix of at most 50 MB.
-MAX_CLASS_JUMPS = 2_500
+# A class goes to a dense matrix if its jumps lead to at most this many states, its own included.
+MAX_DENSE_STATES = 1_000
 
 # Eliminating a state may add this many jumps, so the table stays linear in the number of states.
 _MAX_EXTRA_JUMPS = 8
@@ -39,15 +39,15 @@ class Reduction:
     leaving: list[DataFrame] = field(default_factory=list)
 
 
-def reduce_classes(jumps: DataFrame, rows: int, max_jumps: int) -> Reduction:
-    """Eliminate states until each class has at most ``max_jumps`` jumps or is densely tangled.
+def reduce_classes(jumps: DataFrame, max_states: int) -> Reduction:
+    """Eliminate states until each class leads to at most ``max_states`` or is densely tangled.
 
     Rings, queues and other thin classes, on which iteration would take very long, lose a fixed
     share of their states in every pass.
     """
     reduction = Reduction()
     while True:
-        pieces = split_by_size(jumps, rows, max_jumps)
+        pieces = split_by_size(jumps, max_states, size="count(DISTINCT dst)")
         if pieces.small_rows or not reduction.small:
             reduction.small.append(pieces)
         if not pieces.large:
@@ -56,9 +56,8 @@ def reduce_classes(jumps: DataFrame, rows: int, max_jumps: int) -> Reduction:
         if chosen is None:
             reduction.tangled = pieces.large.frame
             return reduction
-        rest = _eliminate(pieces.large.frame, chosen, reduction)
+        jumps = _eliminate(pieces.large.frame, chosen, reduction)
         pieces.large.release()
-        jumps, rows = rest.frame, rest.rows
 
 
 def _independent_cheap_states(jumps: DataFrame, seed: int) -> DataFrame | None:
@@ -87,7 +86,7 @@ def _independent_cheap_states(jumps: DataFrame, seed: int) -> DataFrame | None:
     return materialize(cheap.join(losers, "id", "anti").select("id", "gone"))
 
 
-def _eliminate(jumps: DataFrame, chosen: DataFrame, reduction: Reduction) -> Saved:
+def _eliminate(jumps: DataFrame, chosen: DataFrame, reduction: Reduction) -> DataFrame:
     """Record the jumps at the chosen states in ``reduction`` and return the chain without them."""
     marked = materialize(Hubs(jumps).join_ends(jumps, chosen, "gone", "left"))
     leaving = marked.where("src_gone IS NOT NULL AND src <> dst").selectExpr(
@@ -109,4 +108,4 @@ def _eliminate(jumps: DataFrame, chosen: DataFrame, reduction: Reduction) -> Sav
     ).selectExpr("piece", "src", "dst", "in_p * p AS p", "in_t * p + in_p * t AS t")
     untouched = staying.where("NOT dst_gone.piece <=> piece").select(*bypasses.columns)
     merged = untouched.union(bypasses).groupBy("piece", "src", "dst")
-    return save(merged.agg(F.expr("sum(p) AS p"), F.expr("sum(t) AS t")))
+    return merged.agg(F.expr("sum(p) AS p"), F.expr("sum(t) AS t"))

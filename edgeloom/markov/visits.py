@@ -26,9 +26,9 @@ def successive_steps(readings: DataFrame) -> DataFrame:
     tag, is range-sorted over many tasks instead.
     """
     steps = usable_steps(readings)
-    hot_visits = list(HotKeys(steps, "visit_id").salts)
-    if hot_visits:
-        is_hot = F.col("visit_id").isin(hot_visits)
+    hot = HotKeys(steps, "visit_id")
+    if hot.salts:
+        is_hot = hot.salt_count("visit_id") > 1
         paired = _pair_in_window(steps.where(~is_hot))
         paired = paired.unionByName(_pair_by_position(steps.where(is_hot)))
     else:
@@ -75,7 +75,8 @@ def score_visits(readings: DataFrame, transitions: DataFrame) -> DataFrame:
     A move that the chain does not allow is counted as impossible and left out of the likelihood.
     """
     steps = successive_steps(readings).select("visit_id", "step_id", "src", "dst")
-    steps, cells, salt = HotKeys(readings, "state_id").split(steps, transitions, "src", ["step_id"])
+    hot = HotKeys(readings, "state_id")
+    steps, cells, salt = hot.split(steps, transitions, ["src"], ["step_id"])
     return (
         steps.join(cells, ["src", "dst", *salt], "left")
         .groupBy("visit_id")

@@ -51,9 +51,9 @@ class EdgeSuggester:
         candidates = self._popular.union(self._related).groupBy("src", "dst")
         return self._best(candidates.agg(F.expr("max(score) AS score")))
 
-    def suggest_baseline(self) -> DataFrame:
-        """Rank by popularity alone."""
-        return self._best(self._popular)
+    def suggest_baseline(self, wanted: DataFrame) -> DataFrame:
+        """Rank by popularity alone, for the vertices that ``wanted`` names as ``dst``."""
+        return self._best(self._popular.join(wanted.select("dst").distinct(), "dst", "semi"))
 
     def _best(self, candidates: DataFrame) -> DataFrame:
         allowed = candidates.where("src <> dst").join(self.known_pairs, ["src", "dst"], "anti")

@@ -37,9 +37,8 @@ def predict_next_states(training: DataFrame, cases: DataFrame) -> DataFrame:
         .where(f"habit_moves - usual_moves > {_MIN_LEAD} * sqrt(habit_moves + usual_moves)")
         .select("previous", "src", "habit")
     )
-    hot = HotKeys(cases, "src")
-    known = salted_join(cases, usual, "src", "left", hot=hot, spread_by=["step_id"])
-    known, habits, salt = hot.split(known, habits, "src", ["step_id"])
-    return known.join(habits, ["previous", "src", *salt], "left").selectExpr(
+    known = salted_join(cases, usual, "src", "left", spread_by=["step_id"])
+    context = ["previous", "src"]
+    return salted_join(known, habits, context, "left", hot=HotKeys(cases, *context)).selectExpr(
         *cases.columns, "coalesce(habit, usual, src) AS predicted", "nvl(usual, src) AS baseline"
     )

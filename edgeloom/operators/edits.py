@@ -6,6 +6,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.skew import salted_join
+
 _EDIT_FAULT = """
     CASE WHEN edit_kind IS NULL OR edit_kind NOT IN ('put', 'drop') THEN 'unknown_kind'
          WHEN src IS NULL OR dst IS NULL THEN 'null_end'
@@ -58,5 +60,5 @@ def apply_edits(edges: DataFrame, edits: DataFrame, time_column: str) -> DataFra
     """
     winners = winning_edits(edits)
     puts = winners.where("edit_kind = 'put'").withColumnRenamed("edited_at", time_column)
-    untouched = edges.join(winners, ["src", "dst"], "anti")
+    untouched = salted_join(edges, winners, ["src", "dst"], "anti")
     return puts.select(*edges.columns).unionByName(untouched)

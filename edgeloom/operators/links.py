@@ -1,9 +1,13 @@
 """Edges that a loop follows many times."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.skew import Hubs
+from edgeloom.plans.sizing import fits_broadcast
+from edgeloom.plans.workspace import materialize
 
 
 class Links:
@@ -19,6 +23,19 @@ class Links:
         return self.hubs.join(self.frame, values, "src")
 
     def send(self, values: DataFrame, *aggregates: str, keys: tuple[str, ...] = ()) -> DataFrame:
-        """Move ``values`` one edge on and apply SQL aggregates per key and receiving ``id``."""
+        """Move ``values`` one edge on and apply SQL aggregates per key and receiving ``id``.
+
+        While the values are few and the edges many, the result is stored at once. Spark then knows
+        its size in the next step, and can broadcast it instead of shuffling all the edges.
+        """
         arrivals = self.leaving(values).groupBy(*keys, F.expr("dst AS id"))
-        return arrivals.agg(*map(F.expr, aggregates))
+        received = arrivals.agg(*map(F.expr, aggregates))
+        return materialize(received) if self._is_large and fits_broadcast(values) else received
+
+    def narrowed(self, vertices: DataFrame) -> "Links":
+        """Keep only the edges that start at these vertices, once a loop needs no others."""
+        return Links(materialize(self.hubs.join(self.frame, vertices.select("id"), "src", "semi")))
+
+    @cached_property
+    def _is_large(self) -> bool:
+        return not fits_broadcast(self.frame)

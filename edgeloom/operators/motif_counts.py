@@ -26,7 +26,7 @@ class WalkCounter:
         def step(walks: DataFrame) -> DataFrame:
             return arrive(self._merged.hubs.join(pairs, walks, "src"), "matches * edges")
 
-        levels = Levels(arrive(pairs, "edges"), step).advance(max_edges - 1)
+        levels = Levels(arrive(pairs, "edges"), step, max_edges - 1)
         return levels.rows().selectExpr("id", "level + 1 AS length", "matches")
 
     def cycles(self, edges: int) -> DataFrame:

@@ -143,7 +143,7 @@ class _Search:
     def _follow(self, matches: DataFrame, neighbour: str, term: Term) -> DataFrame:
         hot = self._graph.hubs.at[term.ends[neighbour]]
         keys = [_key(name) for name in term.ends]
-        rows, matches, salt = hot.split(self._rows(term), matches, _key(neighbour), keys)
+        rows, matches, salt = hot.split(self._rows(term), matches, [_key(neighbour)], keys)
         return self._join(matches, rows, neighbour, *salt)
 
     def _close(self, matches: DataFrame, terms: Iterable[Term]) -> DataFrame:
@@ -168,7 +168,7 @@ class _Search:
     def _join(self, matches: DataFrame, rows: DataFrame, name: str, *salts: str) -> DataFrame:
         hot = self._graph.hubs.at[self._bound[name]]
         keys = [column for column in matches.columns if column.startswith(_key(""))]
-        matches, rows, salt = hot.split(matches, rows, _key(name), keys)
+        matches, rows, salt = hot.split(matches, rows, [_key(name)], keys)
         return matches.join(rows, [_key(name), *salts, *salt]).drop(*salts, *salt)
 
     def _rows(self, term: Term) -> DataFrame:

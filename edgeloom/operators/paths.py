@@ -9,7 +9,8 @@ from pyspark.sql.types import ArrayType
 from edgeloom.graph import Graph, GraphError
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.links import Links
-from edgeloom.plans.levels import STEPS_PER_PLAN, Levels, repeat, union_all
+from edgeloom.operators.walks import Walks
+from edgeloom.plans.levels import STEPS_PER_PLAN, repeat, union_all
 from edgeloom.plans.workspace import materialize, save
 
 # Within one plan, a route is extended even where a better one is already known. That is cheap for
@@ -93,7 +94,12 @@ def longest_paths(graph: Graph) -> DataFrame:
     links = Links(materialize(directed_pairs(graph)))
     before = "min(src) AS predecessor"
     first = links.frame.groupBy(F.expr("dst AS id")).agg(F.expr(before))
-    levels = Levels(first, lambda level: links.send(level.select("id"), before)).advance()
+
+    def step(edges: Links, level: DataFrame) -> DataFrame:
+        # A step that ignored a column would get its own pruned copy of all the steps before it.
+        return edges.send(level.where("predecessor IS NOT NULL"), before)
+
+    levels = Walks(links, first, step)
     while 0 < levels.sizes[-1] < levels.sizes[-2]:
         levels.advance()
 

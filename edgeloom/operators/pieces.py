@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgeloom.functions.arrow import map_partition_tables
 from edgeloom.functions.skew import HotKeys, Hubs, salted_join
@@ -36,16 +37,18 @@ class Pieces:
 
 def split_into_pieces(pairs: Saved, max_edges: int) -> Pieces:
     """Divide stored, distinct ``(src, dst, ...)`` pairs by the size of their weak component."""
+    if pairs.rows <= max_edges:
+        return Pieces(pairs.frame.selectExpr("*", "0 AS piece"), pairs.rows, None)
     labels = weak_labels(pairs).withColumnRenamed("component", "piece")
-    return split_by_size(Hubs(pairs.frame).join(pairs.frame, labels, "src"), pairs.rows, max_edges)
+    return split_by_size(Hubs(pairs.frame).join(pairs.frame, labels, "src"), max_edges)
 
 
-def split_by_size(edges: DataFrame, rows: int, max_edges: int) -> Pieces:
-    """Divide ``rows`` edges that already have a ``piece`` by the size of that piece."""
-    if rows <= max_edges:
-        return Pieces(edges, rows, None)
-    edges = save(edges).frame
-    oversized = save(edges.groupBy("piece").count().where(f"count > {max_edges}").select("piece"))
+def split_by_size(edges: DataFrame, limit: int, size: str = "count(1)") -> Pieces:
+    """Divide edges that have a ``piece`` by whether an SQL aggregate over it is within a limit."""
+    stored = save(edges)
+    edges, rows = stored.frame, stored.rows
+    sizes = edges.groupBy("piece").agg(F.expr(f"{size} AS size"))
+    oversized = save(sizes.where(f"size > {limit}").select("piece"))
     if not oversized.rows:
         return Pieces(edges, rows, None)
     hot = HotKeys(edges, "piece")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.links import Links
-from edgeloom.plans.levels import Levels
+from edgeloom.operators.walks import OPENING_STEPS, Walks
+from edgeloom.plans.levels import STEPS_PER_PLAN
 from edgeloom.plans.workspace import materialize
 
 # 2 ** 13 registers give a standard error of 1.2%.
@@ -19,7 +20,7 @@ SKETCH_BITS = 13
 
 def estimate_reach(graph: Graph, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Return ``(id, reach)`` for every vertex: about how many others it reaches at any depth."""
-    levels = _sketch_levels(graph, sketch_bits).advance()
+    levels = _sketch_levels(graph, sketch_bits, OPENING_STEPS + STEPS_PER_PLAN)
     while levels.sizes[-1] and _last_level_adds(levels):
         levels.advance()
     others = F.expr("hll_sketch_estimate(hll_union_agg(sketch)) - 1 AS reach")
@@ -33,8 +34,7 @@ def estimate_pairs_within(graph: Graph, max_hops: int, sketch_bits: int = SKETCH
         raise ValueError("max_hops must be at least 1")
     so_far = "OVER (PARTITION BY id ORDER BY level)"
     gains = (
-        _sketch_levels(graph, sketch_bits)
-        .advance(max_hops - 1)
+        _sketch_levels(graph, sketch_bits, max_hops - 1)
         .rows()
         .selectExpr("id", "level", f"hll_sketch_estimate(hll_union_agg(sketch) {so_far}) AS size")
         .selectExpr("level", f"size - lag(size, 1, 1) {so_far} AS gain")
@@ -47,17 +47,16 @@ def estimate_pairs_within(graph: Graph, max_hops: int, sketch_bits: int = SKETCH
     )
 
 
-def _sketch_levels(graph: Graph, bits: int) -> Levels:
+def _sketch_levels(graph: Graph, bits: int, steps: int) -> Walks:
     """Level n sketches, per vertex, the ends of its walks of n edges and their successors."""
     backwards = Links(materialize(directed_pairs(graph.reverse(), loops=False)))
     nearby = backwards.frame.selectExpr("dst AS id", "explode(array(src, dst)) AS member")
     first = nearby.groupBy("id").agg(F.expr(f"hll_sketch_agg(xxhash64(member), {bits}) AS sketch"))
-    return Levels(
-        materialize(first), lambda level: backwards.send(level, "hll_union_agg(sketch) AS sketch")
-    )
+    united = "hll_union_agg(sketch) AS sketch"
+    return Walks(backwards, first, lambda links, level: links.send(level, united), steps)
 
 
-def _last_level_adds(levels: Levels) -> bool:
+def _last_level_adds(levels: Walks) -> bool:
     """Tell whether any sketch still grew. If none did, no later level can change one."""
     unions = (
         levels.rows()

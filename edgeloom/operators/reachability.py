@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.skew import HotKeys, Hubs, chain_join
+from edgeloom.functions.skew import HotKeys, Hubs, chain_join, salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.strong_components import cycle_labels
 from edgeloom.plans.workspace import materialize, read_together, save
 
+# A front with less than this share of the edges is compared only with its own sources' pairs.
+_NARROW_FRONT = 0.1
+
 
 def transitive_closure(graph: Graph) -> DataFrame:
     """Return ``(src, dst, hops)`` for each pair of different vertices that a path joins."""
-    return _closure(directed_pairs(graph, loops=False))
+    return _closure(directed_pairs(graph, loops=False))[0]
 
 
 def redundant_edges(graph: Graph) -> DataFrame:
@@ -34,69 +37,66 @@ def redundant_edges(graph: Graph) -> DataFrame:
         )
         .where("src <> dst")
     )
-    witnesses = _smallest_between(_closure(lifted.select("src", "dst").distinct()))
+    closure, bypassed = _closure(lifted.select("src", "dst").distinct())
+    witnesses = materialize(_smallest_between(bypassed, closure))
     return lifted.join(witnesses, ["src", "dst"]).selectExpr(
         "edge_src AS src", "edge_dst AS dst", "via"
     )
 
 
-def _closure(pairs: DataFrame) -> DataFrame:
-    """Extend the longest known shortest paths until they lead nowhere new.
+def _closure(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the closure, and those of the pairs that the search met again by a longer way.
 
-    While those paths are many, they grow by one edge. Once they are fewer than the edges, they are
-    continued by every known path, which doubles the length covered in each pass.
+    The longest known shortest paths are extended until they lead nowhere new. While they are many,
+    they grow by one edge. Once they are fewer than the edges, they are continued by every known
+    path, which doubles the length covered in each pass.
     """
-    tables = [save(pairs.selectExpr("src", "dst", "1 AS hops"))]
-    covered, front_rows = 1, tables[0].rows
-    while front_rows:
-        known = read_together(tables)
-        front = tables[-1].frame.where(f"hops = {covered}")
-        doubling = front_rows < tables[0].rows
-        onward = known if doubling else tables[0].frame
+    edges = save(pairs.selectExpr("src", "dst", "1 AS hops"))
+    known, front, front_rows, covered, passes = edges.frame, edges.frame, edges.rows, 1, []
+    while True:
+        doubling = front_rows < edges.rows
+        onward = known if doubling else edges.frame
+        if front_rows < _NARROW_FRONT * edges.rows:
+            front = materialize(front)
+            known = salted_join(known, front.select("src").distinct(), "src", "semi")
         longer = chain_join(
             front.selectExpr("src", "dst AS via"),
             onward.selectExpr("src AS via", "dst", f"hops + {covered} AS hops"),
             HotKeys(front, "dst"),
             HotKeys(onward, "src"),
         )
-        fresh = (
+        news = (
             known.unionByName(longer.drop("via").where("src <> dst"))
             .groupBy("src", "dst")
-            .agg(F.expr("min(hops) AS hops"))
-            .where(f"hops > {covered}")
+            .agg(F.expr("min(hops) AS hops"), F.expr("max(hops) AS longest"))
+            .where(f"hops > {covered} OR (hops = 1 AND longest > 1)")
         )
         covered += covered if doubling else 1
-        tables.append(save(fresh, front=f"count_if(hops = {covered})"))
-        front_rows = tables[-1].metrics["front"]
-    return read_together(tables)
+        passes.append(save(news.drop("longest"), front=f"count_if(hops = {covered})"))
+        found, front_rows = read_together(passes), passes[-1].metrics["front"]
+        known = edges.frame.union(found.where("hops > 1"))
+        if not front_rows:
+            return known, found.where("hops = 1").select("src", "dst").distinct()
+        front = passes[-1].frame.where(f"hops = {covered}")
 
 
-def _smallest_between(closure: DataFrame) -> DataFrame:
-    """For each edge of an acyclic closure, find the smallest vertex after src and before dst.
+def _smallest_between(pairs: DataFrame, closure: DataFrame) -> DataFrame:
+    """For each pair, find in an acyclic closure the smallest vertex after src and before dst.
 
-    Each edge goes through the shorter of the two lists and looks its entries up in the other.
+    Each pair goes through the shorter of the two lists and looks its entries up in the other.
     """
     hubs = Hubs(closure)
-    ends = closure.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (id, later, earlier)")
-    fans = materialize(
-        ends.groupBy("id").agg(F.expr("struct(sum(later) AS later, sum(earlier) AS earlier) AS fan"))
-    )
-    edges = materialize(
-        hubs.join_ends(closure.where("hops = 1"), fans, "fan")
-        .where("src_fan.later > 1 AND dst_fan.earlier > 1")
-        .selectExpr("src", "dst", "src_fan.later <= dst_fan.earlier AS from_src")
-    )
     later = closure.selectExpr("src AS id", "dst AS via")
     earlier = closure.selectExpr("dst AS id", "src AS via")
-    candidates = (
-        hubs.join(edges.where("from_src"), later, "src")
-        .selectExpr("src", "dst", "via", "via AS leg_src", "dst AS leg_dst")
-        .union(
-            hubs.join(edges.where("NOT from_src"), earlier, "dst").selectExpr(
-                "src", "dst", "via", "src", "via"
-            )
-        )
+    for end, lists in (("src", later), ("dst", earlier)):
+        pairs = hubs.join(pairs, lists.groupBy("id").agg(F.expr(f"count(1) AS {end}_list")), end)
+    pairs = materialize(pairs.selectExpr("src", "dst", "src_list <= dst_list AS from_src"))
+
+    forwards = hubs.join(pairs.where("from_src"), later, "src")
+    backwards = hubs.join(pairs.where("NOT from_src"), earlier, "dst")
+    candidates = forwards.selectExpr("src", "dst", "via", "via AS leg_src", "dst AS leg_dst").union(
+        backwards.selectExpr("src", "dst", "via", "src", "via")
     )
     legs = closure.selectExpr("src AS leg_src", "dst AS leg_dst")
-    confirmed = candidates.join(legs, ["leg_src", "leg_dst"], "semi")
+    confirmed = candidates.join(legs, ["leg_src", "leg_dst"])
     return confirmed.groupBy("src", "dst").agg(F.expr("min(via) AS via"))

@@ -31,39 +31,39 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 class Levels:
-    """The stored results of a repeated step: level 0 is ``start``, level n + 1 its step from n."""
+    """The stored results of a repeated step: level 0 is ``start``, level n + 1 its step from n.
 
-    def __init__(self, start: DataFrame, step: Step) -> None:
+    ``depth`` is the number of the ``last`` level, and ``sizes`` holds each level's row count.
+    """
+
+    def __init__(self, start: DataFrame, step: Step, steps: int = STEPS_PER_PLAN) -> None:
         self.last = start
         self.sizes: list[int] = []
-        self._start = start
         self._step = step
         self._tables: list[Saved] = []
+        self._store([start, *repeat(step, start, min(steps, STEPS_PER_PLAN))])
+        while self.depth < steps:
+            self.advance(min(steps - self.depth, STEPS_PER_PLAN))
 
     @property
     def depth(self) -> int:
-        """The number of steps taken. ``sizes`` holds the row count after each of them."""
-        return len(self.sizes)
-
-    def advance(self, steps: int = STEPS_PER_PLAN) -> "Levels":
-        """Compute and store ``steps`` more levels."""
-        for done in range(0, steps, STEPS_PER_PLAN):
-            frames = repeat(self._step, self.last, min(STEPS_PER_PLAN, steps - done))
-            numbered = dict(enumerate(frames, self.depth + 1))
-            counts = {f"size_{level}": f"count_if(level = {level})" for level in numbered}
-            rows = union_all(_with_level(frame, level) for level, frame in numbered.items())
-            table = save(rows, **counts)
-            self._tables.append(table)
-            self.sizes += [table.metrics[name] for name in counts]
-            self.last = table.frame.where(f"level = {self.depth}").drop("level")
-        return self
-
-    def rows(self, with_start: bool = True) -> DataFrame:
+        return len(self.sizes) - 1
+
+    def advance(self, steps: int = STEPS_PER_PLAN) -> None:
+        """Compute further levels in one plan and store them."""
+        self._store(repeat(self._step, self.last, steps))
+
+    def rows(self) -> DataFrame:
         """Return all levels so far, told apart by a ``level`` column."""
-        frames = [_with_level(self._start, 0)] if with_start else []
-        if self._tables:
-            frames.append(read_together(self._tables))
-        return union_all(frames)
+        return read_together(self._tables)
+
+    def _store(self, frames: Sequence[DataFrame]) -> None:
+        numbered = dict(enumerate(frames, len(self.sizes)))
+        counts = {f"size_{level}": f"count_if(level = {level})" for level in numbered}
+        table = save(union_all(_with_level(numbered[level], level) for level in numbered), **counts)
+        self._tables.append(table)
+        self.sizes += [table.metrics[name] for name in counts]
+        self.last = table.frame.where(f"level = {self.depth}").drop("level")
 
 
 def sum_levels(

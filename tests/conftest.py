@@ -16,12 +16,10 @@ def session():
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
-        # The tests run thousands of tiny stages, which favour small pages and a quick compiler.
+        # The tests run thousands of tiny tasks, each of which would clear a large memory page.
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     spark = build_session("edgeloom tests", settings)
     spark.sparkContext.setLogLevel("OFF")

@@ -24,7 +24,7 @@ def normalised(weights):
 
 
 def queue(size):
-    """A line of states that a visitor drifts along, taking thousands of moves to settle."""
+    """A line of states that a visitor drifts along, which takes many moves to settle."""
     draw = random.Random(1)
     pairs = [(a, b) for a in range(size) for b in (a - 1, a, a + 1) if 0 <= b < size]
     return {pair: draw.uniform(1, 2) for pair in pairs}
@@ -80,18 +80,18 @@ def test_most_likely_path_job(spark, tables, venues):
         assert product == pytest.approx(probability)
 
 
-@pytest.mark.parametrize("weights", [queue(40), tangle(7)], ids=["thin", "tangled"])
+@pytest.mark.parametrize("weights", [queue(16), tangle(7)], ids=["thin", "tangled"])
 def test_stationary_distribution_of_a_class_too_large_for_a_task(spark, weights):
     periodic = dict.fromkeys([(100, 101), (101, 102), (102, 100), (200, 100), (200, 0)], 1)
     cells = normalised(weights | periodic)
     expected = brute_force.stationary(sorted({cell[0] for cell in cells}), cells)
-    result = long_run.stationary_distribution(frame(spark, cells, CELLS), max_class_jumps=40)
+    result = long_run.stationary_distribution(frame(spark, cells, CELLS), max_dense_states=6)
     assert_same_rows(result.collect(), flattened(expected))
 
 
 @pytest.mark.parametrize(
     "weights",
-    [queue(40) | {(39, -1): 1}, tangle(7) | {(state, -1): 20 + state for state in range(7)}],
+    [queue(16) | {(15, -1): 1}, tangle(7) | {(state, -1): 20 + state for state in range(7)}],
     ids=["thin", "tangled"],
 )
 def test_exit_times_through_a_class_too_large_for_a_task(spark, weights):
@@ -99,7 +99,7 @@ def test_exit_times_through_a_class_too_large_for_a_task(spark, weights):
     cells = normalised(weights | trap)
     ids = sorted({cell[0] for cell in cells})
     states = frame(spark, [(state,) for state in ids], "id BIGINT")
-    result = long_run.exit_times(states, frame(spark, cells, CELLS), "id = -1", max_class_jumps=40)
+    result = long_run.exit_times(states, frame(spark, cells, CELLS), "id = -1", max_dense_states=6)
     assert_same_rows(result.collect(), flattened(brute_force.exit_times(ids, cells, {-1})))
 
 

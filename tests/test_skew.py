@@ -1,11 +1,14 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.functions.grouping import tally, top_per_group
 from edgeloom.functions.numbering import number_rows
 from edgeloom.functions.skew import HotKeys, salted_join
+from edgeloom.jobs.patterns import motif_chain5
 from edgeloom.plans.workspace import materialize
-from tests.support import frame, plan_of, rows_of, spark_settings
+from tests.support import by_id, frame, plan_of, rows_of, spark_settings
 
 
 @pytest.fixture
@@ -31,10 +34,32 @@ def test_salting_does_not_change_a_join(skewed, partners, how):
 @pytest.mark.usefixtures("as_if_large")
 def test_hot_keys_are_spread_and_only_their_partners_repeated(skewed, partners):
     hot = HotKeys(skewed, "key")
-    assert hot.salts.keys() == {-1, -2, None}
-    many, few, salt = hot.split(skewed, partners, "key", ["payload"])
+    salts = by_id(skewed.select("key", hot.salt_count("key").alias("n")).where("n > 1").distinct())
+    assert salts.keys() == {-1, -2, None}
+    many, few, salt = hot.split(skewed, partners, ["key"], ["payload"])
     assert many.groupBy("key", *salt).count().agg(F.max("count")).first()[0] < 3_000 / 16
-    assert few.count() == partners.count() + hot.salts[-1] - 1
+    assert few.count() == partners.count() + salts[-1] - 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_identical_rows_are_spread_too(spark, partners):
+    copies = spark.range(3_200, numPartitions=32).selectExpr("-1L AS key")
+    many, _, salt = HotKeys(copies, "key").split(copies, partners, ["key"], ["key"])
+    assert many.groupBy(*salt).count().agg(F.max("count")).first()[0] <= 3_200 / 8
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_keys_that_would_hash_differently_are_refused(skewed, partners):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(skewed, partners.selectExpr("int(key) AS key"), "key")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_salted_matches_still_read_only_the_columns_they_show(spark, sample_tables):
+    plan = plan_of(motif_chain5(spark, sample_tables))
+    assert "_salt" in plan
+    read = set(re.findall(r"ReadSchema: struct<(.*)>", plan))
+    assert read == {"from_node:bigint,to_node:bigint", "node:bigint,code:string"}
 
 
 def test_joins_that_can_be_broadcast_are_not_salted(skewed, partners):
