@@ -1,4 +1,4 @@
-"""Sorting and numbering a whole table, without passing it through one task."""
+"""Sorting and numbering rows without passing them all through one task."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from edgeloom.plans.workspace import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits and the row below them.
 _ROW_BITS = 33
+_RUN_LENGTH = 10_000
 
 
 def largest_first(frame: DataFrame, measure: str, *keys: str) -> DataFrame:
@@ -36,3 +37,15 @@ def number_rows(
     offset = f"array({', '.join(f'{value}L' for value in offsets)})[{partition}]"
     number = F.expr(f"{offset} + (_slot & {(1 << _ROW_BITS) - 1}L)")
     return ranged.withColumn(name, number).drop("_slot")
+
+
+def explode_range(frame: DataFrame, first: str, last: str, name: str, longest: int) -> DataFrame:
+    """Repeat each row for every integer from ``first`` to ``last``, which are SQL expressions.
+
+    If the ``longest`` range is long, ranges are cut into runs that different tasks write out.
+    """
+    if longest <= _RUN_LENGTH:
+        return frame.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
+    runs = frame.selectExpr("*", f"explode(sequence({first}, {last}, {_RUN_LENGTH})) AS _run")
+    run = f"sequence(_run, least(_run + {_RUN_LENGTH - 1}, {last}))"
+    return runs.repartition(*runs.columns).selectExpr("* EXCEPT (_run)", f"explode({run}) AS {name}")

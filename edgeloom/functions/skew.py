@@ -19,7 +19,8 @@ MAX_HOT_KEYS = 256
 MIN_HOT_ROWS = 2_000
 
 _SALTS_PER_PARTITION = 4
-_SAMPLE_BYTES = 16 << 20
+# A few hundred sampled rows per shuffle partition show any key that would fill half of one.
+_SAMPLE_BYTES_PER_PARTITION = 8_192
 _MIN_SAMPLE_SHARE = 0.001
 
 
@@ -35,13 +36,14 @@ class HotKeys:
         """The number of salts per hash of a hot value, estimated from a sample on first use."""
         if self._is_small:
             return {}
-        share = _SAMPLE_BYTES / max(estimated_bytes(self._frame), _SAMPLE_BYTES)
-        share = max(share, _MIN_SAMPLE_SHARE)
+        partitions = shuffle_partitions(self._frame.sparkSession)
+        share = _SAMPLE_BYTES_PER_PARTITION * partitions / max(estimated_bytes(self._frame), 1)
+        share = min(max(share, _MIN_SAMPLE_SHARE), 1.0)
         sample = self._frame.select(F.xxhash64(*self._keys).alias("key")).sample(share, seed=0)
         counts = sample.rollup("key").agg(F.expr("count(1) AS n"))
         # The row without a key is the size of the whole sample.
         top = dict(counts.orderBy(F.desc("n"), "key").take(MAX_HOT_KEYS + 1))
-        partition_rows = top.pop(None, 0) / shuffle_partitions(self._frame.sparkSession)
+        partition_rows = top.pop(None, 0) / partitions
         return {
             key: math.ceil(_SALTS_PER_PARTITION * rows / partition_rows)
             for key, rows in top.items()

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.grouping import top_per_group
-from edgeloom.functions.numbering import number_rows
+from edgeloom.functions.numbering import explode_range, number_rows
 from edgeloom.functions.skew import salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.degrees import degrees
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.plans.concurrency import run_together
-from edgeloom.plans.workspace import materialize, save
+from edgeloom.plans.sizing import fits_broadcast
+from edgeloom.plans.workspace import Saved, materialize, save
 
 _RELATIONS = ("upstream", "alongside")
 
@@ -30,25 +31,29 @@ class EdgeSuggester:
 
     def __init__(self, graph: Graph, limit: int) -> None:
         self._limit = limit
-        self._graph = Graph(graph.vertices, materialize(directed_pairs(graph, loops=False)), checked=True)
-        counted = save(degrees(self._graph, isolated=True))
-        self._vertices = counted.frame.selectExpr(
+        self.known_pairs = materialize(directed_pairs(graph, loops=False))
+        simple = Graph(graph.vertices, self.known_pairs, checked=True)
+        counted = save(degrees(simple, isolated=True), deepest=f"max(in_degree) + {limit + 1}")
+        vertices = counted.frame.selectExpr(
             "id",
             f"out_degree / {max(counted.rows, 1)} AS popularity",
             f"in_degree + {limit + 1} AS depth",
         )
-        self._popular, self._related = run_together(
-            graph.vertices.sparkSession, self._popular_sources, self._related_sources
+        deepest = counted.metrics["deepest"] or 0
+        self._popular, related = run_together(
+            vertices.sparkSession,
+            lambda: _popular_sources(vertices, deepest),
+            lambda: _related_sources(simple, vertices, deepest),
         )
-
-    @property
-    def known_pairs(self) -> DataFrame:
-        """The distinct ``(src, dst)`` pairs that the model learned from."""
-        return self._graph.edges
+        self._related = related.frame
+        self.rates = {relation: rate or 0.0 for relation, rate in related.metrics.items()}
 
     def suggest(self) -> DataFrame:
         """Rank by popularity and relation."""
-        candidates = self._popular.union(self._related).groupBy("src", "dst")
+        rates = ", ".join(f"if({name}, {rate!r}D, 0)" for name, rate in self.rates.items())
+        either = f"1 - (1 - popularity) * (1 - greatest({rates}))"
+        related = self._related.selectExpr("src", "dst", f"{either} AS score")
+        candidates = self._popular.union(related).groupBy("src", "dst")
         return self._best(candidates.agg(F.expr("max(score) AS score")))
 
     def suggest_baseline(self, wanted: DataFrame) -> DataFrame:
@@ -59,39 +64,44 @@ class EdgeSuggester:
         allowed = candidates.where("src <> dst").join(self.known_pairs, ["src", "dst"], "anti")
         return top_per_group(allowed, ["dst"], [F.desc("score"), "src"], self._limit)
 
-    def _popular_sources(self) -> DataFrame:
-        deepest = self._vertices.agg(F.max("depth")).first()[0] or 0
-        ranking = number_rows(self._vertices.drop("depth"), [F.desc("popularity"), "id"], "slot")
-        reads = self._vertices.selectExpr("id AS dst", "explode(sequence(0L, depth - 1)) AS slot")
-        found = salted_join(reads, ranking.where(f"slot < {deepest}"), "slot")
-        return found.selectExpr("id AS src", "dst", "popularity AS score")
-
-    def _related_sources(self) -> DataFrame:
-        hubs, pairs = self._graph.hubs, self.known_pairs
-        entries = hubs.join(pairs, self._vertices.drop("depth"), "src")
-        entries = number_rows(entries, ["dst", F.desc("popularity"), "src"], "slot")
-        lists = entries.groupBy(F.expr("dst AS owner")).agg(
-            F.expr("min(slot) AS first"), F.expr("max(slot) AS last")
-        )
-        neighbours = hubs.join_ends(pairs, self._vertices, "depth").selectExpr(
-            "stack(2, dst, dst_depth, src, 'upstream', src, src_depth, dst, 'alongside')"
-            " AS (reader, depth, owner, relation)"
-        )
-        reads = neighbours.join(lists, "owner").selectExpr(
-            "reader", "relation", "explode(sequence(first, least(last, first + depth - 1))) AS slot"
-        )
-        related = (
-            reads.join(entries.drop("dst"), "slot")
-            .where("src <> reader")
-            .selectExpr("src", "reader AS dst", "popularity", "relation")
-            .distinct()
-            .join(pairs.withColumn("exists", F.lit(1)), ["src", "dst"], "left")
-        )
-        learned = save(
-            related,
-            **{name: f"avg(if(relation = '{name}', nvl(exists, 0), NULL))" for name in _RELATIONS},
+
+def _popular_sources(vertices: DataFrame, deepest: int) -> DataFrame:
+    """Offer each vertex as many of the most popular sources as its ``depth``."""
+    ranking = number_rows(vertices.drop("depth"), [F.desc("popularity"), "id"], "slot")
+    head = materialize(ranking.where(f"slot < {deepest}"))
+    # Spark takes exploded rows for no larger than their source, and might broadcast those instead.
+    head = head.hint("broadcast" if fits_broadcast(head) else "merge")
+    readers = vertices.selectExpr("id AS dst", "depth")
+    reads = explode_range(readers, "0L", "depth - 1", "slot", deepest)
+    return salted_join(reads, head, "slot").selectExpr("id AS src", "dst", "popularity AS score")
+
+
+def _related_sources(graph: Graph, vertices: DataFrame, deepest: int) -> Saved:
+    """Offer each vertex the most popular sources of its neighbours, and learn the relations' rates.
+
+    All lists of sources are numbered in one run, so the head of a list is a range of slots.
+    """
+    entries = graph.hubs.join(graph.edges, vertices.drop("depth"), "src")
+    entries = number_rows(entries, ["dst", F.desc("popularity"), "src"], "slot")
+    lists = entries.groupBy(F.expr("dst AS id")).agg(
+        F.expr("min(slot) AS first"), F.expr("max(slot) AS last")
+    )
+    facts = vertices.join(lists, "id", "left").selectExpr("id", "struct(depth, first, last) AS list")
+    neighbours = graph.hubs.join_ends(graph.edges, materialize(facts), "list").selectExpr(
+        "stack(2, dst, 'upstream', dst_list.depth, src_list.first, src_list.last,"
+        " src, 'alongside', src_list.depth, dst_list.first, dst_list.last)"
+        " AS (dst, relation, depth, first, last)"
+    )
+    reads = explode_range(neighbours, "first", "least(last, first + depth - 1)", "slot", deepest)
+    reads = materialize(reads.select("dst", "relation", "slot"))
+    related = (
+        salted_join(reads, entries.drop("dst"), "slot")
+        .where("src <> dst")
+        .groupBy("src", "dst")
+        .agg(
+            F.expr("max(popularity) AS popularity"),
+            *[F.expr(f"bool_or(relation = '{name}') AS {name}") for name in _RELATIONS],
         )
-        self.rates = {name: rate or 0.0 for name, rate in learned.metrics.items()}
-        rates = " ".join(f"WHEN '{name}' THEN {rate!r}D" for name, rate in self.rates.items())
-        either = f"1 - (1 - popularity) * (1 - CASE relation {rates} END)"
-        return learned.frame.selectExpr("src", "dst", f"{either} AS score")
+        .join(graph.edges.withColumn("exists", F.lit(1)), ["src", "dst"], "left")
+    )
+    return save(related, **{name: f"avg(if({name}, nvl(exists, 0), NULL))" for name in _RELATIONS})

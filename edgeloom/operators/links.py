@@ -30,12 +30,13 @@ class Links:
         """
         arrivals = self.leaving(values).groupBy(*keys, F.expr("dst AS id"))
         received = arrivals.agg(*map(F.expr, aggregates))
-        return materialize(received) if self._is_large and fits_broadcast(values) else received
+        return materialize(received) if self.is_large and fits_broadcast(values) else received
 
     def narrowed(self, vertices: DataFrame) -> "Links":
         """Keep only the edges that start at these vertices, once a loop needs no others."""
         return Links(materialize(self.hubs.join(self.frame, vertices.select("id"), "src", "semi")))
 
     @cached_property
-    def _is_large(self) -> bool:
+    def is_large(self) -> bool:
+        """Whether the edges are too many to broadcast."""
         return not fits_broadcast(self.frame)

@@ -34,22 +34,25 @@ def best_routes(
     holds the routes of no edges, and the SQL expression ``extended`` continues ``route`` along an
     edge. The search ends when no route improves, or when ``enough(routes, hops)`` says so.
     """
-    known, hops, front_rows, previous = start, 0, 0, None
+
+    def step(front: DataFrame) -> DataFrame:
+        return links.send(front, f"min({extended}) AS route", keys=keys)
+
+    known = front = materialize(start) if links.is_large else start
+    hops, steps, previous = 0, STEPS_PER_PLAN, None
     while True:
-        steps = _WIDE_FRONT_STEPS if front_rows > _WIDE_FRONT_ROWS else STEPS_PER_PLAN
-        longer = repeat(
-            lambda front: links.send(front, f"min({extended}) AS route", keys=keys),
-            known.where(f"route.hops = {hops}"),
-            steps,
-        )
+        routes = union_all([known, *repeat(step, front, steps)])
         hops += steps
-        best = union_all([known, *longer]).groupBy(*keys, "id").agg(F.expr("min(route) AS route"))
-        table = save(best, front=f"count_if(route.hops = {hops})")
+        newest = f"route.hops = {hops}"
+        best = routes.groupBy(*keys, "id").agg(F.expr("min(route) AS route"))
+        table = save(best, front=f"count_if({newest})")
         if previous:
             previous.release()
         known, front_rows, previous = table.frame, table.metrics["front"], table
         if not front_rows or (enough and enough(known, hops)):
             return known
+        front = table.part(newest, front_rows)
+        steps = _WIDE_FRONT_STEPS if front_rows > _WIDE_FRONT_ROWS else STEPS_PER_PLAN
 
 
 def cheapest_paths(graph: Graph, sources: Condition, cost: str) -> DataFrame:

@@ -57,7 +57,6 @@ def _closure(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         doubling = front_rows < edges.rows
         onward = known if doubling else edges.frame
         if front_rows < _NARROW_FRONT * edges.rows:
-            front = materialize(front)
             known = salted_join(known, front.select("src").distinct(), "src", "semi")
         longer = chain_join(
             front.selectExpr("src", "dst AS via"),
@@ -77,7 +76,7 @@ def _closure(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         known = edges.frame.union(found.where("hops > 1"))
         if not front_rows:
             return known, found.where("hops = 1").select("src", "dst").distinct()
-        front = passes[-1].frame.where(f"hops = {covered}")
+        front = passes[-1].part(f"hops = {covered}", front_rows)
 
 
 def _smallest_between(pairs: DataFrame, closure: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ class Levels:
         table = save(union_all(_with_level(numbered[level], level) for level in numbered), **counts)
         self._tables.append(table)
         self.sizes += [table.metrics[name] for name in counts]
-        self.last = table.frame.where(f"level = {self.depth}").drop("level")
+        self.last = table.part(f"level = {self.depth}", self.sizes[-1]).drop("level")
 
 
 def sum_levels(
@@ -78,19 +78,21 @@ def sum_levels(
     sums = [f"sum({name}) AS {name}" for name in amounts]
     sums += [f"sum({name}) FILTER (WHERE level = 1) AS last_{name}" for name in amounts]
     growing = " OR ".join(f"last_{name} > {negligible!r}D * {name}" for name in amounts)
+    in_last = f"last_{amounts[0]} IS NOT NULL"
+    counts = {"growing": f"count_if({growing})", "last": f"count_if({in_last})"}
 
     totals, last, previous = start, start, None
     while True:
         *earlier, last = repeat(step, last, STEPS_PER_PLAN)
         rows = _with_level(union_all([totals, *earlier]), 0).unionByName(_with_level(last, 1))
-        table = save(rows.groupBy(*keys).agg(*map(F.expr, sums)), growing=f"count_if({growing})")
+        table = save(rows.groupBy(*keys).agg(*map(F.expr, sums)), **counts)
         if previous:
             previous.release()
         previous = table
         totals = table.frame.selectExpr(*keys, *amounts)
         if not table.metrics["growing"]:
             return totals
-        last = table.frame.where(f"last_{amounts[0]} IS NOT NULL").selectExpr(
+        last = table.part(in_last, table.metrics["last"]).selectExpr(
             *keys, *[f"last_{name} AS {name}" for name in amounts]
         )
 

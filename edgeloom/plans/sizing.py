@@ -1,6 +1,7 @@
 """Size checks that decide how work is partitioned."""
 
 import math
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,14 @@ MAX_TASK_ROWS = 2_000_000
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Return the optimiser's size estimate. No job runs."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return min(int(estimate), sys.maxsize)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Tell whether ``frame`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(frame: DataFrame, share: float = 1.0) -> bool:
+    """Tell whether a share of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) * share <= settings.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

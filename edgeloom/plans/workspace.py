@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.plans.sizing import fits_broadcast
 from edgeloom.sources.filesystem import OwnFolder
 
 # Without dictionaries, a file's size stays close to the memory that its rows need.
@@ -38,6 +39,17 @@ class Saved:
     metrics: dict[str, Any]
     folder: OwnFolder
 
+    def part(self, condition: str, rows: int) -> DataFrame:
+        """Return the ``rows`` rows that meet an SQL condition.
+
+        Spark takes a filtered table for as large as the whole. The part is therefore stored on its
+        own where only that lets Spark broadcast it.
+        """
+        part = self.frame.where(condition)
+        if fits_broadcast(self.frame) or not fits_broadcast(self.frame, rows / max(self.rows, 1)):
+            return part
+        return materialize(part)
+
     def release(self) -> None:
         """Free the table's storage. ``frame`` must not be used afterwards."""
         self.folder.remove()
