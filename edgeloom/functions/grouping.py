@@ -5,24 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.functions.skew import salted_join
+from edgeloom.functions.skew import HotKeys, salted_join
+from edgeloom.plans.sizing import shuffle_partitions
 
 # Up to this limit, Spark keeps only each group's best rows before it shuffles a ranking window.
 MAX_TOP_ROWS = 1000
 
 
-def tally(frame: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
-    """Hold a vote per group on the non-null values of a column; ties go to the smallest value.
+def tally(
+    frame: DataFrame, key: str, value: str, weight: str = "1", hot: HotKeys | None = None
+) -> DataFrame:
+    """Hold a vote per key on the non-null values of a column; ties go to the smallest value.
 
-    ``weight`` is an SQL expression for the votes of one row. The result has the keys, ``winner``,
+    ``weight`` is an SQL expression for the votes of one row. The result has the key, ``winner``,
     ``winner_votes``, all ``votes`` and the number of distinct values, ``choices``.
+
+    Votes are combined before each of two shuffles, which suits groups of any size. If ``hot`` shows
+    that no key is hot, one shuffle does.
     """
-    counted = (
-        frame.where(f"`{value}` IS NOT NULL")
-        .groupBy(*keys, value)
-        .agg(F.expr(f"sum({weight}) AS _votes"))
-    )
-    return counted.groupBy(*keys).agg(
+    ballots = frame.where(f"`{value}` IS NOT NULL")
+    if hot and not hot.salts:
+        ballots = ballots.repartition(shuffle_partitions(frame.sparkSession), key)
+    counted = ballots.groupBy(key, value).agg(F.expr(f"sum({weight}) AS _votes"))
+    return counted.groupBy(key).agg(
         F.expr(f"min(struct(-_votes AS lead, `{value}` AS choice)).choice AS winner"),
         F.expr("max(_votes) AS winner_votes"),
         F.expr("sum(_votes) AS votes"),

@@ -48,4 +48,4 @@ def explode_range(frame: DataFrame, first: str, last: str, name: str, longest: i
         return frame.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
     runs = frame.selectExpr("*", f"explode(sequence({first}, {last}, {_RUN_LENGTH})) AS _run")
     run = f"sequence(_run, least(_run + {_RUN_LENGTH - 1}, {last}))"
-    return runs.repartition(*runs.columns).selectExpr("* EXCEPT (_run)", f"explode({run}) AS {name}")
+    return runs.repartition(*runs.columns).withColumn(name, F.explode(F.expr(run))).drop("_run")

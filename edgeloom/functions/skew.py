@@ -102,7 +102,8 @@ def salted_join(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    spread_by = many.columns if spread_by is None else spread_by
+    if spread_by is None:
+        spread_by = [f"`{name}`" for name, data_type in many.dtypes if "map<" not in data_type]
     many, few, salt = (hot or HotKeys(many, *keys)).split(many, few, keys, spread_by)
     joined = many.join(few, keys + salt, how)
     return joined.drop(*salt) if salt else joined

@@ -57,7 +57,8 @@ class Graph:
     def triplets(self) -> DataFrame:
         """Return one row per edge, with the structs ``src``, ``edge`` and ``dst``."""
         rows = self.edge_rows.selectExpr("src", "dst", "struct(*) AS edge")
-        joined = self.hubs.join_ends(rows, self.vertices.selectExpr("id", "struct(*) AS row"), "row")
+        vertices = self.vertices.selectExpr("id", "struct(*) AS row")
+        joined = self.hubs.join_ends(rows, vertices, "row")
         return joined.selectExpr("src_row AS src", "edge", "dst_row AS dst")
 
     def annotate(self, values: DataFrame) -> DataFrame:

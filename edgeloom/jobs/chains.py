@@ -55,7 +55,8 @@ def markov_chain_analysis(
         .groupBy("src", "dst")
         .agg(F.expr("sum(one_step) AS one_step"), F.expr("sum(two_step) AS two_step"))
     )
-    return matrix.with_indexes(graph.hubs.join(steps, totals, "src"), dictionary, graph.hubs).selectExpr(
+    steps = graph.hubs.join(steps, totals, "src")
+    return matrix.with_indexes(steps, dictionary, graph.hubs).selectExpr(
         "src",
         "dst",
         "i",
@@ -86,7 +87,8 @@ def stochastic_check(spark: SparkSession, source: Source) -> DataFrame:
 
 def messages_to_source(spark: SparkSession, source: Source) -> DataFrame:
     """Send each transition's weight back to its source and sum what arrives; it should be 1."""
-    return aggregate_messages(chain_graph(spark, source), "sum(msg) AS output", to_src="edge.weight")
+    graph = chain_graph(spark, source)
+    return aggregate_messages(graph, "sum(msg) AS output", to_src="edge.weight")
 
 
 def state_index(spark: SparkSession, source: Source) -> DataFrame:
@@ -167,7 +169,9 @@ def markov_most_likely_path(spark: SparkSession, source: Source) -> DataFrame:
     return most_likely_paths(matrix.transition_cells(graph), graph.vertices.where(_IS_ENTRY))
 
 
-def _edge_dictionaries(spark: SparkSession, source: Source) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _edge_dictionaries(
+    spark: SparkSession, source: Source
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     rows = read_table(spark, source, "chain_edges")
     columns = [column for column in rows.columns if column != "weight"]
     complete = rows.dropna(subset=columns)

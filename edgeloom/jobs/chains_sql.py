@@ -58,7 +58,9 @@ STOCHASTIC_CHECK = statement(
 
 MESSAGES_TO_SOURCE = statement(
     CHAIN_GRAPH,
-    "SELECT src AS id, sum(weight) AS output FROM transitions WHERE weight IS NOT NULL GROUP BY src",
+    """
+    SELECT src AS id, sum(weight) AS output FROM transitions WHERE weight IS NOT NULL GROUP BY src
+    """,
 )
 
 STATE_INDEX = statement(_DICTIONARY, "SELECT * FROM dictionary")

@@ -52,7 +52,9 @@ def singleton_components(spark: SparkSession, source: Source) -> DataFrame:
     return graph.annotate(lone_vertices(graph)).select("id", "dept", "code", "label", "has_loop")
 
 
-def drop_isolated_courses(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def drop_isolated_courses(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Remove the courses that no edge touches. Stores the graph as ``vertices`` and ``edges``."""
     store = TableStore.for_job(spark, "drop_isolated_courses", output)
     connected = course_graph(spark, source).drop_isolated_vertices()
@@ -78,7 +80,7 @@ def strong_components(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def strong_component_sizes(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each strong component's courses and inner edges; an acyclic catalog has no such edge."""
+    """Count each strong component's courses and inner edges, to see if the catalog is acyclic."""
     graph = course_graph(spark, source)
     profiles = group_profiles(graph, strongly_connected_components(graph), "component")
     return largest_first(profiles.drop("outer_edges"), "size", "component")

@@ -69,7 +69,8 @@ def rejected_upload_lines(spark: SparkSession, source: Source) -> DataFrame:
     """List every uploaded line that the loaders set aside, with its file, number and reason."""
     _, course_lines = unique_vertices(_uploaded_lines(spark, source, "courses"))
     *_, chain_lines = _uploaded_chain(spark, source)
-    return course_lines.union(chain_lines).union(rejected(_uploaded_lines(spark, source, "prereqs")))
+    prerequisite_lines = rejected(_uploaded_lines(spark, source, "prereqs"))
+    return course_lines.union(prerequisite_lines).union(chain_lines)
 
 
 def course_graph_build(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -88,7 +89,9 @@ def course_graph_build(spark: SparkSession, source: Source, output: str | None =
     return stored.edges.withColumn("status", F.lit("ok")).unionByName(store.read("rejected_edges"))
 
 
-def course_catalog_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def course_catalog_upsert(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Merge the uploaded course files into the stored courses, and tell what became of each.
 
     Stores ``courses``, which starts as a copy of the source's, and ``rejected_course_lines``.
@@ -118,7 +121,8 @@ def prerequisite_edit_merge(
         stored = read_table(spark, source, "prereqs").withColumnsRenamed(PREREQUISITE_ENDS)
     edits = read_table(spark, source, "prereq_edits").withColumnsRenamed(PREREQUISITE_ENDS)
     store.write_all(
-        prerequisites=apply_edits(stored, edits, "recorded_at"), rejected_edits=unusable_edits(edits)
+        prerequisites=apply_edits(stored, edits, "recorded_at"),
+        rejected_edits=unusable_edits(edits),
     )
     return store.read("prerequisites")
 

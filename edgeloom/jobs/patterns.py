@@ -49,7 +49,9 @@ def motif_chain6(spark: SparkSession, source: Source) -> DataFrame:
     return _course_chains(spark, source, "abcdef", "code")
 
 
-def motif_chain5_to_target(spark: SparkSession, source: Source, code: str = FINAL_COURSE) -> DataFrame:
+def motif_chain5_to_target(
+    spark: SparkSession, source: Source, code: str = FINAL_COURSE
+) -> DataFrame:
     """List the chains of five courses that end at a course with the given code."""
     return _course_chains(spark, source, "abcde", "label", {"e": F.col("code") == code})
 

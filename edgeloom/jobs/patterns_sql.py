@@ -19,12 +19,14 @@ def _columns(names: str, shown: str) -> str:
 
 
 def _chains(names: str, shown: str, condition: str = "true") -> str:
-    return statement(COURSE_GRAPH, f"SELECT {_columns(names, shown)} {_walk(names)} WHERE {condition}")
+    select = f"SELECT {_columns(names, shown)} {_walk(names)} WHERE {condition}"
+    return statement(COURSE_GRAPH, select)
 
 
 def _audit(pattern: str, names: str, condition: str = "true") -> str:
     return f"""
-    SELECT '{pattern}' AS pattern, count(*) AS matches, count(DISTINCT {names[-1]}.id) AS end_courses
+    SELECT '{pattern}' AS pattern, count(*) AS matches,
+           count(DISTINCT {names[-1]}.id) AS end_courses
     {_walk(names)} WHERE {condition}
     """
 
@@ -110,7 +112,8 @@ TRIANGLE_COUNT = statement(
 CLUSTERING_COEFFICIENTS = statement(
     COURSE_GRAPH,
     TRIANGLES,
-    "around AS (SELECT id, count(*) AS n FROM (SELECT unnest([a, b]) AS id FROM sides) GROUP BY id)",
+    "ends AS (SELECT unnest([a, b]) AS id FROM sides)",
+    "around AS (SELECT id, count(*) AS n FROM ends GROUP BY id)",
     """
     SELECT id, coalesce(n, 0) AS neighbours, coalesce(t.triangles, 0) AS triangles,
            coalesce(t.triangles / (n * (n - 1) / 2), 0) AS coefficient

@@ -33,8 +33,10 @@ def next_state_prediction(
     return cases.select("step_id", "src", "dst", "predicted")
 
 
-def department_inference(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Infer missing departments from the graph. Every fifth id is hidden too, to measure the model."""
+def department_inference(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Infer missing departments from the graph, and those of every fifth id as a held-out check."""
     graph = course_graph(spark, source)
     is_hidden = F.expr("dept IS NULL OR id % 5 = 0")
     hidden = graph.vertices.where(is_hidden).select("id", "dept")

@@ -104,7 +104,7 @@ def messages_to_destination(spark: SparkSession, source: Source) -> DataFrame:
 def messages_both_ways(spark: SparkSession, source: Source) -> DataFrame:
     """Profile the departments at the other ends of each course's edges."""
     messages = send_messages(course_graph(spark, source), to_src="dst.dept", to_dst="src.dept")
-    return tally(messages, ["id"], "msg").selectExpr(
+    return tally(messages, "id", "msg").selectExpr(
         "id", "votes AS messages", "choices AS depts", "winner AS top_dept"
     )
 

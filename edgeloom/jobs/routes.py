@@ -36,7 +36,9 @@ def cheapest_path(
     return paths.cheapest_paths(graph, F.col("code").isin(*start_codes), "effort")
 
 
-def hops_to_final_course(spark: SparkSession, source: Source, code_ending: str = " 690") -> DataFrame:
+def hops_to_final_course(
+    spark: SparkSession, source: Source, code_ending: str = " 690"
+) -> DataFrame:
     """Find for every course the nearest final thesis that it leads to, if any."""
     graph = course_graph(spark, source)
     nearest = paths.nearest_targets(graph, F.col("code").endswith(code_ending))

@@ -69,9 +69,7 @@ def stream_state_occupancy(
     """Track per day how many readings and visits each known state has."""
     store = TableStore.for_job(spark, "stream_state_occupancy", output)
     readings = replay_table(store, source, "visit_steps", batches)
-    days = LiveOccupancy(spark, store.folder).catch_up(readings)
-    venues = read_table(spark, source, "chain_states").selectExpr("id AS state_id", "venue_id")
-    return days.join(venues, "state_id").select("seen_on", "state_id", "venue_id", "readings", "visits")
+    return LiveOccupancy(read_table(spark, source, "chain_states"), store.folder).catch_up(readings)
 
 
 def _course_ids(spark: SparkSession, source: Source) -> DataFrame:

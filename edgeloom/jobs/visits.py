@@ -23,7 +23,8 @@ def markov_fit(spark: SparkSession, source: Source, output: str | None = None) -
 def markov_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Compare stated with observed transitions, to find states whose model is out of date."""
     graph = chain_graph(spark, source)
-    return visits.drift(_fitted_chain(spark, source), graph.vertices, matrix.transition_cells(graph))
+    stated = matrix.transition_cells(graph)
+    return visits.drift(_fitted_chain(spark, source), graph.vertices, stated)
 
 
 def visit_likelihood(spark: SparkSession, source: Source) -> DataFrame:

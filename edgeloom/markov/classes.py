@@ -24,13 +24,13 @@ def state_classes(states: DataFrame, cells: DataFrame) -> DataFrame:
         .groupBy("class_id")
         .agg(F.expr("count_if(NOT leaves) AS class_size"), F.expr("bool_or(leaves) AS leaves"))
     )
-    kind = "CASE WHEN leaves THEN 'transient' WHEN class_size = 1 THEN 'absorbing' ELSE 'recurrent' END"
+    kind = "if(leaves, 'transient', if(class_size = 1, 'absorbing', 'recurrent'))"
     described = salted_join(members, classes, "class_id", hot=HotKeys(labels, "component"))
     return described.selectExpr("id", "class_id", "class_size", f"{kind} AS kind")
 
 
 def cells_by_class(cells: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add to stored cells the ``class_id`` of their source and whether they ``leave`` it."""
+    """Add to stored cells the ``class_id`` of their source and whether each ``leaves`` it."""
     src_class, dst_class = "coalesce(src_component, src)", "coalesce(dst_component, dst)"
     labelled = Hubs(cells).join_ends(cells, labels, "component", "left")
     return labelled.selectExpr(

@@ -14,17 +14,8 @@ def leave_classes(jumps: pa.Table) -> pa.Table:
     ids, src, dst = encode_ends(jumps)
     parts = []
     for states, p, t in _class_matrices(jumps, src, dst):
-        for state in range(len(p) if len(states) > len(p) else 0):
-            stay_t = t[state, state]
-            p[state, state] = t[state, state] = 0
-            leave_p = p[state].sum() or 1.0
-            p[state] /= leave_p
-            t[state] = (t[state] + stay_t * p[state]) / leave_p
-            rows = np.flatnonzero(p[:, state])
-            in_p, in_t = p[rows, state, None], t[rows, state, None]
-            p[rows] += in_p * p[state]
-            t[rows] += in_t * p[state] + in_p * t[state]
-            p[:, state] = t[:, state] = 0
+        if len(states) > len(p):
+            _bypass_inner_states(p, t)
         rows, columns = np.nonzero(p[:, len(p) :])
         columns += len(p)
         parts.append((states[rows], states[columns], p[rows, columns], t[rows, columns]))
@@ -37,22 +28,42 @@ def balance_classes(jumps: pa.Table) -> pa.Table:
     ids, src, dst = encode_ends(jumps)
     mass = np.zeros(len(ids))
     for states, p, _ in _class_matrices(jumps, src, dst):
-        for state in range(len(p) - 1, 0, -1):
-            rows = np.flatnonzero(p[:state, state])
-            p[rows, state] /= p[state, :state].sum()
-            p[rows, :state] += p[rows, state, None] * p[state, :state]
-        shares = np.zeros(len(p))
-        shares[0] = 1
-        for state in range(1, len(p)):
-            shares[state] = shares[:state] @ p[:state, state]
-            shares /= shares.sum()
-        mass[states] = shares
+        mass[states] = _long_run_shares(p)
     states, first_rows = np.unique(src, return_index=True)
     return pa.table(
         {"piece": jumps["piece"].take(first_rows), "id": ids.take(states), "mass": mass[states]}
     )
 
 
+def _bypass_inner_states(p: np.ndarray, t: np.ndarray) -> None:
+    """Redirect, in place, the jumps into each inner state to wherever that state leads."""
+    for state in range(len(p)):
+        stay_t = t[state, state]
+        p[state, state] = t[state, state] = 0
+        leave_p = p[state].sum() or 1.0
+        p[state] /= leave_p
+        t[state] = (t[state] + stay_t * p[state]) / leave_p
+        rows = np.flatnonzero(p[:, state])
+        in_p, in_t = p[rows, state, None], t[rows, state, None]
+        p[rows] += in_p * p[state]
+        t[rows] += in_t * p[state] + in_p * t[state]
+        p[:, state] = t[:, state] = 0
+
+
+def _long_run_shares(p: np.ndarray) -> np.ndarray:
+    """Eliminate all states but the first, then bring them back with the visits they receive."""
+    for state in range(len(p) - 1, 0, -1):
+        rows = np.flatnonzero(p[:state, state])
+        p[rows, state] /= max(p[state, :state].sum(), np.finfo(float).tiny)
+        p[rows, :state] += p[rows, state, None] * p[state, :state]
+    shares = np.zeros(len(p))
+    shares[0] = 1
+    for state in range(1, len(p)):
+        shares[state] = shares[:state] @ p[:state, state]
+        shares /= shares.sum()
+    return shares
+
+
 def _class_matrices(
     jumps: pa.Table, src: np.ndarray, dst: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -16,7 +16,7 @@ from edgeloom.operators.diffusion import Flow, diffuse
 from edgeloom.operators.links import Links
 from edgeloom.operators.strong_components import cycle_labels
 from edgeloom.plans.levels import STEPS_PER_PLAN, repeat, sum_levels, union_all
-from edgeloom.plans.workspace import materialize, save
+from edgeloom.plans.workspace import frees_intermediates, materialize, save
 
 # Iteration ends when no value changes by more than this share of itself.
 _SETTLED = 1e-12
@@ -26,6 +26,7 @@ _HELD_BACK = 0.2
 _AS_JUMPS = ("class_id AS piece", "src", "dst", "value AS p", "value AS t")
 
 
+@frees_intermediates
 def stationary_distribution(
     transitions: DataFrame, max_dense_states: int = MAX_DENSE_STATES
 ) -> DataFrame:
@@ -45,14 +46,17 @@ def stationary_distribution(
     masses = materialize(union_all(parts))
     if reduction.entering:
         feeds = Links(materialize(union_all(reduction.entering)))
-        masses = sum_levels(
-            masses, lambda level: feeds.send(level, "sum(mass * p) AS mass", keys=("piece",)), ["mass"]
-        )
+
+        def feed(level: DataFrame) -> DataFrame:
+            return feeds.send(level, "sum(mass * p) AS mass", keys=["piece"])
+
+        masses = sum_levels(masses, feed, ["mass"])
     return with_group_total(masses, "piece", "mass").selectExpr(
         "id", "piece AS class_id", "mass / total AS probability"
     )
 
 
+@frees_intermediates
 def exit_times(
     states: DataFrame,
     transitions: DataFrame,
@@ -91,18 +95,22 @@ def exit_times(
 def _balance_by_iteration(jumps: DataFrame) -> DataFrame:
     """Iterate the flow between different states, on which long stays have no slowing effect."""
     moves = jumps.where("src <> dst")
-    states = materialize(moves.groupBy("piece", F.expr("src AS id")).agg(F.expr("sum(p) AS leave_p")))
+    by_state = moves.groupBy("piece", F.expr("src AS id"))
+    states = materialize(by_state.agg(F.expr("sum(p) AS leave_p")))
     onward = Hubs(moves).join(moves, states.drop("piece"), "src")
     onward = onward.selectExpr("src", "dst", f"(1 - {_HELD_BACK}D) * p / leave_p AS share")
     links = Links(materialize(onward.union(states.selectExpr("id", "id", f"{_HELD_BACK}D"))))
 
+    def step(flow: DataFrame) -> DataFrame:
+        return links.send(flow, "sum(flow * share) AS flow")
+
     current = save(states.selectExpr("id", "1D AS flow"))
     while True:
         before = current.frame.select("id", "flow")
-        steps = repeat(lambda flow: links.send(flow, "sum(flow * share) AS flow"), before, STEPS_PER_PLAN)
-        compared = steps[-1].join(before.toDF("id", "before"), "id")
+        compared = repeat(step, before, STEPS_PER_PLAN)[-1].join(before.toDF("id", "before"), "id")
         updated = save(compared, moving=f"count_if(abs(flow - before) > {_SETTLED!r}D * flow)")
         current.release()
         current = updated
         if not current.metrics["moving"]:
-            return states.join(current.frame, "id").selectExpr("piece", "id", "flow / leave_p AS mass")
+            settled = states.join(current.frame, "id")
+            return settled.selectExpr("piece", "id", "flow / leave_p AS mass")

@@ -26,8 +26,9 @@ def transition_cells(graph: Graph, weight: str = "weight") -> DataFrame:
     """Return true probabilities: each row divided by its sum. A state without cells stays put."""
     cells = weight_cells(graph, weight)
     totals = row_totals(cells)
-    moving = graph.hubs.join(cells, totals, "src").selectExpr("src", "dst", "value / total AS value")
-    return moving.union(graph.vertices.join(totals, "id", "anti").selectExpr("id", "id", "1D"))
+    moving = graph.hubs.join(cells, totals, "src")
+    staying = graph.vertices.join(totals, "id", "anti").selectExpr("id", "id", "1D")
+    return moving.selectExpr("src", "dst", "value / total AS value").union(staying)
 
 
 def row_totals(cells: DataFrame) -> DataFrame:
@@ -117,10 +118,11 @@ def forecast(transitions: DataFrame, starts: DataFrame, moves: int) -> DataFrame
     arriving = "sum(probability * value) AS probability"
     levels = Levels(
         starts.selectExpr("id AS start_id", "id", "1D AS probability"),
-        lambda level: links.send(level, arriving, keys=("start_id",)),
+        lambda level: links.send(level, arriving, keys=["start_id"]),
         moves,
     )
-    return levels.rows().where("level > 0").selectExpr("start_id", "level AS n", "id", "probability")
+    later = levels.rows().where("level > 0")
+    return later.selectExpr("start_id", "level AS n", "id", "probability")
 
 
 def dense_blocks(graph: Graph, group: str, weight: str = "weight") -> DataFrame:

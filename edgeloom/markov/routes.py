@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from edgeloom.operators.links import Links
 from edgeloom.operators.paths import best_routes
-from edgeloom.plans.workspace import materialize
+from edgeloom.plans.workspace import frees_intermediates, materialize
 
 
+@frees_intermediates
 def most_likely_paths(transitions: DataFrame, starts: DataFrame) -> DataFrame:
     """Return ``(start_id, id, probability, predecessor)`` for each other state a start reaches.
 
@@ -14,12 +15,11 @@ def most_likely_paths(transitions: DataFrame, starts: DataFrame) -> DataFrame:
     ones the shortest wins, which ensures that predecessors lead back to the start.
     """
     no_state = f"CAST(NULL AS {dict(starts.dtypes)['id']})"
-    start = starts.selectExpr(
-        "id AS start_id", "id", f"struct(-1D AS negated, 0 AS hops, {no_state} AS predecessor) AS route"
-    )
-    extended = "struct(route.negated * value AS negated, route.hops + 1 AS hops, src AS predecessor)"
+    at_start = f"struct(-1D AS negated, 0 AS hops, {no_state} AS before)"
+    start = starts.selectExpr("id AS start_id", "id", f"{at_start} AS route")
+    extended = "struct(route.negated * value AS negated, route.hops + 1 AS hops, src AS before)"
     links = Links(materialize(transitions.where("src <> dst")))
-    routes = best_routes(links, start, extended, keys=("start_id",))
+    routes = best_routes(links, start, extended, keys=["start_id"])
     return routes.where("id <> start_id").selectExpr(
-        "start_id", "id", "-route.negated AS probability", "route.predecessor AS predecessor"
+        "start_id", "id", "-route.negated AS probability", "route.before AS predecessor"
     )

@@ -54,13 +54,13 @@ def count_moves(moves: DataFrame) -> DataFrame:
 
 
 def fit_chain(moves: DataFrame) -> DataFrame:
-    """Return ``(src, dst, moves, weight)``, the weight being the pair's share of its source's moves."""
+    """Return ``(src, dst, moves, weight)``, weighted by the share of the source's moves."""
     counts = with_group_total(materialize(count_moves(moves)), "src", "moves")
     return counts.selectExpr("src", "dst", "moves", "moves / total AS weight")
 
 
 def drift(fitted: DataFrame, states: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Return ``(id, moves, overlap)`` per known state: 1 if it behaves as stated, 0 if not at all."""
+    """Return ``(id, moves, overlap)`` per known state: 1 if it behaves as stated, 0 if never."""
     compared = (
         fitted.join(transitions, ["src", "dst"], "left")
         .groupBy(F.expr("src AS id"))

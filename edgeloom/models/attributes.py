@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.grouping import tally
 from edgeloom.graph import Graph
-from edgeloom.operators.edge_lists import undirected_pairs
+from edgeloom.operators.edge_lists import both_directions, undirected_pairs
 from edgeloom.operators.links import Links
 from edgeloom.plans.workspace import materialize
 
@@ -18,8 +18,7 @@ class NeighbourVote:
     """
 
     def __init__(self, graph: Graph, known: DataFrame) -> None:
-        pairs = undirected_pairs(graph, loops=False)
-        self._arcs = Links(materialize(pairs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")))
+        self._arcs = Links(materialize(both_directions(undirected_pairs(graph, loops=False))))
         self._known = known
         commonest = known.groupBy("value").count().orderBy(F.desc("count"), "value").first()
         self._fallback = commonest.value if commonest else None
@@ -51,7 +50,7 @@ class NeighbourVote:
     def _vote(self, voters: DataFrame, weight: str) -> DataFrame:
         # Whole thousandths add up to the same sum in any order, so ties are broken reproducibly.
         ballots = self._arcs.leaving(voters).selectExpr("dst AS id", "value", f"{weight} AS weight")
-        result = tally(ballots, ["id"], "value", "ceil(weight * 1000)")
+        result = tally(ballots, "id", "value", "ceil(weight * 1000)", self._arcs.hubs.at["dst"])
         return result.withColumns({name: F.col(name) / 1000 for name in ("winner_votes", "votes")})
 
     def _answers(self, wanted: DataFrame, result: DataFrame) -> DataFrame:

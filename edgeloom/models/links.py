@@ -86,8 +86,9 @@ def _related_sources(graph: Graph, vertices: DataFrame, deepest: int) -> Saved:
     lists = entries.groupBy(F.expr("dst AS id")).agg(
         F.expr("min(slot) AS first"), F.expr("max(slot) AS last")
     )
-    facts = vertices.join(lists, "id", "left").selectExpr("id", "struct(depth, first, last) AS list")
-    neighbours = graph.hubs.join_ends(graph.edges, materialize(facts), "list").selectExpr(
+    facts = vertices.join(lists, "id", "left")
+    facts = materialize(facts.selectExpr("id", "struct(depth, first, last) AS list"))
+    neighbours = graph.hubs.join_ends(graph.edges, facts, "list").selectExpr(
         "stack(2, dst, 'upstream', dst_list.depth, src_list.first, src_list.last,"
         " src, 'alongside', src_list.depth, dst_list.first, dst_list.last)"
         " AS (dst, relation, depth, first, last)"

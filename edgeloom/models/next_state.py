@@ -24,8 +24,9 @@ def predict_next_states(training: DataFrame, cases: DataFrame) -> DataFrame:
     a state never left there. The prediction departs from it where visitors who came from the same
     previous state clearly preferred another destination.
     """
-    counts = materialize(training.groupBy("previous", "src", "dst").agg(F.expr("count(1) AS moves")))
-    usual = tally(counts, ["src"], "dst", "moves").selectExpr("src", "winner AS usual")
+    context = ["previous", "src"]
+    counts = materialize(training.groupBy(*context, "dst").agg(F.expr("count(1) AS moves")))
+    usual = tally(counts, "src", "dst", "moves").selectExpr("src", "winner AS usual")
     habits = (
         salted_join(counts, usual, "src")
         .groupBy("previous", "src")
@@ -38,7 +39,6 @@ def predict_next_states(training: DataFrame, cases: DataFrame) -> DataFrame:
         .select("previous", "src", "habit")
     )
     known = salted_join(cases, usual, "src", "left", spread_by=["step_id"])
-    context = ["previous", "src"]
     return salted_join(known, habits, context, "left", hot=HotKeys(cases, *context)).selectExpr(
         *cases.columns, "coalesce(habit, usual, src) AS predicted", "nvl(usual, src) AS baseline"
     )

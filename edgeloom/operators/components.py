@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from edgeloom.functions.arrow import encode_ends, map_partition_tables
 from edgeloom.functions.skew import HotKeys, salted_join
 from edgeloom.graph import Graph
-from edgeloom.operators.edge_lists import undirected_pairs
+from edgeloom.operators.edge_lists import both_directions, undirected_pairs
 from edgeloom.plans.sizing import task_count
-from edgeloom.plans.workspace import Saved, materialize, save
+from edgeloom.plans.workspace import Saved, frees_intermediates, materialize, save
 
 
+@frees_intermediates
 def connected_components(graph: Graph) -> DataFrame:
     """Return ``(id, component)`` for every vertex; a component is named by its smallest id."""
     return label_everyone(graph.vertices, weak_labels(save(undirected_pairs(graph, loops=False))))
@@ -81,10 +82,10 @@ def weak_labels(pairs: Saved, depth: int = 0) -> DataFrame:
 
 
 def _merge_within_tasks(pairs: DataFrame, tasks: int, seed: int | None) -> DataFrame:
-    arcs = pairs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    arcs = arcs.repartitionByRange(tasks, "src", "dst")
+    arcs = both_directions(pairs).repartitionByRange(tasks, "src", "dst")
     if seed is not None:
-        arcs = arcs.selectExpr("*", *[f"xxhash64({seed}, {end}) AS {end}_draw" for end in arcs.columns])
+        draws = [f"xxhash64({seed}, {end}) AS {end}_draw" for end in ("src", "dst")]
+        arcs = arcs.selectExpr("*", *draws)
     id_type = dict(pairs.dtypes)["src"]
     return map_partition_tables(arcs, _merge_arcs, f"id {id_type}, component {id_type}")
 

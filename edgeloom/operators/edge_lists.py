@@ -11,6 +11,11 @@ def self_loops(edges: DataFrame) -> DataFrame:
     return edges.where("src = dst")
 
 
+def both_directions(edges: DataFrame) -> DataFrame:
+    """Return ``(src, dst)`` for each edge row as it is, and once more reversed."""
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+
+
 def directed_pairs(graph: Graph, loops: bool = True) -> DataFrame:
     """Return each ordered pair ``(src, dst)`` that an edge joins, once."""
     return _edges(graph, loops).selectExpr("src", "dst").distinct()

@@ -39,7 +39,7 @@ def apply_dictionaries(frame: DataFrame, dictionaries: Mapping[str, DataFrame])
 
 
 def compare_dictionaries(dictionaries: Mapping[str, DataFrame]) -> DataFrame:
-    """List ``(column_name, value, index, agrees)``; ``agrees`` if all dictionaries hold the entry."""
+    """List ``(column_name, value, index, agrees)``; an entry agrees if all columns have it."""
     entries = union_all(
         dictionary.select(F.lit(column).alias("column_name"), "value", "index")
         for column, dictionary in dictionaries.items()

@@ -1,5 +1,6 @@
 """Edges that a loop follows many times."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,17 +19,23 @@ class Links:
         self.frame = stored_edges.where("src IS NOT NULL AND dst IS NOT NULL")
         self.hubs = Hubs(stored_edges)
 
-    def leaving(self, values: DataFrame) -> DataFrame:
-        """Join per-vertex ``values`` to the edges that start at their ``id``."""
-        return self.hubs.join(self.frame, values, "src")
-
-    def send(self, values: DataFrame, *aggregates: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    def leaving(self, values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Join ``values``, one row per ``id`` and further keys, to the edges that start there."""
+        if not keys:
+            return self.hubs.join(self.frame, values, "src")
+        # With further keys, values pile up at the vertices at which many edges end.
+        values = values.withColumnRenamed("id", "src")
+        edges, values, out_salt = self.hubs.at["src"].split(self.frame, values, ["src"], ["dst"])
+        values, edges, in_salt = self.hubs.at["dst"].split(values, edges, ["src"], keys)
+        return edges.join(values, ["src", *out_salt, *in_salt]).drop(*out_salt, *in_salt)
+
+    def send(self, values: DataFrame, *aggregates: str, keys: Sequence[str] = ()) -> DataFrame:
         """Move ``values`` one edge on and apply SQL aggregates per key and receiving ``id``.
 
         While the values are few and the edges many, the result is stored at once. Spark then knows
         its size in the next step, and can broadcast it instead of shuffling all the edges.
         """
-        arrivals = self.leaving(values).groupBy(*keys, F.expr("dst AS id"))
+        arrivals = self.leaving(values, keys).groupBy(*keys, F.expr("dst AS id"))
         received = arrivals.agg(*map(F.expr, aggregates))
         return materialize(received) if self.is_large and fits_broadcast(values) else received
 

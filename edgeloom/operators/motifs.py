@@ -65,7 +65,9 @@ def find(
     return matches.selectExpr(*[f"`{name}`" for name in names])
 
 
-def flatten(matches: DataFrame, names: Iterable[str], fields: Sequence[str], *more: str) -> DataFrame:
+def flatten(
+    matches: DataFrame, names: Iterable[str], fields: Sequence[str], *more: str
+) -> DataFrame:
     """Select ``<name>_<field>`` columns, field by field, and then ``more`` SQL expressions."""
     names = list(names)
     columns = [f"`{name}`.`{field}` AS `{name}_{field}`" for field in fields for name in names]
@@ -187,7 +189,9 @@ def _letters(count: int) -> str:
     return ascii_lowercase[:count]
 
 
-def _check_names(terms: Sequence[Term], vertex_names: Sequence[str], conditions: Iterable[str]) -> None:
+def _check_names(
+    terms: Sequence[Term], vertex_names: Sequence[str], conditions: Iterable[str]
+) -> None:
     names = [*vertex_names, *(term.edge for term in terms)]
     if not terms:
         raise GraphError("a pattern needs at least one edge")

@@ -1,6 +1,6 @@
 """Best routes along edge direction. None of the searches limits the length of a path."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.links import Links
 from edgeloom.operators.walks import Walks
 from edgeloom.plans.levels import STEPS_PER_PLAN, repeat, union_all
-from edgeloom.plans.workspace import materialize, save
+from edgeloom.plans.workspace import frees_intermediates, materialize, save
 
 # Within one plan, a route is extended even where a better one is already known. That is cheap for
 # a narrow front; a wide one is compared with the known routes more often.
@@ -25,7 +25,7 @@ def best_routes(
     links: Links,
     start: DataFrame,
     extended: str,
-    keys: tuple[str, ...] = (),
+    keys: Sequence[str] = (),
     enough: Callable[[DataFrame, int], bool] | None = None,
 ) -> DataFrame:
     """Return the least ``route`` per key and ``id`` (Bellman and Ford).
@@ -55,6 +55,7 @@ def best_routes(
         steps = _WIDE_FRONT_STEPS if front_rows > _WIDE_FRONT_ROWS else STEPS_PER_PLAN
 
 
+@frees_intermediates
 def cheapest_paths(graph: Graph, sources: Condition, cost: str) -> DataFrame:
     """Return ``(id, distance, hops, predecessor)`` for the vertices that a source reaches.
 
@@ -74,12 +75,15 @@ def cheapest_paths(graph: Graph, sources: Condition, cost: str) -> DataFrame:
         f"struct(CAST(0 AS {cost_type}) AS distance, 0 AS hops,"
         f" CAST(NULL AS {graph.id_type}) AS predecessor) AS route",
     )
-    extended = "struct(route.distance + cost AS distance, route.hops + 1 AS hops, src AS predecessor)"
+    extended = (
+        "struct(route.distance + cost AS distance, route.hops + 1 AS hops, src AS predecessor)"
+    )
     return best_routes(Links(pairs.frame), start, extended).select("id", "route.*")
 
 
+@frees_intermediates
 def nearest_targets(graph: Graph, targets: Condition) -> DataFrame:
-    """Return ``(id, hops, target_id)`` for the vertices that reach a target; ties go to the smallest."""
+    """Return ``(id, hops, target_id)`` where a target is in reach; ties go to the smallest."""
     backwards = Links(materialize(directed_pairs(graph.reverse(), loops=False)))
     start = graph.vertices.where(targets).selectExpr(
         "id", "struct(0 AS hops, id AS target_id) AS route"
@@ -88,6 +92,7 @@ def nearest_targets(graph: Graph, targets: Condition) -> DataFrame:
     return best_routes(backwards, start, extended).select("id", "route.*")
 
 
+@frees_intermediates
 def longest_paths(graph: Graph) -> DataFrame:
     """Return ``(id, blocked, length, predecessor)``: the longest path that ends at each vertex.
 
@@ -117,6 +122,7 @@ def longest_paths(graph: Graph) -> DataFrame:
     return longest.selectExpr("id", "blocked", *hidden)
 
 
+@frees_intermediates
 def shortest_paths(
     graph: Graph, sources: Condition, targets: Condition, max_hops: int | None = None
 ) -> DataFrame:
@@ -128,7 +134,10 @@ def shortest_paths(
     return _shortest_paths(graph, sources, targets, max_hops)[1]
 
 
-def bfs(graph: Graph, sources: Condition, targets: Condition, max_hops: int | None = None) -> DataFrame:
+@frees_intermediates
+def bfs(
+    graph: Graph, sources: Condition, targets: Condition, max_hops: int | None = None
+) -> DataFrame:
     """Return the shortest paths as the struct columns ``from, e0, v1, e1, ..., to``."""
     hops, paths = _shortest_paths(graph, sources, targets, max_hops)
     stops = [("from", 0), *((f"v{place}", place) for place in range(1, hops)), ("to", hops)]
@@ -166,7 +175,7 @@ def _shortest_paths(
     no_edges = F.array().cast(ArrayType(edges.schema["edge"].dataType)).alias("edges")
     paths = reached.where(f"hops = {hops}").select("id", F.array("id").alias("path"), no_edges)
     for done in range(1, hops + 1):
-        paths = backwards.leaving(paths).selectExpr(
+        paths = backwards.leaving(paths, keys=["path"]).selectExpr(
             "dst AS id", "concat(array(dst), path) AS path", "concat(array(edge), edges) AS edges"
         )
         if done % STEPS_PER_PLAN == 0:

@@ -12,12 +12,13 @@ from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.links import Links
 from edgeloom.operators.walks import OPENING_STEPS, Walks
 from edgeloom.plans.levels import STEPS_PER_PLAN
-from edgeloom.plans.workspace import materialize
+from edgeloom.plans.workspace import frees_intermediates, materialize
 
 # 2 ** 13 registers give a standard error of 1.2%.
 SKETCH_BITS = 13
 
 
+@frees_intermediates
 def estimate_reach(graph: Graph, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Return ``(id, reach)`` for every vertex: about how many others it reaches at any depth."""
     levels = _sketch_levels(graph, sketch_bits, OPENING_STEPS + STEPS_PER_PLAN)
@@ -28,6 +29,7 @@ def estimate_reach(graph: Graph, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     return graph.vertices.select("id").join(counts, "id", "left").fillna(0, ["reach"])
 
 
+@frees_intermediates
 def estimate_pairs_within(graph: Graph, max_hops: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Return ``(hops, pairs)``: about how many ordered pairs lie within 1 to ``max_hops`` edges."""
     if max_hops < 1:

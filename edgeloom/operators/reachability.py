@@ -7,7 +7,7 @@ from edgeloom.functions.skew import HotKeys, Hubs, chain_join, salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.strong_components import cycle_labels
-from edgeloom.plans.workspace import materialize, read_together, save
+from edgeloom.plans.workspace import frees_intermediates, materialize, read_together, save
 
 # A front with less than this share of the edges is compared only with its own sources' pairs.
 _NARROW_FRONT = 0.1
@@ -18,6 +18,7 @@ def transitive_closure(graph: Graph) -> DataFrame:
     return _closure(directed_pairs(graph, loops=False))[0]
 
 
+@frees_intermediates
 def redundant_edges(graph: Graph) -> DataFrame:
     """Return ``(src, dst, via)`` for the pairs that a longer path joins as well.
 

@@ -5,13 +5,15 @@ loss of any executor, and gives the optimiser its true size, so that Spark broad
 while it really is small.
 """
 
+import logging
 import tempfile
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ _SCRATCH_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+Arguments = ParamSpec("Arguments")
+
+_log = logging.getLogger(__name__)
 _scratch_folders: dict[str, OwnFolder] = {}
 _scratch_lock = threading.Lock()
 _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
@@ -81,6 +86,7 @@ def save(frame: DataFrame, **metrics: str) -> Saved:
     measures = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(1)", **metrics}.items()]
     frame.observe(observation, *measures).write.options(**_SCRATCH_OPTIONS).parquet(folder.path)
     figures = observation.get
+    _log.info("saved (%s): %s", ", ".join(frame.columns), figures)
     stored = spark.read.schema(frame.schema).parquet(folder.path)
     return Saved(stored, figures.pop("rows"), figures, folder)
 
@@ -98,7 +104,7 @@ def read_together(tables: Sequence[Saved]) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[OwnFolder]]:
     """Free the tables saved within the block when it ends, instead of when the application does.
 
     Results must be written or collected inside the block.
@@ -106,13 +112,29 @@ def scratch_scope() -> Iterator[None]:
     folders: list[OwnFolder] = []
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
 
 
+def frees_intermediates(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make an operator free the tables that it saved, except those that its result reads."""
+
+    @wraps(operator)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        outer = _scoped_folders.get([])
+        with scratch_scope() as folders:
+            result = operator(*args, **kwargs)
+            read = {file.split("/")[-2] for file in result.inputFiles()}
+            outer.extend(folder for folder in folders if folder.name in read)
+            folders[:] = [folder for folder in folders if folder.name not in read]
+        return result
+
+    return run
+
+
 def _scratch_root(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _scratch_lock:

@@ -15,7 +15,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str = "edgeloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "edgeloom", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. ``settings`` take precedence over the recommended ones."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()

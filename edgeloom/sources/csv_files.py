@@ -20,6 +20,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_FIELD = r'(?>"(?:[^"]++|"")*+"|[^,]*+)'
+
 # A cast alone would also accept padding, "1.5" for an integer, or "NaN" for a decimal.
 _NUMBER_FORMATS = {
     "BIGINT": r"\A[+-]?[0-9]+\z",
@@ -63,9 +65,12 @@ def parse_uploads(files: DataFrame, layout: Sequence[Field]) -> DataFrame:
     )
     as_text = ", ".join(f"`{name}` STRING" for name in [*(f.name for f in layout), "_malformed"])
     options = {**_CSV_OPTIONS, "lineSep": "\n", "columnNameOfCorruptRecord": "_malformed"}
-    parsed = lines.withColumn("_fields", F.from_csv("line", as_text, options))
+    # The parser fails outright on a line of very many fields, so those are not shown to it.
+    fits = F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
+    parsed = lines.withColumn("_fields", F.from_csv(F.when(fits, F.col("line")), as_text, options))
 
-    reason = F.when(F.expr("_fields._malformed IS NOT NULL"), "wrong_field_count")
+    is_malformed = F.expr("_fields IS NULL OR _fields._malformed IS NOT NULL")
+    reason = F.when(is_malformed, "wrong_field_count")
     values = []
     for field in layout:
         text = F.expr(f"nullif(_fields.`{field.name}`, '')")

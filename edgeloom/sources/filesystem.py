@@ -16,7 +16,8 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         self._spark = spark
-        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
 
     def remove(self) -> None:
         """Remove the folder now."""

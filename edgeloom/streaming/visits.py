@@ -33,7 +33,8 @@ class LiveMoveCounts(LiveResult):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._steps.add(batch_id, usable_steps(batch))
         touched = arrived.select("visit_id").distinct()
-        earlier = materialize(salted_join(self._steps.read(before=batch_id), touched, "visit_id", "semi"))
+        known = self._steps.read(before=batch_id)
+        earlier = materialize(salted_join(known, touched, "visit_id", "semi"))
         added = observed_moves(earlier.union(arrived)).selectExpr("src", "dst", "1 AS moves")
         taken_back = observed_moves(earlier).selectExpr("src", "dst", "-1 AS moves")
         self._counts.add(batch_id, self._merge(added.union(taken_back)))
@@ -44,18 +45,19 @@ class LiveMoveCounts(LiveResult):
 
 
 class LiveOccupancy(LiveResult):
-    """``(seen_on, state_id, readings, visits)`` per calendar day and state.
+    """``(seen_on, state_id, venue_id, readings, visits)`` per calendar day and known state.
 
     A reading yields two facts: that its step, and that its visit, was in the state that day. The
     counts grow by the facts that have not been seen before.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, states: DataFrame, folder: str) -> None:
         super().__init__(folder)
+        self._venues = states.selectExpr("id AS state_id", "venue_id")
         facts = "seen_on DATE, state_id STRING, is_step BOOLEAN, who BIGINT"
-        self._facts = BatchTable(spark, f"{folder}/facts", facts)
-        days = "seen_on DATE, state_id STRING, readings BIGINT, visits BIGINT"
-        self._days = BatchTable(spark, f"{folder}/days", days, self._merge)
+        self._facts = BatchTable(states.sparkSession, f"{folder}/facts", facts)
+        days = "seen_on DATE, state_id STRING, venue_id BIGINT, readings BIGINT, visits BIGINT"
+        self._days = BatchTable(states.sparkSession, f"{folder}/days", days, self._merge)
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -70,13 +72,13 @@ class LiveOccupancy(LiveResult):
         same_days = F.col("seen_on").between(facts.metrics["first"], facts.metrics["last"])
         seen = self._facts.read(before=batch_id).where(same_days)
         fresh = self._facts.add(batch_id, facts.frame.join(seen, seen.columns, "anti"))
-        counts = fresh.selectExpr(
-            "seen_on", "state_id", "if(is_step, 1, 0) AS readings", "if(is_step, 0, 1) AS visits"
+        counts = fresh.groupBy("seen_on", "state_id").agg(
+            F.expr("count_if(is_step) AS readings"), F.expr("count_if(NOT is_step) AS visits")
         )
-        self._days.add(batch_id, self._merge(counts))
+        self._days.add(batch_id, counts.join(self._venues, "state_id"))
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("seen_on", "state_id").agg(
+        return rows.groupBy("seen_on", "state_id", "venue_id").agg(
             F.expr("sum(readings) AS readings"), F.expr("sum(visits) AS visits")
         )

@@ -16,6 +16,7 @@ def session():
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         # The tests run thousands of tiny tasks, each of which would clear a large memory page.
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",

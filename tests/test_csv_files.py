@@ -47,6 +47,18 @@ def test_rejected_lines_keep_their_place_and_reason(spark, tmp_path):
     ]
 
 
+def test_a_line_of_countless_fields_does_not_stop_the_load(spark):
+    commas, quotes = "," * 30_000, '""' * 30_000
+    body = f'id,code,title\n{commas}\n1,"{commas}","{quotes}"\n2,"broken,B'
+    files = frame(spark, [("wide.csv", body)], "file_name STRING, body STRING")
+    lines = csv_files.parse_uploads(files, LAYOUT)
+    assert rows_of(lines.selectExpr("line_number", "length(code || title)", "reason")) == [
+        (2, None, "wrong_field_count"),
+        (3, 60_000, None),
+        (4, None, "wrong_field_count"),
+    ]
+
+
 def test_trusted_files_lose_the_byte_order_mark_but_keep_spaces(spark, tmp_path):
     path = tmp_path / "vertices.csv"
     path.write_text('\ufeffNode,Code,Title\r\n1,A 1 ,"One, ""two"""\r\n', encoding="utf-8")

@@ -70,7 +70,7 @@ def test_hub_courses(spark, tables):
 
 
 def test_frequent_ends_among_far_more_ids_than_counters(spark):
-    src = "CASE WHEN id % 10 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 WHEN id % 200 = 2 THEN -3 ELSE id END"
+    src = "if(id % 10 = 0, -1, if(id % 50 = 1, -2, if(id % 200 = 2, -3, id)))"
     rows = spark.range(400_000).selectExpr(f"{src} AS src")
     hubs = by_id(frequent_ends(rows, "src", min_share=0.01, error=0.002))
     assert hubs == pytest.approx({-1: 40_000, -2: 8_000}, abs=800)

@@ -113,7 +113,7 @@ def test_an_almost_closed_class_is_still_left_for_certain(spark):
 def test_a_visit_with_most_of_the_readings_is_ordered_across_tasks(spark):
     draw, start = random.Random(3), datetime(2026, 1, 1)
     steps = [
-        (max(0, draw.randrange(-150, 100)), start + timedelta(minutes=draw.randrange(9)), n, f"s{n}")
+        (max(0, draw.randrange(-150, 100)), start + timedelta(hours=draw.randrange(9)), n, f"s{n}")
         for n in range(600)
     ]
     expected = [(a[3], b[3]) for a, b in pairwise(sorted(steps)) if a[0] == b[0]]

@@ -67,7 +67,8 @@ def test_nearest_targets_with_a_hub(spark):
 
 
 def test_longest_paths_beside_and_behind_cycles(spark):
-    edges = [*pairwise(range(20)), (0, 19), (30, 1), (5, 40), (40, 41), (41, 40), (41, 42), (50, 50)]
+    edges = [*pairwise(range(20)), (0, 19), (30, 1)]
+    edges += [(5, 40), (40, 41), (41, 40), (41, 42), (50, 50)]
     found = by_id(paths.longest_paths(graph_of(spark, edges, [*range(20), 30, 31, 40, 41, 42, 50])))
     assert found == {
         **{vertex: (False, vertex, vertex - 1) for vertex in range(1, 20)},

@@ -11,7 +11,15 @@ from edgeloom.models.links import EdgeSuggester
 from edgeloom.models.next_state import predict_next_states
 from edgeloom.sources.store import TableStore
 from edgeloom.sources.tables import read_table
-from tests.support import assert_same_rows, by_id, catalog_of, frame, graph_of, random_edges, run_sql
+from tests.support import (
+    assert_same_rows,
+    by_id,
+    catalog_of,
+    frame,
+    graph_of,
+    random_edges,
+    run_sql,
+)
 
 
 def commonest(values):

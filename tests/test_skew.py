@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.functions.grouping import tally, top_per_group
-from edgeloom.functions.numbering import number_rows
+from edgeloom.functions.numbering import explode_range, number_rows
 from edgeloom.functions.skew import HotKeys, salted_join
 from edgeloom.jobs.patterns import motif_chain5
 from edgeloom.plans.workspace import materialize
@@ -74,6 +74,12 @@ def test_rows_are_numbered_across_partitions(spark, skewed):
     assert [row.n for row in in_order] == list(range(1, 3_001))
 
 
+def test_a_long_range_is_written_out_whole(spark):
+    ranges = frame(spark, [(5, 30_004), (7, 7), (None, None)], "first BIGINT, last BIGINT")
+    numbers = explode_range(ranges, "first", "last", "n", longest=30_000).collect()
+    assert sorted(row.n for row in numbers) == sorted([*range(5, 30_005), 7])
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     top = top_per_group(skewed, ["key"], [F.desc("payload")], 2)
     assert "row_number(), 2, Partial" in plan_of(top)
@@ -82,5 +88,5 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 
 def test_a_tied_vote_goes_to_the_smallest_value(spark):
     ballots = [(1, "b"), (1, "b"), (1, "a"), (1, "a"), (1, "A"), (1, None), (2, None)]
-    result = tally(frame(spark, ballots, "id INT, choice STRING"), ["id"], "choice")
+    result = tally(frame(spark, ballots, "id INT, choice STRING"), "id", "choice")
     assert rows_of(result) == [(1, "a", 2, 5, 3)]

@@ -8,7 +8,7 @@ import pytest
 
 from edgeloom.jobs import analysis, analysis_sql, chains, connectivity, importance, loading, visits
 from edgeloom.plans.concurrency import run_together
-from edgeloom.plans.workspace import save, scratch_scope, shared_root
+from edgeloom.plans.workspace import frees_intermediates, save, scratch_scope, shared_root
 from edgeloom.sources.store import TableStore, input_stamp
 from edgeloom.sources.tables import course_graph
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -28,6 +28,19 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert outer.frame.count() == 3
 
 
+def test_an_operator_keeps_only_the_tables_that_its_result_reads(spark):
+    saved = []
+
+    @frees_intermediates
+    def doubled():
+        saved.append(save(spark.range(3)))
+        saved.append(save(saved[0].frame.selectExpr("id * 2 AS id")))
+        return saved[1].frame.where("id > 0")
+
+    assert rows_of(doubled()) == [(2,), (4,)]
+    assert [local(table.folder.path).exists() for table in saved] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

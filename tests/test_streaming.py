@@ -99,11 +99,15 @@ def test_a_late_step_replaces_one_move_by_two(spark, tmp_path):
 
 
 def test_occupancy_counts_steps_and_visits_once_across_batches(spark, tmp_path):
-    feed = Feed(spark, tmp_path, READINGS, lambda folder: LiveOccupancy(spark, folder))
+    states = frame(spark, [("door", 9)], "id STRING, venue_id BIGINT")
+    feed = Feed(spark, tmp_path, READINGS, lambda folder: LiveOccupancy(states, folder))
     first = (1, 7, "door", day(1))
-    feed.deliver(first, (2, None, "door", day(2)), (5, 7, "door", None))
+    feed.deliver(first, (2, None, "door", day(2)), (5, 7, "door", None), (6, 7, "dor", day(1)))
     days = feed.deliver_around_a_stop(first, (3, 7, "door", day(1)), (7, 8, "door", day(1)))
-    assert rows_of(days) == [(date(2026, 1, 1), "door", 3, 2), (date(2026, 1, 2), "door", 1, 0)]
+    assert rows_of(days) == [
+        (date(2026, 1, 1), "door", 9, 3, 2),
+        (date(2026, 1, 2), "door", 9, 1, 0),
+    ]
 
 
 def test_snapshots_keep_the_content_and_bound_the_folders(spark, tmp_path):
@@ -116,7 +120,9 @@ def test_snapshots_keep_the_content_and_bound_the_folders(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) <= 7
 
 
-def test_a_table_is_replayed_in_several_batches_and_only_once(spark, sample_tables, tables, tmp_path):
+def test_a_table_is_replayed_in_several_batches_and_only_once(
+    spark, sample_tables, tables, tmp_path
+):
     first = rows_of(stream_degrees(spark, sample_tables, str(tmp_path), batches=4))
     assert rows_of(stream_degrees(spark, sample_tables, str(tmp_path), batches=4)) == first
     assert len(list(tmp_path.glob("degrees/changes-*"))) == 4
