@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions.skew import HotKeys, salted_join
-from edgeloom.plans.sizing import shuffle_partitions
+from edgeloom.plans.sizing import partition_count
 
 # Up to this limit, Spark keeps only each group's best rows before it shuffles a ranking window.
 MAX_TOP_ROWS = 1000
@@ -25,7 +25,7 @@ def tally(
     """
     ballots = frame.where(f"`{value}` IS NOT NULL")
     if hot and not hot.salts:
-        ballots = ballots.repartition(shuffle_partitions(frame.sparkSession), key)
+        ballots = ballots.repartition(partition_count(hot.frame), key)
     counted = ballots.groupBy(key, value).agg(F.expr(f"sum({weight}) AS _votes"))
     return counted.groupBy(key).agg(
         F.expr(f"min(struct(-_votes AS lead, `{value}` AS choice)).choice AS winner"),

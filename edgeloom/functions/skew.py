@@ -28,7 +28,7 @@ class HotKeys:
     """The values of a key that would fill half a shuffle partition on their own."""
 
     def __init__(self, frame: DataFrame, *keys: str) -> None:
-        self._frame = frame
+        self.frame = frame
         self._keys = keys
 
     @cached_property
@@ -36,10 +36,10 @@ class HotKeys:
         """The number of salts per hash of a hot value, estimated from a sample on first use."""
         if self._is_small:
             return {}
-        partitions = shuffle_partitions(self._frame.sparkSession)
-        share = _SAMPLE_BYTES_PER_PARTITION * partitions / max(estimated_bytes(self._frame), 1)
+        partitions = shuffle_partitions(self.frame.sparkSession)
+        share = _SAMPLE_BYTES_PER_PARTITION * partitions / max(estimated_bytes(self.frame), 1)
         share = min(max(share, _MIN_SAMPLE_SHARE), 1.0)
-        sample = self._frame.select(F.xxhash64(*self._keys).alias("key")).sample(share, seed=0)
+        sample = self.frame.select(F.xxhash64(*self._keys).alias("key")).sample(share, seed=0)
         counts = sample.rollup("key").agg(F.expr("count(1) AS n"))
         # The row without a key is the size of the whole sample.
         top = dict(counts.orderBy(F.desc("n"), "key").take(MAX_HOT_KEYS + 1))
@@ -82,7 +82,7 @@ class HotKeys:
 
     @cached_property
     def _is_small(self) -> bool:
-        return fits_broadcast(self._frame)
+        return fits_broadcast(self.frame)
 
 
 def salted_join(

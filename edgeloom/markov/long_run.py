@@ -83,7 +83,7 @@ def exit_times(
     backwards = Links(materialize(onward.selectExpr("dst AS src", "src AS dst", "p", "t")))
     flow = Flow(
         {"chance": [("p", "chance")], "time": [("t", "chance"), ("p", "time")]},
-        negligible=0.0 if reduction.tangled is None else _SETTLED,
+        small_share=0.0 if reduction.tangled is None else _SETTLED,
     )
     start = states.selectExpr("id", f"if({is_exit}, 1D, 0D) AS chance", "0D AS time")
     return diffuse(backwards, start, flow).groupBy("id").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, GraphError
 from edgeloom.plans.levels import union_all
+from edgeloom.plans.sizing import fits_broadcast
 
 
 class Term(NamedTuple):
@@ -103,9 +104,8 @@ class _Search:
                 matched += closing
             else:
                 name, links = self._next_vertex(pending)
-                matches = self._extend(matches, links)
+                matches = self._add_vertex(matches, name, links)
                 matched += links.values()
-                matches = self._bind(matches, name, matched[-1])
 
         for name in self._bound:
             if not self._looked_up_early(name):
@@ -123,13 +123,20 @@ class _Search:
             raise GraphError("the pattern must be connected")
         return max(links.items(), key=lambda entry: len(entry[1]))
 
-    def _extend(self, matches: DataFrame, links: Mapping[str, Term]) -> DataFrame:
-        """Add the vertex that ``links`` lead to, from whichever neighbour offers fewest edges.
+    def _add_vertex(self, matches: DataFrame, name: str, links: Mapping[str, Term]) -> DataFrame:
+        neighbour, term = next(iter(links.items()))
+        if len(links) > 1:
+            return self._bind(self._follow_narrowest(matches, links), name, term)
+        if fits_broadcast(self._graph.edge_rows):
+            return self._bind(self._follow(matches, neighbour, term, self._rows(term)), name, term)
+        # Looking the vertex up on the side of the edges saves shuffling the matches a second time.
+        return self._follow(matches, neighbour, term, self._bind(self._rows(term), name, term))
+
+    def _follow_narrowest(self, matches: DataFrame, links: Mapping[str, Term]) -> DataFrame:
+        """Add the vertex that all ``links`` lead to, from the neighbour that offers fewest edges.
 
         Choosing per match keeps a triangle from pairing up all the edges of a hub.
         """
-        if len(links) == 1:
-            return self._follow(matches, *next(iter(links.items())))
         fans = [f"_fan_{neighbour}" for neighbour in links]
         for fan, (neighbour, term) in zip(fans, links.items(), strict=True):
             counts = self._rows(term).groupBy(_key(neighbour)).agg(F.expr(f"count(1) AS {fan}"))
@@ -139,13 +146,14 @@ class _Search:
         for position, (neighbour, term) in enumerate(links.items(), 1):
             chosen = matches.where(f"{narrowest} = {position}").drop(*fans)
             others = [other for other in links.values() if other != term]
-            branches.append(self._close(self._follow(chosen, neighbour, term), others))
+            extended = self._follow(chosen, neighbour, term, self._rows(term))
+            branches.append(self._close(extended, others))
         return union_all(branches)
 
-    def _follow(self, matches: DataFrame, neighbour: str, term: Term) -> DataFrame:
+    def _follow(self, matches: DataFrame, neighbour: str, term: Term, rows: DataFrame) -> DataFrame:
         hot = self._graph.hubs.at[term.ends[neighbour]]
         keys = [_key(name) for name in term.ends]
-        rows, matches, salt = hot.split(self._rows(term), matches, [_key(neighbour)], keys)
+        rows, matches, salt = hot.split(rows, matches, [_key(neighbour)], keys)
         return self._join(matches, rows, neighbour, *salt)
 
     def _close(self, matches: DataFrame, terms: Iterable[Term]) -> DataFrame:

@@ -67,17 +67,23 @@ class Levels:
 
 
 def sum_levels(
-    start: DataFrame, step: Step, amounts: Sequence[str], negligible: float = 0.0
+    start: DataFrame,
+    step: Step,
+    amounts: Sequence[str],
+    small_amount: float = 0.0,
+    small_share: float = 0.0,
 ) -> DataFrame:
     """Add up the non-negative ``amounts`` over level 0, 1, 2 ..., grouped by the other columns.
 
-    Only running totals are kept. The sum ends at the first level in which no amount is more than
-    ``negligible`` times its total.
+    Only running totals are kept. The sum ends at a level in which no amount is more than
+    ``small_amount`` plus ``small_share`` of its total.
     """
     keys = [column for column in start.columns if column not in amounts]
     sums = [f"sum({name}) AS {name}" for name in amounts]
     sums += [f"sum({name}) FILTER (WHERE level = 1) AS last_{name}" for name in amounts]
-    growing = " OR ".join(f"last_{name} > {negligible!r}D * {name}" for name in amounts)
+    growing = " OR ".join(
+        f"last_{name} > {small_amount!r}D + {small_share!r}D * {name}" for name in amounts
+    )
     in_last = f"last_{amounts[0]} IS NOT NULL"
     counts = {"growing": f"count_if({growing})", "last": f"count_if({in_last})"}
 

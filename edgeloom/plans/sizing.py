@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 2_000_000
 
+_MIN_PARTITION_BYTES = 4 << 20
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Return the optimiser's size estimate. No job runs."""
@@ -28,6 +30,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partition_count(stored: DataFrame) -> int:
+    """Return a fixed number of shuffle partitions for a table: enough for all cores, none tiny."""
+    spark = stored.sparkSession
+    by_size = estimated_bytes(stored) // _MIN_PARTITION_BYTES
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, by_size))
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Return how many tasks keep the cluster busy on ``rows`` rows, each within its memory."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))

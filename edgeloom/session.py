@@ -7,6 +7,13 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Hubs are salted explicitly; this also splits skew that only appears inside a plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where partitions prove small enough, a hash join spares each step from sorting the edges.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams remember every pair they have seen, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loops repeat a few hundred small stages, whose generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

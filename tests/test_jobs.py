@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from edgeloom.jobs.registry import JOBS
+from edgeloom.plans.workspace import scratch_scope
 from tests.support import assert_same_rows, plan_of, run_sql
 
 ORDERS = {
@@ -36,24 +38,48 @@ def sql_of(name):
     return None
 
 
+def run_job(spark, name, folder):
+    with scratch_scope():
+        result = JOBS[name](spark, folder)
+        return result.columns, result.collect(), plan_of(result)
+
+
+def run_ahead(request, spark, folder):
+    """Start the jobs of the selected tests side by side; one small job leaves most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=5)
+    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+    return {name: pool.submit(run_job, spark, name, folder) for name in names}
+
+
+@pytest.fixture(scope="module")
+def results(request, session, tables):
+    return run_ahead(request, session, tables)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, session, empty_tables):
+    return run_ahead(request, session, empty_tables)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql(spark, tables, name):
-    result = JOBS[name](spark, tables)
-    rows = result.collect()
-    columns, expected = run_sql(tables, sql_of(name))
-
-    assert expected
-    assert result.columns == columns
-    assert_same_rows(rows, expected)
-    assert "CartesianProduct" not in plan_of(result)
-    assert "BroadcastNestedLoopJoin" not in plan_of(result)
+def test_job_matches_its_sql(results, tables, name):
+    columns, rows, plan = results[name].result()
+    expected_columns, expected_rows = run_sql(tables, sql_of(name))
+
+    assert expected_rows
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
     if name in ORDERS:
         keys = [ORDERS[name](row) for row in rows]
         assert keys == sorted(keys)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_tables, name):
-    rows = JOBS[name](spark, empty_tables).collect()
+def test_job_copes_with_empty_tables(empty_results, name):
+    _, rows, _ = empty_results[name].result()
     assert len(rows) == FIXED_ROW_COUNTS.get(name, 0)
     assert all(row[-1] == 0 for row in rows)
