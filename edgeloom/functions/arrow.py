@@ -1,5 +1,6 @@
 """Vectorised work on one size-checked partition at a time."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,13 +16,26 @@ cloudpickle.register_pickle_by_value(edgeloom)
 
 
 def map_partition_tables(
-    frame: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str
+    frame: DataFrame,
+    function: Callable[[pa.Table], pa.Table],
+    schema: str,
+    cut_after: float = math.inf,
 ) -> DataFrame:
-    """Apply ``function`` to each non-empty partition. The caller must bound their size."""
+    """Apply ``function`` to each non-empty partition, in parts beyond ``cut_after`` rows.
+
+    A caller whose function needs whole partitions must bound their size itself.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if filled := [batch for batch in batches if batch.num_rows]:
-            yield from function(pa.Table.from_batches(filled)).to_batches()
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows > cut_after:
+                yield from function(pa.Table.from_batches(held)).to_batches()
+                held, rows = [], 0
+        if rows:
+            yield from function(pa.Table.from_batches(held)).to_batches()
 
     return frame.mapInArrow(apply, schema)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.plans.sizing import shuffle_partitions
 from edgeloom.plans.workspace import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits and the row below them.
@@ -48,4 +49,5 @@ def explode_range(frame: DataFrame, first: str, last: str, name: str, longest: i
         return frame.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
     runs = frame.selectExpr("*", f"explode(sequence({first}, {last}, {_RUN_LENGTH})) AS _run")
     run = f"sequence(_run, least(_run + {_RUN_LENGTH - 1}, {last}))"
-    return runs.repartition(*runs.columns).withColumn(name, F.explode(F.expr(run))).drop("_run")
+    runs = runs.repartition(shuffle_partitions(frame.sparkSession), *runs.columns)
+    return runs.withColumn(name, F.explode(F.expr(run))).drop("_run")

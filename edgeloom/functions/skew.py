@@ -8,6 +8,7 @@ balance, so the search for hot keys is skipped and the join is a plain one.
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,13 +61,18 @@ class HotKeys:
         return F.expr(f"if({key} IN ({hashes}), map({entries})[{key}], 1)")
 
     def split(
-        self, many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+        self,
+        many: DataFrame,
+        few: DataFrame,
+        keys: Sequence[str],
+        spread_by: Sequence[str],
+        except_for: "HotKeys | None" = None,
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """Salt both sides of a join on ``keys``. Return them and the columns to add to the keys.
 
         ``many`` is the side that holds the hot values. Its salt comes from ``spread_by`` and from
         the row's partition, which also separates identical rows. Both are the same when a task is
-        retried, so every row goes where it went before.
+        retried, so every row goes where it went before. Values hot in ``except_for`` are skipped.
         """
         if self._is_small or fits_broadcast(few) or not self.salts:
             return many, few, []
@@ -74,6 +80,8 @@ class HotKeys:
             raise TypeError(f"both sides must have the same types for {list(keys)}")
         salt = f"_salt_{sum(name.startswith('_salt_') for name in many.columns)}"
         count = self.salt_count(*keys)
+        if except_for:
+            count = F.when(except_for.salt_count(*keys) > 1, 1).otherwise(count)
         return (
             many.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *spread_by), count)),
             few.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1))),
@@ -136,11 +144,31 @@ class Hubs:
         return kept.selectExpr(*[f"`{column}`" for column in edges.columns])
 
 
-def chain_join(
-    first: DataFrame, second: DataFrame, first_hot: HotKeys, second_hot: HotKeys
-) -> DataFrame:
-    """Join ``first(src, via, ...)`` to ``second(via, dst, ...)``; ``via`` may be hot in either."""
-    first, second, first_salt = first_hot.split(first, second, ["via"], ["src"])
-    second, first, second_salt = second_hot.split(second, first, ["via"], ["dst"])
-    salts = first_salt + second_salt
-    return first.join(second, ["via", *salts]).drop(*salts)
+class Side(NamedTuple):
+    """One side of a many-to-many join: its rows, its hot keys, and what tells its rows apart."""
+
+    rows: DataFrame
+    hot: HotKeys
+    spread_by: Sequence[str]
+
+
+def many_to_many_join(left: Side, right: Side, key: str) -> DataFrame:
+    """Inner-join on a key that may be hot on either side.
+
+    A value that is hot on both is spread by its right rows alone, so those are never repeated.
+    """
+    right_rows, left_rows, salts = right.hot.split(right.rows, left.rows, [key], right.spread_by)
+    left_rows, right_rows, more = left.hot.split(
+        left_rows, right_rows, [key], left.spread_by, except_for=right.hot if salts else None
+    )
+    joined = left_rows.join(right_rows, [key, *salts, *more])
+    return joined.drop(*salts, *more) if salts or more else joined
+
+
+def chain_join(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Join the stored tables ``first(src, via, ...)`` and ``second(via, dst, ...)``."""
+    return many_to_many_join(
+        Side(first, HotKeys(first, "via"), ["src"]),
+        Side(second, HotKeys(second, "via"), ["dst"]),
+        "via",
+    )

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
+from edgeloom.functions.records import packed, unpacked
 from edgeloom.functions.skew import Hubs
 
 
@@ -56,10 +57,11 @@ class Graph:
 
     def triplets(self) -> DataFrame:
         """Return one row per edge, with the structs ``src``, ``edge`` and ``dst``."""
-        rows = self.edge_rows.selectExpr("src", "dst", "struct(*) AS edge")
-        vertices = self.vertices.selectExpr("id", "struct(*) AS row")
-        joined = self.hubs.join_ends(rows, vertices, "row")
-        return joined.selectExpr("src_row AS src", "edge", "dst_row AS dst")
+        edge, vertex = self.edge_rows.columns, self.vertices.columns
+        rows = self.edge_rows.selectExpr("src", "dst", *unpacked("edge", edge))
+        for end in ("src", "dst"):
+            rows = self.hubs.join(rows, self.vertices.selectExpr("id", *unpacked(end, vertex)), end)
+        return rows.selectExpr(packed("src", vertex), packed("edge", edge), packed("dst", vertex))
 
     def annotate(self, values: DataFrame) -> DataFrame:
         """Put the vertex attributes beside a result keyed by ``id``.

@@ -114,6 +114,7 @@ def department_flow(spark: SparkSession, source: Source) -> DataFrame:
     graph = course_graph(spark, source)
     ends = ("count(DISTINCT src) AS prerequisites", "count(DISTINCT dst) AS classes")
     flows = group_links(graph, graph.vertices, "dept", *ends)
+    # The window holds one row per department, however many edges there are.
     return flows.selectExpr("*", "edges / sum(edges) OVER (PARTITION BY src_dept) AS share")
 
 

@@ -5,12 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.functions.skew import HotKeys, Hubs, chain_join
+from edgeloom.functions.skew import Hubs, chain_join
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import weighted_pairs
 from edgeloom.operators.links import Links
 from edgeloom.plans.levels import Levels, union_all
-from edgeloom.plans.workspace import materialize
+from edgeloom.plans.sizing import task_count
+from edgeloom.plans.workspace import materialize, save
 
 # How far a state's weights may be from summing to 1.
 SUM_TOLERANCE = 1e-9
@@ -78,8 +79,6 @@ def product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
     return chain_join(
         left.selectExpr("src", "dst AS via", "value AS factor"),
         right.selectExpr("src AS via", "dst", "value"),
-        HotKeys(left, "dst"),
-        HotKeys(right, "src"),
     ).selectExpr("src", "dst", "factor * value AS value")
 
 
@@ -132,19 +131,22 @@ def dense_blocks(graph: Graph, group: str, weight: str = "weight") -> DataFrame:
     the real cost, are then generated row by row all over the cluster.
     """
     block = Window.partitionBy("block")
-    states = materialize(
+    numbered = save(
         graph.vertices.selectExpr("id", f"`{group}` AS block")
         .where("block IS NOT NULL")
         .withColumn("i", F.row_number().over(block.orderBy(F.desc("id"))).cast("bigint") - 1)
-        .withColumn("size", F.count("id").over(block))
+        .withColumn("size", F.count("id").over(block)),
+        cells="coalesce(sum(size), 0)",
     )
+    states = numbered.frame
     places = states.selectExpr("id", "struct(block, i) AS place")
     filled = (
         graph.hubs.join_ends(weight_cells(graph, weight), places, "place")
         .where("src_place.block = dst_place.block")
         .selectExpr("src_place.block", "src_place.i", "dst_place.i AS j", "value")
     )
-    zeros = states.repartition("block", "i").selectExpr(
+    tasks = task_count(states.sparkSession, numbered.metrics["cells"])
+    zeros = states.repartition(tasks, "block", "i").selectExpr(
         "block", "i", "explode(sequence(0L, size - 1)) AS j", "0D AS value"
     )
     cells = zeros.unionByName(filled).groupBy("block", "i", "j").agg(F.expr("max(value) AS value"))

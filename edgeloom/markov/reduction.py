@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.skew import HotKeys, Hubs, chain_join
+from edgeloom.functions.skew import Hubs, chain_join
 from edgeloom.operators.pieces import Pieces, split_by_size
 from edgeloom.plans.workspace import materialize, save
 
@@ -103,8 +103,6 @@ def _eliminate(jumps: DataFrame, chosen: DataFrame, reduction: Reduction) -> Dat
     bypasses = chain_join(
         entering.selectExpr("piece", "src", "dst AS via", "p AS in_p", "t AS in_t"),
         leaving.withColumnRenamed("src", "via"),
-        HotKeys(entering, "dst"),
-        HotKeys(leaving, "src"),
     ).selectExpr("piece", "src", "dst", "in_p * p AS p", "in_t * p + in_p * t AS t")
     untouched = staying.where("NOT dst_gone.piece <=> piece").select(*bypasses.columns)
     merged = untouched.union(bypasses).groupBy("piece", "src", "dst")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.grouping import with_group_total
 from edgeloom.functions.numbering import number_rows
-from edgeloom.functions.skew import HotKeys
+from edgeloom.functions.skew import HotKeys, salted_join
 from edgeloom.plans.workspace import materialize
 
 _ORDER = ("seen_at", "step_id")
@@ -74,11 +74,9 @@ def score_visits(readings: DataFrame, transitions: DataFrame) -> DataFrame:
 
     A move that the chain does not allow is counted as impossible and left out of the likelihood.
     """
-    steps = successive_steps(readings).select("visit_id", "step_id", "src", "dst")
-    hot = HotKeys(readings, "state_id")
-    steps, cells, salt = hot.split(steps, transitions, ["src"], ["step_id"])
+    steps = materialize(successive_steps(readings).select("visit_id", "src", "dst"))
     return (
-        steps.join(cells, ["src", "dst", *salt], "left")
+        salted_join(steps, transitions, ["src", "dst"], "left")
         .groupBy("visit_id")
         .agg(
             F.expr("count(dst) AS moves"),

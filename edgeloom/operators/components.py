@@ -15,7 +15,7 @@ from edgeloom.functions.arrow import encode_ends, map_partition_tables
 from edgeloom.functions.skew import HotKeys, salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import both_directions, undirected_pairs
-from edgeloom.plans.sizing import task_count
+from edgeloom.plans.sizing import MAX_TASK_ROWS, task_count
 from edgeloom.plans.workspace import Saved, frees_intermediates, materialize, save
 
 
@@ -87,7 +87,9 @@ def _merge_within_tasks(pairs: DataFrame, tasks: int, seed: int | None) -> DataF
         draws = [f"xxhash64({seed}, {end}) AS {end}_draw" for end in ("src", "dst")]
         arcs = arcs.selectExpr("*", *draws)
     id_type = dict(pairs.dtypes)["src"]
-    return map_partition_tables(arcs, _merge_arcs, f"id {id_type}, component {id_type}")
+    # Ranges come from a sample. Any cut of the arcs is valid, so an oversized one is cut again.
+    schema = f"id {id_type}, component {id_type}"
+    return map_partition_tables(arcs, _merge_arcs, schema, cut_after=2 * MAX_TASK_ROWS)
 
 
 def _merge_arcs(arcs: pa.Table) -> pa.Table:

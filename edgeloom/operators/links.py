@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.skew import Hubs
+from edgeloom.functions.skew import Hubs, Side, many_to_many_join
 from edgeloom.plans.sizing import fits_broadcast
 from edgeloom.plans.workspace import materialize
 
@@ -24,10 +24,11 @@ class Links:
         if not keys:
             return self.hubs.join(self.frame, values, "src")
         # With further keys, values pile up at the vertices at which many edges end.
-        values = values.withColumnRenamed("id", "src")
-        edges, values, out_salt = self.hubs.at["src"].split(self.frame, values, ["src"], ["dst"])
-        values, edges, in_salt = self.hubs.at["dst"].split(values, edges, ["src"], keys)
-        return edges.join(values, ["src", *out_salt, *in_salt]).drop(*out_salt, *in_salt)
+        return many_to_many_join(
+            Side(values.withColumnRenamed("id", "src"), self.hubs.at["dst"], keys),
+            Side(self.frame, self.hubs.at["src"], ["dst"]),
+            "src",
+        )
 
     def send(self, values: DataFrame, *aggregates: str, keys: Sequence[str] = ()) -> DataFrame:
         """Move ``values`` one edge on and apply SQL aggregates per key and receiving ``id``.

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.records import packed, unpacked
+from edgeloom.functions.skew import Side, many_to_many_join, salted_join
 from edgeloom.graph import Graph, GraphError
 from edgeloom.plans.levels import union_all
 from edgeloom.plans.sizing import fits_broadcast
@@ -59,11 +61,12 @@ def find(
     vertex_names = list(dict.fromkeys(name for term in terms for name in term.ends))
     _check_names(terms, vertex_names, where or {})
 
-    matches = _Search(graph, where or {}, is_tree=len(terms) < len(vertex_names)).run(terms)
+    matches = _Search(graph, where or {}).run(terms)
     if distinct_vertices:
         for one, other in combinations(vertex_names, 2):
             matches = matches.where(f"{_key(one)} <> {_key(other)}")
-    return matches.selectExpr(*[f"`{name}`" for name in names])
+    tables = {name: graph.vertices if name in vertex_names else graph.edge_rows for name in names}
+    return matches.selectExpr(*[packed(name, table.columns) for name, table in tables.items()])
 
 
 def flatten(
@@ -78,16 +81,14 @@ def flatten(
 class _Search:
     """Grows partial matches by one vertex at a time.
 
-    In a pattern without a cycle, each vertex is looked up as soon as it is reached, which also
-    weeds out edge rows with unknown ends. A cycle discards most partial matches, so there the
-    attributes are fetched last, for the matches that are left.
+    Each vertex is looked up as soon as it is reached, which also weeds out edge rows with unknown
+    ends before they can multiply.
     """
 
-    def __init__(self, graph: Graph, conditions: Mapping[str, Column | str], is_tree: bool) -> None:
+    def __init__(self, graph: Graph, conditions: Mapping[str, Column | str]) -> None:
         self._graph = graph
         self._conditions = conditions
-        self._is_tree = is_tree
-        self._edges = graph.edge_rows if is_tree else graph.edges
+        # For each vertex name reached so far, the edge column that it was read from.
         self._bound: dict[str, str] = {}
 
     def run(self, terms: Sequence[Term]) -> DataFrame:
@@ -106,10 +107,6 @@ class _Search:
                 name, links = self._next_vertex(pending)
                 matches = self._add_vertex(matches, name, links)
                 matched += links.values()
-
-        for name in self._bound:
-            if not self._looked_up_early(name):
-                matches = self._look_up(matches, name)
         return matches
 
     def _next_vertex(self, pending: Sequence[Term]) -> tuple[str, dict[str, Term]]:
@@ -127,9 +124,9 @@ class _Search:
         neighbour, term = next(iter(links.items()))
         if len(links) > 1:
             return self._bind(self._follow_narrowest(matches, links), name, term)
-        if fits_broadcast(self._graph.edge_rows):
+        if self._conditions or fits_broadcast(self._graph.edge_rows):
             return self._bind(self._follow(matches, neighbour, term, self._rows(term)), name, term)
-        # Looking the vertex up on the side of the edges saves shuffling the matches a second time.
+        # With many matches, looking the vertex up on the side of the edges saves them a shuffle.
         return self._follow(matches, neighbour, term, self._bind(self._rows(term), name, term))
 
     def _follow_narrowest(self, matches: DataFrame, links: Mapping[str, Term]) -> DataFrame:
@@ -151,10 +148,9 @@ class _Search:
         return union_all(branches)
 
     def _follow(self, matches: DataFrame, neighbour: str, term: Term, rows: DataFrame) -> DataFrame:
-        hot = self._graph.hubs.at[term.ends[neighbour]]
-        keys = [_key(name) for name in term.ends]
-        rows, matches, salt = hot.split(rows, matches, [_key(neighbour)], keys)
-        return self._join(matches, rows, neighbour, *salt)
+        edges = self._side(rows, term.ends[neighbour])
+        partial = self._side(matches, self._bound[neighbour])
+        return many_to_many_join(partial, edges, _key(neighbour))
 
     def _close(self, matches: DataFrame, terms: Iterable[Term]) -> DataFrame:
         for term in terms:
@@ -163,28 +159,27 @@ class _Search:
 
     def _bind(self, matches: DataFrame, name: str, term: Term) -> DataFrame:
         self._bound[name] = term.ends[name]
-        return self._look_up(matches, name) if self._looked_up_early(name) else matches
-
-    def _looked_up_early(self, name: str) -> bool:
-        return self._is_tree or name in self._conditions
-
-    def _look_up(self, matches: DataFrame, name: str) -> DataFrame:
         vertices = self._graph.vertices
         if name in self._conditions:
             vertices = vertices.where(self._conditions[name])
-        rows = vertices.selectExpr(f"id AS {_key(name)}", f"struct(*) AS `{name}`")
+        rows = vertices.selectExpr(f"id AS {_key(name)}", *unpacked(name, vertices.columns))
         return self._join(matches, rows, name)
 
-    def _join(self, matches: DataFrame, rows: DataFrame, name: str, *salts: str) -> DataFrame:
-        hot = self._graph.hubs.at[self._bound[name]]
-        keys = [column for column in matches.columns if column.startswith(_key(""))]
-        matches, rows, salt = hot.split(matches, rows, [_key(name)], keys)
-        return matches.join(rows, [_key(name), *salts, *salt]).drop(*salts, *salt)
+    def _join(self, matches: DataFrame, per_vertex: DataFrame, name: str) -> DataFrame:
+        side = self._side(matches, self._bound[name])
+        return salted_join(matches, per_vertex, _key(name), hot=side.hot, spread_by=side.spread_by)
+
+    def _side(self, rows: DataFrame, end: str) -> Side:
+        """Rows keyed by a vertex from one end of the edges are as skewed as that end."""
+        keys = [column for column in rows.columns if column.startswith(_key(""))]
+        return Side(rows, self._graph.hubs.at[end], keys)
 
     def _rows(self, term: Term) -> DataFrame:
-        edges = self._edges.where("src = dst") if term.src == term.dst else self._edges
+        edges = self._graph.edge_rows
+        if term.src == term.dst:
+            edges = edges.where("src = dst")
         keys = [f"{end} AS {_key(name)}" for name, end in term.ends.items()]
-        return edges.selectExpr(*keys, f"struct(*) AS `{term.edge}`")
+        return edges.selectExpr(*keys, *unpacked(term.edge, edges.columns))
 
 
 def _key(name: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.skew import HotKeys, Hubs, chain_join, salted_join
+from edgeloom.functions.skew import Hubs, chain_join, salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.strong_components import cycle_labels
@@ -62,8 +62,6 @@ def _closure(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         longer = chain_join(
             front.selectExpr("src", "dst AS via"),
             onward.selectExpr("src AS via", "dst", f"hops + {covered} AS hops"),
-            HotKeys(front, "dst"),
-            HotKeys(onward, "src"),
         )
         news = (
             known.unionByName(longer.drop("via").where("src <> dst"))
@@ -86,14 +84,15 @@ def _smallest_between(pairs: DataFrame, closure: DataFrame) -> DataFrame:
     Each pair goes through the shorter of the two lists and looks its entries up in the other.
     """
     hubs = Hubs(closure)
-    later = closure.selectExpr("src AS id", "dst AS via")
-    earlier = closure.selectExpr("dst AS id", "src AS via")
-    for end, lists in (("src", later), ("dst", earlier)):
-        pairs = hubs.join(pairs, lists.groupBy("id").agg(F.expr(f"count(1) AS {end}_list")), end)
+    later = closure.selectExpr("src", "dst AS via")
+    earlier = closure.selectExpr("dst", "src AS via")
+    for end in ("src", "dst"):
+        lengths = closure.groupBy(F.expr(f"{end} AS id")).agg(F.expr(f"count(1) AS {end}_list"))
+        pairs = hubs.join(pairs, lengths, end)
     pairs = materialize(pairs.selectExpr("src", "dst", "src_list <= dst_list AS from_src"))
 
-    forwards = hubs.join(pairs.where("from_src"), later, "src")
-    backwards = hubs.join(pairs.where("NOT from_src"), earlier, "dst")
+    forwards = salted_join(later, pairs.where("from_src"), "src", hot=hubs.at["src"])
+    backwards = salted_join(earlier, pairs.where("NOT from_src"), "dst", hot=hubs.at["dst"])
     candidates = forwards.selectExpr("src", "dst", "via", "via AS leg_src", "dst AS leg_dst").union(
         backwards.selectExpr("src", "dst", "via", "src", "via")
     )

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from edgeloom.functions.skew import Hubs, salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.components import label_everyone, weak_labels
+from edgeloom.operators.edge_lists import undirected_pairs
 from edgeloom.operators.edits import winning_edits
-from edgeloom.plans.workspace import save
+from edgeloom.plans.workspace import materialize, save
 from edgeloom.streaming.live import BatchTable, LiveResult
 
 
@@ -60,17 +61,21 @@ class LiveComponents(LiveResult):
         return label_everyone(self._vertices, self._table.read())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        members = save(label_everyone(self._vertices, self._table.read(before=batch_id))).frame
+        edges = materialize(undirected_pairs(Graph(self._vertices, batch), loops=False))
+        history = self._table.unmerged(before=batch_id)
+        touched = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
+        labels = self._merge(history.join(touched, "id", "semi"))
         bridges = save(
-            Hubs(batch)
-            .join_ends(batch, members, "component")
-            .where("src_component <> dst_component")
-            .selectExpr("src_component AS src", "dst_component AS dst")
+            Hubs(edges)
+            .join_ends(edges, labels, "component", "left")
+            .selectExpr("nvl(src_component, src) AS src", "nvl(dst_component, dst) AS dst")
+            .where("src <> dst")
             .distinct()
         )
-        renamed = weak_labels(bridges).where("id <> component").toDF("component", "merged")
-        moved = salted_join(members, renamed, "component")
-        self._table.add(batch_id, moved.selectExpr("id", "merged AS component"))
+        renamed = materialize(weak_labels(bridges).where("id <> component"))
+        # An outdated label never names a present component, so the history needs no merging here.
+        members = salted_join(history, renamed.toDF("component", "merged"), "component")
+        self._table.add(batch_id, renamed.union(members.select("id", "merged")))
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
@@ -109,7 +114,7 @@ class LiveMutualEdges(LiveResult):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # Saving first runs the whole stateful batch exactly once, whatever the joins make of it.
-        alerts = save(batch.where("mutual").drop("mutual")).frame
+        alerts = materialize(batch.where("mutual").drop("mutual"))
         for end in ("a_id", "b_id"):
             alerts = salted_join(alerts, self._vertices.selectExpr(f"id AS {end}"), end, "semi")
         self._table.add(batch_id, alerts)

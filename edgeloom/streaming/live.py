@@ -39,10 +39,14 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is now, or as it was before the given batch."""
+        return self._merge(self.unmerged(before))
+
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """Return the stored rows as they are, to pick out a few without shuffling them all."""
         paths = self._paths(before)
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._merge(self._spark.read.schema(self._schema).parquet(*paths))
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def add(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """Store the changes of a batch and return them as stored."""

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.grouping import tally, top_per_group
 from edgeloom.functions.numbering import explode_range, number_rows
-from edgeloom.functions.skew import HotKeys, salted_join
+from edgeloom.functions.skew import HotKeys, chain_join, salted_join
 from edgeloom.jobs.patterns import motif_chain5
+from edgeloom.operators.links import Links
+from edgeloom.plans.levels import repeat, union_all
 from edgeloom.plans.workspace import materialize
-from tests.support import by_id, frame, plan_of, rows_of, spark_settings
+from tests.support import by_id, frame, graph_of, plan_of, random_edges, rows_of, spark_settings
 
 
 @pytest.fixture
@@ -62,6 +64,27 @@ def test_salted_matches_still_read_only_the_columns_they_show(spark, sample_tabl
     assert read == {"from_node:bigint,to_node:bigint", "node:bigint,code:string"}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_may_be_hot_on_either_side_or_on_both(spark):
+    first = spark.range(120).selectExpr("id AS src", "if(id < 80, id % 2, id - 80) AS via")
+    second = spark.range(120).selectExpr("if(id < 80, id % 2 + 1, id - 80) AS via", "id AS dst")
+    joined = chain_join(first, second)
+    assert "_salt_1" in plan_of(joined)
+    assert rows_of(joined) == rows_of(first.join(second, "via"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_steps_of_one_plan_share_one_shuffle_of_the_salted_edges(spark):
+    links = Links(materialize(graph_of(spark, random_edges(1, 50, 200, hub_share=0.3)).edges))
+    start = spark.range(50).selectExpr("id", "1L AS walks")
+    levels = union_all(repeat(lambda level: links.send(level, "sum(walks) AS walks"), start, 4))
+    levels.collect()
+    final_plan = plan_of(levels).partition("== Initial Plan ==")[0]
+    assert "_salt" in final_plan
+    assert final_plan.count("FileScan") == 1
+    assert final_plan.count("partial_sum") == 4
+
+
 def test_joins_that_can_be_broadcast_are_not_salted(skewed, partners):
     assert "_salt" not in plan_of(salted_join(skewed, partners, "key"))
 
