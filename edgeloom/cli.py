@@ -18,8 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     request = parser.parse_args(arguments)
     if request.job is None:
-        for name, job in JOBS.items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:30} {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
         return
 
     job = JOBS[request.job]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from edgeloom.functions.records import packed, unpacked
 from edgeloom.functions.skew import Hubs
+from edgeloom.plans.workspace import materialize
 
 
 class GraphError(ValueError):
@@ -88,6 +89,11 @@ class Graph:
         turned = _renamed(self.edge_rows, {"src": "dst", "dst": "src"})
         return Graph(self.vertices, turned, checked=self.checked)
 
+    def stored(self, *attributes: str) -> "Graph":
+        """Check and store the edges once, with the given attributes, to run several operators."""
+        edges = materialize(self.edges.select("src", "dst", *attributes))
+        return Graph(self.vertices, edges, checked=True)
+
     def drop_isolated_vertices(self) -> "Graph":
         """Remove the vertices that no edge touches. A loop keeps its vertex."""
         touched = self.edges.selectExpr("explode(array(src, dst)) AS id").distinct()

@@ -10,7 +10,6 @@ from edgeloom.operators.components import connected_components, lone_vertices
 from edgeloom.operators.degrees import degrees
 from edgeloom.operators.groups import group_links, group_profiles, group_sizes
 from edgeloom.operators.strong_components import cycle_membership, strongly_connected_components
-from edgeloom.plans.workspace import materialize
 from edgeloom.sources.store import TableStore, input_stamp
 from edgeloom.sources.tables import Source, course_graph
 
@@ -20,30 +19,30 @@ def course_connectivity_report(
 ) -> DataFrame:
     """Give every course its weak component and that component's size, and flag isolated ones.
 
-    Stores ``components``, from which a restart continues, as well as ``component_sizes``,
-    ``lone_courses``, and the graph without isolated courses as ``vertices`` and ``edges``.
+    Stores ``components``, ``component_sizes``, ``lone_courses``, and the graph without isolated
+    courses as ``vertices`` and ``edges``. A restart on unchanged tables keeps what was finished.
     """
     store = TableStore.for_job(spark, "course_connectivity_report", output)
-    graph = course_graph(spark, source)
-    stamp = input_stamp(graph.vertices, graph.edge_rows)
-    members = store.resume("components", stamp, lambda: connected_components(graph))
-    connected = graph.drop_isolated_vertices()
-    store.write_all(
-        component_sizes=largest_first(group_sizes(members, "component"), "size", "component"),
-        lone_courses=graph.annotate(lone_vertices(graph)),
-        vertices=connected.vertices,
-        edges=connected.edges,
+    raw = course_graph(spark, source)
+    stamp = input_stamp(raw.vertices, raw.edge_rows)
+    graph = Graph(raw.vertices, store.resume("edges", stamp, lambda: raw.edges), checked=True)
+    members, lone, _ = store.resume_all(
+        stamp,
+        components=lambda: connected_components(graph),
+        lone_courses=lambda: graph.annotate(lone_vertices(graph)),
+        vertices=lambda: graph.drop_isolated_vertices().vertices,
     )
-    sized = graph.annotate(salted_join(members, store.read("component_sizes"), "component"))
-    return sized.join(store.read("lone_courses").select("id", "has_loop"), "id", "left").selectExpr(
+    sizes = store.resume("component_sizes", stamp, lambda: _sizes_largest_first(members))
+
+    sized = graph.annotate(salted_join(members, sizes, "component"))
+    return sized.join(lone.select("id", "has_loop"), "id", "left").selectExpr(
         "id", "code", "component", "size AS component_size", "has_loop IS FALSE AS isolated"
     )
 
 
 def component_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """Count the courses in each weak component, largest first."""
-    members = connected_components(course_graph(spark, source))
-    return largest_first(group_sizes(members, "component"), "size", "component")
+    return _sizes_largest_first(connected_components(course_graph(spark, source)))
 
 
 def singleton_components(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,19 +56,21 @@ def drop_isolated_courses(
 ) -> DataFrame:
     """Remove the courses that no edge touches. Stores the graph as ``vertices`` and ``edges``."""
     store = TableStore.for_job(spark, "drop_isolated_courses", output)
-    connected = course_graph(spark, source).drop_isolated_vertices()
-    store.write_all(vertices=connected.vertices, edges=connected.edges)
+    raw = course_graph(spark, source)
+    store.write("edges", raw.edges)
+    graph = Graph(raw.vertices, store.read("edges"), checked=True)
+    store.write("vertices", graph.drop_isolated_vertices().vertices)
     return store.read("vertices")
 
 
 def required_subgraph_components(spark: SparkSession, source: Source) -> DataFrame:
     """Label the components formed by required links among courses of more than two credits."""
-    required = (
+    graph = (
         course_graph(spark, source)
         .filter_vertices("credits > 2")
         .filter_edges(F.col("relationship_type").rlike(r"(?i)\A *REQUIRED *\z"))
+        .stored()
     )
-    graph = Graph(required.vertices, materialize(required.edges.select("src", "dst")), checked=True)
     return degrees(graph).select("id", "degree").join(connected_components(graph), "id")
 
 
@@ -91,3 +92,7 @@ def condensation_graph(spark: SparkSession, source: Source) -> DataFrame:
     graph = course_graph(spark, source)
     links = group_links(graph, strongly_connected_components(graph), "component")
     return links.where("src_component <> dst_component")
+
+
+def _sizes_largest_first(members: DataFrame) -> DataFrame:
+    return largest_first(group_sizes(members, "component"), "size", "component")

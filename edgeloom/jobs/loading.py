@@ -81,9 +81,11 @@ def course_graph_build(spark: SparkSession, source: Source, output: str | None =
     store = TableStore.for_job(spark, "course_graph_build", output)
     graph = course_graph(spark, source)
     require_unique_ids(graph.vertices)
-    rows = classify_edge_rows(graph)
+    rows = materialize(classify_edge_rows(graph))
     store.write_all(
-        vertices=graph.vertices, edges=graph.edges, rejected_edges=rows.where("status <> 'ok'")
+        vertices=graph.vertices,
+        edges=rows.where("status = 'ok'").drop("status"),
+        rejected_edges=rows.where("status <> 'ok'"),
     )
     stored = Graph(store.read("vertices"), store.read("edges"), checked=True)
     return stored.edges.withColumn("status", F.lit("ok")).unionByName(store.read("rejected_edges"))

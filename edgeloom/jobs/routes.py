@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators import paths, reach_sketches, reachability
+from edgeloom.operators.longest_paths import longest_paths
 from edgeloom.sources.tables import Source, course_graph
 
 
@@ -25,7 +26,7 @@ def shortest_paths_between(
 
 def longest_path(spark: SparkSession, source: Source) -> DataFrame:
     """Give the longest chain that leads to each course, and flag courses that a cycle blocks."""
-    return paths.longest_paths(course_graph(spark, source))
+    return longest_paths(course_graph(spark, source))
 
 
 def cheapest_path(

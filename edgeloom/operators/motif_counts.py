@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import counted_pairs
+from edgeloom.operators.links import Links
 from edgeloom.operators.motifs import cycle, find
 from edgeloom.plans.levels import Levels
 from edgeloom.plans.workspace import materialize
@@ -18,15 +19,10 @@ class WalkCounter:
 
     def chains(self, max_edges: int) -> DataFrame:
         """Return ``(id, length, matches)``: the walks of 1 to ``max_edges`` edges ending there."""
-        pairs = self._merged.edges
-
-        def arrive(edges: DataFrame, walks: str) -> DataFrame:
-            return edges.groupBy(F.expr("dst AS id")).agg(F.expr(f"sum({walks}) AS matches"))
-
-        def step(walks: DataFrame) -> DataFrame:
-            return arrive(self._merged.hubs.join(pairs, walks, "src"), "matches * edges")
-
-        levels = Levels(arrive(pairs, "edges"), step, max_edges - 1)
+        links = Links(self._merged.edges)
+        first = links.frame.groupBy(F.expr("dst AS id")).agg(F.expr("sum(edges) AS matches"))
+        arriving = "sum(matches * edges) AS matches"
+        levels = Levels(first, lambda walks: links.send(walks, arriving), max_edges - 1)
         return levels.rows().selectExpr("id", "level + 1 AS length", "matches")
 
     def cycles(self, edges: int) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql.types import ArrayType
 from edgeloom.graph import Graph, GraphError
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.links import Links
-from edgeloom.operators.walks import Walks
 from edgeloom.plans.levels import STEPS_PER_PLAN, repeat, union_all
 from edgeloom.plans.workspace import frees_intermediates, materialize, save
 
@@ -92,36 +91,6 @@ def nearest_targets(graph: Graph, targets: Condition) -> DataFrame:
     return best_routes(backwards, start, extended).select("id", "route.*")
 
 
-@frees_intermediates
-def longest_paths(graph: Graph) -> DataFrame:
-    """Return ``(id, blocked, length, predecessor)``: the longest path that ends at each vertex.
-
-    The vertices at the end of a walk of n edges become fewer as n grows. Once they stop doing so,
-    those left lie on or behind a cycle; they are ``blocked`` and have no length.
-    """
-    links = Links(materialize(directed_pairs(graph)))
-    before = "min(src) AS predecessor"
-    first = links.frame.groupBy(F.expr("dst AS id")).agg(F.expr(before))
-
-    def step(edges: Links, level: DataFrame) -> DataFrame:
-        # A step that ignored a column would get its own pruned copy of all the steps before it.
-        return edges.send(level.where("predecessor IS NOT NULL"), before)
-
-    levels = Walks(links, first, step)
-    while 0 < levels.sizes[-1] < levels.sizes[-2]:
-        levels.advance()
-
-    walks = levels.rows().selectExpr("id", "level + 1 AS length", "predecessor")
-    longest = (
-        walks.union(graph.vertices.selectExpr("id", "0", "NULL"))
-        .groupBy("id")
-        .agg(F.expr("max(length) AS length"), F.expr("max_by(predecessor, length) AS predecessor"))
-        .selectExpr("*", f"length > {levels.depth} AS blocked")
-    )
-    hidden = [f"if(blocked, NULL, {name}) AS {name}" for name in ("length", "predecessor")]
-    return longest.selectExpr("id", "blocked", *hidden)
-
-
 @frees_intermediates
 def shortest_paths(
     graph: Graph, sources: Condition, targets: Condition, max_hops: int | None = None

@@ -71,6 +71,11 @@ class TableStore:
                 self.write(name, compute(), stamp)
         return self.read(name)
 
+    def resume_all(self, stamp: str, **stages: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Resume several independent stages side by side."""
+        actions = [partial(self.resume, name, stamp, compute) for name, compute in stages.items()]
+        return run_together(self.spark, *actions)
+
     def _current(self, name: str) -> str | None:
         return max(complete_folders(self.spark, f"{self.folder}/{name}/v[0-9]*"), default=None)
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgeloom.functions.skew import Hubs, salted_join
+from edgeloom.functions.skew import salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.components import label_everyone, weak_labels
-from edgeloom.operators.edge_lists import undirected_pairs
 from edgeloom.operators.edits import winning_edits
+from edgeloom.plans.sizing import fits_broadcast
 from edgeloom.plans.workspace import materialize, save
 from edgeloom.streaming.live import BatchTable, LiveResult
 
@@ -61,13 +61,13 @@ class LiveComponents(LiveResult):
         return label_everyone(self._vertices, self._table.read())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        edges = materialize(undirected_pairs(Graph(self._vertices, batch), loops=False))
-        history = self._table.unmerged(before=batch_id)
-        touched = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
-        labels = self._merge(history.join(touched, "id", "semi"))
+        graph = Graph(self._vertices, batch)
+        history = relevant = self._table.unmerged(before=batch_id)
+        if not fits_broadcast(history):
+            touched = batch.selectExpr("explode(array(src, dst)) AS id").distinct()
+            relevant = history.join(touched, "id", "semi")
         bridges = save(
-            Hubs(edges)
-            .join_ends(edges, labels, "component", "left")
+            graph.hubs.join_ends(graph.edges, self._merge(relevant), "component", "left")
             .selectExpr("nvl(src_component, src) AS src", "nvl(dst_component, dst) AS dst")
             .where("src <> dst")
             .distinct()

@@ -68,9 +68,10 @@ class LiveOccupancy(LiveResult):
             "state_id",
             "stack(2, true, step_id, false, visit_id) AS (is_step, who)",
         )
-        facts = save(facts.dropna().distinct(), first="min(seen_on)", last="max(seen_on)")
-        same_days = F.col("seen_on").between(facts.metrics["first"], facts.metrics["last"])
-        seen = self._facts.read(before=batch_id).where(same_days)
+        span = {"first": "string(min(seen_on))", "last": "string(max(seen_on))"}
+        facts = save(facts.dropna().distinct(), **span)
+        first, last = (F.lit(facts.metrics[end]).cast("date") for end in span)
+        seen = self._facts.read(before=batch_id).where(F.col("seen_on").between(first, last))
         fresh = self._facts.add(batch_id, facts.frame.join(seen, seen.columns, "anti"))
         counts = fresh.groupBy("seen_on", "state_id").agg(
             F.expr("count_if(is_step) AS readings"), F.expr("count_if(NOT is_step) AS visits")

@@ -5,6 +5,7 @@ import pytest
 
 from edgeloom import GraphError
 from edgeloom.operators import paths, reachability
+from edgeloom.operators.longest_paths import longest_paths
 from tests import brute_force
 from tests.support import by_id, graph_of, in_order, random_edges, rows_of
 
@@ -66,11 +67,12 @@ def test_nearest_targets_with_a_hub(spark):
     assert by_id(found) == {vertex: min(options) for vertex, options in offers.items() if options}
 
 
-def test_longest_paths_beside_and_behind_cycles(spark):
+@pytest.mark.parametrize("max_piece_edges", [3, 1000])
+def test_longest_paths_beside_and_behind_cycles(spark, max_piece_edges):
     edges = [*pairwise(range(20)), (0, 19), (30, 1)]
     edges += [(5, 40), (40, 41), (41, 40), (41, 42), (50, 50)]
-    found = by_id(paths.longest_paths(graph_of(spark, edges, [*range(20), 30, 31, 40, 41, 42, 50])))
-    assert found == {
+    graph = graph_of(spark, edges, [*range(20), 30, 31, 40, 41, 42, 50])
+    assert by_id(longest_paths(graph, max_piece_edges)) == {
         **{vertex: (False, vertex, vertex - 1) for vertex in range(1, 20)},
         **dict.fromkeys([0, 30, 31], (False, 0, None)),
         **dict.fromkeys([40, 41, 42, 50], (True, None, None)),

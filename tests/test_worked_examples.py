@@ -9,6 +9,7 @@ from edgeloom.markov import matrix
 from edgeloom.operators import components, degrees, edge_lists, pagerank, paths
 from edgeloom.operators.communities import label_propagation
 from edgeloom.operators.indexing import index_vertices
+from edgeloom.operators.longest_paths import longest_paths
 from edgeloom.operators.messages import aggregate_messages
 from edgeloom.operators.motifs import chain, cycle, find, flatten
 from edgeloom.operators.strong_components import strongly_connected_components
@@ -79,7 +80,7 @@ def test_paths(catalog):
         "e1": {"src": 11, "dst": 12},
         "to": {"id": 12},
     }
-    assert by_id(paths.longest_paths(catalog))[12] == (False, 4, 11)
+    assert by_id(longest_paths(catalog))[12] == (False, 4, 11)
 
 
 def test_pagerank(catalog):
