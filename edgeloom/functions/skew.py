@@ -152,16 +152,16 @@ class Side(NamedTuple):
     spread_by: Sequence[str]
 
 
-def many_to_many_join(left: Side, right: Side, key: str) -> DataFrame:
+def many_to_many_join(left: Side, right: Side, *keys: str) -> DataFrame:
     """Inner-join on a key that may be hot on either side.
 
     A value that is hot on both is spread by its right rows alone, so those are never repeated.
     """
-    right_rows, left_rows, salts = right.hot.split(right.rows, left.rows, [key], right.spread_by)
+    right_rows, left_rows, salts = right.hot.split(right.rows, left.rows, keys, right.spread_by)
     left_rows, right_rows, more = left.hot.split(
-        left_rows, right_rows, [key], left.spread_by, except_for=right.hot if salts else None
+        left_rows, right_rows, keys, left.spread_by, except_for=right.hot if salts else None
     )
-    joined = left_rows.join(right_rows, [key, *salts, *more])
+    joined = left_rows.join(right_rows, [*keys, *salts, *more])
     return joined.drop(*salts, *more) if salts or more else joined
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.records import packed, unpacked
-from edgeloom.functions.skew import Side, many_to_many_join, salted_join
+from edgeloom.functions.skew import HotKeys, Side, many_to_many_join, salted_join
 from edgeloom.graph import Graph, GraphError
 from edgeloom.plans.levels import union_all
 from edgeloom.plans.sizing import fits_broadcast
@@ -88,6 +88,8 @@ class _Search:
     def __init__(self, graph: Graph, conditions: Mapping[str, Column | str]) -> None:
         self._graph = graph
         self._conditions = conditions
+        self._copies = HotKeys(graph.edge_rows, "src", "dst")
+        self._reversed_copies = HotKeys(graph.edge_rows, "dst", "src")
         # For each vertex name reached so far, the edge column that it was read from.
         self._bound: dict[str, str] = {}
 
@@ -148,13 +150,19 @@ class _Search:
         return union_all(branches)
 
     def _follow(self, matches: DataFrame, neighbour: str, term: Term, rows: DataFrame) -> DataFrame:
-        edges = self._side(rows, term.ends[neighbour])
-        partial = self._side(matches, self._bound[neighbour])
+        partial = Side(matches, self._hubs_at(neighbour), _keys(matches))
+        edges = Side(rows, self._graph.hubs.at[term.ends[neighbour]], _keys(rows))
         return many_to_many_join(partial, edges, _key(neighbour))
 
     def _close(self, matches: DataFrame, terms: Iterable[Term]) -> DataFrame:
+        """Add edges between vertices that are already bound. Only copies of one pair can be hot."""
         for term in terms:
-            matches = matches.join(self._rows(term), [_key(name) for name in term.ends])
+            if term.src == term.dst:
+                matches = self._follow(matches, term.src, term, self._rows(term))
+            else:
+                partial = Side(matches, self._reversed_copies, _keys(matches))
+                edges = Side(self._rows(term), self._copies, [])
+                matches = many_to_many_join(partial, edges, _key(term.src), _key(term.dst))
         return matches
 
     def _bind(self, matches: DataFrame, name: str, term: Term) -> DataFrame:
@@ -166,13 +174,12 @@ class _Search:
         return self._join(matches, rows, name)
 
     def _join(self, matches: DataFrame, per_vertex: DataFrame, name: str) -> DataFrame:
-        side = self._side(matches, self._bound[name])
-        return salted_join(matches, per_vertex, _key(name), hot=side.hot, spread_by=side.spread_by)
+        hot = self._hubs_at(name)
+        return salted_join(matches, per_vertex, _key(name), hot=hot, spread_by=_keys(matches))
 
-    def _side(self, rows: DataFrame, end: str) -> Side:
-        """Rows keyed by a vertex from one end of the edges are as skewed as that end."""
-        keys = [column for column in rows.columns if column.startswith(_key(""))]
-        return Side(rows, self._graph.hubs.at[end], keys)
+    def _hubs_at(self, name: str) -> HotKeys:
+        """Matches are as skewed in a vertex as the end of the edges that it was read from."""
+        return self._graph.hubs.at[self._bound[name]]
 
     def _rows(self, term: Term) -> DataFrame:
         edges = self._graph.edge_rows
@@ -186,6 +193,10 @@ def _key(name: str) -> str:
     return f"_id_{name}"
 
 
+def _keys(rows: DataFrame) -> list[str]:
+    return [column for column in rows.columns if column.startswith(_key(""))]
+
+
 def _letters(count: int) -> str:
     if not 1 <= count <= len(ascii_lowercase):
         raise GraphError(f"a chain or cycle has 1 to {len(ascii_lowercase)} vertices")

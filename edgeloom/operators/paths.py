@@ -1,5 +1,6 @@
 """Best routes along edge direction. None of the searches limits the length of a path."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,7 @@ def best_routes(
 
     A route is a struct that sorts best first and counts its edges in a field ``hops``. ``start``
     holds the routes of no edges, and the SQL expression ``extended`` continues ``route`` along an
-    edge. The search ends when no route improves, or when ``enough(routes, hops)`` says so.
+    edge. ``enough(routes, hops)`` sees every intermediate result and may end the search early.
     """
 
     def step(front: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def best_routes(
         if previous:
             previous.release()
         known, front_rows, previous = table.frame, table.metrics["front"], table
-        if not front_rows or (enough and enough(known, hops)):
+        if (enough and enough(known, hops)) or not front_rows:
             return known
         front = table.part(newest, front_rows)
         steps = _WIDE_FRONT_STEPS if front_rows > _WIDE_FRONT_ROWS else STEPS_PER_PLAN
@@ -124,17 +125,19 @@ def _shortest_paths(
     """Search forwards for depths only, then build paths backwards, where none is a dead end."""
     links = Links(materialize(directed_pairs(graph, loops=False)))
     goals = graph.vertices.where(targets).select("id")
+    limit = math.inf if max_hops is None else max_hops
+    nearest = None
 
-    def enough(routes: DataFrame, hops: int) -> bool:
-        return (max_hops is not None and hops >= max_hops) or not routes.join(goals, "id").isEmpty()
+    def enough(routes: DataFrame, searched: int) -> bool:
+        nonlocal nearest
+        nearest = routes.join(goals, "id").agg(F.min("route.hops")).first()[0]
+        return nearest is not None or searched >= limit
 
     start = graph.vertices.where(sources).selectExpr("id", "struct(0 AS hops) AS route")
     routes = best_routes(links, start, "struct(route.hops + 1 AS hops)", enough=enough)
     depths = routes.selectExpr("id", "route.hops AS hops")
-    if max_hops is not None:
-        depths = depths.where(f"hops <= {max_hops}")
-    reached = depths.join(goals, "id")
-    hops = reached.agg(F.min("hops")).first()[0] or 0
+    # Without a path, no target has depth 0 either, which leaves an empty result of the right shape.
+    hops = nearest if nearest is not None and nearest <= limit else 0
 
     edges = graph.edge_rows.selectExpr("src", "dst", "struct(*) AS edge")
     onward = graph.hubs.join_ends(edges, depths.where(f"hops <= {hops}"), "hops")
@@ -142,7 +145,8 @@ def _shortest_paths(
     backwards = Links(materialize(onward.selectExpr("dst AS src", "src AS dst", "edge")))
 
     no_edges = F.array().cast(ArrayType(edges.schema["edge"].dataType)).alias("edges")
-    paths = reached.where(f"hops = {hops}").select("id", F.array("id").alias("path"), no_edges)
+    reached = depths.where(f"hops = {hops}").join(goals, "id")
+    paths = reached.select("id", F.array("id").alias("path"), no_edges)
     for done in range(1, hops + 1):
         paths = backwards.leaving(paths, keys=["path"]).selectExpr(
             "dst AS id", "concat(array(dst), path) AS path", "concat(array(edge), edges) AS edges"

@@ -16,8 +16,8 @@ from edgeloom.streaming.live import BatchTable, LiveResult
 class LiveMoveCounts(LiveResult):
     """``(src, dst, moves)`` for every pair of states observed in succession.
 
-    For the visits that a batch touches, the moves known before are taken back and the moves known
-    now are added. A late reading between two others thereby replaces their move by two.
+    For the stretch of each visit that a batch touches, the moves known before are taken back and
+    the moves known now are added. A late reading between two others thus replaces one move by two.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -32,13 +32,22 @@ class LiveMoveCounts(LiveResult):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._steps.add(batch_id, usable_steps(batch))
-        touched = arrived.select("visit_id").distinct()
-        known = self._steps.read(before=batch_id)
-        earlier = materialize(salted_join(known, touched, "visit_id", "semi"))
-        added = observed_moves(earlier.union(arrived)).selectExpr("src", "dst", "1 AS moves")
+        earlier = materialize(self._affected_steps(self._steps.read(before=batch_id), arrived))
+        added = observed_moves(earlier.unionByName(arrived)).selectExpr("src", "dst", "1 AS moves")
         taken_back = observed_moves(earlier).selectExpr("src", "dst", "-1 AS moves")
         self._counts.add(batch_id, self._merge(added.union(taken_back)))
 
+    @staticmethod
+    def _affected_steps(known: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Keep a visit's known steps from its earliest new one on, and the last step before."""
+        touched = arrived.groupBy("visit_id").agg(F.expr("min(seen_at) AS since"))
+        return (
+            salted_join(known, touched, "visit_id")
+            .groupBy("visit_id", F.expr("if(seen_at >= since, step_id, NULL)"))
+            .agg(F.expr("max(struct(seen_at, step_id, state_id)) AS step"))
+            .select("visit_id", "step.*")
+        )
+
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("src", "dst").agg(F.expr("sum(moves) AS moves")).where("moves <> 0")

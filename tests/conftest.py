@@ -17,7 +17,10 @@ def session():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.leafNodeDefaultParallelism": "2",
-        # The tests run thousands of tiny tasks, each of which would clear a large memory page.
+        # The tests run thousands of tiny stages, so these settings cut the fixed cost of each.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
