@@ -1,6 +1,5 @@
-"""Vectorised work on one size-checked partition at a time."""
+"""Vectorised work inside tasks, on a bounded number of rows at a time."""
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,16 +14,10 @@ import edgeloom
 cloudpickle.register_pickle_by_value(edgeloom)
 
 
-def map_partition_tables(
-    frame: DataFrame,
-    function: Callable[[pa.Table], pa.Table],
-    schema: str,
-    cut_after: float = math.inf,
+def map_chunks(
+    frame: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, cut_after: int
 ) -> DataFrame:
-    """Apply ``function`` to each non-empty partition, in parts beyond ``cut_after`` rows.
-
-    A caller whose function needs whole partitions must bound their size itself.
-    """
+    """Apply ``function`` to each non-empty partition, in parts beyond ``cut_after`` rows."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.arrow import encode_ends, map_partition_tables
+from edgeloom.functions.arrow import encode_ends, map_chunks
 from edgeloom.functions.skew import HotKeys, salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import both_directions, undirected_pairs
@@ -89,7 +89,7 @@ def _merge_within_tasks(pairs: DataFrame, tasks: int, seed: int | None) -> DataF
     id_type = dict(pairs.dtypes)["src"]
     # Ranges come from a sample. Any cut of the arcs is valid, so an oversized one is cut again.
     schema = f"id {id_type}, component {id_type}"
-    return map_partition_tables(arcs, _merge_arcs, schema, cut_after=2 * MAX_TASK_ROWS)
+    return map_chunks(arcs, _merge_arcs, schema, cut_after=2 * MAX_TASK_ROWS)
 
 
 def _merge_arcs(arcs: pa.Table) -> pa.Table:

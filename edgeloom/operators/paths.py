@@ -1,4 +1,4 @@
-"""Best routes along edge direction. None of the searches limits the length of a path."""
+"""Best routes along edge direction. Paths may be of any length."""
 
 import math
 from collections.abc import Callable, Sequence

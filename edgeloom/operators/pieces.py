@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.arrow import map_partition_tables
 from edgeloom.functions.skew import HotKeys, Hubs, salted_join
 from edgeloom.operators.components import weak_labels
 from edgeloom.plans.sizing import task_count
@@ -20,6 +19,8 @@ from edgeloom.plans.workspace import Saved, save
 
 MAX_PIECE_EDGES = 20_000
 
+_BATCHES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Pieces:
@@ -32,7 +33,10 @@ class Pieces:
     def finish_small(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to batches of whole small pieces."""
         tasks = task_count(self.small.sparkSession, self.small_rows)
-        return map_partition_tables(self.small.repartition(tasks, "piece"), function, schema)
+        batch = F.pmod(F.xxhash64("piece"), F.lit(tasks * _BATCHES_PER_TASK))
+        # Partitioning alone would not do: adaptive execution may split a partition, never a group.
+        batches = self.small.withColumn("batch", batch).repartition(tasks, "batch").groupBy("batch")
+        return batches.applyInArrow(function, schema)
 
 
 def split_into_pieces(pairs: Saved, max_edges: int) -> Pieces:

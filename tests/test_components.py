@@ -3,12 +3,14 @@ from itertools import pairwise
 
 import pytest
 
+from edgeloom.operators import components
 from edgeloom.operators.components import connected_components
 from edgeloom.operators.pieces import split_into_pieces
 from edgeloom.operators.strong_components import strongly_connected_components
+from edgeloom.plans import sizing
 from edgeloom.plans.workspace import save
 from tests import brute_force
-from tests.support import by_id, graph_of, random_edges, rows_of
+from tests.support import by_id, graph_of, random_edges, rows_of, spark_settings
 
 
 def named(edges):
@@ -46,6 +48,15 @@ def test_strong_components_that_are_too_large_for_a_task(spark):
     assert by_id(labels) == brute_force.strong_components(ids, edges)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_range_that_turns_out_too_large_is_merged_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(components, "MAX_TASK_ROWS", sizing.MIN_TASK_ROWS)
+    ids, edges = range(150), random_edges(3, 140, 600)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        labels = by_id(connected_components(graph_of(spark, edges, ids)))
+    assert labels == brute_force.weak_components(ids, edges)
+
+
 def test_no_piece_over_the_limit_is_handed_to_a_task(spark):
     edges = [(1, 2), (3, 2), (7, 7), (10, 11), (11, 12), (12, 13)]
     pieces = split_into_pieces(save(graph_of(spark, edges).edges), max_edges=2)
