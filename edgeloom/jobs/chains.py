@@ -118,10 +118,7 @@ def index_dictionary(spark: SparkSession, source: Source) -> DataFrame:
 
 def transition_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Turn the weighted states into a sparse matrix ``(i, j, value)`` over one dictionary."""
-    graph = chain_graph(spark, source)
-    dictionary = indexing.index_vertices(graph.vertices.select("id"))
-    cells = matrix.with_indexes(matrix.weight_cells(graph), dictionary, graph.hubs)
-    return cells.select("i", "j", "value")
+    return matrix.indexed_cells(chain_graph(spark, source))
 
 
 def transition_matrix_dense(spark: SparkSession, source: Source) -> DataFrame:

@@ -87,7 +87,7 @@ def undirected_edges(spark: SparkSession, source: Source) -> DataFrame:
 
 def weighted_edges(spark: SparkSession, source: Source) -> DataFrame:
     """Give one edge per directed pair of states, with its summed weight and both names."""
-    return edge_lists.labelled_pairs(chain_graph(spark, source), "state_name")
+    return edge_lists.weighted_pairs(chain_graph(spark, source), "state_name")
 
 
 def messages_to_destination(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.skew import Hubs, chain_join
 from edgeloom.graph import Graph
-from edgeloom.operators.edge_lists import weighted_pairs
+from edgeloom.operators.indexing import index_vertices
 from edgeloom.operators.links import Links
 from edgeloom.plans.levels import Levels, union_all
 from edgeloom.plans.sizing import task_count
@@ -19,8 +19,14 @@ SUM_TOLERANCE = 1e-9
 
 def weight_cells(graph: Graph, weight: str = "weight") -> DataFrame:
     """Sum the finite, positive edge weights per pair of states, without normalising them."""
-    usable = graph.filter_edges(f"`{weight}` > 0 AND `{weight}` < double('infinity')")
-    return weighted_pairs(usable, weight).selectExpr("src", "dst", "double(weight) AS value")
+    return _summed_weights(graph.edges, weight)
+
+
+def indexed_cells(graph: Graph, weight: str = "weight") -> DataFrame:
+    """Return the weight cells as ``(i, j, value)``, with all states numbered by descending id."""
+    dictionary = index_vertices(graph.vertices.select("id"))
+    cells = with_indexes(_summed_weights(graph.edge_rows, weight), dictionary, graph.hubs)
+    return cells.select("i", "j", "value")
 
 
 def transition_cells(graph: Graph, weight: str = "weight") -> DataFrame:
@@ -141,7 +147,7 @@ def dense_blocks(graph: Graph, group: str, weight: str = "weight") -> DataFrame:
     states = numbered.frame
     places = states.selectExpr("id", "struct(block, i) AS place")
     filled = (
-        graph.hubs.join_ends(weight_cells(graph, weight), places, "place")
+        graph.hubs.join_ends(_summed_weights(graph.edge_rows, weight), places, "place")
         .where("src_place.block = dst_place.block")
         .selectExpr("src_place.block", "src_place.i", "dst_place.i AS j", "value")
     )
@@ -153,6 +159,11 @@ def dense_blocks(graph: Graph, group: str, weight: str = "weight") -> DataFrame:
     return cells.withColumnRenamed("block", group)
 
 
+def _summed_weights(edges: DataFrame, weight: str) -> DataFrame:
+    usable = edges.where(f"`{weight}` > 0 AND `{weight}` < double('infinity')")
+    return usable.groupBy("src", "dst").agg(F.expr(f"sum(double(`{weight}`)) AS value"))
+
+
 def _check_exponent(exponent: int) -> None:
     if not isinstance(exponent, int) or exponent < 1:
         raise ValueError("the number of steps must be an integer of at least 1")

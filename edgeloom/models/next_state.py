@@ -10,6 +10,8 @@ from edgeloom.plans.workspace import materialize
 # By how many standard deviations a destination must lead in a context to displace the usual one.
 _MIN_LEAD = 2.5
 
+_SPELLING = "lower(trim(src)) AS spelling"
+
 
 def with_previous_state(moves: DataFrame) -> DataFrame:
     """Add to each move the state before its ``src``, as ``previous``; null for a visit's first."""
@@ -22,7 +24,8 @@ def predict_next_states(training: DataFrame, cases: DataFrame) -> DataFrame:
 
     The baseline is the commonest ``dst`` after ``src`` in the training moves, or staying put for
     a state never left there. The prediction departs from it where visitors who came from the same
-    previous state clearly preferred another destination.
+    previous state clearly preferred another destination, and takes an unseen state for a known one
+    that differs from it only in case or padding.
     """
     context = ["previous", "src"]
     counts = materialize(training.groupBy(*context, "dst").agg(F.expr("count(1) AS moves")))
@@ -38,7 +41,17 @@ def predict_next_states(training: DataFrame, cases: DataFrame) -> DataFrame:
         .where(f"habit_moves - usual_moves > {_MIN_LEAD} * sqrt(habit_moves + usual_moves)")
         .select("previous", "src", "habit")
     )
-    known = salted_join(cases, usual, "src", "left", spread_by=["step_id"])
-    return salted_join(known, habits, context, "left", hot=HotKeys(cases, *context)).selectExpr(
-        *cases.columns, "coalesce(habit, usual, src) AS predicted", "nvl(usual, src) AS baseline"
+    lookalikes = tally(counts.selectExpr("*", _SPELLING), "spelling", "dst", "moves")
+
+    answered = cases = cases.selectExpr("*", _SPELLING)
+    for keys, table in (
+        (context, habits),
+        (["src"], usual),
+        (["spelling"], lookalikes.selectExpr("spelling", "winner AS alike")),
+    ):
+        answered = salted_join(answered, table, keys, "left", hot=HotKeys(cases, *keys))
+    return answered.selectExpr(
+        *cases.drop("spelling").columns,
+        "coalesce(habit, usual, alike, src) AS predicted",
+        "coalesce(usual, src) AS baseline",
     )

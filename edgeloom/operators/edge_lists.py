@@ -32,13 +32,11 @@ def counted_pairs(graph: Graph) -> DataFrame:
     return graph.edges.groupBy("src", "dst").agg(F.expr("count(1) AS edges"))
 
 
-def weighted_pairs(graph: Graph, weight: str = "weight") -> DataFrame:
-    """Return each ordered pair with the sum of an edge attribute, as ``weight``."""
-    return graph.edges.groupBy("src", "dst").agg(F.sum(weight).alias("weight"))
+def weighted_pairs(graph: Graph, label: str, weight: str = "weight") -> DataFrame:
+    """Return ``(src, dst, weight, src_name, dst_name)`` for each ordered pair.
 
-
-def labelled_pairs(graph: Graph, label: str, weight: str = "weight") -> DataFrame:
-    """Return the weighted pairs with a vertex attribute as ``src_name`` and ``dst_name``."""
+    ``weight`` names the edge attribute to sum, and ``label`` the vertex attribute to show.
+    """
     pairs = graph.edge_rows.groupBy("src", "dst").agg(F.sum(weight).alias("weight"))
     names = graph.vertices.select("id", F.col(label).alias("name"))
     labelled = graph.hubs.join_ends(pairs, names, "name")

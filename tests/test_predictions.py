@@ -49,16 +49,17 @@ def test_next_states(spark, tables, tmp_path):
     assert reported_hits(spark, tmp_path) == {"model": hits, "baseline": baseline}
 
 
-def test_the_previous_state_counts_only_where_the_evidence_is_clear(spark):
+def test_predictions_depart_from_the_usual_only_for_a_reason(spark):
     moves = [("door", "hall", "till")] * 30 + [("till", "hall", "door")] * 20
     moves += [("bar", "hall", "bar")] * 2
     cases = [(1, "door", "hall"), (2, "till", "hall"), (3, "bar", "hall"), (4, None, "roof")]
+    cases += [(5, None, "Hall ")]
     result = predict_next_states(
         frame(spark, moves, "previous STRING, src STRING, dst STRING"),
         frame(spark, cases, "step_id INT, previous STRING, src STRING"),
     )
     predicted = by_id(result.select("step_id", "predicted"))
-    assert predicted == {1: "till", 2: "door", 3: "till", 4: "roof"}
+    assert predicted == {1: "till", 2: "door", 3: "till", 4: "roof", 5: "till"}
 
 
 def test_departments(spark, tables, tmp_path):
