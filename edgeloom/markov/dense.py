@@ -1,4 +1,8 @@
-"""State elimination on classes that are small enough for a dense matrix, many per task."""
+"""State elimination on classes that are small enough for a dense matrix.
+
+A task gets many classes. Those of one shape are stacked and solved together, so all arrays here
+have the class as their first axis.
+"""
 
 from collections.abc import Iterator
 
@@ -8,17 +12,17 @@ import pyarrow.compute as pc
 
 from edgeloom.functions.arrow import encode_ends
 
+_MAX_STACK_CELLS = 2_000_000
+
 
 def leave_classes(jumps: pa.Table) -> pa.Table:
     """Replace each class's jumps by jumps straight to the first state outside it."""
     ids, src, dst = encode_ends(jumps)
     parts = []
-    for states, p, t in _class_matrices(jumps, src, dst):
-        if len(states) > len(p):
-            _bypass_inner_states(p, t)
-        rows, columns = np.nonzero(p[:, len(p) :])
-        columns += len(p)
-        parts.append((states[rows], states[columns], p[rows, columns], t[rows, columns]))
+    for states, p, t in _stacks(jumps, src, dst):
+        _bypass_inner_states(p, t)
+        cells = layer, row, column = np.nonzero(p)
+        parts.append((states[layer, row], states[layer, column], p[cells], t[cells]))
     starts, ends, p, t = map(np.concatenate, zip(*parts, strict=True))
     return pa.table({"src": ids.take(starts), "dst": ids.take(ends), "p": p, "t": t})
 
@@ -27,7 +31,7 @@ def balance_classes(jumps: pa.Table) -> pa.Table:
     """Give the states of each closed class a ``mass`` in proportion to their long-run share."""
     ids, src, dst = encode_ends(jumps)
     mass = np.zeros(len(ids))
-    for states, p, _ in _class_matrices(jumps, src, dst):
+    for states, p, _ in _stacks(jumps, src, dst):
         mass[states] = _long_run_shares(p)
     states, first_rows = np.unique(src, return_index=True)
     return pa.table(
@@ -36,46 +40,77 @@ def balance_classes(jumps: pa.Table) -> pa.Table:
 
 
 def _bypass_inner_states(p: np.ndarray, t: np.ndarray) -> None:
-    """Redirect, in place, the jumps into each inner state to wherever that state leads."""
-    for state in range(len(p)):
-        stay_t = t[state, state]
-        p[state, state] = t[state, state] = 0
-        leave_p = p[state].sum() or 1.0
-        p[state] /= leave_p
-        t[state] = (t[state] + stay_t * p[state]) / leave_p
-        rows = np.flatnonzero(p[:, state])
-        in_p, in_t = p[rows, state, None], t[rows, state, None]
-        p[rows] += in_p * p[state]
-        t[rows] += in_t * p[state] + in_p * t[state]
-        p[:, state] = t[:, state] = 0
+    """Remove, in place, all jumps to inner states: first those to earlier ones, then the rest."""
+    inner = p.shape[1]
+    for state in range(inner):
+        out_p, out_t = p[:, state], t[:, state]
+        stay_t = out_t[:, [state]]
+        out_p[:, state] = out_t[:, state] = 0
+        leave_p = out_p.sum(axis=1, keepdims=True)
+        leave_p[leave_p == 0] = 1
+        out_p /= leave_p
+        out_t[:] = (out_t + stay_t * out_p) / leave_p
+        _redirect(p, t, state, np.arange(state + 1, inner), first_column=state + 1)
+    for state in reversed(range(inner)):
+        _redirect(p, t, state, np.arange(state), first_column=inner)
+
+
+def _redirect(p: np.ndarray, t: np.ndarray, via: int, rows: np.ndarray, first_column: int) -> None:
+    """Send the jumps from ``rows`` to ``via`` on to wherever ``via`` leads."""
+    rows = rows[p[:, rows, via].any(axis=0)]
+    in_p, in_t = p[:, rows, via, None], t[:, rows, via, None]
+    out_p, out_t = p[:, via, None, first_column:], t[:, via, None, first_column:]
+    p[:, rows, first_column:] += in_p * out_p
+    t[:, rows, first_column:] += in_t * out_p + in_p * out_t
+    p[:, rows, via] = t[:, rows, via] = 0
 
 
 def _long_run_shares(p: np.ndarray) -> np.ndarray:
     """Eliminate all states but the first, then bring them back with the visits they receive."""
-    for state in range(len(p) - 1, 0, -1):
-        rows = np.flatnonzero(p[:state, state])
-        p[rows, state] /= max(p[state, :state].sum(), np.finfo(float).tiny)
-        p[rows, :state] += p[rows, state, None] * p[state, :state]
-    shares = np.zeros(len(p))
-    shares[0] = 1
-    for state in range(1, len(p)):
-        shares[state] = shares[:state] @ p[:state, state]
-        shares /= shares.sum()
+    for state in range(p.shape[1] - 1, 0, -1):
+        out_p = p[:, state, None, :state]
+        rows = np.flatnonzero(p[:, :state, state].any(axis=0))
+        p[:, rows, state] /= np.maximum(out_p.sum(axis=2), np.finfo(float).tiny)
+        p[:, rows, :state] += p[:, rows, state, None] * out_p
+    shares = np.zeros(p.shape[:2])
+    shares[:, 0] = 1
+    for state in range(1, p.shape[1]):
+        shares[:, state] = (shares[:, :state] * p[:, :state, state]).sum(axis=1)
+        shares /= shares.sum(axis=1, keepdims=True)
     return shares
 
 
-def _class_matrices(
+def _stacks(
     jumps: pa.Table, src: np.ndarray, dst: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield per class its states, followed by those it leads to, and the matrices of p and t."""
+    """Yield the states of equally shaped classes, inner ones first, and their p and t matrices."""
     piece = pc.index_in(jumps["piece"], value_set=pc.unique(jumps["piece"])).to_numpy()
+    members, inner, width, row, column = _lay_out(piece.astype(np.int64), src, dst)
+    first = np.cumsum(width) - width
     values = np.stack([jumps["p"].to_numpy(), jumps["t"].to_numpy()])
-    place = np.zeros(max(src.max(), dst.max()) + 1, dtype=np.int64)
-    order = np.argsort(piece)
-    for rows in np.split(order, np.flatnonzero(np.diff(piece[order])) + 1):
-        inside = np.unique(src[rows])
-        states = np.concatenate([inside, np.setdiff1d(dst[rows], inside)])
-        place[states] = np.arange(len(states))
-        matrices = np.zeros((2, len(inside), len(states)))
-        matrices[:, place[src[rows]], place[dst[rows]]] = values[:, rows]
-        yield states, matrices[0], matrices[1]
+    for shape in np.unique(np.column_stack([inner, width]), axis=0):
+        alike = np.flatnonzero((inner == shape[0]) & (width == shape[1]))
+        height = max(1, _MAX_STACK_CELLS // shape.prod())
+        for classes in np.split(alike, range(height, len(alike), height)):
+            own = np.isin(piece, classes)
+            stack = np.zeros((2, len(classes), *shape))
+            stack[:, np.searchsorted(classes, piece[own]), row[own], column[own]] = values[:, own]
+            yield members[first[classes, None] + np.arange(shape[1])], stack[0], stack[1]
+
+
+def _lay_out(piece: np.ndarray, src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, ...]:
+    """List each class's inner states and then those it leads to, one class after another.
+
+    Return that list, per class its number of inner and of all states, and per jump its row and
+    column in the class's matrix.
+    """
+    size = int(max(src.max(), dst.max())) + 1
+    owner = np.full(size, -1)
+    owner[src] = piece
+    states, pieces = np.concatenate([src, dst]), np.tile(piece, 2)
+    section = 2 * pieces + (owner[states] != pieces)
+    entries, place = np.unique(section * size + states, return_inverse=True)
+    counts = np.bincount(entries // size, minlength=2 * piece.max() + 2).reshape(-1, 2)
+    width = counts.sum(axis=1)
+    row, column = np.split(place - (np.cumsum(width) - width)[pieces], 2)
+    return entries % size, counts[:, 0], width, row, column
