@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame
 
 import edgeloom
 
-# Task functions travel with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(edgeloom)
+
+def ship_library_with_tasks() -> None:
+    """Make task functions travel with the job, so executors do not need this package installed."""
+    cloudpickle.register_pickle_by_value(edgeloom)
+
+
+ship_library_with_tasks()
 
 
 def map_chunks(
