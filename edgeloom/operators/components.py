@@ -82,7 +82,8 @@ def weak_labels(pairs: Saved, depth: int = 0) -> DataFrame:
 
 
 def _merge_within_tasks(pairs: DataFrame, tasks: int, seed: int | None) -> DataFrame:
-    arcs = both_directions(pairs).repartitionByRange(tasks, "src", "dst")
+    arcs = both_directions(pairs)
+    arcs = arcs.repartitionByRange(tasks, "src", "dst") if tasks > 1 else arcs.coalesce(1)
     if seed is not None:
         draws = [f"xxhash64({seed}, {end}) AS {end}_draw" for end in ("src", "dst")]
         arcs = arcs.selectExpr("*", *draws)
@@ -101,7 +102,7 @@ def _merge_arcs(arcs: pa.Table) -> pa.Table:
         draws[src], draws[dst] = arcs["src_draw"].to_numpy(), arcs["dst_draw"].to_numpy()
         order = np.argsort(draws, kind="stable")
     place = np.argsort(order)
-    roots = order[_first_connected(place[src], place[dst], len(ids))[place]]
+    roots = order[first_connected(place[src], place[dst], len(ids))[place]]
 
     # Each edge is here in one direction and elsewhere in the other; one report of it is enough.
     reported = np.zeros(len(ids), dtype=bool)
@@ -110,8 +111,11 @@ def _merge_arcs(arcs: pa.Table) -> pa.Table:
     return pa.table({"id": ids.filter(reported), "component": ids.take(roots[reported])})
 
 
-def _first_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
-    """Union-find over whole arrays: hook each root under a smaller one, then flatten the trees."""
+def first_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """Return for each of ``size`` vertices the smallest one that the given pairs connect it to.
+
+    This is union-find over whole arrays: hook each root under a smaller one, then flatten.
+    """
     parent = np.arange(size)
     while len(one):
         np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
