@@ -7,7 +7,15 @@ Every job takes ``(spark, source)``, where ``source`` is a folder of ``<table>.p
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.llm.decontamination import find_leaks
+from edgeloom.llm.documents import document_texts
+from edgeloom.llm.language import document_evidence, identify_languages, page_evidence
+from edgeloom.llm.language_model import fit_language_model
+from edgeloom.llm.near_duplicates import near_duplicate_classes
 from edgeloom.llm.packing import cut_pieces, pack_pieces
+from edgeloom.llm.pii import fit_tagger
+from edgeloom.llm.pii_patterns import PATTERNS
+from edgeloom.llm.substrings import remove_repeats
 from edgeloom.llm.token_counts import count_tokens
 from edgeloom.llm.token_store import TokenStore
 from edgeloom.llm.tokenization import Tokenizer
@@ -19,6 +27,51 @@ SEQUENCE_TOKENS = 1024
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
+def repeated_passages(spark: SparkSession, source: Source, window: int = 13) -> DataFrame:
+    """Count the words that each document repeats from earlier ones, and digest what is left."""
+    cut = remove_repeats(read_table(spark, source, "documents"), window)
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def personal_data(spark: SparkSession, source: Source) -> DataFrame:
+    """List each document's spans of personal data, and count and digest the checked ones."""
+    texts = document_texts(read_table(spark, source, "documents"))
+    tagged = texts.select("doc_id", fit_tagger(texts).spans("text").alias("found"))
+
+    def listing(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def count(kind: str) -> str:
+        return f"CAST(size(filter(base, s -> s.kind = '{kind}')) AS BIGINT) AS n_{kind}"
+
+    return tagged.selectExpr("*", "filter(found, s -> s.checked) AS base").selectExpr(
+        "doc_id",
+        *map(count, PATTERNS),
+        f"sha2({listing('base')}, 256) AS base_sha256",
+        f"{listing('found')} AS spans",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, source: Source, edit_share: float = 0.2) -> DataFrame:
+    """List the documents that contain a benchmark item, with the item and where it stands."""
+    documents, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return find_leaks(documents, benchmark, edit_share)
+
+
+def corpus_languages(spark: SparkSession, source: Source) -> DataFrame:
+    """Identify the language of every document (by ``doc_id``) and web page (by ``page_id``)."""
+    documents = read_table(spark, source, "documents")
+    pages = page_evidence(read_table(spark, source, "pages"))
+    rows = document_evidence(documents).unionByName(pages, allowMissingColumns=True)
+    return identify_languages(rows, fit_language_model(documents), keys=("doc_id", "page_id"))
+
+
+def near_duplicates(spark: SparkSession, source: Source, threshold: float = 0.8) -> DataFrame:
+    """Give every document its class of exact and near copies; all but the first are duplicates."""
+    classes = near_duplicate_classes(read_table(spark, source, "documents"), threshold)
+    return classes.selectExpr("*", "doc_id <> class_id AS is_duplicate")
+
+
 def packed_pieces(
     spark: SparkSession,
     source: Source,

@@ -25,6 +25,7 @@ class Words:
     """Word ``i`` is ``data[starts[i]:ends[i]]``; ``bounds`` divides the words among the texts."""
 
     data: np.ndarray
+    text_bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -49,7 +50,7 @@ class Words:
         joined[text_bounds] = False
         starts = np.flatnonzero(inside > joined[:-1])
         ends = np.flatnonzero(inside > joined[1:]) + 1
-        return cls(data, starts, ends, np.searchsorted(starts, text_bounds))
+        return cls(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
 
     @property
     def counts(self) -> np.ndarray:
@@ -60,6 +61,12 @@ class Words:
         """Return a 64-bit hash of each word."""
         return hash_spans(self.data, self.starts, self.ends)
 
+    def code_points(self, text: int, first: int, last: int) -> tuple[int, int]:
+        """Return where in their text the words from ``first`` to before ``last`` start and end."""
+        heads = (self.data[self.text_bounds[text] : self.ends[last - 1]] & 0xC0) != 0x80
+        before = self.starts[first] - self.text_bounds[text]
+        return np.count_nonzero(heads[:before]), np.count_nonzero(heads)
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the first word and the text of every ``size`` consecutive words of one text."""
         counts = np.maximum(self.counts - size + 1, 0)
