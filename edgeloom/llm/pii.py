@@ -37,17 +37,21 @@ _SHAPE_PRIOR = {
     "luhn": {"card": 9},
     "card_sized": {"card": 4},
     "long_number": {},
+    # An echo leans neither way, or many bare repeats would outvote the one clear mention.
+    "word_echo": {"name": 0},
+    "code_echo": {"secret": 0},
+    "number_echo": {"ip": 0, "card": 0, "phone": 0},
 }
 _FEATURE_PRIOR = {
     **{shape: dict.fromkeys(LABELS[1:], -10) | row for shape, row in _SHAPE_PRIOR.items()},
     "alone": {"other": 6},
     "continues": {"other": 3.5},
-    "echoes": {"other": 3},
+    "echoes": {},
     "after_name_cue": {"other": 6, "name": 7},
     "after_phone_cue": {"other": 6, "phone": 7},
     "after_card_cue": {"other": 6, "card": 7},
     "after_ip_cue": {"other": 6, "ip": 5},
-    "after_secret_cue": {"other": 6, "secret": 5},
+    "after_secret_cue": {"other": 6, "secret": 6},
     "ordinary": {},
     "also_lower_case": {"other": 3},
 }

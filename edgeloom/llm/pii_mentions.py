@@ -41,6 +41,8 @@ _TOKEN = r"""(?x)
     ) (?!\w)
 """
 _CUE_KINDS = {cue: kind for kind, cues in CUES.items() for cue in cues.split("|")}
+_TELLING_SHAPES = ("email", "spelled_email", "address", "international", "luhn")
+_ECHO_SHAPES = {"word": "word_echo", "code": "code_echo"}
 _TIE_DIGITS = 7
 _MAX_NAME_WORDS = 3
 
@@ -62,6 +64,13 @@ class Mention:
         """The names of the mention's features."""
         return self.shape, self.context, self.usage
 
+    @property
+    def is_telling(self) -> bool:
+        """Whether the mention has evidence of its own. Its bare repeats are mere echoes of it."""
+        if self.shape == "word":
+            return self.context in ("after_name_cue", "continues")
+        return self.shape in _TELLING_SHAPES or self.context.startswith("after_")
+
 
 def find_mentions(text: str, checked: Sequence[Span]) -> list[Mention]:
     """Return, in order, the checked spans and the other tokens that could be personal data."""
@@ -79,16 +88,15 @@ def find_mentions(text: str, checked: Sequence[Span]) -> list[Mention]:
             mention.context = f"after_{cues[mention.start]}_cue"
     _mark_continued_names(text, mentions)
 
-    def is_suspect(mention: Mention) -> bool:
-        return mention.shape != "word" or mention.context in ("after_name_cue", "continues")
-
-    ties = {tie for mention in mentions if is_suspect(mention) for tie in mention.ties}
-    kept = [mention for mention in mentions if not ties.isdisjoint(mention.ties)]
-    words = [mention for mention in kept if mention.shape == "word"]
-    plain_words = set(regex.findall(r"\b\p{Ll}++\b", _blanked(text, checked))) if words else set()
-    for mention in words:
-        mention.context = mention.context if is_suspect(mention) else "echoes"
-        mention.usage = "also_lower_case" if mention.ties[0] in plain_words else "ordinary"
+    ties = {tie for mention in mentions if mention.is_telling for tie in mention.ties}
+    kept = [m for m in mentions if m.shape != "word" or not ties.isdisjoint(m.ties)]
+    if any(mention.shape == "word" for mention in kept):
+        plain_words = set(regex.findall(r"\b\p{Ll}++\b", _blanked(text, checked)))
+        for mention in kept:
+            mention.usage = "also_lower_case" if mention.ties[0] in plain_words else "ordinary"
+    for mention in kept:
+        if not mention.is_telling and not ties.isdisjoint(mention.ties):
+            mention.shape, mention.context = _ECHO_SHAPES.get(mention.shape, "number_echo"), "echoes"
     return kept
 
 
