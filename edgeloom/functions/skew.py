@@ -3,11 +3,17 @@
 A hot key's rows get one of several salts, and its partners on the other side are repeated once
 per salt. Other keys are not repeated. Where Spark can broadcast a side there is no shuffle to
 balance, so the search for hot keys is skipped and the join is a plain one.
+
+Salts depend on column values alone. A retried task therefore sends every row where it went before,
+and Spark can still move filters through the join down to the scans.
 """
 
+import copy
 import math
+import threading
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +21,6 @@ from pyspark.sql import functions as F
 
 from edgeloom.plans.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
-# Any further key holds less than 1/256 of the rows and is left to adaptive execution.
-MAX_HOT_KEYS = 256
 MIN_HOT_ROWS = 2_000
 
 _SALTS_PER_PARTITION = 4
@@ -25,40 +29,45 @@ _SAMPLE_BYTES_PER_PARTITION = 8_192
 _MIN_SAMPLE_SHARE = 0.001
 
 
+class _Findings(NamedTuple):
+    salts: dict[int, int]
+    has_copies: bool
+
+
 class HotKeys:
-    """The values of a key that would fill half a shuffle partition on their own."""
+    """The values of a key that would fill half a shuffle partition on their own.
+
+    There can be no more than twice as many as partitions. ``spread_by`` names the columns that tell
+    rows with one key apart, by default all.
+    """
 
-    def __init__(self, frame: DataFrame, *keys: str) -> None:
+    def __init__(
+        self, frame: DataFrame, *keys: str, spread_by: Sequence[str] | None = None
+    ) -> None:
         self.frame = frame
         self._keys = keys
+        self._spread_by = spread_by
+        self._lock = threading.Lock()
 
-    @cached_property
+    @property
     def salts(self) -> dict[int, int]:
         """The number of salts per hash of a hot value, estimated from a sample on first use."""
-        if self._is_small:
-            return {}
-        partitions = shuffle_partitions(self.frame.sparkSession)
-        share = _SAMPLE_BYTES_PER_PARTITION * partitions / max(estimated_bytes(self.frame), 1)
-        share = min(max(share, _MIN_SAMPLE_SHARE), 1.0)
-        sample = self.frame.select(F.xxhash64(*self._keys).alias("key")).sample(share, seed=0)
-        counts = sample.rollup("key").agg(F.expr("count(1) AS n"))
-        # The row without a key is the size of the whole sample.
-        top = dict(counts.orderBy(F.desc("n"), "key").take(MAX_HOT_KEYS + 1))
-        partition_rows = top.pop(None, 0) / partitions
-        return {
-            key: math.ceil(_SALTS_PER_PARTITION * rows / partition_rows)
-            for key, rows in top.items()
-            if rows > max(partition_rows / 2, MIN_HOT_ROWS * share)
-        }
+        with self._lock:
+            return self._findings.salts
+
+    @property
+    def has_copies(self) -> bool:
+        """Whether rows that agree in all of ``spread_by`` are numerous enough to be hot as well."""
+        with self._lock:
+            return self._findings.has_copies
 
     def salt_count(self, *keys: str) -> Column:
         """Return the number of salts for the value in these columns: 1 unless it is hot."""
-        if not self.salts:
-            return F.lit(1)
-        key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
-        hashes = ", ".join(f"{value}L" for value in self.salts)
-        entries = ", ".join(f"{value}L, {salts}" for value, salts in self.salts.items())
-        return F.expr(f"if({key} IN ({hashes}), map({entries})[{key}], 1)")
+        key, by_count = f"xxhash64({', '.join(f'`{name}`' for name in keys)})", defaultdict(list)
+        for value, count in self.salts.items():
+            by_count[count].append(f"{value}L")
+        cases = [f"WHEN {key} IN ({', '.join(values)}) THEN {n}" for n, values in by_count.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
     def split(
         self,
@@ -70,9 +79,8 @@ class HotKeys:
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """Salt both sides of a join on ``keys``. Return them and the columns to add to the keys.
 
-        ``many`` is the side that holds the hot values. Its salt comes from ``spread_by`` and from
-        the row's partition, which also separates identical rows. Both are the same when a task is
-        retried, so every row goes where it went before. Values hot in ``except_for`` are skipped.
+        ``many`` is the side that holds the hot values, and its salt comes from ``spread_by``.
+        Values hot in ``except_for`` are skipped.
         """
         if self._is_small or fits_broadcast(few) or not self.salts:
             return many, few, []
@@ -82,16 +90,74 @@ class HotKeys:
         count = self.salt_count(*keys)
         if except_for:
             count = F.when(except_for.salt_count(*keys) > 1, 1).otherwise(count)
-        return (
-            many.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *spread_by), count)),
-            few.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1))),
-            [salt],
-        )
+        if self.has_copies:
+            many = _deal_copies(many, keys, salt, count)
+        else:
+            many = many.withColumn(salt, F.pmod(F.hash(*keys, *spread_by), count))
+        return many, few.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1))), [salt]
 
     @cached_property
     def _is_small(self) -> bool:
         return fits_broadcast(self.frame)
 
+    @cached_property
+    def _findings(self) -> _Findings:
+        if self._is_small:
+            return _Findings({}, False)
+        partitions = shuffle_partitions(self.frame.sparkSession)
+        share = _SAMPLE_BYTES_PER_PARTITION * partitions / max(estimated_bytes(self.frame), 1)
+        share = min(max(share, _MIN_SAMPLE_SHARE), 1.0)
+        spread_by = _hashable_columns(self.frame) if self._spread_by is None else self._spread_by
+        hashes = self.frame.select(F.xxhash64(*self._keys), F.xxhash64(*self._keys, *spread_by))
+        counts = hashes.toDF("key", "row").sample(share, seed=0).rollup("key", "row").count()
+        # The largest count is the size of the whole sample.
+        top = counts.orderBy(F.desc("count"), "key", "row").take(4 * partitions + 1)
+        partition_rows = top[0]["count"] / partitions if top else 0
+        least_rows = max(partition_rows / 2, MIN_HOT_ROWS * share)
+        hot = [entry for entry in top[1:] if entry["count"] > least_rows]
+        # Powers of two keep the number of different counts, and so the salt expression, small.
+        salts = {
+            key: 2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * rows / partition_rows))
+            for key, row, rows in hot
+            if row is None
+        }
+        return _Findings(salts, has_copies=len(hot) > len(salts))
+
+
+class _HotAtEitherEnd(HotKeys):
+    """The vertices that are hot at some end of the edges. A pair of two such is hot too."""
+
+    def __init__(self, *ends: HotKeys) -> None:
+        super().__init__(ends[0].frame)
+        self._ends = ends
+
+    def salt_count(self, *keys: str) -> Column:
+        return reduce(F.least, map(super().salt_count, keys))
+
+    @cached_property
+    def _findings(self) -> _Findings:
+        salts = dict(sorted(entry for end in self._ends for entry in end.salts.items()))
+        return _Findings(salts, any(end.has_copies for end in self._ends))
+
+
+def _deal_copies(rows: DataFrame, keys: Sequence[str], salt: str, count: Column) -> DataFrame:
+    """Salt identical rows, which no hash separates: count them, and give each salt its share."""
+    columns = [f"`{name}`" for name in rows.columns]
+    copies, turn = F.col("_copies"), F.col("_turn")
+    shares = (
+        rows.groupBy(*columns)
+        .agg(F.expr("count(1) AS _copies"))
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(copies, count) - 1)))
+        .withColumn(salt, F.pmod(F.hash(*_hashable_columns(rows)) + turn, count).cast("int"))
+        .withColumn("_copies", F.ceil((copies - turn) / count))
+    )
+    dealt = shares.repartition(shuffle_partitions(rows.sparkSession), *keys, salt)
+    return dealt.withColumn("_turn", F.explode(F.sequence(F.lit(1), copies))).select(*columns, salt)
+
+
+def _hashable_columns(frame: DataFrame) -> list[str]:
+    return [f"`{name}`" for name, data_type in frame.dtypes if "map<" not in data_type]
+
 
 def salted_join(
     many: DataFrame,
@@ -111,8 +177,9 @@ def salted_join(
         raise ValueError(f"a salted join cannot be of type {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if spread_by is None:
-        spread_by = [f"`{name}`" for name, data_type in many.dtypes if "map<" not in data_type]
-    many, few, salt = (hot or HotKeys(many, *keys)).split(many, few, keys, spread_by)
+        spread_by = _hashable_columns(many)
+    hot = hot or HotKeys(many, *keys, spread_by=spread_by)
+    many, few, salt = hot.split(many, few, keys, spread_by)
     joined = many.join(few, keys + salt, how)
     return joined.drop(*salt) if salt else joined
 
@@ -121,7 +188,14 @@ class Hubs:
     """The hot vertices at either end of an edge table, for joins of its rows to vertex values."""
 
     def __init__(self, edges: DataFrame) -> None:
-        self.at = {"src": HotKeys(edges, "src"), "dst": HotKeys(edges, "dst")}
+        self.at = {end: HotKeys(edges, end, spread_by=("src", "dst")) for end in ("src", "dst")}
+        self.anywhere: HotKeys = _HotAtEitherEnd(*self.at.values())
+
+    def undirected(self) -> "Hubs":
+        """Return the hubs of the same edges if any of them may be turned around. No job runs."""
+        hubs = copy.copy(self)
+        hubs.at = dict.fromkeys(self.at, self.anywhere)
+        return hubs
 
     def join(self, edges: DataFrame, values: DataFrame, end: str, how: str = "inner") -> DataFrame:
         """Join each edge to the ``values`` whose ``id`` is its ``end`` (``src`` or ``dst``)."""

@@ -88,8 +88,7 @@ class _Search:
     def __init__(self, graph: Graph, conditions: Mapping[str, Column | str]) -> None:
         self._graph = graph
         self._conditions = conditions
-        self._copies = HotKeys(graph.edge_rows, "src", "dst")
-        self._reversed_copies = HotKeys(graph.edge_rows, "dst", "src")
+        self._copies = HotKeys(graph.edge_rows, "src", "dst", spread_by=())
         # For each vertex name reached so far, the edge column that it was read from.
         self._bound: dict[str, str] = {}
 
@@ -155,12 +154,16 @@ class _Search:
         return many_to_many_join(partial, edges, _key(neighbour))
 
     def _close(self, matches: DataFrame, terms: Iterable[Term]) -> DataFrame:
-        """Add edges between vertices that are already bound. Only copies of one pair can be hot."""
+        """Add edges between vertices that are already bound.
+
+        Many partial matches can share a pair of vertices when both are hubs, and many edges when
+        they are copies.
+        """
         for term in terms:
             if term.src == term.dst:
                 matches = self._follow(matches, term.src, term, self._rows(term))
             else:
-                partial = Side(matches, self._reversed_copies, _keys(matches))
+                partial = Side(matches, self._graph.hubs.anywhere, _keys(matches))
                 edges = Side(self._rows(term), self._copies, [])
                 matches = many_to_many_join(partial, edges, _key(term.src), _key(term.dst))
         return matches

@@ -6,9 +6,10 @@ import pytest
 from edgeloom import Graph, GraphError
 from edgeloom.operators import triangles
 from edgeloom.operators.motifs import chain, cycle, find
+from edgeloom.plans.workspace import materialize
 from edgeloom.sources.tables import course_graph
 from tests import brute_force
-from tests.support import by_id, graph_of, in_order, plan_of, random_edges, rows_of
+from tests.support import by_id, graph_of, in_order, plan_of, random_edges, rows_of, spark_settings
 
 IDS = range(12)
 ROWS = random_edges(9, 14, 48, hub_share=0.25)
@@ -76,6 +77,42 @@ def test_filters_and_projections_after_a_match_reach_the_scan(spark, sample_tabl
     assert "effort" not in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_filters_reach_the_scan_through_salted_joins(spark, sample_tables):
+    matches = find(course_graph(spark, sample_tables), chain(5))
+    chosen = matches.where("e.code = 'HYDR 690' AND ab.relationship_type = 'ADVISED'")
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(chosen.select("a.id"))
+    assert "_salt" in plan
+    assert "EqualTo(code,HYDR 690)" in plan
+    assert "EqualTo(relationship_type,ADVISED)" in plan
+    assert "effort" not in plan
+
+
+@pytest.fixture
+def spindle(spark):
+    """One source and one sink, joined directly and through each of 5,000 middles."""
+    spokes = spark.range(5_000).selectExpr("stack(2, -1L, id, id, -2L) AS (src, dst)")
+    edges = materialize(spokes.union(graph_of(spark, [(-1, -2)]).edges))
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        yield Graph(spark.range(-2, 5_000), edges, checked=True)
+
+
+def test_the_diamonds_of_one_pair_of_ends_come_from_many_tasks(spindle):
+    by_task = triangles.diamonds(spindle).selectExpr("spark_partition_id() AS task").groupBy("task")
+    counts = by_id(by_task.count()).values()
+    assert sum(counts) == 12_497_500
+    assert max(counts) <= 12_497_500 / 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_partial_matches_between_two_hubs_are_spread_before_they_are_closed(spark, spindle):
+    pairs = graph_of(spark, [(-1, -2), (-1, 7)]).edges
+    salts = by_id(pairs.select("dst", spindle.hubs.anywhere.salt_count("src", "dst")))
+    assert salts[-2] >= 16 and salts[7] == 1
+    assert find(spindle, [("a", "ab", "b"), ("b", "bc", "c"), ("a", "ac", "c")]).count() == 5_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_diamonds(spark):
     edges = random_edges(10, 25, 130, hub_share=0.15)
