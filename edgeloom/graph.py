@@ -1,8 +1,10 @@
 """A directed property graph held as a vertex table and an edge table."""
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from edgeloom.functions.records import packed, unpacked
 from edgeloom.functions.skew import Hubs
@@ -56,6 +58,11 @@ class Graph:
         """The edge rows that have both ends among the vertices."""
         return self.edge_rows if self.checked else self.hubs.among(self.edge_rows, self.vertices)
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """Each ordered pair ``(src, dst)`` with the number of its parallel ``edges``."""
+        return self.edges.groupBy("src", "dst").agg(F.expr("count(1) AS edges"))
+
     def triplets(self) -> DataFrame:
         """Return one row per edge, with the structs ``src``, ``edge`` and ``dst``."""
         edge, vertex = self.edge_rows.columns, self.vertices.columns
@@ -84,6 +91,11 @@ class Graph:
         """Keep all vertices, and the edges that meet a condition."""
         return Graph(self.vertices, self.edge_rows.where(condition), checked=self.checked)
 
+    def select_edges(self, *attributes: str) -> "Graph":
+        """Keep only the given edge attributes."""
+        edges = self.edge_rows.select("src", "dst", *attributes)
+        return Graph(self.vertices, edges, checked=self.checked)
+
     def reverse(self) -> "Graph":
         """Turn every edge around."""
         turned = _renamed(self.edge_rows, {"src": "dst", "dst": "src"})
@@ -94,6 +106,15 @@ class Graph:
         edges = materialize(self.edges.select("src", "dst", *attributes))
         return Graph(self.vertices, edges, checked=True)
 
+    def with_stored_pairs(self) -> "Graph":
+        """Count and store ``pairs`` once, for the operators that start by merging parallel edges.
+
+        The hubs, too, are shared with this graph and looked for only once.
+        """
+        prepared = copy.copy(self)
+        prepared.pairs = materialize(self.pairs)
+        return prepared
+
     def drop_isolated_vertices(self) -> "Graph":
         """Remove the vertices that no edge touches. A loop keeps its vertex."""
         touched = self.edges.selectExpr("explode(array(src, dst)) AS id").distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgeloom.functions.arrow import encode_ends, map_chunks
 from edgeloom.functions.skew import HotKeys, salted_join
 from edgeloom.graph import Graph
-from edgeloom.operators.edge_lists import both_directions, undirected_pairs
+from edgeloom.operators.edge_lists import both_directions, directed_pairs
 from edgeloom.plans.sizing import MAX_TASK_ROWS, task_count
 from edgeloom.plans.workspace import Saved, frees_intermediates, materialize, save
 
@@ -22,7 +22,7 @@ from edgeloom.plans.workspace import Saved, frees_intermediates, materialize, sa
 @frees_intermediates
 def connected_components(graph: Graph) -> DataFrame:
     """Return ``(id, component)`` for every vertex; a component is named by its smallest id."""
-    return label_everyone(graph.vertices, weak_labels(save(undirected_pairs(graph, loops=False))))
+    return label_everyone(graph.vertices, weak_labels(save(directed_pairs(graph, loops=False))))
 
 
 def lone_vertices(graph: Graph) -> DataFrame:

@@ -18,7 +18,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def directed_pairs(graph: Graph, loops: bool = True) -> DataFrame:
     """Return each ordered pair ``(src, dst)`` that an edge joins, once."""
-    return _edges(graph, loops).selectExpr("src", "dst").distinct()
+    return (graph.pairs if loops else graph.pairs.where("src <> dst")).select("src", "dst")
 
 
 def undirected_pairs(graph: Graph, loops: bool = True) -> DataFrame:
@@ -27,11 +27,6 @@ def undirected_pairs(graph: Graph, loops: bool = True) -> DataFrame:
     return _edges(graph, loops).selectExpr(*ends).distinct()
 
 
-def counted_pairs(graph: Graph) -> DataFrame:
-    """Return each ordered pair with the number of its parallel edges, as ``edges``."""
-    return graph.edges.groupBy("src", "dst").agg(F.expr("count(1) AS edges"))
-
-
 def weighted_pairs(graph: Graph, label: str, weight: str = "weight") -> DataFrame:
     """Return ``(src, dst, weight, src_name, dst_name)`` for each ordered pair.
 

@@ -12,12 +12,12 @@ from edgeloom.plans.workspace import materialize
 
 
 class Links:
-    """A stored table of ``(src, dst, ...)`` whose hubs are looked for only once."""
+    """A stored table of ``(src, dst, ...)`` whose hubs are looked for only once, unless given."""
 
-    def __init__(self, stored_edges: DataFrame) -> None:
+    def __init__(self, stored_edges: DataFrame, hubs: Hubs | None = None) -> None:
         # Spark would add this filter to some steps of a plan only, and then not share their scans.
         self.frame = stored_edges.where("src IS NOT NULL AND dst IS NOT NULL")
-        self.hubs = Hubs(stored_edges)
+        self.hubs = hubs if hubs and self.is_large else Hubs(stored_edges)
 
     def leaving(self, values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Join ``values``, one row per ``id`` and further keys, to the edges that start there."""

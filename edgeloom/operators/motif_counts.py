@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
-from edgeloom.operators.edge_lists import counted_pairs
 from edgeloom.operators.links import Links
 from edgeloom.operators.motifs import cycle, find
 from edgeloom.plans.levels import Levels
@@ -15,7 +14,7 @@ class WalkCounter:
     """Counts walks per vertex. Parallel edges are merged once and then enter as factors."""
 
     def __init__(self, graph: Graph) -> None:
-        self._merged = Graph(graph.vertices, materialize(counted_pairs(graph)), checked=True)
+        self._merged = Graph(graph.vertices, materialize(graph.pairs), checked=True)
 
     def chains(self, max_edges: int) -> DataFrame:
         """Return ``(id, length, matches)``: the walks of 1 to ``max_edges`` edges ending there."""
