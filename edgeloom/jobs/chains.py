@@ -160,6 +160,13 @@ def markov_exit_times(spark: SparkSession, source: Source) -> DataFrame:
     return long_run.exit_times(graph.vertices, matrix.transition_cells(graph), _IS_EXIT)
 
 
+def markov_time_in_state(spark: SparkSession, source: Source) -> DataFrame:
+    """Show where visitors wait: the expected time in each state over a visit from each entry."""
+    graph = chain_graph(spark, source)
+    cells = matrix.transition_cells(graph)
+    return long_run.time_in_states(graph.vertices, cells, _IS_ENTRY, _IS_EXIT)
+
+
 def markov_most_likely_path(spark: SparkSession, source: Source) -> DataFrame:
     """Find the most probable route from each entry state to every state that it can reach."""
     graph = chain_graph(spark, source)

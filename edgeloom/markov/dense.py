@@ -39,6 +39,36 @@ def balance_classes(jumps: pa.Table) -> pa.Table:
     )
 
 
+def visit_classes(jumps: pa.Table) -> pa.Table:
+    """Give each pair of a class's states the ``visits`` to the second before the class is left."""
+    ids, src, dst = encode_ends(jumps)
+    parts = []
+    for states, p, _ in _stacks(jumps, src, dst):
+        inner = p.shape[1]
+        visits = expected_visits(p[..., :inner], p[..., inner:].sum(axis=2))
+        layer, row, column = np.indices(visits.shape).reshape(3, -1)
+        parts.append((states[layer, row], states[layer, column], visits.ravel()))
+    starts, ends, visits = map(np.concatenate, zip(*parts, strict=True))
+    return pa.table({"src": ids.take(starts), "dst": ids.take(ends), "visits": visits})
+
+
+def expected_visits(p: np.ndarray, leave_p: np.ndarray) -> np.ndarray:
+    """Invert ``I - p`` without subtracting, given what each row of ``p`` lacks to 1.
+
+    The first half of the states is solved with the second counted as outside, and then the second
+    with all detours through the first folded in.
+    """
+    if p.shape[-1] == 1:
+        return 1 / leave_p[..., None]
+    a, b = slice(p.shape[-1] // 2), slice(p.shape[-1] // 2, None)
+    first = expected_visits(p[..., a, a], leave_p[..., a] + p[..., a, b].sum(axis=-1))
+    across, back = first @ p[..., a, b], p[..., b, a] @ first
+    leave_by_detour = (back @ leave_p[..., a, None])[..., 0]
+    with_detours = p[..., b, b] + p[..., b, a] @ across
+    second = expected_visits(with_detours, leave_p[..., b] + leave_by_detour)
+    return np.block([[first + across @ second @ back, across @ second], [second @ back, second]])
+
+
 def _bypass_inner_states(p: np.ndarray, t: np.ndarray) -> None:
     """Remove, in place, all jumps to inner states: first those to earlier ones, then the rest."""
     inner = p.shape[1]

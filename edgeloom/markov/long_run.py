@@ -1,28 +1,27 @@
 """Where a chain ends up: long-run shares of time, and the chance and time of reaching an exit.
 
-Both are solved class by class. Elimination is exact and does not care how slowly a chain settles;
-only a class that is both large and densely tangled is left to distributed iteration.
+All are solved class by class through elimination, which is exact and does not care how slowly a
+chain settles. A class's size only decides where that happens: in one task (``dense``), by joins
+(``reduction``) or in tiles over many tasks (``tiles``).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.grouping import with_group_total
-from edgeloom.functions.skew import HotKeys, Hubs, salted_join
+from edgeloom.functions.skew import HotKeys, salted_join
+from edgeloom.graph import Graph
 from edgeloom.markov.classes import cells_by_class
-from edgeloom.markov.dense import balance_classes, leave_classes
-from edgeloom.markov.reduction import MAX_DENSE_STATES, reduce_classes
+from edgeloom.markov.dense import balance_classes, leave_classes, visit_classes
+from edgeloom.markov.reduction import MAX_DENSE_STATES, Reduction, reduce_classes
+from edgeloom.markov.tiles import TILE_STATES, SolvedClasses
 from edgeloom.operators.diffusion import Flow, diffuse
 from edgeloom.operators.links import Links
+from edgeloom.operators.paths import nearest_targets
 from edgeloom.operators.strong_components import cycle_labels
-from edgeloom.plans.levels import STEPS_PER_PLAN, repeat, sum_levels, union_all
+from edgeloom.plans.levels import sum_levels, union_all
 from edgeloom.plans.workspace import frees_intermediates, materialize, save
 
-# Iteration ends when no value changes by more than this share of itself.
-_SETTLED = 1e-12
-# Holding back some mass in each step keeps a periodic class from oscillating.
-_HELD_BACK = 0.2
-
 _AS_JUMPS = ("class_id AS piece", "src", "dst", "value AS p", "value AS t")
 
 
@@ -42,15 +41,8 @@ def stationary_distribution(
     schema = f"piece {id_type}, id {id_type}, mass DOUBLE"
     parts = [pieces.finish_small(balance_classes, schema) for pieces in reduction.small]
     if reduction.tangled is not None:
-        parts.append(_balance_by_iteration(reduction.tangled))
-    masses = materialize(union_all(parts))
-    if reduction.entering:
-        feeds = Links(materialize(union_all(reduction.entering)))
-
-        def feed(level: DataFrame) -> DataFrame:
-            return feeds.send(level, "sum(mass * p) AS mass", keys=["piece"])
-
-        masses = sum_levels(masses, feed, ["mass"])
+        parts.append(_balance_in_tiles(reduction.tangled, min(max_dense_states, TILE_STATES)))
+    masses = _with_eliminated_states(union_all(parts), reduction, "piece")
     return with_group_total(masses, "piece", "mass").selectExpr(
         "id", "piece AS class_id", "mass / total AS probability"
     )
@@ -68,23 +60,10 @@ def exit_times(
     ``is_exit`` is an SQL condition on ``states``. ``expected_moves`` is the mean over the visitors
     who do reach an exit, and null where none can.
     """
-    id_type = dict(transitions.dtypes)["src"]
-    exits = states.where(is_exit).select("id")
-    cells = save(transitions.join(exits.toDF("src"), "src", "anti"))
-    jumps = cells_by_class(cells.frame, cycle_labels(cells)).selectExpr(*_AS_JUMPS)
-
-    reduction = reduce_classes(jumps, max_dense_states)
-    schema = f"src {id_type}, dst {id_type}, p DOUBLE, t DOUBLE"
-    parts = [pieces.finish_small(leave_classes, schema) for pieces in reduction.small]
-    if reduction.tangled is not None:
-        parts.append(reduction.tangled.drop("piece"))
-    onward = union_all(parts + reduction.leaving)
-
+    exits = states.where(is_exit).selectExpr("id AS src")
+    onward = _Passage(transitions.join(exits, "src", "anti"), max_dense_states).onward()
     backwards = Links(materialize(onward.selectExpr("dst AS src", "src AS dst", "p", "t")))
-    flow = Flow(
-        {"chance": [("p", "chance")], "time": [("t", "chance"), ("p", "time")]},
-        small_share=0.0 if reduction.tangled is None else _SETTLED,
-    )
+    flow = Flow({"chance": [("p", "chance")], "time": [("t", "chance"), ("p", "time")]})
     start = states.selectExpr("id", f"if({is_exit}, 1D, 0D) AS chance", "0D AS time")
     return diffuse(backwards, start, flow).groupBy("id").agg(
         F.expr("least(sum(chance), 1D) AS exit_probability"),
@@ -92,25 +71,85 @@ def exit_times(
     )
 
 
-def _balance_by_iteration(jumps: DataFrame) -> DataFrame:
-    """Iterate the flow between different states, on which long stays have no slowing effect."""
-    moves = jumps.where("src <> dst")
-    by_state = moves.groupBy("piece", F.expr("src AS id"))
-    states = materialize(by_state.agg(F.expr("sum(p) AS leave_p")))
-    onward = Hubs(moves).join(moves, states.drop("piece"), "src")
-    onward = onward.selectExpr("src", "dst", f"(1 - {_HELD_BACK}D) * p / leave_p AS share")
-    links = Links(materialize(onward.union(states.selectExpr("id", "id", f"{_HELD_BACK}D"))))
-
-    def step(flow: DataFrame) -> DataFrame:
-        return links.send(flow, "sum(flow * share) AS flow")
-
-    current = save(states.selectExpr("id", "1D AS flow"))
-    while True:
-        before = current.frame.select("id", "flow")
-        compared = repeat(step, before, STEPS_PER_PLAN)[-1].join(before.toDF("id", "before"), "id")
-        updated = save(compared, moving=f"count_if(abs(flow - before) > {_SETTLED!r}D * flow)")
-        current.release()
-        current = updated
-        if not current.metrics["moving"]:
-            settled = states.join(current.frame, "id")
-            return settled.selectExpr("piece", "id", "flow / leave_p AS mass")
+@frees_intermediates
+def time_in_states(
+    states: DataFrame,
+    transitions: DataFrame,
+    is_start: str,
+    is_exit: str,
+    max_dense_states: int = MAX_DENSE_STATES,
+) -> DataFrame:
+    """Return ``(start_id, id, expected_units, share)``: how long a visit stays in each state.
+
+    A visit lasts while it is in active states: those that are no exit but can still reach one. It
+    begins at an active state that meets ``is_start``; both conditions are SQL on ``states``.
+    """
+    cells = materialize(transitions)
+    near = nearest_targets(Graph(states, cells, checked=True), is_exit)
+    active = near.where("hops > 0").select("id")
+    passage = _Passage(salted_join(cells, active.toDF("src"), "src", "semi"), max_dense_states)
+    onward, within = Links(materialize(passage.onward())), Links(materialize(passage.visits()))
+
+    def move_on(level: DataFrame) -> DataFrame:
+        return onward.send(level, "sum(mass * p) AS mass", keys=["start_id"])
+
+    starts = states.where(is_start).join(active, "id", "semi")
+    entering = starts.selectExpr("id AS start_id", "id", "1D AS mass")
+    arrivals = sum_levels(entering, move_on, ["mass"])
+    visits = within.send(arrivals, "sum(mass * visits) AS mass", keys=["start_id"])
+    visits = _with_eliminated_states(visits, passage.reduction, "start_id")
+    return with_group_total(visits, "start_id", "mass").selectExpr(
+        "start_id", "id", "mass AS expected_units", "mass / total AS share"
+    )
+
+
+class _Passage:
+    """How visitors pass through the classes of a chain."""
+
+    def __init__(self, transitions: DataFrame, max_dense_states: int) -> None:
+        cells = save(transitions)
+        jumps = cells_by_class(cells.frame, cycle_labels(cells)).selectExpr(*_AS_JUMPS)
+        self.reduction = reduce_classes(jumps, max_dense_states)
+        self._ends = cells.frame.select("src", "dst").schema.toDDL()
+        self._tiled: list[SolvedClasses] = []
+        if (tangled := self.reduction.tangled) is not None:
+            own = tangled.selectExpr("piece", "src AS dst", "false AS leaves").distinct()
+            marked = salted_join(tangled, own, ["piece", "dst"], "left").fillna(True, ["leaves"])
+            open_classes = marked.where("leaves").select("piece").distinct()
+            hot = HotKeys(tangled, "piece")
+            marked = salted_join(marked, open_classes, "piece", "semi", hot=hot)
+            self._tiled.append(SolvedClasses(marked, min(max_dense_states, TILE_STATES)))
+
+    def onward(self) -> DataFrame:
+        """Return jumps ``(src, dst, p, t)`` that end where the chain does but have no cycle."""
+        schema = f"{self._ends}, p DOUBLE, t DOUBLE"
+        parts = [pieces.finish_small(leave_classes, schema) for pieces in self.reduction.small]
+        return union_all(parts + [tiled.exits() for tiled in self._tiled] + self.reduction.leaving)
+
+    def visits(self) -> DataFrame:
+        """Return ``(src, dst, visits)`` for the states seen from an arrival to the next jump."""
+        schema = f"{self._ends}, visits DOUBLE"
+        parts = [pieces.finish_small(visit_classes, schema) for pieces in self.reduction.small]
+        parts += [tiled.visits().drop("piece") for tiled in self._tiled]
+        return union_all(parts + self.reduction.stays)
+
+
+def _balance_in_tiles(jumps: DataFrame, tile_states: int) -> DataFrame:
+    """A state's share is in proportion to its visits between two returns to the class's first."""
+    firsts = jumps.groupBy("piece").agg(F.expr("min(src) AS first"))
+    marked = salted_join(jumps, firsts, "piece").withColumn("leaves", F.expr("dst = first"))
+    visits = SolvedClasses(marked.drop("first"), tile_states).visits(from_first_only=True)
+    return visits.selectExpr("piece", "dst AS id", "visits AS mass")
+
+
+def _with_eliminated_states(masses: DataFrame, reduction: Reduction, key: str) -> DataFrame:
+    """Store ``(key, id, mass)`` together with the visits that those pay to eliminated states."""
+    masses = materialize(masses)
+    if not reduction.entering:
+        return masses
+    feeds = Links(materialize(union_all(reduction.entering)))
+
+    def feed(level: DataFrame) -> DataFrame:
+        return feeds.send(level, "sum(mass * p) AS mass", keys=[key])
+
+    return sum_levels(masses, feed, ["mass"])

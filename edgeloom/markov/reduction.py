@@ -30,20 +30,22 @@ class Reduction:
     """What is left of the classes, and how to get back to the eliminated states.
 
     ``entering`` holds jumps into eliminated states, with ``p`` scaled to the expected visits
-    there. ``leaving`` holds jumps out of them, with stays folded in. Neither has a cycle.
+    there. ``leaving`` holds jumps out of them, with stays folded in. Neither has a cycle. ``stays``
+    holds the visits that one arrival at an eliminated state pays to it.
     """
 
     small: list[Pieces] = field(default_factory=list)
     tangled: DataFrame | None = None
     entering: list[DataFrame] = field(default_factory=list)
     leaving: list[DataFrame] = field(default_factory=list)
+    stays: list[DataFrame] = field(default_factory=list)
 
 
 def reduce_classes(jumps: DataFrame, max_states: int) -> Reduction:
     """Eliminate states until each class leads to at most ``max_states`` or is densely tangled.
 
-    Rings, queues and other thin classes, on which iteration would take very long, lose a fixed
-    share of their states in every pass.
+    Rings, queues and other thin classes lose a fixed share of their states in every pass and stay
+    sparse. What is tangled is left for ``tiles``.
     """
     reduction = Reduction()
     while True:
@@ -98,6 +100,8 @@ def _eliminate(jumps: DataFrame, chosen: DataFrame, reduction: Reduction) -> Dat
     staying = marked.where("src_gone IS NULL")
     entering = staying.where("dst_gone.piece = piece")
     reduction.leaving.append(leaving)
+    stays = chosen.selectExpr("id AS src", "id AS dst", "1 / gone.leave_p AS visits")
+    reduction.stays.append(stays)
     reduction.entering.append(entering.selectExpr("src", "dst", "p / dst_gone.leave_p AS p"))
 
     bypasses = chain_join(

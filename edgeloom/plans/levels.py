@@ -67,38 +67,38 @@ class Levels:
 
 
 def sum_levels(
-    start: DataFrame,
-    step: Step,
-    amounts: Sequence[str],
-    small_amount: float = 0.0,
-    small_share: float = 0.0,
+    start: DataFrame, step: Step, amounts: Sequence[str], small_amount: float = 0.0
 ) -> DataFrame:
     """Add up the non-negative ``amounts`` over level 0, 1, 2 ..., grouped by the other columns.
 
-    Only running totals are kept. The sum ends at a level in which no amount is more than
-    ``small_amount`` plus ``small_share`` of its total.
+    The sum ends at a level in which no amount is more than ``small_amount``. Each plan stores only
+    what its own levels add. These gains join the totals once they have twice as many rows, so the
+    late, small steps of a loop do not rewrite everything.
     """
     keys = [column for column in start.columns if column not in amounts]
-    sums = [f"sum({name}) AS {name}" for name in amounts]
-    sums += [f"sum({name}) FILTER (WHERE level = 1) AS last_{name}" for name in amounts]
-    growing = " OR ".join(
-        f"last_{name} > {small_amount!r}D + {small_share!r}D * {name}" for name in amounts
-    )
+    sums = [F.expr(f"sum({name}) AS {name}") for name in amounts]
+    lasts = [F.expr(f"sum({name}) FILTER (WHERE level = 1) AS last_{name}") for name in amounts]
+    growing = " OR ".join(f"last_{name} > {small_amount!r}D" for name in amounts)
     in_last = f"last_{amounts[0]} IS NOT NULL"
     counts = {"growing": f"count_if({growing})", "last": f"count_if({in_last})"}
 
-    totals, last, previous = start, start, None
+    last, totals, gains = start, None, []
     while True:
         *earlier, last = repeat(step, last, STEPS_PER_PLAN)
-        rows = _with_level(union_all([totals, *earlier]), 0).unionByName(_with_level(last, 1))
-        table = save(rows.groupBy(*keys).agg(*map(F.expr, sums)), **counts)
-        if previous:
-            previous.release()
-        previous = table
-        totals = table.frame.selectExpr(*keys, *amounts)
-        if not table.metrics["growing"]:
-            return totals
-        last = table.part(in_last, table.metrics["last"]).selectExpr(
+        rows = _with_level(union_all(earlier), 0).unionByName(_with_level(last, 1))
+        newest = save(rows.groupBy(*keys).agg(*sums, *lasts), **counts)
+        finished = not newest.metrics["growing"]
+        if finished or sum(table.rows for table in gains) > 2 * (totals or newest).rows:
+            added = read_together([*gains, newest] if finished else gains).select(*start.columns)
+            everything = added.unionByName(totals.frame if totals else start)
+            spent, totals = [*gains, totals], save(everything.groupBy(*keys).agg(*sums))
+            for table in filter(None, spent):
+                table.release()
+            gains = []
+        if finished:
+            return totals.frame
+        gains.append(newest)
+        last = newest.part(in_last, newest.metrics["last"]).selectExpr(
             *keys, *[f"last_{name} AS {name}" for name in amounts]
         )
 

@@ -111,3 +111,31 @@ def likeliest(start, cells):
             if best.get(src, 0) * value > best.get(dst, 0):
                 best[dst], improved = best[src] * value, True
     return best
+
+
+def time_in_states(states, cells, starts, exits):
+    """Return ``(start, state, visits, share)`` from the inverse over the active states."""
+    reach = distances(states, [cell[:2] for cell in cells if cell[0] not in exits])
+    active = [state for state in states if state not in exits and exits & reach[state].keys()]
+    visits = np.linalg.inv(np.eye(len(active)) - _matrix(active, cells))
+    return [
+        (start, state, row[place], row[place] / row.sum())
+        for start, row in zip(active, visits, strict=True)
+        for place, state in enumerate(active)
+        if start in starts and state in reach[start]
+    ]
+
+
+def betweenness(ids, edges):
+    """List every shortest path and share each pair's unit among the inner stops of its paths."""
+    successors, result = defaultdict(set), dict.fromkeys(ids, 0.0)
+    for src, dst in edges:
+        successors[src].add(dst)
+    for start, hops in distances(ids, edges).items():
+        paths = [(start,)]
+        while paths := [(*p, v) for p in paths for v in successors[p[-1]] if hops[v] == len(p)]:
+            rivals = Counter(path[-1] for path in paths)
+            for path in paths:
+                for stop in path[1:-1]:
+                    result[stop] += 1 / rivals[path[-1]]
+    return result

@@ -3,16 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from edgeloom.functions import skew
-from edgeloom.plans import sizing
 from edgeloom.plans.workspace import scratch_scope
 from edgeloom.session import build_session
 from tests import datasets
-from tests.support import spark_settings
+from tests.support import large_input_plans
 
 
 @pytest.fixture(scope="session")
-def session():
+def session(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
@@ -27,6 +25,8 @@ def session():
     }
     spark = build_session("edgeloom tests", settings)
     spark.sparkContext.setLogLevel("OFF")
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield spark
     spark.stop()
 
@@ -39,6 +39,8 @@ def spark(session):
 
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -54,9 +56,6 @@ def empty_tables(sample_tables, tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: no broadcasts, salting and many tasks."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
-    monkeypatch.setattr(sizing, "MIN_TASK_ROWS", 25)
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with large_input_plans(spark):
         yield

@@ -6,10 +6,14 @@ from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from edgeloom import Graph
+from edgeloom.functions import skew
+from edgeloom.plans import sizing
 from edgeloom.sources.tables import SCHEMAS
 
 
@@ -20,6 +24,15 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
 
 
+def write_tables(folder, **tables):
+    """Write input tables from rows, whose missing last columns are null, and return the folder."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        records = [dict(zip(schema.names, row, strict=False)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def graph_of(spark, edges, ids=None, attributes=""):
     """Build a graph from ``(src, dst, ...)`` tuples; the ids default to the ends."""
     ids = sorted({end for edge in edges for end in edge[:2]}) if ids is None else list(ids)
@@ -105,3 +118,13 @@ def spark_settings(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def large_input_plans(spark):
+    """Make small inputs take the paths of large ones: no broadcasts, salting and many tasks."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_HOT_ROWS", 5)
+        patch.setattr(sizing, "MIN_TASK_ROWS", 25)
+        with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield

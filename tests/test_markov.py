@@ -5,13 +5,23 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from edgeloom.jobs import chains, shared_sql
 from edgeloom.markov import long_run, visits
 from edgeloom.plans.workspace import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, frame, in_order, plan_of, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    by_id,
+    frame,
+    in_order,
+    plan_of,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 CELLS = "src BIGINT, dst BIGINT, value DOUBLE"
 
@@ -36,6 +46,23 @@ def tangle(size):
     return {(a, b): draw.uniform(1, 2) for a in range(size) for b in range(size)}
 
 
+def woven_blocks(*sizes):
+    """A weight matrix of separate blocks, each made of eight random cycles through its states."""
+    draw, weights, first = np.random.default_rng(4), np.zeros((sum(sizes), sum(sizes))), 0
+    for size in sizes:
+        for _ in range(8):
+            order = first + draw.permutation(size)
+            weights[order, np.roll(order, 1)] += 0.125
+        first += size
+    return weights
+
+
+def write_chain(folder, weights, exits=()):
+    states = [(f"{n:05}", None, None, "exit" if n in exits else None) for n in range(len(weights))]
+    edges = [(f"{a:05}", f"{b:05}", weights[a, b]) for a, b in np.argwhere(weights)]
+    return write_tables(folder, chain_states=states, chain_edges=edges)
+
+
 def flattened(mapping):
     return [(key, *values) for key, values in mapping.items()]
 
@@ -61,6 +88,13 @@ def test_exit_times_job(spark, tables, venues):
     assert_same_rows(chains.markov_exit_times(spark, tables).collect(), flattened(expected))
 
 
+def test_time_in_state_job(spark, tables, venues):
+    stages, cells = venues
+    starts, exits = ({s for s in stages if stages[s] == stage} for stage in ("entry", "exit"))
+    expected = brute_force.time_in_states(list(stages), cells, starts, exits)
+    assert_same_rows(chains.markov_time_in_state(spark, tables).collect(), expected)
+
+
 def test_most_likely_path_job(spark, tables, venues):
     stages, cells = venues
     best = {s: brute_force.likeliest(s, cells) for s, stage in stages.items() if stage == "entry"}
@@ -103,6 +137,42 @@ def test_exit_times_through_a_class_too_large_for_a_task(spark, weights):
     assert_same_rows(result.collect(), flattened(brute_force.exit_times(ids, cells, {-1})))
 
 
+@pytest.mark.parametrize("weights", [queue(10), tangle(7)], ids=["thin", "tangled"])
+def test_time_in_a_class_too_large_for_a_task(spark, weights):
+    around = dict.fromkeys([(6, 50), (50, -1), (0, 100), (100, 100), (200, 3), (-1, 200)], 1)
+    cells = normalised(weights | around)
+    ids = sorted({cell[0] for cell in cells})
+    states, table = frame(spark, [(state,) for state in ids], "id BIGINT"), frame(spark, cells, CELLS)
+    result = long_run.time_in_states(states, table, "true", "id = -1", max_dense_states=6)
+    assert_same_rows(result.collect(), brute_force.time_in_states(ids, cells, ids, {-1}))
+
+
+@pytest.mark.parametrize("size", [500, 501], ids=["one task", "tiles"])
+def test_two_barely_linked_halves_get_their_exact_shares(spark, tmp_path, size):
+    """Every cycle carries the same flow, so a state's share is its half's flow times its weights."""
+    weights, expected = woven_blocks(*[size] * 4), []
+    for first, bridge in ((0, 1e-13), (2 * size, 0.01)):
+        weights[first, first + size], weights[first + size, first] = bridge, 3 * bridge
+        flow = np.repeat([3, 1], size) * weights[first : first + 2 * size].sum(axis=1)
+        expected += list(flow / flow.sum())
+    rows = sorted(chains.markov_stationary(spark, write_chain(tmp_path, weights)).collect())
+    assert [row.probability for row in rows] == pytest.approx(expected, rel=1e-9, abs=0)
+
+
+@pytest.mark.parametrize("size", [999, 1_001], ids=["one task", "tiles"])
+def test_a_rare_exit_from_a_tangled_class_matches_a_dense_solve(spark, tmp_path, size):
+    weights = np.pad(woven_blocks(size), (0, 1))
+    weights[0, size] = 1e-4
+    # State 0 is passed 10,000 times without leaving, and the way back to it takes `size` moves.
+    # Solving only for the moves until state 0 keeps the dense system well-conditioned.
+    until_first = np.linalg.solve(np.eye(size - 1) - weights[1:size, 1:size], np.ones(size - 1))
+    expected = [*(np.append(0, until_first) + 10_000 * size + 1), 0]
+    found = by_id(chains.markov_exit_times(spark, write_chain(tmp_path, weights, exits=[size])))
+    chances, moves = zip(*(found[state] for state in sorted(found)), strict=True)
+    assert chances == pytest.approx([1] * (size + 1), rel=1e-9)
+    assert moves == pytest.approx(expected, rel=1e-9)
+
+
 def test_an_almost_closed_class_is_still_left_for_certain(spark):
     cells = frame(spark, [(1, 2, 1.0), (2, 1, 1.0), (2, 3, 1e-20), (3, 3, 1.0)], CELLS)
     result = long_run.exit_times(spark.range(1, 4), cells, "id = 3")
