@@ -19,7 +19,9 @@ from edgeloom.plans.workspace import Saved, save
 
 MAX_PIECE_EDGES = 20_000
 
-_BATCHES_PER_TASK = 8
+_BATCHES_PER_TASK = 4
+# A task passes over its edges many times, so even a few are worth a core.
+_MIN_TASK_EDGES = 1_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class Pieces:
 
     def finish_small(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to batches of whole small pieces."""
-        tasks = task_count(self.small.sparkSession, self.small_rows)
+        tasks = task_count(self.small.sparkSession, self.small_rows, _MIN_TASK_EDGES)
         batch = F.pmod(F.xxhash64("piece"), F.lit(tasks * _BATCHES_PER_TASK))
         # Partitioning alone would not do: adaptive execution may split a partition, never a group.
         batches = self.small.withColumn("batch", batch).repartition(tasks, "batch").groupBy("batch")
@@ -41,16 +43,16 @@ class Pieces:
 
 def split_into_pieces(pairs: Saved, max_edges: int) -> Pieces:
     """Divide stored, distinct ``(src, dst, ...)`` pairs by the size of their weak component."""
-    if pairs.rows <= max_edges:
-        return Pieces(pairs.frame.selectExpr("*", "0 AS piece"), pairs.rows, None)
     labels = weak_labels(pairs).withColumnRenamed("component", "piece")
     return split_by_size(Hubs(pairs.frame).join(pairs.frame, labels, "src"), max_edges)
 
 
 def split_by_size(edges: DataFrame, limit: int, size: str = "count(1)") -> Pieces:
-    """Divide edges that have a ``piece`` by whether an SQL aggregate over it is within a limit."""
+    """Divide edges that have a ``piece`` by whether an SQL count over it is within a limit."""
     stored = save(edges)
     edges, rows = stored.frame, stored.rows
+    if rows <= limit:
+        return Pieces(edges, rows, None)
     sizes = edges.groupBy("piece").agg(F.expr(f"{size} AS size"))
     oversized = save(sizes.where(f"size > {limit}").select("piece"))
     if not oversized.rows:

@@ -37,7 +37,8 @@ def partition_count(stored: DataFrame) -> int:
     return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, by_size))
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
+def task_count(spark: SparkSession, rows: int, min_rows: int | None = None) -> int:
     """Return how many tasks keep the cluster busy on ``rows`` rows, each within its memory."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
+    worthwhile = math.ceil(rows / min(min_rows or MIN_TASK_ROWS, MIN_TASK_ROWS))
+    busy = min(spark.sparkContext.defaultParallelism, worthwhile)
     return max(1, busy, math.ceil(rows / MAX_TASK_ROWS))

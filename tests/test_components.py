@@ -1,16 +1,18 @@
 import random
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
+from edgeloom.jobs.connectivity import strong_components
 from edgeloom.operators import components
 from edgeloom.operators.components import connected_components
-from edgeloom.operators.pieces import split_into_pieces
+from edgeloom.operators.pieces import MAX_PIECE_EDGES, split_into_pieces
 from edgeloom.operators.strong_components import strongly_connected_components
 from edgeloom.plans import sizing
 from edgeloom.plans.workspace import save
 from tests import brute_force
-from tests.support import by_id, graph_of, random_edges, rows_of, spark_settings
+from tests.support import by_id, graph_of, random_edges, rows_of, spark_settings, write_tables
 
 
 def named(edges):
@@ -62,3 +64,24 @@ def test_no_piece_over_the_limit_is_handed_to_a_task(spark):
     pieces = split_into_pieces(save(graph_of(spark, edges).edges), max_edges=2)
     assert rows_of(pieces.small.select("src", "dst", "piece")) == [(1, 2, 1), (3, 2, 1), (7, 7, 7)]
     assert rows_of(pieces.large.frame.select("src", "dst")) == edges[3:]
+
+
+def test_even_a_few_edges_go_to_several_groups_by_their_weak_component(spark):
+    pairs = save(spark.range(3_000).selectExpr("id AS src", "id ^ 1 AS dst"))
+    pieces = split_into_pieces(pairs, MAX_PIECE_EDGES)
+    groups = pieces.finish_small(lambda edges: pa.table({"size": [len(edges)]}), "size BIGINT")
+    rows = groups.selectExpr("size", "spark_partition_id() AS task").collect()
+    assert sum(row.size for row in rows) == 3_000
+    assert max(row.size for row in rows) < 1_000
+    assert len({row.task for row in rows}) > 1
+
+
+def test_the_job_labels_a_component_too_large_for_a_task(spark, tmp_path):
+    draw, ids = random.Random(3), range(6_000)
+    rings = [draw.sample(ids, len(ids)) for _ in range(4)]
+    edges = [edge for ring in rings for edge in pairwise([*ring, ring[0]])]
+    assert len(set(edges)) > MAX_PIECE_EDGES
+    edges += [(-1, 5), (7, -2), (-2, -3), (-3, -2)]
+    tables = write_tables(tmp_path, courses=[(n,) for n in range(-3, 6_000)], prereqs=edges)
+    labels = by_id(strong_components(spark, tables).select("id", "component"))
+    assert labels == dict.fromkeys(ids, 0) | {-1: -1, -2: -3, -3: -3}
