@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 from edgeloom.functions.skew import salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.components import label_everyone, weak_labels
+from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.edits import winning_edits
-from edgeloom.plans.sizing import fits_broadcast
-from edgeloom.plans.workspace import materialize, save
+from edgeloom.plans.workspace import Saved, materialize, read_together, save
 from edgeloom.streaming.live import BatchTable, LiveResult
 
 
@@ -47,35 +47,37 @@ class LiveDegrees(LiveResult):
 class LiveComponents(LiveResult):
     """``(id, component)`` for every vertex; a weak component is named by its smallest id.
 
-    A batch is solved as a small graph between the present components, so earlier edges are never
-    read again. Only the vertices whose component changes are written.
+    The stored membership is a union-find forest: a vertex points at a smaller one of its component.
+    When two components merge, only the root of one is rewritten, not its members. A batch reads
+    just the pointers from its own vertices up to their roots, and shortens them. Reading the result
+    follows all pointers.
     """
 
     def __init__(self, vertices: DataFrame, folder: str) -> None:
         super().__init__(folder)
         self._vertices = vertices
         schema = f"id {_id_type(vertices)}, component {_id_type(vertices)}"
-        self._table = BatchTable(vertices.sparkSession, f"{folder}/membership", schema, self._merge)
+        self._table = BatchTable(
+            vertices.sparkSession, f"{folder}/membership", schema, self._merge, key="id"
+        )
 
     def read(self) -> DataFrame:
-        return label_everyone(self._vertices, self._table.read())
+        pointers = save(self._table.read().toDF("src", "dst"))
+        return label_everyone(self._vertices, weak_labels(pointers))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        graph = Graph(self._vertices, batch)
-        history = relevant = self._table.unmerged(before=batch_id)
-        if not fits_broadcast(history):
-            touched = batch.selectExpr("explode(array(src, dst)) AS id").distinct()
-            relevant = history.join(touched, "id", "semi")
-        bridges = save(
-            graph.hubs.join_ends(graph.edges, self._merge(relevant), "component", "left")
-            .selectExpr("nvl(src_component, src) AS src", "nvl(dst_component, dst) AS dst")
-            .where("src <> dst")
-            .distinct()
-        )
-        renamed = materialize(weak_labels(bridges).where("id <> component"))
-        # An outdated label never names a present component, so the history needs no merging here.
-        members = salted_join(history, renamed.toDF("component", "merged"), "component")
-        self._table.add(batch_id, renamed.union(members.select("id", "merged")))
+        pairs = materialize(directed_pairs(Graph(self._vertices, batch), loops=False))
+        known = self._pointers_from(pairs.selectExpr("explode(array(src, dst)) AS id"), batch_id)
+        labels = weak_labels(save(pairs.union(known).distinct())).where("id <> component")
+        self._table.add(batch_id, labels.join(known, ["id", "component"], "anti"))
+
+    def _pointers_from(self, wanted: DataFrame, batch_id: int) -> DataFrame:
+        trail: list[Saved] = []
+        while not trail or trail[-1].rows:
+            rows = self._table.near(wanted, batch_id).join(wanted.distinct(), "id", "semi")
+            trail.append(save(self._merge(rows)))
+            wanted = trail[-1].frame.selectExpr("component AS id")
+        return read_together(trail)
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:

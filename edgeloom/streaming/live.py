@@ -6,19 +6,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from edgeloom.functions.pruning import covering_ranges
+from edgeloom.plans.sizing import fits_broadcast
 from edgeloom.plans.workspace import scratch_scope
 from edgeloom.sources.filesystem import OwnFolder
 from edgeloom.sources.store import complete_folders, write_marked
 
 BATCHES_PER_SNAPSHOT = 16
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 class BatchTable:
     """A table stored as the changes of each micro-batch, which ``merge`` folds together on reading.
 
     A batch thus writes only what it changed. A batch that is delivered again after a stop is
-    written again, but only one complete folder per batch is ever read. Every so often the changes
-    are folded into a snapshot, which keeps reads short.
+    written again, but only one complete folder per batch is ever read. To keep reads short, every
+    so many batches are folded into a snapshot, every so many of those into a larger one, and so
+    on; a row is rewritten a logarithmic number of times. With a ``key``, files are sorted by it.
     """
 
     def __init__(
@@ -28,56 +33,72 @@ class BatchTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        key: str | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._merge = merge
         self._batches_per_snapshot = batches_per_snapshot
-        self._written: list[OwnFolder] = []
+        self._key = key
+        self._written: list[tuple[int, OwnFolder]] = []
         self._superseded: list[OwnFolder] = []
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table as it is now, or as it was before the given batch."""
-        return self._merge(self.unmerged(before))
+        return self._merge(self._unmerged(0, before))
 
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        """Return the stored rows as they are, to pick out a few without shuffling them all."""
-        paths = self._paths(before)
-        if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def near(self, keys: DataFrame, before: int) -> DataFrame:
+        """Return unmerged rows that include all with one of the given keys.
+
+        Parquet's page index skips the rest, so a few keys cost little however long the history is.
+        """
+        rows = self._unmerged(0, before)
+        return rows if fits_broadcast(rows) else rows.where(covering_ranges(keys, self._key))
 
     def add(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """Store the changes of a batch and return them as stored."""
-        if len(self._paths(batch_id)) > self._batches_per_snapshot:
-            self._take_snapshot(batch_id)
-        path = self._write(changes, f"changes-{batch_id}")
+        self._tidy_up(batch_id)
+        ordered = changes.sortWithinPartitions(self._key) if self._key else changes
+        path = self._write(ordered, "changes", batch_id, batch_id)
         return self._spark.read.schema(self._schema).parquet(path)
 
-    def _take_snapshot(self, before: int) -> None:
-        """Folders that this object wrote stay for one more period, for readers still using them."""
-        covered, self._written = self._written, []
-        self._write(self.read(before), f"snapshot-{before - 1}")
-        for folder in self._superseded:
-            folder.remove()
-        self._superseded = covered
-
-    def _write(self, rows: DataFrame, name: str) -> str:
-        folder = OwnFolder(self._spark, self._folder, name)
-        self._written.append(folder)
-        write_marked(rows, folder.path)
+    def _tidy_up(self, batch_id: int) -> None:
+        """Folders that this object wrote stay until the next snapshot is due, for their readers."""
+        span = 1
+        while batch_id and batch_id % (span * self._batches_per_snapshot) == 0:
+            span *= self._batches_per_snapshot
+        if span > 1:
+            first = batch_id - span
+            rows = self._merge(self._unmerged(first, batch_id))
+            covered = [folder for start, folder in self._written if start >= first]
+            self._written = [(start, folder) for start, folder in self._written if start < first]
+            ordered = rows.orderBy(self._key, *rows.columns) if self._key else rows
+            self._write(ordered, "snapshot", first, batch_id - 1)
+            self._superseded += covered
+        elif (batch_id + 1) % self._batches_per_snapshot == 0:
+            while self._superseded:
+                self._superseded.pop().remove()
+
+    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> str:
+        folder = OwnFolder(self._spark, self._folder, f"{kind}-{first}-{last}")
+        self._written.append((first, folder))
+        write_marked(rows, folder.path, **(_SMALL_PAGES if self._key else {}))
         return folder.path
 
-    def _paths(self, before: int | None) -> list[str]:
-        found: dict[str, dict[int, str]] = {"changes": {}, "snapshot": {}}
+    def _unmerged(self, start: int, before: int | None) -> DataFrame:
+        """Read each batch of a range once, from the largest snapshot that holds it."""
+        folders, paths = [], []
         for path in complete_folders(self._spark, f"{self._folder}/*"):
-            kind, batch_id, _ = path.rpartition("/")[2].split("-")
-            if before is None or int(batch_id) < before:
-                found[kind][int(batch_id)] = path
-        covered = max(found["snapshot"], default=-1)
-        later = [path for batch_id, path in found["changes"].items() if batch_id > covered]
-        return [found["snapshot"][covered], *later] if found["snapshot"] else later
+            _, first, last, _ = path.rpartition("/")[2].split("-")
+            folders.append((int(first), int(last), path))
+        for first, last, path in sorted(folders, key=lambda folder: (folder[0], -folder[1])):
+            if first >= start and (before is None or last < before):
+                paths.append(path)
+                start = last + 1
+        if not paths:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
 
 class LiveResult(ABC):

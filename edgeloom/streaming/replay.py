@@ -4,28 +4,32 @@ import math
 
 from pyspark.sql import DataFrame
 
+from edgeloom.plans.sizing import estimated_bytes
 from edgeloom.sources.store import TableStore, input_stamp
 from edgeloom.sources.tables import Source, read_table, table_path
 
+MAX_BATCH_BYTES = 64 << 30
+
 _COPY = "arrivals"
 
 
 def replay_table(store: TableStore, source: Source, name: str, batches: int) -> DataFrame:
     """Return a stream that delivers every row of a table, in about ``batches`` micro-batches.
 
-    A file is the smallest batch. A folder with enough files is streamed where it lies, and a
-    restart picks up files added since. Any other table is first copied to ``store`` in several
-    files, once.
+    A batch is at least one file, and more batches are made if they would exceed about
+    ``MAX_BATCH_BYTES``. A folder or catalog table with enough files is streamed where it lies, and
+    a restart picks up files added since. Any other is first copied to ``store`` in several files.
     """
-    table = read_table(store.spark, source, name)
-    files = len(table.inputFiles())
-    if source is not None and files >= max(batches, 2) and not store.exists(_COPY):
-        folder = table_path(source, name)
+    spark, table = store.spark, read_table(store.spark, source, name)
+    is_view = source is None and spark.catalog.getTable(name).tableType in ("VIEW", "TEMPORARY")
+    if is_view or len(table.inputFiles()) < max(batches, 2) or store.exists(_COPY):
+        folder, table = _copy_in_parts(store, table, batches), store.read(_COPY)
     else:
-        folder = _copy_in_parts(store, table, batches)
-        files = len(store.read(_COPY).inputFiles())
-    reader = store.spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(folder)
+        folder = source and table_path(source, name)
+    batches = max(batches, math.ceil(estimated_bytes(table) / MAX_BATCH_BYTES))
+    files_per_batch = max(1, len(table.inputFiles()) // batches)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(table.schema).parquet(folder) if folder else reader.table(name)
 
 
 def _copy_in_parts(store: TableStore, table: DataFrame, parts: int) -> str:

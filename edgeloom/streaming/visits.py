@@ -23,7 +23,7 @@ class LiveMoveCounts(LiveResult):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
         steps = "visit_id BIGINT, step_id BIGINT, state_id STRING, seen_at TIMESTAMP_NTZ"
-        self._steps = BatchTable(spark, f"{folder}/steps", steps)
+        self._steps = BatchTable(spark, f"{folder}/steps", steps, key="visit_id")
         counts = "src STRING, dst STRING, moves BIGINT"
         self._counts = BatchTable(spark, f"{folder}/counts", counts, self._merge)
 
@@ -32,7 +32,7 @@ class LiveMoveCounts(LiveResult):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._steps.add(batch_id, usable_steps(batch))
-        earlier = materialize(self._affected_steps(self._steps.read(before=batch_id), arrived))
+        earlier = materialize(self._affected_steps(self._steps.near(arrived, batch_id), arrived))
         added = observed_moves(earlier.unionByName(arrived)).selectExpr("src", "dst", "1 AS moves")
         taken_back = observed_moves(earlier).selectExpr("src", "dst", "-1 AS moves")
         self._counts.add(batch_id, self._merge(added.union(taken_back)))

@@ -110,6 +110,44 @@ def test_occupancy_counts_steps_and_visits_once_across_batches(spark, tmp_path):
     ]
 
 
+@pytest.fixture
+def rows_scanned(monkeypatch):
+    """Record how many stored rows each look-up in a history has to read."""
+    counts, near = [], BatchTable.near
+
+    def counted(table, keys, before):
+        rows = near(table, keys, before)
+        rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        counts.append(scan.metrics().apply("numOutputRows").value())
+        return rows
+
+    monkeypatch.setattr(BatchTable, "near", counted)
+    return counts
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_few_late_steps_read_little_of_a_long_history(spark, tmp_path, rows_scanned):
+    live = LiveMoveCounts(spark, str(tmp_path))
+    seen_at = "make_timestamp_ntz(2026, 1, 1 + 2 * (id % 2), 0, 0, 0)"
+    history = spark.range(200_000).selectExpr("id", "id DIV 2", "'door'", seen_at)
+    live.absorb(history.toDF("step_id", "visit_id", "state_id", "seen_at"), 0)
+    late = [(-visit, visit, "till", day(2)) for visit in (7, 40_000, 99_999)]
+    live.absorb(frame(spark, late, READINGS), 1)
+    assert 0 < sum(rows_scanned) < 200_000 / 20
+    assert rows_of(live.read()) == [("door", "door", 99_997), ("door", "till", 3), ("till", "door", 3)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_joining_two_large_components_reads_and_writes_little(spark, tmp_path, rows_scanned):
+    live = LiveComponents(spark.range(200_000), str(tmp_path))
+    live.absorb(spark.range(200_000).selectExpr("id % 2 AS src", "id AS dst"), 0)
+    live.absorb(frame(spark, [(50_000, 150_001, None)], EDGES), 1)
+    assert 0 < sum(rows_scanned) < 200_000 / 4
+    assert spark.read.parquet(f"{tmp_path}/membership/changes-1-*").count() == 2
+    assert rows_of(live.read().groupBy("component").count()) == [(0, 200_000)]
+
+
 def test_snapshots_keep_the_content_and_bound_the_folders(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id BIGINT", batches_per_snapshot=2)
     for batch_id in range(10):
@@ -136,3 +174,15 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, sample_tables,
     store = TableStore(spark, tmp_path / "output")
     assert replay_table(store, str(tmp_path), "prereqs", batches=2).isStreaming
     assert not (tmp_path / "output").exists()
+
+
+def test_a_catalog_table_is_streamed_without_a_copy(spark, sample_tables, tmp_path):
+    rows = read_table(spark, sample_tables, "prereqs")
+    rows.repartition(4).write.saveAsTable("arriving_rows", path=str(tmp_path / "table"))
+    stream = replay_table(TableStore(spark, tmp_path / "output"), None, "arriving_rows", batches=2)
+    writer = stream.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/progress")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    sizes = [progress.numInputRows for progress in query.recentProgress]
+    assert (len(sizes), sum(sizes)) == (2, rows.count())
+    assert not (tmp_path / "output").exists()
