@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.skew import Hubs, chain_join
+from edgeloom.functions.numbering import number_rows
+from edgeloom.functions.skew import Hubs, chain_join, salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.indexing import index_vertices
 from edgeloom.operators.links import Links
@@ -16,6 +17,9 @@ from edgeloom.plans.workspace import materialize, save
 # How far a state's weights may be from summing to 1.
 SUM_TOLERANCE = 1e-9
 
+# A dense row is handled in runs of this many cells, which bounds each map of filled ones.
+_RUN_CELLS = 256
+
 
 def weight_cells(graph: Graph, weight: str = "weight") -> DataFrame:
     """Sum the finite, positive edge weights per pair of states, without normalising them."""
@@ -133,30 +137,35 @@ def forecast(transitions: DataFrame, starts: DataFrame, moves: int) -> DataFrame
 def dense_blocks(graph: Graph, group: str, weight: str = "weight") -> DataFrame:
     """Return ``(<group>, i, j, value)``: each non-null group's own matrix, zeros included.
 
-    A group of n states is numbered in one window, by descending id. Its n * n cells, which are
-    the real cost, are then generated row by row all over the cluster.
+    States are numbered by descending id. Each row of a matrix is joined to a map of its filled
+    cells and written out where it lies, so the zeros are never shuffled.
     """
-    block = Window.partitionBy("block")
-    numbered = save(
-        graph.vertices.selectExpr("id", f"`{group}` AS block")
-        .where("block IS NOT NULL")
-        .withColumn("i", F.row_number().over(block.orderBy(F.desc("id"))).cast("bigint") - 1)
-        .withColumn("size", F.count("id").over(block)),
+    members = graph.vertices.selectExpr("id", f"`{group}` AS block").where("block IS NOT NULL")
+    numbered = number_rows(members, ["block", F.desc("id")], "number")
+    extents = numbered.groupBy("block").agg(
+        F.expr("min(number) AS first"), F.expr("count(1) AS size")
+    )
+    placed = salted_join(numbered, extents, "block")
+    states = save(
+        placed.selectExpr("id", "struct(block, number - first AS i) AS place", "size"),
         cells="coalesce(sum(size), 0)",
     )
-    states = numbered.frame
-    places = states.selectExpr("id", "struct(block, i) AS place")
     filled = (
-        graph.hubs.join_ends(_summed_weights(graph.edge_rows, weight), places, "place")
+        graph.hubs.join_ends(_summed_weights(graph.edge_rows, weight), states.frame, "place")
         .where("src_place.block = dst_place.block")
-        .selectExpr("src_place.block", "src_place.i", "dst_place.i AS j", "value")
+        .groupBy(F.expr("src AS id"), F.expr(f"dst_place.i - dst_place.i % {_RUN_CELLS} AS run"))
+        .agg(F.expr("map_from_entries(collect_list(struct(dst_place.i, value))) AS filled"))
+    )
+    runs = states.frame.selectExpr("*", f"explode(sequence(0L, size - 1, {_RUN_CELLS})) AS run")
+    tasks = task_count(runs.sparkSession, states.metrics["cells"])
+    cells = (
+        runs.join(filled, ["id", "run"], "left")
+        .repartition(tasks, "id", "run")
+        .selectExpr("*", f"explode(sequence(run, least(run + {_RUN_CELLS}, size) - 1)) AS j")
     )
-    tasks = task_count(states.sparkSession, numbered.metrics["cells"])
-    zeros = states.repartition(tasks, "block", "i").selectExpr(
-        "block", "i", "explode(sequence(0L, size - 1)) AS j", "0D AS value"
+    return cells.selectExpr(
+        f"place.block AS `{group}`", "place.i", "j", "nvl(try_element_at(filled, j), 0D) AS value"
     )
-    cells = zeros.unionByName(filled).groupBy("block", "i", "j").agg(F.expr("max(value) AS value"))
-    return cells.withColumnRenamed("block", group)
 
 
 def _summed_weights(edges: DataFrame, weight: str) -> DataFrame:

@@ -26,7 +26,8 @@ class EdgeSuggester:
 
     Within one list of sources, the score falls with popularity, and a vertex rules out only itself
     and its present sources. Its best suggestions therefore lie within the first
-    ``limit + 1 + in_degree`` entries of each list, and reading only those loses nothing.
+    ``limit + 1 + in_degree`` entries of each list, and reading only those loses nothing. The rates
+    of the relations are learned from these same list heads, not from all related pairs.
     """
 
     def __init__(self, graph: Graph, limit: int) -> None:

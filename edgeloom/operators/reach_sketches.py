@@ -12,7 +12,7 @@ from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.links import Links
 from edgeloom.operators.walks import OPENING_STEPS, Walks
 from edgeloom.plans.levels import STEPS_PER_PLAN
-from edgeloom.plans.workspace import frees_intermediates, materialize
+from edgeloom.plans.workspace import frees_intermediates, materialize, save
 
 # 2 ** 13 registers give a standard error of 1.2%.
 SKETCH_BITS = 13
@@ -22,8 +22,7 @@ SKETCH_BITS = 13
 def estimate_reach(graph: Graph, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Return ``(id, reach)`` for every vertex: about how many others it reaches at any depth."""
     levels = _sketch_levels(graph, sketch_bits, OPENING_STEPS + STEPS_PER_PLAN)
-    while levels.sizes[-1] and _last_level_adds(levels):
-        levels.advance()
+    _advance_until_settled(levels)
     others = F.expr("hll_sketch_estimate(hll_union_agg(sketch)) - 1 AS reach")
     counts = levels.rows().groupBy("id").agg(others)
     return graph.vertices.select("id").join(counts, "id", "left").fillna(0, ["reach"])
@@ -58,17 +57,27 @@ def _sketch_levels(graph: Graph, bits: int, steps: int) -> Walks:
     return Walks(backwards, first, lambda links, level: links.send(level, united), steps)
 
 
-def _last_level_adds(levels: Walks) -> bool:
-    """Tell whether any sketch still grew. If none did, no later level can change one."""
-    unions = (
-        levels.rows()
-        .join(levels.last, "id", "semi")
-        .groupBy("id")
-        .agg(
-            F.expr(f"hll_union_agg(sketch) FILTER (WHERE level < {levels.depth}) AS before"),
-            F.expr("hll_union_agg(sketch) AS after"),
-        )
-    )
+def _advance_until_settled(levels: Walks) -> None:
+    """Add levels until the last makes no sketch grow; then no later one can change a sketch either.
+
+    One running sketch is kept per vertex that is still active, so each level is read once.
+    """
     # United with itself, a sketch forgets the order of its updates, which would sway the estimate.
     before, after = (f"hll_sketch_estimate(hll_union({s}, {s}))" for s in ("before", "after"))
-    return not unions.where(f"{before} <> {after}").isEmpty()
+    unread = levels.rows()
+    while levels.sizes[-1]:
+        depth = levels.depth
+        unions = (
+            unread.join(levels.last, "id", "semi")
+            .groupBy("id")
+            .agg(
+                F.expr(f"hll_union_agg(sketch) FILTER (WHERE level < {depth}) AS before"),
+                F.expr("hll_union_agg(sketch) AS after"),
+            )
+        )
+        running = save(unions, grown=f"count_if({before} <> {after})")
+        if not running.metrics["grown"]:
+            return
+        levels.advance()
+        so_far = running.frame.selectExpr("id", "after AS sketch", f"{depth} AS level")
+        unread = levels.rows().where(f"level > {depth}").unionByName(so_far)
