@@ -2,7 +2,8 @@
 
 Every job takes ``(spark, source)`` and returns a DataFrame. ``source`` is a folder of
 ``<table>.parquet`` tables, or ``None`` for the session's catalog. Jobs that store tables also take
-an ``output`` folder; without one they use a new folder under ``spark.checkpoint.dir``.
+an ``output`` folder. Without one they log and use a new folder under ``spark.edgeloom.results.dir``
+or, if that is unset, under ``spark.checkpoint.dir``.
 
 The ``*_sql`` modules state the same results in DuckDB SQL, for the tests to compare with.
 """

@@ -20,6 +20,19 @@ PAGERANK_EDGE_WEIGHTS = statement(
     COURSE_GRAPH, OUT_DEGREES, "SELECT src, dst, 1 / n AS weight FROM e JOIN fan USING (src)"
 )
 
+RANKED_GRAPH_FLOWS = statement(
+    COURSE_GRAPH,
+    OUT_DEGREES,
+    PAGERANK,
+    "ranked AS MATERIALIZED (SELECT id, code, pagerank FROM ranks JOIN v USING (id))",
+    """
+    SELECT e.*, a.code AS src_code, b.code AS dst_code,
+           a.pagerank AS src_pagerank, b.pagerank AS dst_pagerank, 1 / n AS weight,
+           a.pagerank / n / sum(a.pagerank / n) OVER (PARTITION BY dst) AS inflow_share
+    FROM e JOIN fan USING (src) JOIN ranked a ON a.id = src JOIN ranked b ON b.id = dst
+    """,
+)
+
 PAGERANK_FIXED_STEPS = statement(
     COURSE_GRAPH,
     OUT_DEGREES,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
 from edgeloom.operators.edits import apply_edits, unusable_edits, upsert_vertices
+from edgeloom.operators.indexing import apply_dictionaries, fit_dictionaries
 from edgeloom.operators.validation import classify_edge_rows, require_unique_ids
 from edgeloom.plans.workspace import materialize
 from edgeloom.sources.csv_files import Field, parse_uploads, reject, rejected, unique_vertices
@@ -143,3 +144,18 @@ def _uploaded_chain(spark: SparkSession, source: Source) -> tuple[DataFrame, Dat
     lines = classify_edge_rows(Graph(states, lines)).withColumn("reason", reason)
     transitions = lines.where("reason IS NULL").select("src", "dst", "weight")
     return states, transitions, state_lines.union(rejected(lines))
+
+
+def index_numeric_columns(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Number the ends and efforts of the prerequisites, each column on its own and by its text.
+
+    Rows that lack one of the three are rejected. Stores one ``<column>_dictionary`` per column, for
+    ``indexing.apply_dictionaries``.
+    """
+    store = TableStore.for_job(spark, "index_numeric_columns", output)
+    rows = course_graph(spark, source).edge_rows.select("src", "dst", "effort").dropna()
+    dictionaries = fit_dictionaries(rows, rows.columns)
+    store.write_all(**{f"{column}_dictionary": table for column, table in dictionaries.items()})
+    return apply_dictionaries(rows, dictionaries)

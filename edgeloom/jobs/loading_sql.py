@@ -129,3 +129,11 @@ PREREQUISITE_EDIT_MERGE = statement(
     FROM prereqs ANTI JOIN winners ON src = from_node AND dst = to_node
     """,
 )
+
+INDEX_NUMERIC_COLUMNS = """
+    SELECT from_node AS src, to_node AS dst, effort,
+           dense_rank() OVER (ORDER BY from_node::VARCHAR DESC) - 1 AS src_index,
+           dense_rank() OVER (ORDER BY to_node::VARCHAR DESC) - 1 AS dst_index,
+           dense_rank() OVER (ORDER BY effort::VARCHAR DESC) - 1 AS effort_index
+    FROM prereqs WHERE from_node IS NOT NULL AND to_node IS NOT NULL AND effort IS NOT NULL
+"""

@@ -5,23 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.functions.grouping import with_group_total
+from edgeloom.functions.skew import salted_join
+from edgeloom.graph import Graph
 from edgeloom.operators import paths, reach_sketches, reachability
+from edgeloom.operators.edits import apply_edits
 from edgeloom.operators.longest_paths import longest_paths
-from edgeloom.sources.tables import Source, course_graph
+from edgeloom.operators.schedules import schedules
+from edgeloom.plans.workspace import materialize
+from edgeloom.sources.tables import PREREQUISITE_ENDS, Source, course_graph, read_table
+
+_PATH_AS_TEXT = "array_join(CAST(path AS ARRAY<STRING>), '>') AS path"
 
 
 def shortest_paths_between(
     spark: SparkSession, source: Source, from_code: str = "HYDR 101", to_code: str = "HYDR 690"
 ) -> DataFrame:
     """Find all shortest paths from the courses with one code to those with another."""
-    code = F.col("code")
-    found = paths.shortest_paths(course_graph(spark, source), code == from_code, code == to_code)
-    return found.selectExpr(
-        "path[0] AS from_id",
-        "path[hops] AS to_id",
-        "hops",
-        "array_join(CAST(path AS ARRAY<STRING>), '>') AS path",
-    )
+    graph, code = course_graph(spark, source).select_edges(), F.col("code")
+    found = paths.shortest_paths(graph, code == from_code, code == to_code)
+    return found.selectExpr("path[0] AS from_id", "path[hops] AS to_id", "hops", _PATH_AS_TEXT)
+
+
+def shortest_path_steps(
+    spark: SparkSession, source: Source, from_code: str = "HYDR 101", to_code: str = "HYDR 690"
+) -> DataFrame:
+    """Show every shortest path between two codes step by step, with its courses and edges."""
+    graph, code = course_graph(spark, source), F.col("code")
+    steps = paths.path_steps(graph, paths.shortest_paths(graph, code == from_code, code == to_code))
+    shown = steps.selectExpr(_PATH_AS_TEXT, "hops", "position", "vertex.*", "edge.*")
+    return shown.drop("src", "dst")
 
 
 def longest_path(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,6 +70,31 @@ def redundant_prerequisites(spark: SparkSession, source: Source) -> DataFrame:
     return reachability.redundant_edges(course_graph(spark, source))
 
 
+def thesis_study_plans(spark: SparkSession, source: Source, code_ending: str = " 690") -> DataFrame:
+    """Plan the way to every final thesis: its courses, their terms, and which cannot be put off."""
+    graph = course_graph(spark, source)
+    terms = schedules(graph, F.col("code").endswith(code_ending))
+    plans = materialize(salted_join(terms, graph.vertices.select("id", "code", "credits"), "id"))
+    return with_group_total(plans, "target_id", "credits").selectExpr(
+        "target_id",
+        "id",
+        "code",
+        "earliest AS earliest_term",
+        "latest AS latest_term",
+        "earliest = latest AS critical",
+        "nvl(total, 0) AS plan_credits",
+    )
+
+
+def prerequisite_edit_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """Preview a batch of edits: the prerequisites each course gains or loses, and new cycles."""
+    before = course_graph(spark, source).select_edges()
+    edits = read_table(spark, source, "prereq_edits").withColumnsRenamed(PREREQUISITE_ENDS)
+    after = Graph(before.vertices, materialize(apply_edits(before.edge_rows, edits, "recorded_at")))
+    impact = reachability.compare_reach(before, after)
+    return before.vertices.select("id", "code").join(impact, "id")
+
+
 def approx_unlock_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many courses each course unlocks, directly or indirectly."""
     return reach_sketches.estimate_reach(course_graph(spark, source)).toDF("id", "unlocks")

@@ -1,6 +1,6 @@
 """The results of the route jobs, stated in DuckDB SQL."""
 
-from edgeloom.jobs.shared_sql import COURSE_GRAPH, STRONG_LABELS, statement
+from edgeloom.jobs.shared_sql import COURSE_GRAPH, STRONG_LABELS, WINNING_EDITS, statement
 
 _DISTANCES = """
 distances(src, dst, hops) USING KEY (src, dst) AS (
@@ -11,14 +11,17 @@ distances(src, dst, hops) USING KEY (src, dst) AS (
     ANTI JOIN recurring.distances known ON known.src = d.src AND known.dst = e.dst
 )"""
 
+_LEAST_HOPS = """
+least_hops AS (
+    SELECT min(hops) AS hops FROM distances JOIN v a ON a.id = src JOIN v b ON b.id = dst
+    WHERE a.code = 'HYDR 101' AND b.code = 'HYDR 690'
+)"""
+
 SHORTEST_PATHS_BETWEEN = statement(
     COURSE_GRAPH,
     _DISTANCES,
+    _LEAST_HOPS,
     """
-    least_hops AS (
-        SELECT min(hops) AS hops FROM distances JOIN v a ON a.id = src JOIN v b ON b.id = dst
-        WHERE a.code = 'HYDR 101' AND b.code = 'HYDR 690'
-    ),
     walks(from_id, to_id, hops, path) AS (
         SELECT id, id, 0, id::VARCHAR FROM v WHERE code = 'HYDR 101'
         UNION ALL
@@ -100,3 +103,81 @@ REDUNDANT_PREREQUISITES = statement(
     GROUP BY ALL
     """,
 )
+
+SHORTEST_PATH_STEPS = statement(
+    COURSE_GRAPH,
+    _DISTANCES,
+    _LEAST_HOPS,
+    """
+    numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS edge FROM e),
+    walks(hops, stops, edges) AS (
+        SELECT 0, [id], [0::BIGINT] FROM v WHERE code = 'HYDR 101'
+        UNION ALL
+        SELECT hops + 1, list_append(stops, dst), list_append(edges, edge)
+        FROM walks JOIN numbered ON src = stops[-1] WHERE hops < (SELECT hops FROM least_hops)
+    ),
+    steps AS (
+        SELECT array_to_string(stops, '>') AS path, hops, unnest(range(hops + 1))::INT AS position,
+               unnest(stops) AS id, unnest(edges) AS edge
+        FROM walks JOIN least_hops USING (hops)
+        WHERE stops[-1] IN (SELECT id FROM v WHERE code = 'HYDR 690')
+    )""",
+    """
+    SELECT path, hops, position, v.*, relationship_type, effort, recorded_at
+    FROM steps JOIN v USING (id) LEFT JOIN numbered USING (edge)
+    """,
+)
+
+THESIS_STUDY_PLANS = statement(
+    COURSE_GRAPH,
+    STRONG_LABELS,
+    """
+    gaps AS MATERIALIZED (
+        SELECT DISTINCT src, dst, (a.component <> b.component)::INT AS gap
+        FROM e JOIN strong a ON a.id = src JOIN strong b ON b.id = dst
+    ),
+    terms(id, term) AS (
+        SELECT id, 1 FROM v UNION SELECT dst, term + gap FROM terms JOIN gaps ON src = id
+    ),
+    earliest AS MATERIALIZED (SELECT id, max(term) AS term FROM terms GROUP BY id),
+    ways(target_id, id, term) AS (
+        SELECT id, id, term FROM v JOIN earliest USING (id) WHERE ends_with(code, ' 690')
+        UNION SELECT target_id, src, term - gap FROM ways JOIN gaps ON dst = id
+    ),
+    latest AS (SELECT target_id, id, min(term) AS latest_term FROM ways GROUP BY ALL)""",
+    """
+    SELECT target_id, id, code, term AS earliest_term, latest_term, term = latest_term AS critical,
+           coalesce(sum(credits) OVER (PARTITION BY target_id), 0)::BIGINT AS plan_credits
+    FROM latest JOIN earliest USING (id) JOIN v USING (id)
+    """,
+)
+
+PREREQUISITE_EDIT_IMPACT = statement(
+    COURSE_GRAPH,
+    WINNING_EDITS,
+    """
+    versions AS MATERIALIZED (
+        SELECT src, dst, false AS is_new FROM e
+        UNION SELECT src, dst, true FROM e ANTI JOIN winners USING (src, dst)
+        UNION SELECT src, dst, true FROM winners
+        WHERE edit_kind = 'put' AND src IN (SELECT id FROM v) AND dst IN (SELECT id FROM v)
+    ),
+    reach(src, dst, is_new) AS (
+        SELECT * FROM versions
+        UNION
+        SELECT reach.src, step.dst, step.is_new
+        FROM reach JOIN versions step ON step.src = reach.dst AND step.is_new = reach.is_new
+    ),
+    compared AS (
+        SELECT src, dst, bool_or(NOT is_new) AS was, bool_or(is_new) AS will FROM reach GROUP BY ALL
+    )""",
+    """
+    SELECT id, code,
+           count(*) FILTER (src <> dst AND was AND will) AS kept,
+           count(*) FILTER (src <> dst AND NOT was) AS gained,
+           count(*) FILTER (src <> dst AND NOT will) AS lost,
+           count(*) FILTER (src = dst AND was) > 0 AS on_cycle_before,
+           count(*) FILTER (src = dst AND will) > 0 AS on_cycle_after
+    FROM v LEFT JOIN compared ON dst = id GROUP BY id, code
+    """,
+)

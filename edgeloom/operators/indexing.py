@@ -18,9 +18,12 @@ def index_vertices(vertices: DataFrame) -> DataFrame:
 
 
 def fit_dictionary(frame: DataFrame, column: str) -> DataFrame:
-    """Return ``(value, index)``: the column's distinct non-null values, the greatest at 0."""
+    """Return ``(value, index)``: the distinct non-null values in descending alphabetical order.
+
+    Values of any type are ordered by their text, so 9 comes before 80, but they keep their type.
+    """
     values = frame.selectExpr(f"`{column}` AS value").where("value IS NOT NULL").distinct()
-    return number_rows(values, [F.desc("value")], "index")
+    return number_rows(values, [F.col("value").cast("string").desc()], "index")
 
 
 def fit_dictionaries(frame: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from edgeloom.functions.skew import salted_join
 from edgeloom.graph import Graph, GraphError
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.links import Links
@@ -32,14 +33,15 @@ def best_routes(
 
     A route is a struct that sorts best first and counts its edges in a field ``hops``. ``start``
     holds the routes of no edges, and the SQL expression ``extended`` continues ``route`` along an
-    edge. ``enough(routes, hops)`` sees every intermediate result and may end the search early.
+    edge. ``enough(routes, hops)`` is asked after every edge and may end the search there.
     """
 
     def step(front: DataFrame) -> DataFrame:
         return links.send(front, f"min({extended}) AS route", keys=keys)
 
     known = front = materialize(start) if links.is_large else start
-    hops, steps, previous = 0, STEPS_PER_PLAN, None
+    most_steps = 1 if enough else STEPS_PER_PLAN
+    hops, steps, previous = 0, most_steps, None
     while True:
         routes = union_all([known, *repeat(step, front, steps)])
         hops += steps
@@ -52,7 +54,7 @@ def best_routes(
         if (enough and enough(known, hops)) or not front_rows:
             return known
         front = table.part(newest, front_rows)
-        steps = _WIDE_FRONT_STEPS if front_rows > _WIDE_FRONT_ROWS else STEPS_PER_PLAN
+        steps = min(most_steps, _WIDE_FRONT_STEPS) if front_rows > _WIDE_FRONT_ROWS else most_steps
 
 
 @frees_intermediates
@@ -99,7 +101,8 @@ def shortest_paths(
     """Return ``(hops, path, edges)`` for all paths of the least length from a source to a target.
 
     That length is one number for the whole graph. ``path`` lists the ids and ``edges`` the edge
-    rows, so parallel edges give separate rows.
+    rows, so parallel edges give separate rows. Select only the needed attributes beforehand, with
+    ``Graph.select_edges``, as all are read.
     """
     return _shortest_paths(graph, sources, targets, max_hops)[1]
 
@@ -119,11 +122,23 @@ def bfs(
     return paths.selectExpr(*columns)
 
 
+def path_steps(graph: Graph, found: DataFrame) -> DataFrame:
+    """Turn ``shortest_paths`` into ``(path, hops, position, vertex, edge)``, a row per stop.
+
+    ``edge`` is the one that arrives at ``vertex``, and null at position 0.
+    """
+    steps = found.selectExpr("path", "hops", "edges", "posexplode(path) AS (position, id)")
+    steps = steps.selectExpr("path", "hops", "position", "id", "get(edges, position - 1) AS edge")
+    vertices = graph.vertices.selectExpr("id", "struct(*) AS vertex")
+    shown = salted_join(materialize(steps), vertices, "id")
+    return shown.select("path", "hops", "position", "vertex", "edge")
+
+
 def _shortest_paths(
     graph: Graph, sources: Condition, targets: Condition, max_hops: int | None
 ) -> tuple[int, DataFrame]:
     """Search forwards for depths only, then build paths backwards, where none is a dead end."""
-    links = Links(materialize(directed_pairs(graph, loops=False)))
+    links = Links(materialize(directed_pairs(graph, loops=False)), graph.hubs)
     goals = graph.vertices.where(targets).select("id")
     limit = math.inf if max_hops is None else max_hops
     nearest = None

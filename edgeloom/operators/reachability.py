@@ -7,6 +7,7 @@ from edgeloom.functions.skew import Hubs, chain_join, salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.strong_components import cycle_labels
+from edgeloom.plans.concurrency import run_together
 from edgeloom.plans.workspace import frees_intermediates, materialize, read_together, save
 
 # A front with less than this share of the edges is compared only with its own sources' pairs.
@@ -45,6 +46,35 @@ def redundant_edges(graph: Graph) -> DataFrame:
     )
 
 
+@frees_intermediates
+def compare_reach(before: Graph, after: Graph) -> DataFrame:
+    """Tell for each vertex of two graphs over the same vertices how what leads to it has changed.
+
+    The result is ``(id, kept, gained, lost, on_cycle_before, on_cycle_after)``. The counts are of
+    the other vertices that reach it in both graphs, only in the second and only in the first.
+    """
+
+    def marked(graph: Graph, mark: int) -> DataFrame:
+        """List the closure, in which a vertex reaches itself only if it lies on a cycle."""
+        graph = graph.with_stored_pairs()
+        closure, pairs = transitive_closure(graph).drop("hops"), directed_pairs(graph)
+        closing = pairs.join(closure.toDF("dst", "src"), ["src", "dst"], "semi")
+        circular = closing.union(pairs.where("src = dst")).selectExpr("src", "src AS dst")
+        return closure.union(circular).selectExpr("*", f"{mark} AS mark")
+
+    spark = before.vertices.sparkSession
+    old, new = run_together(spark, lambda: marked(before, 1), lambda: marked(after, 2))
+    pairs = old.union(new).groupBy("src", "dst").agg(F.expr("bit_or(mark) AS marks"))
+    everyone = pairs.union(before.vertices.selectExpr("id", "id", "0"))
+    return everyone.groupBy(F.expr("dst AS id")).agg(
+        F.expr("count_if(src <> dst AND marks = 3) AS kept"),
+        F.expr("count_if(src <> dst AND marks = 2) AS gained"),
+        F.expr("count_if(src <> dst AND marks = 1) AS lost"),
+        F.expr("bool_or(src = dst AND marks IN (1, 3)) AS on_cycle_before"),
+        F.expr("bool_or(src = dst AND marks IN (2, 3)) AS on_cycle_after"),
+    )
+
+
 def _closure(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the closure, and those of the pairs that the search met again by a longer way.
 

@@ -1,13 +1,15 @@
 import random
+import re
 from itertools import pairwise
 
 import pytest
 
 from edgeloom import GraphError
+from edgeloom.jobs.routes import shortest_paths_between
 from edgeloom.operators import paths, reachability
 from edgeloom.operators.longest_paths import longest_paths
 from tests import brute_force
-from tests.support import by_id, graph_of, in_order, random_edges, rows_of
+from tests.support import by_id, graph_of, in_order, plan_of, random_edges, rows_of, write_tables
 
 DIAMOND = [(1, 2), (1, 3), (2, 4), (3, 4), (3, 4), (4, 5)]
 
@@ -35,6 +37,28 @@ def test_a_shortest_path_may_be_long(spark):
     assert (found.hops, found.path) == (14, list(range(15)))
 
 
+def test_the_path_job_reads_only_the_ends_and_stops_at_the_first_target(spark, tmp_path, monkeypatch):
+    courses = [(n, None, {0: "HYDR 101", 2: "HYDR 690"}.get(n)) for n in range(9)]
+    tables = write_tables(tmp_path, courses=courses, prereqs=pairwise(range(9)))
+    plans, searched, materialize, save = [], [], paths.materialize, paths.save
+
+    def recording_materialize(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    def recording_save(rows, **metrics):
+        searched.append(rows.count())
+        return save(rows, **metrics)
+
+    monkeypatch.setattr(paths, "materialize", recording_materialize)
+    monkeypatch.setattr(paths, "save", recording_save)
+    assert rows_of(shortest_paths_between(spark, tables)) == [(0, 2, 2, "0>1>2")]
+    assert searched == [2, 3]
+    assert set(re.findall(r"struct<(from_node.*)>", "\n".join(plans))) == {
+        "from_node:bigint,to_node:bigint"
+    }
+
+
 def test_cheapest_paths(spark):
     draw = random.Random(5)
     edges = [(*edge, draw.choice([0, 0, 1, 2, 9])) for edge in random_edges(5, 80, 170)]
