@@ -6,7 +6,6 @@ while it really is small.
 """
 
 import logging
-import tempfile
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +20,8 @@ from pyspark.sql import functions as F
 from edgeloom.plans.sizing import fits_broadcast
 from edgeloom.sources.filesystem import OwnFolder
 
+RESULTS_SETTING = "spark.edgeloom.results.dir"
+
 # Without dictionaries, a file's size stays close to the memory that its rows need.
 _SCRATCH_OPTIONS = {
     "parquet.enable.dictionary": "false",
@@ -61,20 +62,22 @@ class Saved:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the folder that all executors can reach. Only a local session may lack one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+    """Return the folder that all executors can reach."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="edgeloom-"))
-    return context.getCheckpointDir()
+    return root
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused shared folder for results that outlive the application."""
-    return OwnFolder(spark, shared_root(spark), purpose).path
+    """Return an unused folder for results that outlive the application, and log where it is.
+
+    It lies below the setting ``spark.edgeloom.results.dir``, or else in the shared folder.
+    """
+    root = spark.conf.get(RESULTS_SETTING, None) or shared_root(spark)
+    path = OwnFolder(spark, root, purpose).path
+    _log.warning("no output folder was given, so %s is stored in %s", purpose, path)
+    return path
 
 
 def save(frame: DataFrame, **metrics: str) -> Saved:

@@ -1,17 +1,21 @@
 """Named result tables below one folder."""
 
-import hashlib
+import logging
 from collections.abc import Callable
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgeloom.plans.concurrency import run_together
-from edgeloom.plans.sizing import estimated_bytes
+from edgeloom.plans.levels import union_all
 from edgeloom.plans.workspace import new_folder, scratch_scope
 from edgeloom.sources.filesystem import match_paths
 
+_log = logging.getLogger(__name__)
+
 
 class TableStore:
     """Parquet tables at ``<folder>/<name>/v<number>``, for one writing job at a time.
@@ -27,7 +31,7 @@ class TableStore:
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, folder: str | None) -> "TableStore":
-        """Open ``folder``, or a new shared folder named after the job if none is given."""
+        """Open ``folder``, or a new results folder named after the job if none is given."""
         return cls(spark, folder or new_folder(spark, job))
 
     def exists(self, name: str) -> bool:
@@ -59,6 +63,7 @@ class TableStore:
         path = f"{self.folder}/{name}/v{last + 1:06d}" + (f"-{stamp}" if stamp else "")
         write_marked(frame, path, **options)
         self._schemas[path] = frame.schema
+        _log.info("stored %s in %s", name, path)
 
     def write_all(self, **tables: DataFrame) -> None:
         """Write several independent tables side by side."""
@@ -92,14 +97,20 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def input_stamp(*tables: DataFrame) -> str:
-    """Fingerprint the names and total size of the tables' files, without reading them.
+    """Fingerprint the path, size and modification time of every file that gives the tables a row.
 
-    The stamp is empty if a table has no files, because a change to it could not be noticed.
+    No column is read and no listing is collected. The stamp is empty if a table does not come
+    straight from files, because a change to it could not be noticed.
     """
-    listings = [(sorted(table.inputFiles()), estimated_bytes(table)) for table in tables]
-    if not all(files for files, _ in listings):
+    try:
+        files = union_all(
+            table.select(F.lit(place), table.metadataColumn("_metadata")).toDF("place", "file")
+            for place, table in enumerate(tables)
+        ).select("place", "file.file_path", "file.file_size", "file.file_modification_time")
+    except AnalysisException:
         return ""
-    return hashlib.sha256(repr(listings).encode()).hexdigest()[:16]
+    digest = files.distinct().agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    return f"{(digest or 0) % 2**64:016x}"
 
 
 def _version(path: str) -> tuple[int, str]:

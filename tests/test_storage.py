@@ -8,10 +8,16 @@ import pytest
 
 from edgeloom.jobs import analysis, analysis_sql, chains, connectivity, importance, loading, visits
 from edgeloom.plans.concurrency import run_together
-from edgeloom.plans.workspace import frees_intermediates, save, scratch_scope, shared_root
+from edgeloom.plans.workspace import (
+    RESULTS_SETTING,
+    frees_intermediates,
+    save,
+    scratch_scope,
+    shared_root,
+)
 from edgeloom.sources.store import TableStore, input_stamp
 from edgeloom.sources.tables import course_graph
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, by_id, rows_of, run_sql, write_tables
 
 
 def local(path):
@@ -41,8 +47,9 @@ def test_an_operator_keeps_only_the_tables_that_its_result_reads(spark):
     assert [local(table.folder.path).exists() for table in saved] == [False, True]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_a_session_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -66,6 +73,35 @@ def test_a_stage_is_reused_only_for_the_same_inputs(spark, tmp_path, tables, sam
     assert store.resume("stage", new, lambda: spark.range(3)).count() == 3
 
 
+@pytest.mark.parametrize(
+    "job", [connectivity.course_connectivity_report, analysis.course_graph_analysis]
+)
+def test_an_input_rewritten_at_the_same_size_is_not_resumed(spark, tmp_path, job):
+    sizes = set()
+    for partner in (2, 4):
+        tables = write_tables(tmp_path, courses=[(1,), (2,), (4,)], prereqs=[(1, partner)])
+        sizes.add((tmp_path / "prereqs.parquet").stat().st_size)
+        labels = by_id(job(spark, tables, f"{tmp_path}/out").select("id", "component"))
+        assert labels == {1: 1, 2: 2, 4: 4} | {partner: 1}
+    assert len(sizes) == 1
+
+
+def test_a_table_that_has_no_files_has_no_stamp(spark):
+    assert input_stamp(spark.range(3)) == ""
+
+
+def test_a_job_without_an_output_logs_where_its_tables_are(spark, sample_tables, tmp_path, caplog):
+    spark.conf.set(RESULTS_SETTING, str(tmp_path))
+    try:
+        with caplog.at_level("INFO", "edgeloom.sources.store"):
+            loading.index_numeric_columns(spark, sample_tables)
+    finally:
+        spark.conf.unset(RESULTS_SETTING)
+    (folder,) = tmp_path.iterdir()
+    assert f"index_numeric_columns is stored in {folder}" in caplog.text
+    assert f"stored effort_dictionary in {folder}/effort_dictionary" in caplog.text
+
+
 def test_the_analysis_resumes_after_a_stop(spark, tables, tmp_path, monkeypatch):
     def stop(_):
         raise InterruptedError
