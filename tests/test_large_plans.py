@@ -36,7 +36,7 @@ def test_job_still_matches_its_sql(large_plan_results, tables, name):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not sql_of(name)])
 def test_job_without_sql_keeps_its_result(small_plan_results, large_plan_results, name):
-    small, large = (results[name].result()[1] for results in (small_plan_results, large_plan_results))
+    small, large = small_plan_results[name].result()[1], large_plan_results[name].result()[1]
     if name in ESTIMATES:
         by_key = [{row[:-1]: row[-1] for row in rows} for rows in (small, large)]
         assert by_key[1] == pytest.approx(by_key[0], rel=0.03)

@@ -142,14 +142,14 @@ def test_time_in_a_class_too_large_for_a_task(spark, weights):
     around = dict.fromkeys([(6, 50), (50, -1), (0, 100), (100, 100), (200, 3), (-1, 200)], 1)
     cells = normalised(weights | around)
     ids = sorted({cell[0] for cell in cells})
-    states, table = frame(spark, [(state,) for state in ids], "id BIGINT"), frame(spark, cells, CELLS)
+    states, table = frame(spark, zip(ids), "id BIGINT"), frame(spark, cells, CELLS)
     result = long_run.time_in_states(states, table, "true", "id = -1", max_dense_states=6)
     assert_same_rows(result.collect(), brute_force.time_in_states(ids, cells, ids, {-1}))
 
 
 @pytest.mark.parametrize("size", [500, 501], ids=["one task", "tiles"])
 def test_two_barely_linked_halves_get_their_exact_shares(spark, tmp_path, size):
-    """Every cycle carries the same flow, so a state's share is its half's flow times its weights."""
+    """All cycles of a half carry the same flow; a state's share is that times its weights."""
     weights, expected = woven_blocks(*[size] * 4), []
     for first, bridge in ((0, 1e-13), (2 * size, 0.01)):
         weights[first, first + size], weights[first + size, first] = bridge, 3 * bridge

@@ -37,7 +37,7 @@ def test_a_shortest_path_may_be_long(spark):
     assert (found.hops, found.path) == (14, list(range(15)))
 
 
-def test_the_path_job_reads_only_the_ends_and_stops_at_the_first_target(spark, tmp_path, monkeypatch):
+def test_the_path_job_reads_only_the_ends_and_stops_at_a_target(spark, tmp_path, monkeypatch):
     courses = [(n, None, {0: "HYDR 101", 2: "HYDR 690"}.get(n)) for n in range(9)]
     tables = write_tables(tmp_path, courses=courses, prereqs=pairwise(range(9)))
     plans, searched, materialize, save = [], [], paths.materialize, paths.save

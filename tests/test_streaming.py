@@ -135,7 +135,8 @@ def test_a_few_late_steps_read_little_of_a_long_history(spark, tmp_path, rows_sc
     late = [(-visit, visit, "till", day(2)) for visit in (7, 40_000, 99_999)]
     live.absorb(frame(spark, late, READINGS), 1)
     assert 0 < sum(rows_scanned) < 200_000 / 20
-    assert rows_of(live.read()) == [("door", "door", 99_997), ("door", "till", 3), ("till", "door", 3)]
+    changed = [("door", "till", 3), ("till", "door", 3)]
+    assert rows_of(live.read()) == [("door", "door", 99_997), *changed]
 
 
 @pytest.mark.usefixtures("as_if_large")
