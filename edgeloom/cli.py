@@ -7,21 +7,21 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from edgeloom.jobs.registry import JOBS
+from edgeloom.jobs.registry import JOBS, Jobs
 from edgeloom.plans.workspace import scratch_scope
 from edgeloom.session import build_session
 from edgeloom.sources.store import TableStore
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name, or list all jobs if they name none."""
-    parser = _parser()
+    parser = _parser(jobs)
     request = parser.parse_args(arguments)
     if request.job is None:
-        print("\n".join(f"{name:30} {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
+        print("\n".join(f"{name:30} {job.__doc__.splitlines()[0]}" for name, job in jobs.items()))
         return
 
-    job = JOBS[request.job]
+    job = jobs[request.job]
     try:
         options = _job_options(job, request.option, request.output)
     except ValueError as error:
@@ -40,9 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="edgeloom", description="Run a graph analytics job.")
-    parser.add_argument("job", nargs="?", choices=JOBS, metavar="JOB", help="omit to list the jobs")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="edgeloom", description="Run a ready-made job.")
+    parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB", help="omit to list the jobs")
     parser.add_argument("--tables", help="folder of <table>.parquet; default: the Spark catalog")
     parser.add_argument("--output", help="folder for results and progress; default: show some rows")
     parser.add_argument(
