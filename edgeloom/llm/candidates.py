@@ -35,9 +35,9 @@ Shingler = Callable[[pa.Array | pa.ChunkedArray], ShingleSets]
 def candidate_links(
     sketches: DataFrame, texts: DataFrame, shingler: Shingler, bands: int, threshold: float
 ) -> DataFrame:
-    """Return links ``(src, dst)`` among stored ``(doc_id, sketch)``, which has a byte per register."""
+    """Return links ``(src, dst)`` among stored ``(doc_id, sketch)`` with a byte per register."""
     width = f"CAST(length(sketch) / {bands} AS INT)"
-    keys = [f"xxhash64({band}, substr(sketch, {band} * {width} + 1, {width}))" for band in range(bands)]
+    keys = [f"xxhash64({n}, substr(sketch, {n} * {width} + 1, {width}))" for n in range(bands)]
     entries = sketches.selectExpr("doc_id", f"explode(array({', '.join(keys)})) AS bucket")
     shared = (
         entries.groupBy("bucket")
@@ -118,7 +118,7 @@ def _link_by_rare_shingles(texts: DataFrame, shingler: Shingler, threshold: floa
 def _meeting_points(
     chunk: pa.Table, totals: pa.ChunkedArray, shingler: Shingler, threshold: float
 ) -> pa.Table:
-    """Name one holder per rare shingle of a chunk, and a common point for those linked within it."""
+    """Name one holder per rare shingle of a chunk, and a common point for those linked in it."""
     sets, doc_ids = shingler(chunk["text"]), chunk["doc_id"].to_numpy()
     names, shingle = np.unique(sets.elements, return_inverse=True)
     holders, owners = from_binary(totals, np.float32)[0][shingle], sets.owners()

@@ -44,11 +44,11 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     ).withColumn("body", body)
 
     segment = F.struct("end", F.concat("header", "body", F.lit(TURN_END)).alias("text"))
-    length = F.octet_length("body")
+    length, is_trained = F.octet_length("body"), F.col("role") == trained_role
     span = F.struct((F.col("end") - len(TURN_END) - length).alias("start"), length.alias("length"))
     return placed.groupBy("conv_id").agg(
         F.array_join(F.array_sort(F.collect_list(segment))["text"], "").alias("formatted"),
-        F.array_sort(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
+        F.array_sort(F.collect_list(F.when(is_trained, span))).alias("loss_spans"),
     )
 
 

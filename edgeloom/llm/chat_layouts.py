@@ -78,6 +78,7 @@ class Layout:
 
 
 _SYSTEM = Fields("system", ("system",), optional=True)
+_SPEAKER_ROLES = {"human": "user", "gpt": "assistant"}
 
 
 def _exchange(ask: str, answer: str, *context: str) -> Layout:
@@ -97,7 +98,7 @@ LAYOUTS = (
         "speakers",
         ("conversations.from", "conversations.value"),
         ("system",),
-        (_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
+        (_SYSTEM, Messages("conversations", "from", "value", _SPEAKER_ROLES)),
     ),
     Layout(
         "prompt_messages",

@@ -45,8 +45,10 @@ class Chunks:
             lambda chunk, own: function(chunk, own.sort_by("bucket")["records"]), schema
         )
 
-    def report(self, function: Callable[..., Report], replies: DataFrame | None = None) -> DataFrame:
-        """Like ``apply``, for a function that returns ascending 64-bit keys and a record for each."""
+    def report(
+        self, function: Callable[..., Report], replies: DataFrame | None = None
+    ) -> DataFrame:
+        """Like ``apply``, for a function that returns ascending 64-bit keys and their records."""
         buckets = np.uint64(self._buckets)
 
         def address(chunk: pa.Table, *own_replies: pa.ChunkedArray) -> pa.Table:
@@ -65,7 +67,9 @@ class Chunks:
 
 
 def reply(
-    reports: DataFrame, dtype, function: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | bool]]
+    reports: DataFrame,
+    dtype: np.dtype,
+    function: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | bool]],
 ) -> DataFrame:
     """Answer the records of each bucket. ``function`` returns the answers and which ones to send.
 

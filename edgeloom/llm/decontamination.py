@@ -111,7 +111,8 @@ class _Index:
         edits = np.array([pattern.max_edits for pattern in patterns])
         # An edit destroys at most two word pairs and lengthens a match by at most one word.
         self._least_pairs, self._span = (sizes - 1 - 2 * edits).min(), (sizes + edits).max()
-        words, starts = np.concatenate([pattern.words for pattern in patterns]), bounds_of(sizes)[:-1]
+        words = np.concatenate([pattern.words for pattern in patterns])
+        starts = bounds_of(sizes)[:-1]
 
         self._pair_bits = max(16, (32 * len(words)).bit_length())
         self._has_pair = np.zeros(1 << self._pair_bits, dtype=bool)
@@ -166,7 +167,7 @@ def _search(rows: pa.RecordBatch, indexes: Sequence[_Index]) -> pa.RecordBatch:
 
 
 def _surroundings(starts: list[int], size: int, first: int, last: int) -> list[list[int]]:
-    """Merge the stretches of one text in which a match could overlap windows at ascending starts."""
+    """Merge the stretches of a text in which a match could overlap windows at ascending starts."""
     stretches: list[list[int]] = []
     for start in starts:
         low, high = max(start - size, first), min(start + 2 * size, last)

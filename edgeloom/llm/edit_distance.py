@@ -62,7 +62,7 @@ class CgkHasher:
 
 
 def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int, int]:
-    """Return the least edit distance from ``pattern`` to a part of ``text``, and that part's ends."""
+    """Return the least edit distance from ``pattern`` to a part of ``text``, and its two ends."""
     distance, end = _best_end(pattern, text)
     _, size = _best_end(pattern[::-1], text[:end][::-1])
     return distance, end - size, end

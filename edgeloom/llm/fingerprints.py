@@ -28,14 +28,15 @@ def fingerprint(text: Column | str, permutations: int = 128, shingle_words: int
     @F.arrow_udf("binary")
     def of_texts(texts: pa.Array) -> pa.Array:
         parts = slices_within(bytes_of(texts)[1], _SLICE_BYTES)
-        signatures = [minhash(*shingles(texts[part], shingle_words), permutations) for part in parts]
+        hashed = (shingles(texts[part], shingle_words) for part in parts)
+        signatures = [minhash(hashes, bounds, permutations) for hashes, bounds in hashed]
         return to_binary(np.concatenate(signatures))
 
     return of_texts(text_or_empty(text))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Estimate the Jaccard index of two texts as the share of equal values in their fingerprints."""
+    """Estimate the Jaccard index of two texts as the share of equal fingerprint values."""
     width = F.lit(_REGISTER.itemsize)
     places = F.sequence(F.lit(1), F.length(one), width)
     equal = F.filter(places, lambda place: one.substr(place, width) == other.substr(place, width))

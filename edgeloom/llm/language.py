@@ -31,7 +31,8 @@ _URL_HOST = r"^\s*(?:[A-Za-z][\w+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 def page_evidence(pages: DataFrame) -> DataFrame:
     """Turn ``(page_id, url, html)`` into ``(page_id, text, declared, host)``."""
-    visible = F.regexp_replace(F.regexp_replace("html", _HIDDEN_MARKUP, " "), _TAGS_AND_ENTITIES, " ")
+    shown = F.regexp_replace("html", _HIDDEN_MARKUP, " ")
+    visible = F.regexp_replace(shown, _TAGS_AND_ENTITIES, " ")
     tags = [F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS]
     return pages.select(
         "page_id",
@@ -42,7 +43,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def document_evidence(documents: DataFrame) -> DataFrame:
-    """Return ``(doc_id, text, declared, host)``, taking ``lang`` as declared and ``source`` as host."""
+    """Return ``(doc_id, text, declared, host)``, the last two from ``lang`` and ``source``."""
     return documents.selectExpr("doc_id", "text", "lang AS declared", "source AS host")
 
 
@@ -99,13 +100,14 @@ def identify_languages(
 
 
 def _text_evidence(rows: DataFrame, model: LanguageModel, keys: Sequence[str]) -> DataFrame:
-    """Replace the text by ``share``: its likelihoods, scaled to sum to 1, or to 0 without letters."""
+    """Replace the text by ``share``: its likelihoods scaled to sum to 1, or 0 without letters."""
 
     def score(texts: pa.RecordBatch) -> pa.RecordBatch:
         logs, has_letters = model.log_likelihoods(texts["text"])
         shares = np.exp(logs)
         shares *= (has_letters / shares.sum(axis=1))[:, None]
-        lists = pa.ListArray.from_arrays(np.arange(len(shares) + 1) * shares.shape[1], shares.ravel())
+        bounds = np.arange(len(shares) + 1) * shares.shape[1]
+        lists = pa.ListArray.from_arrays(bounds, shares.ravel())
         scored = texts.drop_columns("text").append_column("share", lists)
         return scored.append_column("has_letters", pa.array(has_letters))
 

@@ -91,4 +91,5 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     four_from = np.ndarray(len(spaced) - 1, "<u4", np.pad(spaced, (0, 2)), strides=(1,))
     codes = (four_from.copy().take(places) & np.uint32(0xFFFFFF)) * _KNUTH_MULTIPLIER
     codes >>= np.uint32(32 - _TRIGRAM_BITS)
-    return codes.astype(np.int64), np.searchsorted(places, text_bounds + np.arange(len(text_bounds)))
+    separators = text_bounds + np.arange(len(text_bounds))
+    return codes.astype(np.int64), np.searchsorted(places, separators)

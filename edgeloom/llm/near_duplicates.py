@@ -36,7 +36,7 @@ def near_duplicate_classes(
 
 
 def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
-    """Keep the document that names each class; of rows with its id, the one whose text sorts last."""
+    """Keep the document that names each class; of rows with its id, that with the last text."""
     keepers = classes.where("doc_id = class_id").select("doc_id")
     rows = documents.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))

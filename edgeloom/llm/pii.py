@@ -63,7 +63,7 @@ _EDGE_PRIOR = {
 # A text can have a mention only if it has a digit, an at sign or a cue.
 _WORTH_READING = rf"(?i)[0-9@]|[\[(]at[\])]|(?:^|[^a-z])(?:{ANY_CUE})(?:[^a-z]|$)"
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "checked": pa.bool_()})
+_SPAN = pa.struct(zip(Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.bool_()], strict=True))
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, checked: BOOLEAN>>"
 
 
@@ -99,7 +99,7 @@ class Tagger:
         return Tagger(self.crf.fit(graph, known))
 
     def spans(self, text: Column | str) -> Column:
-        """Return a text's ``(kind, start, end, checked)``, by start and then in ``LABELS`` order."""
+        """Return a text's ``(kind, start, end, checked)``, by start and then as in ``LABELS``."""
 
         @F.arrow_udf(_SPANS)
         def of_texts(texts: pa.Array) -> pa.Array:
@@ -109,7 +109,7 @@ class Tagger:
         return of_texts(text_or_empty(text))
 
     def masked(self, text: Column | str) -> Column:
-        """Return the text with each span replaced by a mark such as ``[EMAIL]``; null stays null."""
+        """Return the text with each span replaced by a mark like ``[EMAIL]``; null stays null."""
 
         @F.arrow_udf("string")
         def of_texts(texts: pa.Array) -> pa.Array:

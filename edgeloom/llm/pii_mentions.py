@@ -96,7 +96,8 @@ def find_mentions(text: str, checked: Sequence[Span]) -> list[Mention]:
             mention.usage = "also_lower_case" if mention.ties[0] in plain_words else "ordinary"
     for mention in kept:
         if not mention.is_telling and not ties.isdisjoint(mention.ties):
-            mention.shape, mention.context = _ECHO_SHAPES.get(mention.shape, "number_echo"), "echoes"
+            mention.shape = _ECHO_SHAPES.get(mention.shape, "number_echo")
+            mention.context = "echoes"
     return kept
 
 
@@ -115,7 +116,8 @@ def find_edges(text: str, mentions: Sequence[Mention]) -> Iterator[tuple[int, in
 def _checked_mention(text: str, span: Span) -> Mention:
     content = text[span.start : span.end]
     if span.kind != "email":
-        return Mention(span.start, span.end, _number_shape(content), _number_ties(content), span.kind)
+        shape = _number_shape(content)
+        return Mention(span.start, span.end, shape, _number_ties(content), span.kind)
     parts = set(regex.findall(r"[a-z]{3,}", content.partition("@")[0].lower()))
     # An address like first.last@... also ties in the names that it is made of.
     ties = [content.lower(), *(sorted(parts) if len(parts) > 1 else ())]

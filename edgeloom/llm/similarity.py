@@ -72,7 +72,8 @@ def _sketches(
         registers = signer(shingler(rows["text"])).astype(np.uint8)
         return rows.drop_columns("text").append_column("sketch", to_binary(registers))
 
-    keyed = texts.selectExpr("*", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS n_bytes")
+    digest = "unhex(sha2(text, 256)) AS digest"
+    keyed = texts.selectExpr("*", digest, "octet_length(text) AS n_bytes")
     return map_texts(keyed, sketch, "doc_id BIGINT, digest BINARY, n_bytes INT, sketch BINARY")
 
 

@@ -106,7 +106,8 @@ class TokenStore:
         """
 
         def read(shard: _Shard) -> dict:
-            places = np.arange(max(start - shard.start, 0), min(end - shard.start, shard.bounds[-1]))
+            first, last = np.clip([start - shard.start, end - shard.start], 0, shard.matrix.length)
+            places = np.arange(first, last)
             return {
                 "position": shard.start + places,
                 "doc_id": shard.doc_ids[shard.owners(places)],

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import tokenizers
 
@@ -14,12 +15,19 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c ",
     "one",
-    "café café \U0001f35c no-break 你好 　 wide\x00nul",
+    "café cafe\u0301 \U0001f35c\u00a0no-break 你好 \u3000 wide\x00nul",
     "It's  two spaces,\n\nthen lines.\nAnd <|endoftext|> </s> <s> stay. 'll 3.14,x",
     "x" * 20_000,
     "again " * 3_000,
 ]
 
+PLAIN_PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
 
 def prose(seed, words, vocabulary=5_000):
     """Return a list of invented words."""
@@ -40,3 +48,24 @@ def library_ids(name):
     """Return a function that encodes one whole text by the tokenizers library."""
     model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     return lambda text: model.encode(text or "", add_special_tokens=False).ids
+
+
+def plain_spans(text):
+    """Return ``(kind, start, end)`` for the personal data that the plain patterns find."""
+    spans = [
+        (kind, *match.span())
+        for kind, pattern in PLAIN_PATTERNS.items()
+        for match in re.finditer(pattern, text)
+        if passes(kind, match[0])
+    ]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def passes(kind, match):
+    digits = [int(digit) for digit in re.findall("[0-9]", match)]
+    luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    if kind == "ip":
+        return all(int(part) <= 255 for part in match.split("."))
+    if kind == "card":
+        return 14 <= len(digits) <= 19 and luhn % 10 == 0
+    return kind == "email" or 10 <= len(digits) <= 15

@@ -68,7 +68,8 @@ def test_odd_rows_reformatted_items_and_partial_leaks(spark):
     items = [(1, item), (1, item), (2, " ".join(long_item)), (3, None), (4, ""), (5, "one")]
     table = documents(spark, rows, clashing=["item_id", "distance", "best"])
 
-    assert rows_of(find_leaks(table, frame(spark, items, ITEMS).selectExpr("*", "0 AS doc_id"))) == [
+    benchmark = frame(spark, items, ITEMS).selectExpr("*", "0 AS doc_id")
+    assert rows_of(find_leaks(table, benchmark)) == [
         (20, 1, 15, 0, 7, 7 + len(shouted)),
         (21, 2, 20, 0, 0, len(" ".join(long_item[50:70]))),
         (22, 1, 15, 0, 0, len(item)),

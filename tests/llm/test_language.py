@@ -15,7 +15,8 @@ FIRST, SECOND, EITHER = "kalo miren " * 20, "zuwy bedog " * 20, "taxi"
 
 @pytest.fixture(scope="module")
 def model(session):
-    rows = [(1, FIRST + EITHER, "aa"), (2, SECOND + EITHER, "BB-x"), (3, None, "aa"), (4, "q", None)]
+    rows = [(1, FIRST + EITHER, "aa"), (2, SECOND + EITHER, "BB-x")]
+    rows += [(3, None, "aa"), (4, "q", None)]
     return fit_language_model(frame(session, rows, LABELLED))
 
 
@@ -48,7 +49,7 @@ def test_origin_settles_short_texts_but_not_clear_ones(spark, model):
 
 
 def test_odd_rows(spark, model):
-    texts = [None, "", "12 !? \u2014", "\u043d\u0435\u0442 \u0442\u0430\u043a\u043e\u0433\u043e " * 9]
+    texts = [None, "", "12 !? —", "нет такого " * 9]
     rows = [(key, text, "aa", "h") for key, text in enumerate(texts)]
     rows += [(7, SECOND.upper() * 2_000, None, None), (None, FIRST, "??", "")]
     rows += [(8, FIRST, "zz", None)] * 2

@@ -1,6 +1,5 @@
 """All names, addresses, numbers and secrets here are made up for the tests."""
 
-import re
 from itertools import product
 
 import numpy as np
@@ -12,30 +11,15 @@ from hypothesis import strategies as st
 from edgeloom.llm.pii import Tagger, fit_tagger
 from edgeloom.llm.skip_chain import UNKNOWN, SkipChainCrf, TokenGraph
 from edgeloom.sources.tables import read_table
-from tests.llm.support import ODD_TEXTS, documents
+from tests.llm.support import ODD_TEXTS, documents, plain_spans
 from tests.support import in_order, rows_of
 
-PLAIN_PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-}
 FRAGMENTS = [*" .-+@()a_é\U0001f35c1٣", "0255", "256.", "1.2.3", "x@y.z", "4111 1111", "11111111"]
 
 
-def passes(kind, match):
-    digits = [int(digit) for digit in re.findall("[0-9]", match)]
-    luhn = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    if kind == "ip":
-        return all(int(part) <= 255 for part in match.split("."))
-    if kind == "card":
-        return 14 <= len(digits) <= 19 and luhn % 10 == 0
-    return kind == "email" or 10 <= len(digits) <= 15
-
-
 def found_in(tagger, text):
-    return [(span.kind, text[span.start : span.end]) for span in tagger.tag(pa.array([text])).get(0, [])]
+    spans = tagger.tag(pa.array([text])).get(0, [])
+    return [(span.kind, text[span.start : span.end]) for span in spans]
 
 
 @pytest.fixture(scope="module")
@@ -46,14 +30,8 @@ def tagger(session, sample_tables):
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_checked_spans_are_those_of_the_plain_patterns(text):
-    expected = [
-        (kind, *match.span())
-        for kind, pattern in PLAIN_PATTERNS.items()
-        for match in re.finditer(pattern, text)
-        if passes(kind, match[0])
-    ]
     spans = Tagger.untrained().tag(pa.array([text], pa.string())).get(0, [])
-    assert [span[:3] for span in spans if span.checked] == sorted(expected, key=lambda s: s[1])
+    assert [span[:3] for span in spans if span.checked] == plain_spans(text)
 
 
 @pytest.mark.parametrize(("last_edge", "error"), [((3, 4), 1e-6), ((3, 0), 0.02)])

@@ -95,7 +95,8 @@ def test_crowded_buckets_and_large_neighbourhoods_lose_no_link(spark, as_if_larg
     monkeypatch.setattr(candidates, "MAX_BUCKET", 2)
     monkeypatch.setattr(similarity, "BLOCK_DOCUMENTS", 6)
     texts = mixed_corpus()
-    assert by_id(near_duplicate_classes(documents(spark, texts))) == brute_force_classes(texts, True)
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert by_id(classes) == brute_force_classes(texts, weighted=True)
 
 
 @pytest.mark.parametrize("operator", [near_duplicate_classes, fingerprint_classes])
@@ -108,7 +109,8 @@ def test_fingerprints_estimate_the_jaccard_index(spark):
     pairs = [(" ".join(base), " ".join(edited(base, edits, 1))) for edits in (0, 5, 30, 400)]
     pairs += [(text, text or "") for text in ODD_TEXTS] + [(None, "one"), ("one", "two")]
     table = frame(spark, pairs, "one STRING, other STRING")
-    prints = table.select("*", *[fingerprint(name, 1_024).alias(name[:2]) for name in table.columns])
-    for one, other, found in prints.select("one", "other", likeness(F.col("on"), F.col("ot"))).collect():
+    prints = table.withColumns({"a": fingerprint("one", 1_024), "b": fingerprint("other", 1_024)})
+    compared = prints.select("one", "other", likeness(F.col("a"), F.col("b")))
+    for one, other, found in compared.collect():
         expected = by_definition(weights_of(one, False), weights_of(other, False))
         assert found == pytest.approx(expected, abs=0.05 if 0 < round(expected, 6) < 1 else 1e-9)
