@@ -79,7 +79,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as a Parquet table below ``output``.
 
-    A second run with the same ``output`` and unchanged inputs resumes after the last finished stage.
+    A second run with the same ``output`` and unchanged inputs skips the finished stages.
     """
     docs = read_table(spark, sf_dir, "documents")
     store = TableStore.for_job(spark, "corpus_pipeline", output)
