@@ -8,8 +8,13 @@ from edgeloom.jobs.registry import JOBS
 from tests.job_runs import run_ahead, sql_of
 from tests.support import assert_same_rows, large_input_plans, run_sql
 
-# Their sketches depend a little on the order in which rows arrive.
-ESTIMATES = ("approx_hop_distribution", "approx_hub_courses", "approx_unlock_counts")
+# How far two runs of an estimate may differ when the rows are divided differently among tasks.
+ESTIMATES = {
+    "approx_hop_distribution": 0.03,
+    "approx_hub_courses": 0.03,
+    "approx_unlock_counts": 0.03,
+    "pagerank_converged": 0.001,
+}
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +44,6 @@ def test_job_without_sql_keeps_its_result(small_plan_results, large_plan_results
     small, large = small_plan_results[name].result()[1], large_plan_results[name].result()[1]
     if name in ESTIMATES:
         by_key = [{row[:-1]: row[-1] for row in rows} for rows in (small, large)]
-        assert by_key[1] == pytest.approx(by_key[0], rel=0.03)
+        assert by_key[1] == pytest.approx(by_key[0], rel=ESTIMATES[name])
     else:
         assert_same_rows(large, small)
