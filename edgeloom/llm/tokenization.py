@@ -3,12 +3,17 @@
 import hashlib
 import json
 import os
+import string
+from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import partial
 from importlib.metadata import version
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -18,7 +23,11 @@ from edgeloom.llm.arrays import bounds_of, bytes_of, ranges, to_binary
 TOKEN = np.dtype("<u4")
 
 _MAX_CACHED_WORDS = 500_000
-_MAX_CACHED_CHARACTERS = 16 << 20
+_MAX_CACHED_IDS = 4_000_000
+# The letters of ASCII and Latin-1. A plain word is a run of them, perhaps after a space.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
+_IS_CLOSING_MARK = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
 
 # The split pattern of the word-end BPE vocabularies; none of its matches crosses a word start.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -28,6 +37,8 @@ _WORDWISE_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -63,59 +74,105 @@ class Encoder:
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._known: dict[str, bytes] = {}
-        self._known_characters = 0
+        self._words: _WordCache | None = None
         if tokenizer.library == "sentencepiece":
             model = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.definition)
-            self._by_library = lambda texts: model.encode(texts, num_threads=1)
-            self._wordwise = False
+            self._by_library = lambda texts: _flattened(model.encode(texts, num_threads=1))
             return
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         model = tokenizers.Tokenizer.from_buffer(tokenizer.definition)
         model.no_truncation()
         model.no_padding()
-        self._by_library = lambda texts: [
-            encoding.ids for encoding in model.encode_batch_fast(texts, add_special_tokens=False)
-        ]
-        self._wordwise = _is_wordwise(json.loads(tokenizer.definition))
+        self._by_library = partial(_encode_each, model)
+        if _is_wordwise(json.loads(tokenizer.definition)):
+            self._words = _WordCache(model)
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> Encoded:
         """Return the ids of all texts and their bounds, with ``end_id`` after each if given."""
+        ids, bounds = self._words.encode(texts) if self._words else self._by_library(texts.tolist())
+        if end_id is None:
+            return ids, bounds
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+
+class _WordCache:
+    """The ids of the words seen so far under a wordwise BPE. It starts over when it is full."""
+
+    def __init__(self, model: tokenizers.Tokenizer) -> None:
+        self._model = model
+        # The library's own cache would only ever see misses.
+        model.model._resize_cache(0)
+        self._symbols = {ord(letter): _spelling(model, letter) for letter in f" {_LETTERS}"}
+        self._clear()
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        if len(self._numbers) > _MAX_CACHED_WORDS or len(self._ids) > _MAX_CACHED_IDS:
+            self._clear()
         data, text_bounds = bytes_of(texts)
-        is_cut = _word_starts(data) if self._wordwise else np.zeros(len(data) + 1, dtype=bool)
+        is_cut = _word_starts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        parts = to_binary(data, cuts).view(pa.string()).dictionary_encode()
-        known_ids, known_bounds = self._look_up(parts.dictionary.to_numpy(False).tolist())
+        words = to_binary(data, cuts).view(pa.string()).dictionary_encode()
 
-        part_numbers = parts.indices.to_numpy()
-        sizes = np.diff(known_bounds)[part_numbers]
-        ids = known_ids[ranges(known_bounds[part_numbers], sizes)]
+        seen = len(self._numbers)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
+        self._add(words.dictionary.filter(numbers >= seen))
+        starts, sizes = self._places.take(numbers, axis=1).take(words.indices.to_numpy(), axis=1)
         bounds = bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
-        if end_id is None:
-            return ids, bounds
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        return self._ids.take(ranges(starts, sizes)), bounds
 
-    def _look_up(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        known = self._known
-        if len(known) > _MAX_CACHED_WORDS or self._known_characters > _MAX_CACHED_CHARACTERS:
-            known.clear()
-            self._known_characters = 0
-        new = [part for part in parts if part not in known]
-        self._known_characters += sum(map(len, new))
-        for part, ids in zip(new, self._by_library(new), strict=True):
-            known[part] = np.array(ids, dtype=TOKEN).tobytes()
-        found = [known[part] for part in parts]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // TOKEN.itemsize
-        return np.frombuffer(b"".join(found), TOKEN), bounds_of(sizes)
+    def _clear(self) -> None:
+        self._numbers: dict[str, int] = defaultdict(count().__next__)
+        self._ids = np.empty(0, dtype=TOKEN)
+        # The start and the size of each numbered word's ids.
+        self._places = np.empty((2, 0), dtype=np.int32)
+
+    def _add(self, words: pa.Array) -> None:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        places = np.empty((2, len(words)), dtype=np.int32)
+        for chosen, encode in ((plain, self._encode_plain), (~plain, self._encode_any)):
+            ids, bounds = encode(words.filter(chosen).to_numpy(zero_copy_only=False).tolist())
+            places[:, chosen] = len(self._ids) + bounds[:-1], np.diff(bounds)
+            self._ids = np.concatenate([self._ids, ids])
+        self._places = np.concatenate([self._places, places], axis=1)
+
+    def _encode_any(self, words: list[str]) -> Encoded:
+        return _encode_each(self._model, words)
+
+    def _encode_plain(self, words: list[str]) -> Encoded:
+        """A plain word is never split and is spelled letter by letter, so only merges remain."""
+        spelled = "\n".join(words).translate(self._symbols).splitlines()
+        merge = self._model.model.tokenize
+        ids, sizes = [], []
+        for tokens in map(merge, spelled):
+            ids += [token.id for token in tokens]
+            sizes.append(len(tokens))
+        return np.array(ids, dtype=TOKEN), bounds_of(np.array(sizes, dtype=np.int64))
+
+
+def _spelling(model: tokenizers.Tokenizer, character: str) -> str:
+    """Return what the normaliser and the pre-tokenizer make of one character."""
+    normal = model.normalizer.normalize_str(character) if model.normalizer else character
+    return "".join(part for part, _ in model.pre_tokenizer.pre_tokenize_str(normal))
+
+
+def _encode_each(model: tokenizers.Tokenizer, texts: list[str]) -> Encoded:
+    encodings = model.encode_batch_fast(texts, add_special_tokens=False)
+    return _flattened([encoding.ids for encoding in encodings])
+
+
+def _flattened(lists: list[list[int]]) -> Encoded:
+    bounds = bounds_of(np.fromiter(map(len, lists), np.int64, len(lists)))
+    return np.fromiter(chain.from_iterable(lists), TOKEN, bounds[-1]), bounds
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Mark the byte offsets at which a wordwise tokenizer always starts afresh.
 
     They lie before a space or line feed that follows a visible character, after such a line feed
-    if a visible character follows, and between an ASCII letter and a comma or full stop.
+    if a visible character follows, and between a letter and a closing mark.
     """
     visible = (data > 0x20) & (data < 0x7F)
     # No character whose first byte is C3 to DF, or E4 to EF, is white space.
@@ -126,10 +183,12 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     closes[2:] |= first_of_three[:-2]
     line_feed = data == ord("\n")
     letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # The characters that start with C3 are letters, but for the signs × and ÷.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
 
     starts = np.zeros(len(data) + 1, dtype=bool)
     starts[1:-1] = closes[:-1] & (line_feed | (data == ord(" ")))[1:]
-    starts[1:-1] |= letter[:-1] & ((data == ord(",")) | (data == ord(".")))[1:]
+    starts[1:-1] |= letter[:-1] & _IS_CLOSING_MARK.take(data[1:])
     starts[2:-1] |= closes[:-2] & line_feed[1:-1] & opens[2:]
     return starts
 
@@ -149,7 +208,9 @@ def _is_wordwise(definition: dict) -> bool:
         depends_on_neighbours = token["lstrip"] or token["rstrip"] or token["single_word"]
         return not (depends_on_neighbours or cuts.any() or "\n" in token["content"])
 
-    if definition["model"].get("dropout") or not all(map(stays_whole, definition["added_tokens"])):
+    if definition["model"].get("type") != "BPE" or definition["model"].get("dropout"):
+        return False
+    if not all(map(stays_whole, definition["added_tokens"])):
         return False
     normalisers = steps(definition["normalizer"], "normalizers")
     match steps(definition["pre_tokenizer"], "pretokenizers"):

@@ -16,7 +16,7 @@ from tests.llm.support import ODD_TEXTS, documents, library_ids, prose
 from tests.support import in_order, rows_of
 
 PIECES = "piece_bpe_32k.model"
-AWKWARD = [*" \n\r\t,.'aZs7\x1c\x85\xa0é́Σİ 　你﻿\U0001f35c"]
+AWKWARD = [*" \n\r\t,.'aZs7\x1c\x85\xa0é\u0301Σİ\u2028\u3000你\ufeff\U0001f35c"]
 
 
 def encoded(encoder, texts):
@@ -27,7 +27,8 @@ def encoded(encoder, texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_reusing_words_gives_the_ids_of_whole_texts(name):
     encoder, expected = Encoder(Tokenizer.from_file(name)), library_ids(name)
-    texts = st.lists(st.sampled_from([*AWKWARD, "<|endoftext|>", "'ll"]), max_size=30).map("".join)
+    parts = st.sampled_from([*AWKWARD, *"×÷Àß#!", "<|endoftext|>", "'ll"])
+    texts = st.lists(parts, max_size=30).map("".join)
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(texts, max_size=8))
