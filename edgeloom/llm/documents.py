@@ -32,6 +32,11 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def draw_of_document() -> Column:
+    """Return a number from 0 to 1 that depends on ``doc_id`` alone, to draw repeatable samples."""
+    return F.xxhash64("doc_id") / 2.0**64 + 0.5
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

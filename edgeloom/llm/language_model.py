@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.grouping import top_per_group
 from edgeloom.llm.arrays import bytes_of, sum_lists
-from edgeloom.llm.documents import document_texts, text_slices
+from edgeloom.llm.documents import document_texts, draw_of_document, text_slices
 from edgeloom.llm.words import letter_bytes
 from edgeloom.plans.workspace import materialize, scratch_scope
 
@@ -53,8 +53,12 @@ def fit_language_model(
     rows = document_texts(labelled, language_code("lang").alias("lang"))
     labels = rows.select("doc_id", "lang").where(F.col("lang") != UNDETERMINED)
     commonest = labels.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = sorted(row.lang for row in commonest.take(max_languages))
-    labels = labels.where(F.col("lang").isin(languages))
+    sizes = dict(commonest.take(max_languages))
+    languages = sorted(sizes)
+    # Thinning each language to about twice its sample keeps a common one from filling a task.
+    rates = [f"WHEN '{name}' THEN {2 * per_language / size}D" for name, size in sizes.items()]
+    rate = F.expr(f"CASE lang {' '.join(rates)} END") if rates else F.lit(0.0)
+    labels = labels.where(draw_of_document() <= rate)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
@@ -64,7 +68,7 @@ def fit_language_model(
             yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     with scratch_scope():
-        chosen = top_per_group(labels, ["lang"], [F.xxhash64("doc_id")], per_language)
+        chosen = top_per_group(labels, ["lang"], [draw_of_document()], per_language)
         sample = rows.join(F.broadcast(materialize(chosen)), ["doc_id", "lang"], "semi")
         cells = sample.mapInArrow(count, "cell BIGINT, n BIGINT").groupBy("cell").sum("n")
         places, totals = (column.to_numpy() for column in cells.toArrow().columns)

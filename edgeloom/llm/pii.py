@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.llm.arrays import bytes_of, slices_within
-from edgeloom.llm.documents import SLICE_BYTES, document_texts, text_or_empty
+from edgeloom.llm.documents import SLICE_BYTES, document_texts, draw_of_document, text_or_empty
 from edgeloom.llm.pii_mentions import ANY_CUE, EDGE_KINDS, Mention, find_edges, find_mentions
 from edgeloom.llm.pii_patterns import PATTERNS, Span, checked_spans
 from edgeloom.llm.skip_chain import UNKNOWN, SkipChainCrf, TokenGraph
@@ -140,7 +140,8 @@ def fit_tagger(documents: DataFrame, sample_size: int = 2_000, max_chars: int =
     no edge and no valid format is not personal. All other labels are left open.
     """
     texts = document_texts(documents)
-    ids = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_size)
+    drawn = texts.select("doc_id").where(draw_of_document() * texts.count() <= 2 * sample_size)
+    ids = drawn.orderBy(draw_of_document()).limit(sample_size)
     sample = texts.join(F.broadcast(ids), "doc_id", "semi").where(F.length("text") <= max_chars)
     rows = sample.orderBy("doc_id", "text").take(sample_size)
     graph, mentions = _graph_of([row.text for row in rows])

@@ -102,7 +102,7 @@ class TokenStore:
     def access(self, start: int, end: int) -> DataFrame:
         """Return ``(position, doc_id, token)`` from ``start`` to before ``end``.
 
-        Files outside the range are skipped by their Parquet statistics.
+        Parts outside the range are skipped by their Parquet statistics.
         """
 
         def read(shard: _Shard) -> dict:
