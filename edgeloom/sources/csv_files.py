@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.functions.numbering import number_rows
 from edgeloom.functions.skew import salted_join
 from edgeloom.plans.workspace import materialize
 
@@ -46,23 +47,35 @@ def read_csv(spark: SparkSession, path: str, layout: Sequence[Field]) -> DataFra
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of uploaded files as ``(file_name, body)`` rows for ``parse_uploads``."""
-    files = spark.read.text(path, wholetext=True)
-    return files.selectExpr("_metadata.file_path AS file_name", "value AS body")
+    """Read a folder of uploaded files as ``(file_name, line_number, line)`` for ``parse_lines``.
+
+    A large file is read by many tasks, and its lines are numbered across them.
+    """
+    splits = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row",
+        r"regexp_replace(value, '\r\\z', '') AS line",
+    )
+    lines = number_rows(splits, ["file_name", "split", "row"], "number")
+    firsts = lines.groupBy("file_name").agg(F.expr("min(number) AS first"))
+    numbered = salted_join(lines, firsts, "file_name", spread_by=["number"])
+    return numbered.selectExpr("file_name", "number - first + 1 AS line_number", "line")
 
 
 def parse_uploads(files: DataFrame, layout: Sequence[Field]) -> DataFrame:
-    """Turn ``(file_name, body)`` rows into one row per non-empty data line.
+    """Apply ``parse_lines`` to files that are stored as ``(file_name, body)`` rows."""
+    lines = files.selectExpr("file_name", r"posexplode(split(body, '\r?\n')) AS (offset, line)")
+    return parse_lines(lines.selectExpr("file_name", "offset + 1 AS line_number", "line"), layout)
 
-    The result has ``file_name``, ``line_number``, ``line``, the typed fields and a ``reason``,
-    which is null for a valid line.
+
+def parse_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
+    """Turn ``(file_name, line_number, line)`` into one row per non-empty data line.
+
+    The result adds the typed fields and a ``reason``, which is null for a valid line.
     """
-    lines = (
-        files.selectExpr("file_name", r"posexplode(split(body, '\r?\n')) AS (offset, line)")
-        .where("offset > 0 AND line <> ''")
-        .selectExpr("file_name", "offset + 1 AS line_number", "line")
-        .hint("rebalance", "file_name", "line_number")
-    )
+    lines = lines.where("line_number > 1 AND line <> ''")
+    lines = lines.hint("rebalance", "file_name", "line_number")
     as_text = ", ".join(f"`{name}` STRING" for name in [*(f.name for f in layout), "_malformed"])
     options = {**_CSV_OPTIONS, "lineSep": "\n", "columnNameOfCorruptRecord": "_malformed"}
     # The parser fails outright on a line of very many fields, so those are not shown to it.

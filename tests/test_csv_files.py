@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 from edgeloom.sources import csv_files
 from edgeloom.sources.csv_files import Field
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, rows_of, spark_settings
 
 LAYOUT = (Field("id", "BIGINT", required=True), Field("code"), Field("title"))
 
@@ -34,7 +34,7 @@ def test_whatever_a_csv_writer_quotes_is_read_back(spark):
 def test_rejected_lines_keep_their_place_and_reason(spark, tmp_path):
     body = "id,code,title\n1,A,One\n\n1,A,One\n2,B,Two\n2,B,\nthree,C,\n,D,\n5,E\n"
     (tmp_path / "upload.csv").write_text(body)
-    lines = csv_files.parse_uploads(csv_files.read_uploads(spark, str(tmp_path)), LAYOUT)
+    lines = csv_files.parse_lines(csv_files.read_uploads(spark, str(tmp_path)), LAYOUT)
     accepted, quarantine = csv_files.unique_vertices(lines)
     assert rows_of(accepted) == [(1, "A", "One")]
     assert all(row.file_name.endswith("/upload.csv") for row in quarantine.collect())
@@ -70,3 +70,12 @@ def test_a_malformed_trusted_file_is_an_error(spark, tmp_path):
     path.write_text("Node,Code,Title\none,A,B\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED"):
         csv_files.read_csv(spark, str(path), LAYOUT).collect()
+
+
+def test_a_large_upload_is_numbered_across_its_splits(spark, tmp_path):
+    (tmp_path / "large.csv").write_bytes(b"\r\n".join(b"%d" % n for n in range(1, 3_001)))
+    (tmp_path / "small.csv").write_bytes(b"1\n2\n")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        lines = csv_files.read_uploads(spark, str(tmp_path)).collect()
+    assert len(lines) == 3_002
+    assert all(row.line == str(row.line_number) for row in lines)
