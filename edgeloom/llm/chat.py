@@ -15,29 +15,33 @@ _TEXT_ESCAPES = (("\\", "\\b"), ("###", "\\h"), ("</turn>", "\\e"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "\\n"))
 
 
-def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """Render ``(conv_id, position, step, role, text)`` as ``(conv_id, formatted, loss_spans)``.
+def format_conversations(
+    turns: DataFrame, trained_role: str = "assistant", part_positions: int = 1024
+) -> DataFrame:
+    """Render what ``canonical_turns`` gives as ``(conv_id, part, formatted, loss_spans)``.
 
+    A conversation is one row per ``part_positions`` consecutive positions, so an ordinary one is a
+    single row and an endless one is spread over many tasks. Its parts in order are its whole text.
     ``loss_spans`` are the ``(start, length)`` of the trained role's texts in UTF-8 bytes from 0.
+
     Turns are ordered by position, nulls last, and ties by step, role and text. Repeated rows are
     all kept. A null role or text counts as empty, rows without a ``conv_id`` are left out, other
-    columns are ignored, and no rows give no rows. A conversation becomes one value, so it must stay
-    within Spark's 2 GB for a string.
+    columns are ignored, and no rows give no rows.
     """
+    position = F.coalesce(F.col("position").cast("long"), F.lit(2**63 - 1))
     role, text = (F.coalesce(F.col(name), F.lit("")) for name in ("role", "text"))
     header = F.concat(F.lit(TURN_START), _escape(role, _ROLE_ESCAPES), F.lit(ROLE_END))
     segments = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        "position",
+        F.call_function("div", position, F.lit(part_positions)).alias("part"),
+        position.alias("position"),
         "step",
         role.alias("role"),
         text.alias("text"),
         header.alias("header"),
     )
     body = _escape(F.col("text"), _TEXT_ESCAPES)
-    in_order = Window.partitionBy("conv_id").orderBy(
-        F.asc_nulls_last("position"), "step", "role", "text"
-    )
+    in_order = Window.partitionBy("conv_id", "part").orderBy("position", "step", "role", "text")
     size = F.octet_length("header") + F.octet_length(body) + len(TURN_END)
     placed = segments.withColumn(
         "end", F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -46,7 +50,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     segment = F.struct("end", F.concat("header", "body", F.lit(TURN_END)).alias("text"))
     length, is_trained = F.octet_length("body"), F.col("role") == trained_role
     span = F.struct((F.col("end") - len(TURN_END) - length).alias("start"), length.alias("length"))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy("conv_id", "part").agg(
         F.array_join(F.array_sort(F.collect_list(segment))["text"], "").alias("formatted"),
         F.array_sort(F.collect_list(F.when(is_trained, span))).alias("loss_spans"),
     )

@@ -38,7 +38,7 @@ _TOKEN = r"""(?x)
       | (?P<code> (?=[A-Za-z_]*+[0-9]) (?=[0-9_]*+[A-Za-z]) [A-Za-z0-9_]{8,}+ )
       | (?P<number> [0-9]{12,}+ | [+(]?[0-9] (?: [ ().-]{0,2}[0-9] ){6,}+ )
       | (?P<word> \p{Lu}\p{Ll}++ (?: ['-]?\p{Lu}\p{Ll}++ )*+ )
-    ) (?!\w)
+    ) (*SKIP) (?!\w)
 """
 _CUE_KINDS = {cue: kind for kind, cues in CUES.items() for cue in cues.split("|")}
 _TELLING_SHAPES = ("email", "spelled_email", "address", "international", "luhn")

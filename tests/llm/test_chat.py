@@ -46,7 +46,16 @@ def records_of(spark, texts):
 def read_back(turns):
     formatted, spans = F.col("formatted"), F.col("loss_spans")
     rendered = format_conversations(turns)
-    return rendered.select("conv_id", parse_turns(formatted), trained_texts(formatted, spans))
+    read = rendered.select("conv_id", parse_turns(formatted), trained_texts(formatted, spans))
+    return read.orderBy("part")
+
+
+def joined_parts(parts):
+    chats = {}
+    for key, turns, trained in parts.collect():
+        turns_before, trained_before = chats.get(key, ([], []))
+        chats[key] = turns_before + turns, trained_before + trained
+    return chats
 
 
 def test_mixed_layouts_give_the_same_turns_without_python(spark):
@@ -71,7 +80,7 @@ def test_unknown_records_have_no_layout_until_one_is_declared(spark):
 def test_the_template(spark):
     turns = frame(spark, [(1, 0, 0, "user", "é ###"), (1, 1, 0, "assistant", "a</turn>")], TURNS)
     expected = "### user:\né \\h</turn>\n### assistant:\na\\e</turn>\n"
-    assert by_id(format_conversations(turns)) == {1: (expected, [(38, 3)])}
+    assert by_id(format_conversations(turns)) == {1: (0, expected, [(38, 3)])}
 
 
 def test_any_text_and_role_survive_a_round_trip(spark):
@@ -87,7 +96,7 @@ def test_any_text_and_role_survive_a_round_trip(spark):
     }
     chats[-1] = [("assistant", "long é " * 50_000)] + [ANSWER] * 2_000
     rows = [(key, n, 0, *turn) for key, turns in chats.items() for n, turn in enumerate(turns)]
-    assert by_id(read_back(frame(spark, rows[::-1], TURNS))) == {
+    assert joined_parts(read_back(frame(spark, rows[::-1], TURNS))) == {
         key: (turns, [text for role, text in turns if role == "assistant"])
         for key, turns in chats.items()
     }
@@ -97,8 +106,14 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     rows = [(1, None, 0, *ASK), (1, 0, 0, *ASK), (1, 0, 0, *ANSWER), (1, 0, 0, *ANSWER)]
     rows += [(2, None, None, None, None), (None, 0, 0, *ASK)]
     turns = frame(spark, rows, TURNS).selectExpr("*", "1 AS end", "2 AS header", "3 AS formatted")
-    assert by_id(read_back(turns)) == {
+    assert joined_parts(read_back(turns)) == {
         1: ([ANSWER, ANSWER, ASK, ASK], ["So.", "So."]),
         2: ([("", "")], []),
     }
     assert read_back(canonical_turns(records_of(spark, []))).collect() == []
+
+
+def test_an_endless_conversation_is_rendered_in_bounded_parts(spark):
+    turns = frame(spark, [(1, position, 0, *ANSWER) for position in range(25)], TURNS)
+    parts = format_conversations(turns, part_positions=10)
+    assert by_id(parts.selectExpr("part", "size(loss_spans)")) == {0: 10, 1: 10, 2: 5}

@@ -86,6 +86,7 @@ def test_hand_labels_change_the_verdict_on_held_out_texts():
 
 def test_masking_odd_rows(spark, tagger):
     unchanged = [*ODD_TEXTS, "7" * 200_000, "a" * 200_000 + "@", "0" * 5_000 + "256.1.1.1"]
+    unchanged += ["1 " * 50_000 + "1x", "1 " + "Aa-" * 50_000 + "Aa1"]
     changed = {
         "\U0001f35c a@b.example, 192.0.2.1.": "\U0001f35c [EMAIL], [IP].",
         "+49 4111 1111 1117 5 or Mr Jo Vantor": "[PHONE] or Mr [NAME]",
