@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from edgeloom.functions.numbering import number_rows
 from edgeloom.functions.skew import salted_join
 from edgeloom.markov.dense import expected_visits
+from edgeloom.plans.levels import union_all
 from edgeloom.plans.workspace import Saved, materialize, save
 
 TILE_STATES = 256
 
 _TILES_PER_TASK = 16
 _KEYS = ("piece", "i", "j")
+# A tile becomes own + first * second.
+_ROLES = ("own", "first", "second")
 
 
 class SolvedClasses:
@@ -97,7 +100,7 @@ def _tiles_of(jumps: DataFrame, places: DataFrame, size: int) -> DataFrame:
         tile = np.zeros((2, size, size))
         row, column, p, t = (cells[name].to_numpy() for name in ("row", "column", "p", "t"))
         tile[:, row, column] = p, t
-        return pa.table({key: cells[key][:1] for key in _KEYS} | _stored(tile))
+        return _tile(cells, tile)
 
     rows = places.where("NOT leaves").drop("piece", "leaves").toDF("src", "i", "row")
     columns = places.toDF("piece", "leaves", "dst", "j", "column")
@@ -108,64 +111,64 @@ def _tiles_of(jumps: DataFrame, places: DataFrame, size: int) -> DataFrame:
 def _eliminate_block(stored: Saved, block: int, size: int) -> Saved:
     """Let every jump into a block go on to where the block leads; its column then counts visits."""
 
-    def invert(tile: dict) -> np.ndarray:
-        p, t = _matrices(tile["cells"], size)
-        leave_p = np.reshape(tile["sums"], (-1, size)).sum(axis=0)
+    def invert(row: pa.Table) -> pa.Table:
+        p, t = _matrices(next(iter(row["cells"].drop_null().to_pylist()), None), size)
+        leave_p = np.reshape(row["sums"].drop_null().to_pylist(), (-1, size)).sum(axis=0)
         unused = leave_p + p.sum(axis=1) == 0
         visits = expected_visits(p, leave_p + unused)
-        return np.stack([visits, visits @ t @ visits])
+        return _tile(row, np.stack([visits, visits @ t @ visits]))
 
-    def multiply_add(tile: dict) -> np.ndarray:
-        (p, t), (next_p, next_t) = _matrices(tile["first"], size), _matrices(tile["second"], size)
-        return _matrices(tile["cells"], size) + np.stack([p @ next_p, t @ next_p + p @ next_t])
+    def multiply_add(terms: pa.Table) -> pa.Table:
+        given = dict(zip(terms["role"].to_pylist(), terms["cells"].to_pylist(), strict=True))
+        own, (p, t), (next_p, next_t) = (_matrices(given.get(role), size) for role in _ROLES)
+        return _tile(terms, own + np.stack([p @ next_p, t @ next_p + p @ next_t]))
+
+    def per_tile(rows: DataFrame, function: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        groups = rows.repartition(tasks, *_KEYS).groupBy(*_KEYS)
+        return groups.applyInArrow(function, _tile_schema(rows))
+
+    def sent(senders: DataFrame, role: str, places: DataFrame, *keys: str) -> DataFrame:
+        """Tiles of zeros compress so well that Spark must not judge their size by their files."""
+        content = senders.select(*keys, F.lit(role).alias("role"), "cells").hint("merge")
+        return places.repartition(tasks, *keys).join(content, list(keys))
 
     tiles = stored.frame
     cores = tiles.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, stored.rows), stored.rows // _TILES_PER_TASK)
-    own_row = tiles.where(f"i = {block}")
-    diagonal = own_row.groupBy("piece", "i", F.expr("i AS j")).agg(
-        F.expr(f"first(cells) FILTER (WHERE j = {block}) AS cells"),
-        F.expr(f"collect_list(sums) FILTER (WHERE j > {block} OR j < 0) AS sums"),
+    own_row, other_rows = tiles.where(f"i = {block}"), tiles.where(f"i <> {block}")
+    diagonal = own_row.selectExpr(
+        "piece",
+        "i",
+        f"if(j = {block}, cells, NULL) AS cells",
+        f"if(j > {block} OR j < 0, sums, NULL) AS sums",
     )
-    pivots = save(_map_tiles(diagonal, invert, tasks))
+    pivots = save(per_tile(diagonal.withColumn("j", F.col("i")), invert))
 
-    # Tiles of zeros compress so well that Spark must not judge their size by their files.
-    entered = pivots.frame.selectExpr("piece", "cells AS first").hint("merge")
-    leading = own_row.where(f"j <> {block}").selectExpr(*_KEYS, "cells AS second", "X'' AS cells")
-    scaled = _map_tiles(leading.join(entered, "piece"), multiply_add, tasks)
-    new_row = save(scaled.union(pivots.frame))
+    beside = own_row.where(f"j <> {block}").selectExpr(*_KEYS, "'second' AS role", "cells")
+    scaled = beside.unionByName(sent(pivots.frame, "first", beside.select(*_KEYS), "piece"))
+    new_row = save(per_tile(scaled, multiply_add).union(pivots.frame))
 
-    into = tiles.where(f"i <> {block} AND j = {block}").selectExpr("piece", "i", "cells AS first")
-    onward = new_row.frame.selectExpr("piece", "j", "cells AS second").hint("merge")
+    into = other_rows.where(f"j = {block}")
     crossings = into.select("piece", "i").join(new_row.frame.select("piece", "j"), "piece")
-    updates = (
-        crossings.repartition(tasks, "piece", "i")
-        .join(into.hint("merge"), ["piece", "i"])
-        .join(onward, ["piece", "j"])
-        .join(tiles.where(f"i <> {block} AND j <> {block}").drop("sums"), list(_KEYS), "full")
-    )
-    updated = save(_map_tiles(updates, multiply_add, tasks).union(new_row.frame))
+    terms = [
+        other_rows.where(f"j <> {block}").selectExpr(*_KEYS, "'own' AS role", "cells"),
+        sent(into, "first", crossings, "piece", "i"),
+        sent(new_row.frame, "second", crossings, "piece", "j"),
+    ]
+    updated = save(per_tile(union_all(terms), multiply_add).union(new_row.frame))
     pivots.release()
     new_row.release()
     return updated
 
 
-def _map_tiles(rows: DataFrame, function: Callable[[dict], np.ndarray], tasks: int) -> DataFrame:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
-            keys = {key: row[key] for key in _KEYS}
-            yield pa.record_batch(keys | _stored(function(row.to_pylist()[0])))
-
-    return rows.repartition(tasks, *_KEYS).mapInArrow(apply, _tile_schema(rows))
-
-
 def _matrices(cells: bytes | None, size: int) -> np.ndarray:
     """An absent tile is all zeros."""
     return np.frombuffer(cells).reshape(2, size, size) if cells else np.zeros((2, size, size))
 
 
-def _stored(tile: np.ndarray) -> dict[str, list]:
-    return {"cells": [tile.tobytes()], "sums": [tile[0].sum(axis=1)]}
+def _tile(group: pa.Table, matrices: np.ndarray) -> pa.Table:
+    content = {"cells": [matrices.tobytes()], "sums": [matrices[0].sum(axis=1)]}
+    return pa.table({key: group[key][:1] for key in _KEYS} | content)
 
 
 def _key_schema(rows: DataFrame) -> str:
