@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions.skew import salted_join
@@ -18,12 +18,14 @@ from edgeloom.llm.arrays import from_binary, mix, run_bounds
 from edgeloom.llm.chunks import Chunks, Report, reply
 from edgeloom.llm.shingle_sets import ShingleSets
 from edgeloom.operators.components import first_connected
+from edgeloom.plans.sizing import shuffle_partitions
 from edgeloom.plans.workspace import frees_intermediates, materialize, save
 
 # Larger buckets are regrouped by rare shingles instead of being compared by their sketches.
 MAX_BUCKET = 512
 
 _BATCH_ROWS = 100_000
+_BATCHES_PER_PARTITION = 8
 # A pair at the threshold has a sketch this many standard deviations too low once in 300,000.
 _MARGIN = 4.5
 _SHINGLE = np.dtype([("name", "<u8"), ("holders", "<u4")])
@@ -47,8 +49,7 @@ def candidate_links(
     )
     members = save(salted_join(entries, shared, "bucket"), crowded="count_if(crowded)")
 
-    cores = sketches.sparkSession.sparkContext.defaultParallelism
-    batches = max(cores, math.ceil(members.rows / _BATCH_ROWS))
+    batches = batch_count(sketches.sparkSession, members.rows / _BATCH_ROWS)
     links = (
         members.frame.where("NOT crowded")
         .join(sketches, "doc_id")
@@ -63,6 +64,11 @@ def candidate_links(
     return links.union(_link_by_rare_shingles(crowd_texts, shingler, threshold))
 
 
+def batch_count(spark: SparkSession, needed: float) -> int:
+    """Return at least ``needed`` batches, and enough for hashing to fill all partitions evenly."""
+    return max(math.ceil(needed), _BATCHES_PER_PARTITION * shuffle_partitions(spark))
+
+
 def links_to_roots(doc_ids: np.ndarray, roots: np.ndarray) -> pa.Table:
     """Return ``(src, dst)`` from each document to the one at the position of its root."""
     apart = doc_ids != doc_ids[roots]

@@ -8,7 +8,6 @@
    of near copies in linear time. Only those outside its largest class then meet all other blocks.
 """
 
-import math
 from collections.abc import Callable
 from functools import partial
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from edgeloom.functions.grouping import tally
 from edgeloom.functions.skew import salted_join
 from edgeloom.llm.arrays import run_bounds, to_binary
-from edgeloom.llm.candidates import Shingler, candidate_links, links_to_roots
+from edgeloom.llm.candidates import Shingler, batch_count, candidate_links, links_to_roots
 from edgeloom.llm.documents import document_texts, map_texts
 from edgeloom.llm.shingle_sets import ShingleSets
 from edgeloom.operators.components import weak_labels
@@ -133,8 +132,7 @@ def _verified_links(
         return links_to_roots(rows["doc_id"].to_numpy(), np.concatenate(roots))
 
     stored = save(seats.toDF("doc_id", "load", "tile"), load="coalesce(sum(load), 0)")
-    cores = seats.sparkSession.sparkContext.defaultParallelism
-    batches = max(cores, math.ceil(stored.metrics["load"]))
+    batches = batch_count(seats.sparkSession, stored.metrics["load"])
     return save(
         stored.frame.join(texts, "doc_id")
         .selectExpr("doc_id", "text", "tile", f"pmod(tile, {batches}) AS batch")
