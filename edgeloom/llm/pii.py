@@ -143,8 +143,9 @@ def fit_tagger(documents: DataFrame, sample_size: int = 2_000, max_chars: int =
     drawn = texts.select("doc_id").where(draw_of_document() * texts.count() <= 2 * sample_size)
     ids = drawn.orderBy(draw_of_document()).limit(sample_size)
     sample = texts.join(F.broadcast(ids), "doc_id", "semi").where(F.length("text") <= max_chars)
-    rows = sample.orderBy("doc_id", "text").take(sample_size)
-    graph, mentions = _graph_of([row.text for row in rows])
+    examples = sample.orderBy("doc_id", "text").limit(sample_size).toArrow()["text"]
+    examples = examples.filter(pc.match_substring_regex(examples, _WORTH_READING))
+    graph, mentions = _graph_of(examples.to_pylist())
 
     prior, known = Tagger.untrained(), _checked_labels(mentions)
     isolated = np.bincount(graph.ends.ravel(), minlength=len(known)) == 0
