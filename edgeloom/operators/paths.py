@@ -1,7 +1,6 @@
 """Best routes along edge direction. Paths may be of any length."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from edgeloom.plans.workspace import frees_intermediates, materialize, save
 # a narrow front; a wide one is compared with the known routes more often.
 _WIDE_FRONT_ROWS = 1_000_000
 _WIDE_FRONT_STEPS = 2
+_NO_LIMIT = 2**31 - 1
 
 Condition = Column | str
 
@@ -27,31 +27,31 @@ def best_routes(
     start: DataFrame,
     extended: str,
     keys: Sequence[str] = (),
-    enough: Callable[[DataFrame, int], bool] | None = None,
+    until: str | None = None,
 ) -> DataFrame:
     """Return the least ``route`` per key and ``id`` (Bellman and Ford).
 
     A route is a struct that sorts best first and counts its edges in a field ``hops``. ``start``
     holds the routes of no edges, and the SQL expression ``extended`` continues ``route`` along an
-    edge. ``enough(routes, hops)`` is asked after every edge and may end the search there.
+    edge. The search ends early, after any edge, once a route meets the SQL condition ``until``.
     """
 
     def step(front: DataFrame) -> DataFrame:
         return links.send(front, f"min({extended}) AS route", keys=keys)
 
     known = front = materialize(start) if links.is_large else start
-    most_steps = 1 if enough else STEPS_PER_PLAN
+    most_steps = 1 if until else STEPS_PER_PLAN
     hops, steps, previous = 0, most_steps, None
     while True:
         routes = union_all([known, *repeat(step, front, steps)])
         hops += steps
         newest = f"route.hops = {hops}"
         best = routes.groupBy(*keys, "id").agg(F.expr("min(route) AS route"))
-        table = save(best, front=f"count_if({newest})")
+        table = save(best, front=f"count_if({newest})", done=f"bool_or({until or False})")
         if previous:
             previous.release()
         known, front_rows, previous = table.frame, table.metrics["front"], table
-        if (enough and enough(known, hops)) or not front_rows:
+        if table.metrics["done"] or not front_rows:
             return known
         front = table.part(newest, front_rows)
         steps = min(most_steps, _WIDE_FRONT_STEPS) if front_rows > _WIDE_FRONT_ROWS else most_steps
@@ -138,21 +138,19 @@ def _shortest_paths(
     graph: Graph, sources: Condition, targets: Condition, max_hops: int | None
 ) -> tuple[int, DataFrame]:
     """Search forwards for depths only, then build paths backwards, where none is a dead end."""
-    links = Links(materialize(directed_pairs(graph, loops=False)), graph.hubs)
-    goals = graph.vertices.where(targets).select("id")
-    limit = math.inf if max_hops is None else max_hops
-    nearest = None
-
-    def enough(routes: DataFrame, searched: int) -> bool:
-        nonlocal nearest
-        nearest = routes.join(goals, "id").agg(F.min("route.hops")).first()[0]
-        return nearest is not None or searched >= limit
-
-    start = graph.vertices.where(sources).selectExpr("id", "struct(0 AS hops) AS route")
-    routes = best_routes(links, start, "struct(route.hops + 1 AS hops)", enough=enough)
-    depths = routes.selectExpr("id", "route.hops AS hops")
+    goals = graph.vertices.where(targets).selectExpr("id", "true AS at_goal")
+    pairs = graph.hubs.join(directed_pairs(graph, loops=False), goals, "dst", "left")
+    start = graph.vertices.where(sources).select("id").join(goals, "id", "left")
+    limit = _NO_LIMIT if max_hops is None else max_hops
+    depths = best_routes(
+        Links(materialize(pairs), graph.hubs),
+        start.selectExpr("id", "struct(0 AS hops, at_goal) AS route"),
+        "struct(route.hops + 1 AS hops, at_goal)",
+        until=f"route.at_goal OR route.hops >= {limit}",
+    ).select("id", "route.*")
+    reached = depths.where(f"at_goal AND hops <= {limit}")
     # Without a path, no target has depth 0 either, which leaves an empty result of the right shape.
-    hops = nearest if nearest is not None and nearest <= limit else 0
+    hops = reached.agg(F.min("hops")).first()[0] or 0
 
     edges = graph.edge_rows.selectExpr("src", "dst", "struct(*) AS edge")
     onward = graph.hubs.join_ends(edges, depths.where(f"hops <= {hops}"), "hops")
@@ -160,8 +158,7 @@ def _shortest_paths(
     backwards = Links(materialize(onward.selectExpr("dst AS src", "src AS dst", "edge")))
 
     no_edges = F.array().cast(ArrayType(edges.schema["edge"].dataType)).alias("edges")
-    reached = depths.where(f"hops = {hops}").join(goals, "id")
-    paths = reached.select("id", F.array("id").alias("path"), no_edges)
+    paths = reached.where(f"hops = {hops}").select("id", F.array("id").alias("path"), no_edges)
     for done in range(1, hops + 1):
         paths = backwards.leaving(paths, keys=["path"]).selectExpr(
             "dst AS id", "concat(array(dst), path) AS path", "concat(array(edge), edges) AS edges"
