@@ -11,6 +11,8 @@ from edgeloom.llm.arrays import bytes_of, slices_within
 
 SLICE_BYTES = 1 << 20
 
+_ROW_BYTES = 16
+
 ship_library_with_tasks()
 
 
@@ -28,8 +30,8 @@ def document_texts(documents: DataFrame, *others: Column | str) -> DataFrame:
 
 
 def text_bytes(texts: DataFrame) -> int:
-    """Return the total size of the ``text`` column."""
-    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    """Return the total size of the ``text`` column. Even an empty text takes some room."""
+    return texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
 
 
 def draw_of_document() -> Column:
