@@ -89,7 +89,7 @@ def token_counts(
     source: Source,
     tokenizer: str = "piece_bpe_32k.model",
     limit: int = 4096,
-    cache: str | None = None,
+    cache: str = "",
 ) -> DataFrame:
     """Count each document's tokens and flag those over a context limit.
 
@@ -109,10 +109,13 @@ def stored_tokens(
     tokenizer: str = "word_bpe_49k.json",
     output: str | None = None,
 ) -> DataFrame:
-    """Write the corpus as searchable token files, and list each document as read back from them."""
+    """Write the corpus as searchable token files, and list each document as read back from them.
+
+    The files go to the new folder ``token_ids`` below ``output``.
+    """
     store = TokenStore.write(
         read_table(spark, source, "documents"),
-        output or new_folder(spark, "stored_tokens"),
+        f"{output}/token_ids" if output else new_folder(spark, "stored_tokens"),
         Tokenizer.from_file(tokenizer),
         END_OF_DOCUMENT,
     )

@@ -77,7 +77,7 @@ def test_look_alikes_are_left_alone(tagger, text):
     assert found_in(tagger, text) == []
 
 
-def test_hand_labels_change_the_verdict_on_held_out_texts():
+def test_hand_labels_change_the_spans_of_held_out_texts():
     examples = [(f"see {5550100 + 37 * n} now", [("phone", 4, 11)]) for n in range(40)]
     refined = Tagger.untrained().refine(examples)
     assert found_in(Tagger.untrained(), "try 555-0199") == []
