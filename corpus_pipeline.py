@@ -27,14 +27,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents in no recognised language, null and empty ones too, and correct ``lang``.
 
     The model is learned from the labels in the folder's ``documents``. Rows with the same id share
-    the most confident accepted verdict among them.
+    the most confident accepted language among them.
     """
     model = fit_language_model(read_table(spark, sf_dir, "documents"))
     accepted = identify_languages(document_evidence(docs), model).where("accepted")
-    verdicts = accepted.groupBy("doc_id").agg(
+    languages = accepted.groupBy("doc_id").agg(
         F.expr("max(struct(confidence, language)).language AS lang")
     )
-    kept = docs.drop("lang").join(materialize(verdicts), "doc_id")
+    kept = docs.drop("lang").join(materialize(languages), "doc_id")
     return kept.select(*[f"`{name}`" for name in docs.columns])
 
 
