@@ -114,6 +114,11 @@ LAYOUTS = (
 )
 
 
+def turn_records(rows: DataFrame) -> DataFrame:
+    """Present a table of ``(conv_id, turn, role, text)`` as records of the layout ``turn``."""
+    return rows.selectExpr("conv_id", "turn AS position", "struct(role, text) AS record")
+
+
 def detect_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Return ``(conv_id, position, record, fingerprint, layout)`` for the first three columns.
 

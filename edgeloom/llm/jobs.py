@@ -1,4 +1,4 @@
-"""Ready-made jobs over the tables ``documents``, ``pages`` and ``benchmark``.
+"""Ready-made jobs over the tables ``documents``, ``pages``, ``benchmark`` and ``conversations``.
 
 Every job takes ``(spark, source)``, where ``source`` is a folder of ``<table>.parquet`` tables or
 ``None`` for the session's catalog. Tokenizer files are looked up in ``$TOKENIZER_DIR``.
@@ -7,8 +7,11 @@ Every job takes ``(spark, source)``, where ``source`` is a folder of ``<table>.p
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.llm.chat import format_conversations
+from edgeloom.llm.chat_layouts import canonical_turns, turn_records
 from edgeloom.llm.decontamination import find_leaks
 from edgeloom.llm.documents import document_texts
+from edgeloom.llm.fingerprints import fingerprint, fingerprint_classes
 from edgeloom.llm.language import document_evidence, identify_languages, page_evidence
 from edgeloom.llm.language_model import fit_language_model
 from edgeloom.llm.near_duplicates import near_duplicate_classes
@@ -27,6 +30,12 @@ SEQUENCE_TOKENS = 1024
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
+def formatted_conversations(spark: SparkSession, source: Source) -> DataFrame:
+    """Render the turns of every conversation as a training text with its loss mask."""
+    rows = read_table(spark, source, "conversations")
+    return format_conversations(canonical_turns(turn_records(rows)))
+
+
 def repeated_passages(spark: SparkSession, source: Source, window: int = 13) -> DataFrame:
     """Count the words that each document repeats from earlier ones, and digest what is left."""
     cut = remove_repeats(read_table(spark, source, "documents"), window)
@@ -72,6 +81,13 @@ def near_duplicates(spark: SparkSession, source: Source, threshold: float = 0.8)
     return classes.selectExpr("*", "doc_id <> class_id AS is_duplicate")
 
 
+def document_fingerprints(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every document a MinHash fingerprint and its class of verified look-alikes."""
+    texts = document_texts(read_table(spark, source, "documents"))
+    prints = texts.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return prints.join(fingerprint_classes(texts), "doc_id")
+
+
 def packed_pieces(
     spark: SparkSession,
     source: Source,

@@ -204,9 +204,11 @@ def _is_wordwise(definition: dict) -> bool:
         return found == ("ByteLevel", False, use_regex)
 
     def stays_whole(token: dict) -> bool:
-        cuts = _word_starts(np.frombuffer(token["content"].encode(), np.uint8))
+        content = token["content"]
+        may_be_cut = "\n" in content or _word_starts(np.frombuffer(content.encode(), "u1")).any()
+        hides_in_words = not content.strip(f" {_LETTERS}")
         depends_on_neighbours = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not (depends_on_neighbours or cuts.any() or "\n" in token["content"])
+        return not (depends_on_neighbours or may_be_cut or hides_in_words)
 
     if definition["model"].get("type") != "BPE" or definition["model"].get("dropout"):
         return False

@@ -27,6 +27,20 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_formatted_conversations(spark, sample_tables):
+    expected = defaultdict(str)
+    for row in pq.read_table(f"{sample_tables}/conversations.parquet").sort_by("turn").to_pylist():
+        expected[row["conv_id"]] += f"### {row['role']}:\n{row['text']}</turn>\n"
+    formatted = jobs.formatted_conversations(spark, sample_tables)
+    assert by_id(formatted.select("conv_id", "formatted")) == expected
+
+
+def test_document_fingerprints(spark, sample_tables, texts):
+    found, by_text = by_id(jobs.document_fingerprints(spark, sample_tables)), {}
+    assert all(by_text.setdefault(text, found[key]) == found[key] for key, text in texts.items())
+    assert 0.9 * len(by_text) < len({class_id for _, class_id in found.values()}) < len(texts)
+
+
 def test_repeated_passages(spark, sample_tables):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_tables}/documents.parquet").create_view("documents")

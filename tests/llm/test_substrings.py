@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from edgeloom.llm.chunks import Chunks
 from edgeloom.llm.recompression import window_cores
 from edgeloom.llm.substrings import remove_repeats
 from edgeloom.llm.words import PhraseNames, Words
@@ -67,6 +68,20 @@ def test_shared_passages_go_from_later_documents(spark, window, vocabulary):
     assert_matches_brute_force(documents(spark, rows), rows, window)
 
 
+def test_passes_may_get_the_rows_of_a_chunk_in_different_orders(spark, monkeypatch):
+    apply = Chunks.apply
+
+    def apply_shuffled(chunks, function, *arguments):
+        def shuffled(chunk, *replies):
+            return function(chunk.take(np.random.default_rng().permutation(len(chunk))), *replies)
+
+        return apply(chunks, shuffled, *arguments)
+
+    monkeypatch.setattr(Chunks, "apply", apply_shuffled)
+    rows = [(key // 2, " ".join(prose(key, key) + prose(-key % 7, 20))) for key in range(60)]
+    assert_matches_brute_force(documents(spark, rows), rows, 13)
+
+
 def test_odd_rows(spark):
     passage = prose(0, 30)
     rows = [*enumerate(ODD_TEXTS * 2), (50, " ".join(passage * 2)), (50, " ".join(passage))]
