@@ -36,7 +36,7 @@ _TOKEN = r"""(?x)
     (?: (?P<spelled_email> [\w.+-]{1,64}+ \ ?[\[(]at[\])]\ ? [\w-]++
             (?: (?: \ ?[\[(]dot[\])]\ ? | \. ) [\w-]++ )++ )
       | (?P<code> (?=[A-Za-z_]*+[0-9]) (?=[0-9_]*+[A-Za-z]) [A-Za-z0-9_]{8,}+ )
-      | (?P<number> [0-9]{12,}+ | [+(]?[0-9] (?: [ ().-]{0,2}[0-9] ){6,}+ )
+      | (?P<number> [0-9]{12,}+ | [+(]?[0-9] (?: [ ().-]{0,2} (?![0-9]{14}) [0-9] ){6,}+ )
       | (?P<word> \p{Lu}\p{Ll}++ (?: ['-]?\p{Lu}\p{Ll}++ )*+ )
     ) (*SKIP) (?!\w)
 """

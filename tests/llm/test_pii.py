@@ -77,6 +77,12 @@ def test_look_alikes_are_left_alone(tagger, text):
     assert found_in(tagger, text) == []
 
 
+def test_numbers_that_run_together_fail_their_checks_but_are_still_found(tagger):
+    phone, card = "+1 (202) 555-0143", "4111111111111111"
+    assert plain_spans(f"{phone} {card}") == []
+    assert found_in(tagger, f"{phone} {card}") == [("phone", phone), ("card", card)]
+
+
 def test_hand_labels_change_the_spans_of_held_out_texts():
     examples = [(f"see {5550100 + 37 * n} now", [("phone", 4, 11)]) for n in range(40)]
     refined = Tagger.untrained().refine(examples)
