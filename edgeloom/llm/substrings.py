@@ -5,7 +5,7 @@ Three passes go over the chunks of the corpus:
 1. Recompression gives every window a core of high-level symbols. Chunks learn which of their cores
    occur elsewhere.
 2. Only windows with a shared core can be repeats. They are verified by a 96-bit name of all their
-   words, and chunks learn the first document of each one that is confirmed.
+   words, and chunks learn which are confirmed and whether they hold the original.
 3. The words under confirmed windows are cut from all later documents.
 """
 
@@ -22,7 +22,11 @@ from edgeloom.llm.words import PhraseNames, Words
 
 # Within one bucket, 32 bits tell cores apart well enough: a clash only costs a verification.
 _CORE = np.dtype("<u4")
-_WINDOW = np.dtype([("name", "<u8"), ("check", "<u4"), ("first", "<i8"), ("several", "?")])
+# ``place`` numbers the window within its chunk, where it lies in the document ``first``.
+_WINDOW = np.dtype(
+    [("name", "<u8"), ("check", "<u4"), ("place", "<u4"), ("first", "<i8"), ("several", "?")]
+)
+_REPEAT = np.dtype([("place", "<u4"), ("is_original", "?")])
 
 _RESULT = (
     "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING,"
@@ -57,6 +61,8 @@ class _Chunk:
     """The words and windows of the documents in one chunk."""
 
     def __init__(self, rows: pa.Table, window: int) -> None:
+        # Each pass may fetch the rows in another order, but must number the windows alike.
+        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.window = window
         self.doc_ids = rows["doc_id"].to_numpy()
         self.words = Words.between_spaces(rows["text"])
@@ -87,19 +93,21 @@ class _Chunk:
         windows = np.zeros(len(suspect), dtype=_WINDOW)
         windows["name"] = self.names(firsts, firsts + self.window)
         windows["check"] = self._checks(firsts)
-        windows["first"] = self.owner_ids[suspect]
+        windows["place"], windows["first"] = suspect, self.owner_ids[suspect]
         distinct, _ = _merge_windows(windows)
         return distinct["name"], distinct
 
     def cut(self, replies: pa.ChunkedArray) -> pa.Table:
         """Remove the words under the windows that were confirmed for an earlier document."""
-        confirmed, _ = from_binary(replies, _WINDOW)
+        confirmed, _ = from_binary(replies, _REPEAT)
         names = self.names(self.firsts, self.firsts + self.window)
-        entries = pc.index_in(names, value_set=pa.array(confirmed["name"].copy()))
+        checks = self._checks(self.firsts)
+        entries = pc.index_in(names, value_set=pa.array(names[confirmed["place"]]))
         listed = np.flatnonzero(entries.is_valid().to_numpy(False))
         entries, firsts = confirmed[entries.drop_null().to_numpy()], self.firsts[listed]
-        is_repeat = entries["check"] == self._checks(firsts)
-        is_repeat &= entries["first"] < self.owner_ids[listed]
+        in_first = self.owner_ids[entries["place"]] == self.owner_ids[listed]
+        is_repeat = checks[entries["place"]] == checks[listed]
+        is_repeat &= ~(in_first & entries["is_original"])
 
         steps = np.zeros(len(self.hashes) + 1, dtype=np.int32)
         steps[firsts[is_repeat]] += 1
@@ -126,20 +134,21 @@ def _occurs_twice(cores: np.ndarray) -> tuple[np.ndarray, bool]:
 
 def _confirm(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, places = _merge_windows(windows)
-    answers = distinct[places]
-    return answers, answers["several"]
+    answers = np.zeros(len(windows), dtype=_REPEAT)
+    answers["place"] = windows["place"]
+    answers["is_original"] = windows["first"] == distinct["first"][places]
+    return answers, distinct["several"][places]
 
 
 def _merge_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return one record per distinct window, by ascending name, and each input's place there."""
-    order = np.lexsort((windows["check"], windows["name"]))
+    order = np.lexsort((windows["first"], windows["check"], windows["name"]))
     windows = windows[order]
     bounds = run_bounds(windows["name"], windows["check"])
     heads = bounds[:-1]
     merged = windows[heads]
-    merged["first"] = np.minimum.reduceat(windows["first"], heads)
     merged["several"] = np.logical_or.reduceat(windows["several"], heads)
-    merged["several"] |= np.maximum.reduceat(windows["first"], heads) > merged["first"]
+    merged["several"] |= windows["first"][bounds[1:] - 1] > merged["first"]
     places = np.empty_like(order)
     places[order] = owners_of(np.diff(bounds))
     return merged, places
