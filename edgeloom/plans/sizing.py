@@ -24,6 +24,15 @@ def fits_broadcast(frame: DataFrame, share: float = 1.0) -> bool:
     return estimated_bytes(frame) * share <= settings.autoBroadcastJoinThreshold()
 
 
+def over_all_cores(frame: DataFrame) -> DataFrame:
+    """Spread a table that may be read as one split, before costly work on each row."""
+    spark = frame.sparkSession
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if estimated_bytes(frame) > split_bytes:
+        return frame
+    return frame.repartition(spark.sparkContext.defaultParallelism)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
