@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.arrow import ship_library_with_tasks
 from edgeloom.llm.arrays import bytes_of, slices_within
+from edgeloom.plans.sizing import over_all_cores
 
 SLICE_BYTES = 1 << 20
 
@@ -52,4 +53,5 @@ def map_texts(
     texts: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply ``function`` to small slices of the rows, so that its arrays stay in the CPU cache."""
-    return texts.mapInArrow(lambda batches: map(function, text_slices(batches)), schema)
+    spread = over_all_cores(texts)
+    return spread.mapInArrow(lambda batches: map(function, text_slices(batches)), schema)

@@ -22,6 +22,7 @@ from edgeloom.llm.substrings import remove_repeats
 from edgeloom.llm.token_counts import count_tokens
 from edgeloom.llm.token_store import TokenStore
 from edgeloom.llm.tokenization import Tokenizer
+from edgeloom.plans.sizing import over_all_cores
 from edgeloom.plans.workspace import new_folder
 from edgeloom.sources.tables import Source, read_table
 
@@ -45,7 +46,7 @@ def repeated_passages(spark: SparkSession, source: Source, window: int = 13) ->
 def personal_data(spark: SparkSession, source: Source) -> DataFrame:
     """List each document's spans of personal data, and count and digest the checked ones."""
     texts = document_texts(read_table(spark, source, "documents"))
-    tagged = texts.select("doc_id", fit_tagger(texts).spans("text").alias("found"))
+    tagged = over_all_cores(texts).select("doc_id", fit_tagger(texts).spans("text").alias("found"))
 
     def listing(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"

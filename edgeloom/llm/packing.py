@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from edgeloom.llm.arrays import bounds_of, owners_of, ranges, to_binary
 from edgeloom.llm.documents import document_texts, text_slices
 from edgeloom.llm.tokenization import Encoder, Tokenizer
+from edgeloom.plans.sizing import over_all_cores
 from edgeloom.plans.workspace import save
 
 
@@ -49,7 +50,7 @@ def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int, end_id
             )
 
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-    return document_texts(documents).mapInArrow(cut, schema)
+    return over_all_cores(document_texts(documents)).mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 32_768) -> DataFrame:

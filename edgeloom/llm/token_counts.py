@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from edgeloom.functions.skew import salted_join
 from edgeloom.llm.documents import document_texts, text_or_empty, text_slices
 from edgeloom.llm.tokenization import Encoder, Tokenizer
+from edgeloom.plans.sizing import over_all_cores
 from edgeloom.plans.workspace import frees_intermediates, materialize, save
 from edgeloom.sources.filesystem import match_paths
 
@@ -49,7 +50,7 @@ def count_tokens(
     misses = save(distinct.join(_entries(spark, folder), "digest", "anti"))
     _log.info("encoding %d new texts into %s", misses.rows, folder)
     if misses.rows:
-        unseen = texts.join(misses.frame, "doc_id").where(F.col("digest") == digest)
+        unseen = over_all_cores(texts).join(misses.frame, "doc_id").where(F.col("digest") == digest)
         _encode(unseen.select("digest", "text"), tokenizer).write.mode("append").parquet(folder)
 
     counts = _entries(spark, folder).groupBy("digest").agg(F.expr("min(n_tokens) AS n_tokens"))
