@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.skew import salted_join
 from edgeloom.llm.arrays import from_binary, mix, run_bounds
-from edgeloom.llm.chunks import Chunks, Report, reply
+from edgeloom.llm.chunks import KEY_COUNT, Chunks, Report, Tally, key_counts, merge_counts
 from edgeloom.llm.shingle_sets import ShingleSets
 from edgeloom.operators.components import first_connected
 from edgeloom.plans.sizing import shuffle_partitions
@@ -28,7 +28,6 @@ _BATCH_ROWS = 100_000
 _BATCHES_PER_PARTITION = 8
 # A pair at the threshold has a sketch this many standard deviations too low once in 300,000.
 _MARGIN = 4.5
-_SHINGLE = np.dtype([("name", "<u8"), ("holders", "<u4")])
 
 Shingler = Callable[[pa.Array | pa.ChunkedArray], ShingleSets]
 
@@ -107,14 +106,11 @@ def _link_by_rare_shingles(texts: DataFrame, shingler: Shingler, threshold: floa
 
     def count(chunk: pa.Table) -> Report:
         names, holders = np.unique(shingler(chunk["text"]).elements, return_counts=True)
-        return names, np.rec.fromarrays([names, holders], dtype=_SHINGLE).view(np.ndarray)
-
-    def add_up(counts: np.ndarray) -> tuple[np.ndarray, bool]:
-        _, shingle = np.unique(counts["name"], return_inverse=True)
-        return np.bincount(shingle, counts["holders"]).astype(np.float32)[shingle], True
+        return names, key_counts(names, holders)
 
     chunks = Chunks(texts)
-    totals = reply(chunks.report(count), _SHINGLE, add_up)
+    tally = Tally(KEY_COUNT, merge_counts, lambda _, holders: (holders["count"], True))
+    totals = chunks.reply(chunks.report(count), tally)
     meet = partial(_meeting_points, shingler=shingler, threshold=threshold)
     points = materialize(chunks.apply(meet, "point BIGINT, dst BIGINT", totals))
     firsts = points.groupBy("point").agg(F.expr("min(dst) AS src"))

@@ -2,12 +2,19 @@
 
 Documents are hashed into chunks of a few megabytes. A chunk reports each of its distinct keys once,
 to the bucket that owns the key's range, and all records for one bucket travel as one binary value.
-However often a key occurs, its bucket therefore sees it at most once per chunk. The texts are
-shuffled once; later passes in the same plan reuse that shuffle.
+The texts are shuffled once; later passes in the same plan reuse that shuffle.
+
+No sender addresses more than ``MAX_FAN_OUT`` buckets. In a corpus that needs more, the first
+buckets are relays: each hears from one group of chunks, merges their records and reports on to
+buckets with narrower ranges and wider groups. The totals come back the same way. Messages thus stay
+large at any size, and a key that is in every document reaches no bucket more than
+``3 * MAX_FAN_OUT`` times. One level of relays serves 150 TB of text.
 """
 
+import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +25,42 @@ from edgeloom.llm.arrays import bounds_of, from_binary, run_bounds, to_binary
 from edgeloom.llm.documents import text_bytes
 
 CHUNK_BYTES = 3 << 20
+MAX_FAN_OUT = 4096
+
+KEY_COUNT = np.dtype([("name", "<u8"), ("count", "<f4")])
 
 _CHUNKS_PER_BUCKET = 3
-_MESSAGES = "chunk BIGINT, bucket BIGINT, records BINARY"
+_MESSAGES = "sender BIGINT, bucket BIGINT, records BINARY"
 
 Report = tuple[np.ndarray, np.ndarray]
 
 
+class Tally(NamedTuple):
+    """How the records of one key add up, and what a chunk is told about the total.
+
+    ``merge`` returns one total per key, by ascending key, and the place of each record's total.
+    ``answer`` takes records beside their totals, and returns the answers and which ones to send.
+    Relays merge totals again, so there a total must be a record with its key in the field ``name``.
+    """
+
+    dtype: np.dtype
+    merge: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    answer: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray | bool]]
+
+
 class Chunks:
     """Rows ``(doc_id, text)`` in groups with about ``chunk_bytes`` of text."""
 
     def __init__(self, texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> None:
         cores = texts.sparkSession.sparkContext.defaultParallelism
         count = max(cores, math.ceil(text_bytes(texts) / chunk_bytes))
-        self._rows = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
-        self._buckets = math.ceil(count / _CHUNKS_PER_BUCKET)
+        self._rows = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+        self._ranges = _ranges_by_level(math.ceil(count / _CHUNKS_PER_BUCKET))
+
+    @property
+    def has_relays(self) -> bool:
+        """Whether reports pass through more than one level of buckets."""
+        return len(self._ranges) > 1
 
     def apply(
         self, function: Callable[..., pa.Table], schema: str, replies: DataFrame | None = None
@@ -41,46 +69,89 @@ class Chunks:
         groups = self._rows.groupBy("chunk")
         if replies is None:
             return groups.applyInArrow(lambda chunk: function(chunk), schema)
-        return groups.cogroup(replies.groupBy("chunk")).applyInArrow(
-            lambda chunk, own: function(chunk, own.sort_by("bucket")["records"]), schema
+        return groups.cogroup(replies.groupBy("sender")).applyInArrow(
+            lambda chunk, own: function(chunk, _in_key_order(own)), schema
         )
 
     def report(
         self, function: Callable[..., Report], replies: DataFrame | None = None
     ) -> DataFrame:
         """Like ``apply``, for a function that returns ascending 64-bit keys and their records."""
-        buckets = np.uint64(self._buckets)
+        ranges = self._ranges[0]
 
         def address(chunk: pa.Table, *own_replies: pa.ChunkedArray) -> pa.Table:
-            keys, records = function(chunk, *own_replies)
-            bucket = ((keys >> np.uint64(32)) * buckets >> np.uint64(32)).astype(np.int64)
-            bounds = run_bounds(bucket)
-            return pa.table(
-                {
-                    "chunk": pa.repeat(chunk["chunk"][0], len(bounds) - 1),
-                    "bucket": bucket[bounds[:-1]],
-                    "records": to_binary(records, bounds),
-                }
-            )
+            sender = chunk["chunk"][0].as_py()
+            group = sender // (_CHUNKS_PER_BUCKET * ranges)
+            return _messages(sender, group, ranges, function(chunk, *own_replies))
 
         return self.apply(address, _MESSAGES, replies)
 
+    def reply(self, reports: DataFrame, tally: Tally) -> DataFrame:
+        """Answer reports from the totals of the whole corpus, in the order of each chunk's keys."""
+        return _reply(reports, tally, self._ranges[1:])
 
-def reply(
-    reports: DataFrame,
-    dtype: np.dtype,
-    function: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | bool]],
-) -> DataFrame:
-    """Answer the records of each bucket. ``function`` returns the answers and which ones to send.
 
-    A chunk gets its answers in the order of its keys.
-    """
+def key_counts(keys: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """Return records of the type ``KEY_COUNT``."""
+    records = np.empty(len(keys), dtype=KEY_COUNT)
+    records["name"], records["count"] = keys, counts
+    return records
+
 
-    def answer(messages: pa.Table) -> pa.Table:
-        records, bounds = from_binary(messages["records"], dtype)
-        answers, wanted = function(records)
+def merge_counts(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up records of the type ``KEY_COUNT``, as the ``merge`` of a tally."""
+    keys, places = np.unique(records["name"], return_inverse=True)
+    return key_counts(keys, np.bincount(places, records["count"])), places
+
+
+def _ranges_by_level(buckets: int) -> list[int]:
+    """Return into how many ranges each level cuts the keys; the last has ``buckets`` or more."""
+    levels = next(n for n in itertools.count(1) if MAX_FAN_OUT**n >= buckets)
+    fan_out = next(n for n in itertools.count(1) if n**levels >= buckets)
+    return [fan_out**level for level in range(1, levels + 1)]
+
+
+def _messages(sender: int, group: int, ranges: int, report: Report) -> pa.Table:
+    """Cut a report into one message for each of the buckets that serve the sender's group."""
+    keys, records = report
+    key_range = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    bounds = run_bounds(key_range)
+    return pa.table(
+        {
+            "sender": np.full(len(bounds) - 1, sender, dtype=np.int64),
+            "bucket": group * ranges + key_range[bounds[:-1]],
+            "records": to_binary(records, bounds),
+        }
+    )
+
+
+def _reply(messages: DataFrame, tally: Tally, later_ranges: Sequence[int]) -> DataFrame:
+    """Answer the messages to one level of buckets, after these have asked the later levels."""
+
+    def forward(inbox: pa.Table) -> pa.Table:
+        totals, _ = tally.merge(from_binary(inbox["records"], tally.dtype)[0])
+        relay, ranges = inbox["bucket"][0].as_py(), later_ranges[0]
+        return _messages(relay, relay // ranges, ranges, (totals["name"], totals))
+
+    def respond(inbox: pa.Table, own_replies: pa.Table | None) -> pa.Table:
+        records, bounds = from_binary(inbox["records"], tally.dtype)
+        totals, places = tally.merge(records)
+        if own_replies is not None:
+            totals, _ = from_binary(_in_key_order(own_replies), tally.dtype)
+        answers, wanted = tally.answer(records, totals.take(places))
         wanted = np.broadcast_to(wanted, len(answers))
         packed = to_binary(answers[wanted], bounds_of(wanted)[bounds])
-        return messages.drop_columns("records").append_column("records", packed)
+        return inbox.drop_columns("records").append_column("records", packed)
+
+    inboxes = messages.groupBy("bucket")
+    if not later_ranges:
+        return inboxes.applyInArrow(lambda inbox: respond(inbox, None), _MESSAGES)
+    in_full = tally._replace(answer=lambda _, totals: (totals, True))
+    replies = _reply(inboxes.applyInArrow(forward, _MESSAGES), in_full, later_ranges[1:])
+    return inboxes.cogroup(replies.groupBy("sender")).applyInArrow(
+        lambda inbox, own: respond(inbox, own), _MESSAGES
+    )
+
 
-    return reports.groupBy("bucket").applyInArrow(answer, _MESSAGES)
+def _in_key_order(replies: pa.Table) -> pa.ChunkedArray:
+    return replies.sort_by("bucket")["records"]

@@ -15,13 +15,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from edgeloom.llm.arrays import bounds_of, from_binary, owners_of, run_bounds, to_binary
-from edgeloom.llm.chunks import CHUNK_BYTES, Chunks, Report, reply
+from edgeloom.llm.chunks import (
+    CHUNK_BYTES,
+    KEY_COUNT,
+    Chunks,
+    Report,
+    Tally,
+    key_counts,
+    merge_counts,
+)
 from edgeloom.llm.documents import document_texts
 from edgeloom.llm.recompression import window_cores
 from edgeloom.llm.words import PhraseNames, Words
 
-# Within one bucket, 32 bits tell cores apart well enough: a clash only costs a verification.
-_CORE = np.dtype("<u4")
+# Without relays, 32 bits tell a bucket's cores apart well enough: a clash costs one verification.
+_SHORT_CORE = np.dtype("<u4")
 # ``place`` numbers the window within its chunk, where it lies in the document ``first``.
 _WINDOW = np.dtype(
     [("name", "<u8"), ("check", "<u4"), ("place", "<u4"), ("first", "<i8"), ("several", "?")]
@@ -50,10 +58,9 @@ def remove_repeats(
     if window < 1:
         raise ValueError("window must be positive")
     chunks = Chunks(document_texts(documents), chunk_bytes)
-    cores = chunks.report(lambda chunk: _Chunk(chunk, window).cores())
-    shared = reply(cores, _CORE, _occurs_twice)
+    shared = _shared_cores(chunks, window)
     suspects = chunks.report(lambda chunk, own: _Chunk(chunk, window).suspects(own), shared)
-    confirmed = reply(suspects, _WINDOW, _confirm)
+    confirmed = chunks.reply(suspects, Tally(_WINDOW, _merge_windows, _confirm))
     return chunks.apply(lambda chunk, own: _Chunk(chunk, window).cut(own), _RESULT, confirmed)
 
 
@@ -71,11 +78,11 @@ class _Chunk:
         self.firsts, owners = self.words.windows(window)
         self.owner_ids = self.doc_ids[owners]
 
-    def cores(self) -> Report:
-        """Report the distinct cores."""
+    def cores(self, short: bool) -> Report:
+        """Report the distinct cores, by their low bits alone if ``short``."""
         cores = np.sort(window_cores(self.names, self.firsts, self.window))
         distinct = cores[run_bounds(cores)[:-1]]
-        return distinct, distinct.astype(_CORE)
+        return distinct, distinct.astype(_SHORT_CORE) if short else key_counts(distinct, 1)
 
     def suspects(self, replies: pa.ChunkedArray) -> Report:
         """Report the distinct windows whose core is in another chunk or in two documents here."""
@@ -127,17 +134,22 @@ class _Chunk:
         return PhraseNames(self.hashes, seed=1)(firsts, firsts + self.window).astype(np.uint32)
 
 
-def _occurs_twice(cores: np.ndarray) -> tuple[np.ndarray, bool]:
-    _, core, counts = np.unique(cores, return_inverse=True, return_counts=True)
-    return counts[core] > 1, True
+def _shared_cores(chunks: Chunks, window: int) -> DataFrame:
+    """Tell each chunk, for each of its cores, whether another chunk has it too."""
+    short = not chunks.has_relays
+    tally = Tally(
+        _SHORT_CORE if short else KEY_COUNT,
+        lambda cores: merge_counts(key_counts(cores, 1) if short else cores),
+        lambda _, totals: (totals["count"] > 1, True),
+    )
+    return chunks.reply(chunks.report(lambda chunk: _Chunk(chunk, window).cores(short)), tally)
 
 
-def _confirm(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, places = _merge_windows(windows)
+def _confirm(windows: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     answers = np.zeros(len(windows), dtype=_REPEAT)
     answers["place"] = windows["place"]
-    answers["is_original"] = windows["first"] == distinct["first"][places]
-    return answers, distinct["several"][places]
+    answers["is_original"] = windows["first"] == totals["first"]
+    return answers, totals["several"]
 
 
 def _merge_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -82,6 +82,16 @@ def test_passes_may_get_the_rows_of_a_chunk_in_different_orders(spark, monkeypat
     assert_matches_brute_force(documents(spark, rows), rows, 13)
 
 
+def test_relays_lose_no_repeat_and_keep_each_original(spark, monkeypatch):
+    monkeypatch.setattr("edgeloom.llm.chunks.MAX_FAN_OUT", 4)
+    everywhere = prose(0, 15)
+    texts = [prose(1 + n, 80) + prose(500 + n % 70, 14) + everywhere for n in range(130)]
+    rows = [(place * 7 % 120, " ".join(words)) for place, words in enumerate(texts)]
+    table = documents(spark, rows)
+    assert Chunks(table, chunk_bytes=4_000).has_relays
+    assert_matches_brute_force(table, rows, 13)
+
+
 def test_odd_rows(spark):
     passage = prose(0, 30)
     rows = [*enumerate(ODD_TEXTS * 2), (50, " ".join(passage * 2)), (50, " ".join(passage))]
