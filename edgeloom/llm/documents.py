@@ -30,6 +30,12 @@ def document_texts(documents: DataFrame, *others: Column | str) -> DataFrame:
     )
 
 
+def has_repeated_ids(documents: DataFrame) -> bool:
+    """Tell whether two rows have the same ``doc_id``. Only the ids are read."""
+    counts = documents.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    return not counts.where("count > 1").isEmpty()
+
+
 def text_bytes(texts: DataFrame) -> int:
     """Return the total size of the ``text`` column. Even an empty text takes some room."""
     return texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0

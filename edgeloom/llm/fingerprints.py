@@ -53,8 +53,8 @@ def fingerprint_classes(
     """Return ``(doc_id, class_id)`` by joining fingerprint bands and verifying the Jaccard index.
 
     A class is a chain of pairs that reach ``threshold``, named by its smallest id. Null and empty
-    texts form one class. Rows without an id are left out, rows with the same id get the smallest
-    class of their texts, other columns are ignored, and no rows give no rows.
+    texts form one class. Rows without an id are left out, rows with the same id are one document
+    that joins the classes of its texts, other columns are ignored, and no rows give no rows.
     """
 
     def signer(sets: ShingleSets) -> np.ndarray:

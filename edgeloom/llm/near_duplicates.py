@@ -3,10 +3,12 @@
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.functions.grouping import top_per_group
 from edgeloom.llm.arrays import GOLDEN, mix
+from edgeloom.llm.documents import has_repeated_ids
 from edgeloom.llm.shingle_sets import ShingleSets
 from edgeloom.llm.similarity import similarity_classes
 
@@ -27,8 +29,8 @@ def near_duplicate_classes(
     0.8 once in 16,000, and one at 0.9 once in 30 billion.
 
     A text shorter than a shingle matches only the same words, so null and empty texts form one
-    class. Rows without an id are left out. Rows with the same id get one result, the smallest
-    class of their texts. Other columns are ignored, and no rows give no rows.
+    class. Rows without an id are left out. Rows with the same id are one document, which joins the
+    classes of all its texts. Other columns are ignored, and no rows give no rows.
     """
     shingler = partial(ShingleSets.of, size=shingle_words, weighted=True)
     signer = partial(prob_minhash, registers=bands * band_rows)
@@ -38,9 +40,10 @@ def near_duplicate_classes(
 def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Keep the document that names each class; of rows with its id, that with the last text."""
     keepers = classes.where("doc_id = class_id").select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    return rows.select("row", place.alias("place")).where("place = 1").select("row.*")
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    if has_repeated_ids(documents):
+        rows = top_per_group(rows, ["doc_id"], [F.desc("row.text")], 1)
+    return rows.join(keepers, "doc_id", "semi").select("row.*")
 
 
 def prob_minhash(sets: ShingleSets, registers: int) -> np.ndarray:

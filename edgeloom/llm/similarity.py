@@ -22,7 +22,7 @@ from edgeloom.llm.arrays import run_bounds, to_binary
 from edgeloom.llm.candidates import Shingler, batch_count, candidate_links, links_to_roots
 from edgeloom.llm.documents import document_texts, map_texts
 from edgeloom.llm.shingle_sets import ShingleSets
-from edgeloom.operators.components import weak_labels
+from edgeloom.operators.components import label_everyone, weak_labels
 from edgeloom.plans.workspace import Saved, frees_intermediates, materialize, save
 
 # A block has about this many documents or bytes of text, whichever is reached first.
@@ -59,7 +59,23 @@ def similarity_classes(
     originals = distinct.selectExpr("digest", "doc_id AS original")
     labelled = originals.join(classes, "original", "left")
     everyone = salted_join(sketches.select("doc_id", "digest"), labelled, "digest")
-    return everyone.groupBy("doc_id").agg(F.expr("min(coalesce(class_id, original)) AS class_id"))
+    return _one_class_per_id(everyone.selectExpr("doc_id", "coalesce(class_id, original)"))
+
+
+def _one_class_per_id(memberships: DataFrame) -> DataFrame:
+    """Merge the classes that the different texts of one id belong to.
+
+    Otherwise a class could be named by a document that is itself listed under another one.
+    """
+    links = memberships.toDF("src", "dst")
+    ends = links.groupBy(F.expr("src AS id")).agg(
+        F.expr("min(dst) AS lowest"), F.expr("max(dst) AS highest")
+    )
+    per_id = save(ends, torn="count_if(lowest < highest)")
+    if not per_id.metrics["torn"]:
+        return per_id.frame.selectExpr("id AS doc_id", "lowest AS class_id")
+    labels = weak_labels(save(links.where("src <> dst").distinct()))
+    return label_everyone(per_id.frame, labels).toDF("doc_id", "class_id")
 
 
 def _sketches(

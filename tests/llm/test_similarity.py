@@ -91,6 +91,14 @@ def test_classes_match_brute_force_with_odd_rows(spark, operator):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_an_id_with_two_texts_leaves_no_class_without_a_kept_document(spark):
+    first, second, third = (" ".join(prose(seed, 30)) for seed in range(3))
+    table = documents(spark, [(1, first), (2, first), (2, second), (3, second), (4, third)])
+    classes = near_duplicate_classes(table)
+    assert by_id(classes) == {1: 1, 2: 1, 3: 1, 4: 4}
+    assert by_id(keep_one_per_class(table, classes)) == {1: first, 4: third}
+
+
 def test_crowded_buckets_and_large_neighbourhoods_lose_no_link(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(candidates, "MAX_BUCKET", 2)
     monkeypatch.setattr(similarity, "BLOCK_DOCUMENTS", 6)
