@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions.skew import salted_join
-from edgeloom.llm.documents import document_texts, text_or_empty, text_slices
+from edgeloom.llm.documents import document_texts, has_repeated_ids, text_or_empty, text_slices
 from edgeloom.llm.tokenization import Encoder, Tokenizer
 from edgeloom.plans.sizing import over_all_cores
 from edgeloom.plans.workspace import frees_intermediates, materialize, save
@@ -50,6 +50,8 @@ def count_tokens(
     misses = save(distinct.join(_entries(spark, folder), "digest", "anti"))
     _log.info("encoding %d new texts into %s", misses.rows, folder)
     if misses.rows:
+        # A miss is fetched by its id and digest, which all copies of a repeated row would match.
+        texts = texts.distinct() if has_repeated_ids(keys) else texts
         unseen = over_all_cores(texts).join(misses.frame, "doc_id").where(F.col("digest") == digest)
         _encode(unseen.select("digest", "text"), tokenizer).write.mode("append").parquet(folder)
 

@@ -81,6 +81,7 @@ def test_only_distinct_new_texts_are_encoded(spark, tmp_path, as_if_large):
     assert entries_after([]) == 4
     assert entries_after([" C"], normalise=lambda text: F.lower(F.trim(text))) == 4
     assert entries_after(["c"], Tokenizer.from_file("byte_bpe_50k.json")) == 5
+    assert entries_after([(1, "e")] * 30 + [(1, "f"), (2, "f")]) == 7
 
 
 def test_a_stored_count_is_used_even_if_it_was_written_twice(spark, tmp_path):
