@@ -6,6 +6,7 @@ names may bind the same vertex or edge, so matches are walks, and parallel edges
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import combinations, pairwise
 from string import ascii_lowercase
 from typing import NamedTuple
@@ -91,35 +92,25 @@ class _Search:
         self._copies = HotKeys(graph.edge_rows, "src", "dst", spread_by=())
         # For each vertex name reached so far, the edge column that it was read from.
         self._bound: dict[str, str] = {}
+        # The terms among which a later step chooses, each with the vertex it is followed from.
+        self._choices: list[tuple[str, Term]] = []
 
     def run(self, terms: Sequence[Term]) -> DataFrame:
         start = next(iter(self._conditions), terms[0].src)
-        matched = [next(term for term in terms if start in term.ends)]
-        matches = self._rows(matched[0])
-        for name in sorted(matched[0].ends, key=lambda name: name != start):
-            matches = self._bind(matches, name, matched[0])
-
-        while pending := [term for term in terms if term not in matched]:
+        first = next(term for term in terms if start in term.ends)
+        steps = _search_order(first, terms)
+        self._choices = [
+            choice for links in steps.values() if len(links) > 1 for choice in links.items()
+        ]
+        matches, pending = self._rows(first), [term for term in terms if term != first]
+        for name in sorted(first.ends, key=lambda name: name != start):
+            matches = self._bind(matches, name, first)
+
+        for name, links in steps.items():
             closing = [term for term in pending if term.ends.keys() <= self._bound.keys()]
-            if closing:
-                matches = self._close(matches, closing)
-                matched += closing
-            else:
-                name, links = self._next_vertex(pending)
-                matches = self._add_vertex(matches, name, links)
-                matched += links.values()
-        return matches
-
-    def _next_vertex(self, pending: Sequence[Term]) -> tuple[str, dict[str, Term]]:
-        """Pick the free vertex with most bound neighbours, and one term to each of those."""
-        links: dict[str, dict[str, Term]] = {}
-        for term in pending:
-            for neighbour, name in ((term.src, term.dst), (term.dst, term.src)):
-                if neighbour in self._bound:
-                    links.setdefault(name, {}).setdefault(neighbour, term)
-        if not links:
-            raise GraphError("the pattern must be connected")
-        return max(links.items(), key=lambda entry: len(entry[1]))
+            matches = self._add_vertex(self._close(matches, closing), name, links)
+            pending = [term for term in pending if term not in (*closing, *links.values())]
+        return self._close(matches, pending)
 
     def _add_vertex(self, matches: DataFrame, name: str, links: Mapping[str, Term]) -> DataFrame:
         neighbour, term = next(iter(links.items()))
@@ -135,10 +126,7 @@ class _Search:
 
         Choosing per match keeps a triangle from pairing up all the edges of a hub.
         """
-        fans = [f"_fan_{neighbour}" for neighbour in links]
-        for fan, (neighbour, term) in zip(fans, links.items(), strict=True):
-            counts = self._rows(term).groupBy(_key(neighbour)).agg(F.expr(f"count(1) AS {fan}"))
-            matches = self._join(matches, counts, neighbour)
+        fans = [_fan(term) for term in links.values()]
         narrowest = f"array_position(array({', '.join(fans)}), least({', '.join(fans)}))"
         branches = []
         for position, (neighbour, term) in enumerate(links.items(), 1):
@@ -169,16 +157,24 @@ class _Search:
         return matches
 
     def _bind(self, matches: DataFrame, name: str, term: Term) -> DataFrame:
+        """Look up a vertex's attributes, and how many edges it offers to later choices."""
         self._bound[name] = term.ends[name]
         vertices = self._graph.vertices
         if name in self._conditions:
             vertices = vertices.where(self._conditions[name])
-        rows = vertices.selectExpr(f"id AS {_key(name)}", *unpacked(name, vertices.columns))
-        return self._join(matches, rows, name)
-
-    def _join(self, matches: DataFrame, per_vertex: DataFrame, name: str) -> DataFrame:
-        hot = self._hubs_at(name)
-        return salted_join(matches, per_vertex, _key(name), hot=hot, spread_by=_keys(matches))
+        key, hot = _key(name), self._hubs_at(name)
+        lookups = [vertices.selectExpr(f"id AS {key}", *unpacked(name, vertices.columns))]
+        lookups += [
+            self._rows(choice).groupBy(key).agg(F.expr(f"count(1) AS {_fan(choice)}"))
+            for neighbour, choice in self._choices
+            if neighbour == name
+        ]
+        if not fits_broadcast(vertices):
+            # Put together on the side of the vertices, all lookups cost the matches one shuffle.
+            lookups = [reduce(lambda one, other: one.join(other, key), lookups)]
+        for lookup in lookups:
+            matches = salted_join(matches, lookup, key, hot=hot, spread_by=_keys(matches))
+        return matches
 
     def _hubs_at(self, name: str) -> HotKeys:
         """Matches are as skewed in a vertex as the end of the edges that it was read from."""
@@ -192,6 +188,31 @@ class _Search:
         return edges.selectExpr(*keys, *unpacked(term.edge, edges.columns))
 
 
+def _search_order(first: Term, terms: Sequence[Term]) -> dict[str, dict[str, Term]]:
+    """Order the vertices after those of ``first``, each with one term to every earlier neighbour.
+
+    The next vertex is always the one with most such neighbours.
+    """
+    steps: dict[str, dict[str, Term]] = {}
+    free = {name for term in terms for name in term.ends} - first.ends.keys()
+    while free:
+        links: dict[str, dict[str, Term]] = {}
+        for term in terms:
+            for neighbour, name in ((term.src, term.dst), (term.dst, term.src)):
+                if name in free and neighbour not in free:
+                    links.setdefault(name, {}).setdefault(neighbour, term)
+        if not links:
+            raise GraphError("the pattern must be connected")
+        name, own_links = max(links.items(), key=lambda entry: len(entry[1]))
+        steps[name] = own_links
+        free.remove(name)
+    return steps
+
+
+def _fan(term: Term) -> str:
+    return f"_fan_{term.edge}"
+
+
 def _key(name: str) -> str:
     return f"_id_{name}"
 

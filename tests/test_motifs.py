@@ -21,6 +21,7 @@ PATTERNS = {
     "mutual": cycle(2),
     "circle": cycle(3),
     "square": cycle(4),
+    "two triangles": [*cycle(3), ("b", "bd", "d"), ("c", "cd", "d")],
     "parallel": [("a", "first", "b"), ("a", "second", "b")],
     "meeting": [("a", "ac", "c"), ("b", "bc", "c")],
     "tail with a loop": [("b", "bb", "b"), ("c", "cd", "d"), ("b", "bc", "c"), ("d", "dd", "d")],
