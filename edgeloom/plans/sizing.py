@@ -18,6 +18,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return min(int(estimate), sys.maxsize)
 
 
+def file_count(frame: DataFrame) -> int:
+    """Return how many files ``frame`` reads, without fetching their names from the JVM."""
+    return len(frame._jdf.inputFiles())
+
+
 def fits_broadcast(frame: DataFrame, share: float = 1.0) -> bool:
     """Tell whether a share of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from edgeloom.plans.sizing import estimated_bytes
+from edgeloom.plans.sizing import estimated_bytes, file_count
 from edgeloom.sources.store import TableStore, input_stamp
 from edgeloom.sources.tables import Source, read_table, table_path
 
@@ -22,12 +22,12 @@ def replay_table(store: TableStore, source: Source, name: str, batches: int) ->
     """
     spark, table = store.spark, read_table(store.spark, source, name)
     is_view = source is None and spark.catalog.getTable(name).tableType in ("VIEW", "TEMPORARY")
-    if is_view or len(table.inputFiles()) < max(batches, 2) or store.exists(_COPY):
+    if is_view or file_count(table) < max(batches, 2) or store.exists(_COPY):
         folder, table = _copy_in_parts(store, table, batches), store.read(_COPY)
     else:
         folder = source and table_path(source, name)
     batches = max(batches, math.ceil(estimated_bytes(table) / MAX_BATCH_BYTES))
-    files_per_batch = max(1, len(table.inputFiles()) // batches)
+    files_per_batch = max(1, file_count(table) // batches)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.schema(table.schema).parquet(folder) if folder else reader.table(name)
 
