@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ from edgeloom.llm.words import Words
 from edgeloom.plans.levels import union_all
 
 # The items are indexed and broadcast in blocks of about this much text, one scan per block.
-BLOCK_BYTES = 2 << 20
+# Nearly every word starts a passage with keys of its own, so an index is far larger than its text.
+BLOCK_BYTES = 512 << 10
 
 
 class _Pattern(NamedTuple):
@@ -53,7 +55,7 @@ def find_leaks(
 
     Texts are compared as lower-cased words without punctuation. An item of ``benchmark(item_id,
     text)`` has leaked if some part of a document is within ``edit_share`` word edits per word of it
-    or of one of its half-overlapping passages of ``passage_words``. The row tells of the match with
+    or of any ``passage_words`` consecutive words of it. The row tells of the match with
     the most unchanged words; ``start`` and ``end`` count code points in the document. Unchanged
     copies are always found, those at the edit limit about as often as ``recall`` or more, and
     nothing beyond the limit is reported.
@@ -75,7 +77,8 @@ def find_leaks(
         by_size = defaultdict(list)
         for pattern in _patterns(own, edit_share, passage_words, min_words):
             by_size[int(math.log(len(pattern.words), 1.25))].append(pattern)
-        indexes = context.broadcast([_Index(patterns, recall) for patterns in by_size.values()])
+        longest_first = sorted(by_size, reverse=True)
+        indexes = context.broadcast([_Index(by_size[size], recall) for size in longest_first])
         schema = ", ".join(f"{name} BIGINT" for name in _Leak._fields)
         return map_texts(texts, lambda rows: _search(rows, indexes.value), schema)
 
@@ -94,9 +97,8 @@ def _patterns(
         whole = hashes[words.bounds[row] : words.bounds[row + 1]]
         parts = [whole]
         if passage_words and len(whole) > passage_words:
-            last = len(whole) - passage_words
-            starts = [*range(0, last, (passage_words + 1) // 2), last]
-            parts += [whole[start : start + passage_words] for start in starts]
+            passages = sliding_window_view(whole, passage_words)
+            parts += {passage.tobytes(): passage for passage in passages}.values()
         for part in parts:
             if len(part) >= min_words:
                 yield _Pattern(item_id, part, int(len(part) * edit_share + 1e-9))
@@ -150,6 +152,7 @@ def _search(rows: pa.RecordBatch, indexes: Sequence[_Index]) -> pa.RecordBatch:
     words, leaks = Words.normalised(rows["text"]), []
     hashes = words.hashes()
     pairs, owners = _pair_hashes(hashes), np.repeat(np.arange(len(rows)), words.counts)
+    most_kept = defaultdict(int)
     for index in indexes if len(hashes) else ():
         starts_of = defaultdict(list)
         for pattern, start in index.collisions(hashes, pairs):
@@ -157,10 +160,15 @@ def _search(rows: pa.RecordBatch, indexes: Sequence[_Index]) -> pa.RecordBatch:
 
         for (number, row), starts in starts_of.items():
             pattern, (first, last) = index.patterns[number], words.bounds[row : row + 2]
-            for low, high in _surroundings(starts, len(pattern.words), first, last):
+            pair, size = (row, pattern.item_id), len(pattern.words)
+            # Even an exact copy of this passage would lose to the match already found.
+            if size < most_kept[pair]:
+                continue
+            for low, high in _surroundings(starts, size, first, last):
                 distance, start, end = best_match(pattern.words.tolist(), hashes[low:high].tolist())
                 if distance <= pattern.max_edits:
-                    found = rows["doc_id"][row].as_py(), pattern.item_id, len(pattern.words)
+                    most_kept[pair] = max(most_kept[pair], size - distance)
+                    found = rows["doc_id"][row].as_py(), pattern.item_id, size
                     span = words.code_points(row, low + start, low + end)
                     leaks.append(_Leak(*found, distance, *span)._asdict())
     return pa.RecordBatch.from_pylist(leaks, pa.schema(dict.fromkeys(_Leak._fields, pa.int64())))

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -76,6 +77,27 @@ def test_odd_rows_reformatted_items_and_partial_leaks(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("size", "edits", "recall"), [(20, 0, 1), (20, 1, 0.95), (20, 4, 0.95), (16, 0, 0.95)]
+)
+def test_quotes_are_found_at_every_offset(spark, size, edits, recall):
+    draw, items = random.Random(0), [prose(seed, 50) for seed in range(4)]
+    texts, expected = [], {}
+    for key, (item_id, start) in enumerate(product(range(len(items)), range(51 - size))):
+        item = items[item_id]
+        # The quotes and their damage are made up for the test.
+        quote = edited(item[start : start + size], edits, draw)
+        texts.append(prose(100 + key, key % 7) + quote + prose(900 + key, 9))
+        rows = [last_row(item[at : at + 20], texts[-1], free_start=True) for at in range(31)]
+        expected[key, item_id] = min(map(min, rows))
+
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    leaks = find_leaks(documents(spark, map(" ".join, texts)), benchmark)
+    found = {(row.doc_id, row.item_id): row.distance for row in leaks.collect()}
+    assert all(expected[pair] <= distance <= 4 for pair, distance in found.items())
+    assert len(found.items() & expected.items()) >= recall * len(expected)
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a " * 9)]), (["a " * 9], [])])
 def test_an_empty_table_has_no_leaks(spark, texts, items):
     assert find_leaks(documents(spark, texts), frame(spark, items, ITEMS)).collect() == []
