@@ -60,7 +60,7 @@ _EDGE_PRIOR = {
     "chain": {("name", "name"): 2},
     "skip": {**{(label, label): 6 for label in LABELS}, ("email", "name"): 2},
 }
-# A text can have a mention only if it has a digit, an at sign or a cue.
+# Bare words aside, a text can have a mention only if it has a digit, an at sign or a cue.
 _WORTH_READING = rf"(?i)[0-9@]|[\[(]at[\])]|(?:^|[^a-z])(?:{ANY_CUE})(?:[^a-z]|$)"
 
 _SPAN = pa.struct(zip(Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.bool_()], strict=True))
@@ -72,10 +72,12 @@ class Tagger:
     """Labels the mentions in a text. Offsets count code points.
 
     Each text is tagged whole and on its own, so ids, repeated rows and other columns play no part.
-    A null or empty text has no spans.
+    A null or empty text has no spans. A name with neither a cue nor a tie is found only after
+    ``refine``, which sets ``bare_words`` so that every capitalised word of every text is weighed.
     """
 
     crf: SkipChainCrf
+    bare_words: bool = False
 
     @classmethod
     def untrained(cls) -> "Tagger":
@@ -90,13 +92,13 @@ class Tagger:
 
     def refine(self, examples: Sequence[tuple[str, Iterable[tuple[str, int, int]]]]) -> "Tagger":
         """Learn from texts that come with all their ``(kind, start, end)``, labelled by hand."""
-        graph, mentions = _graph_of([text for text, _ in examples])
+        graph, mentions = _graph_of([text for text, _ in examples], bare_words=True)
         known = np.zeros(len(mentions), dtype=np.int64)
         for node, (row, mention) in enumerate(mentions):
             for kind, start, end in examples[row][1]:
                 if start < mention.end and mention.start < end:
                     known[node] = LABELS.index(kind)
-        return Tagger(self.crf.fit(graph, known))
+        return Tagger(self.crf.fit(graph, known), bare_words=True)
 
     def spans(self, text: Column | str) -> Column:
         """Return a text's ``(kind, start, end, checked)``, by start and then as in ``LABELS``."""
@@ -122,10 +124,11 @@ class Tagger:
 
     def tag(self, texts: pa.Array) -> dict[int, list[Span]]:
         """Return the spans of the texts that have any, by ascending position."""
-        rows = np.flatnonzero(pc.match_substring_regex(texts, _WORTH_READING).to_numpy(False))
+        worth_reading = rf"\p{{Lu}}|{_WORTH_READING}" if self.bare_words else _WORTH_READING
+        rows = np.flatnonzero(pc.match_substring_regex(texts, worth_reading).to_numpy(False))
         texts, found = texts.take(rows), {}
         for part in slices_within(bytes_of(texts)[1], SLICE_BYTES):
-            graph, mentions = _graph_of(texts[part].to_pylist())
+            graph, mentions = _graph_of(texts[part].to_pylist(), self.bare_words)
             labels = self.crf.beliefs(graph, _checked_labels(mentions))[0].argmax(axis=1)
             for (row, mention), label in zip(mentions, labels, strict=True):
                 if label:
@@ -154,11 +157,13 @@ def fit_tagger(documents: DataFrame, sample_size: int = 2_000, max_chars: int =
     return Tagger(prior.crf.fit(graph, known, spread=0.3))
 
 
-def _graph_of(texts: Sequence[str]) -> tuple[TokenGraph, list[tuple[int, Mention]]]:
+def _graph_of(
+    texts: Sequence[str], bare_words: bool = False
+) -> tuple[TokenGraph, list[tuple[int, Mention]]]:
     """Return one graph for all texts, and each node's text and mention."""
     nodes, edges = [], []
     for row, text in enumerate(texts):
-        mentions, first = find_mentions(text, checked_spans(text)), len(nodes)
+        mentions, first = find_mentions(text, checked_spans(text), bare_words), len(nodes)
         nodes += [(row, mention) for mention in mentions]
         for one, other, kind in find_edges(text, mentions):
             edges.append((first + one, first + other, EDGE_KINDS.index(kind)))

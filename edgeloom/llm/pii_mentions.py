@@ -1,7 +1,8 @@
 """The tokens of a text that could be personal data, with their features and the edges among them.
 
-An ordinary word with no cue before it, no suspect beside it and no tie to one has only one possible
-label. It would pass no information along the chain, so it is left out of the graph.
+The whole run of capitalised words after a name cue is in the graph, so the weights decide where the
+name ends. Other capitalised words with no tie to a suspect can become names only by weights learned
+from hand labels, so they are left out unless asked for.
 """
 
 from collections import defaultdict
@@ -44,7 +45,6 @@ _CUE_KINDS = {cue: kind for kind, cues in CUES.items() for cue in cues.split("|"
 _TELLING_SHAPES = ("email", "spelled_email", "address", "international", "luhn")
 _ECHO_SHAPES = {"word": "word_echo", "code": "code_echo"}
 _TIE_DIGITS = 7
-_MAX_NAME_WORDS = 3
 
 
 @dataclass
@@ -72,8 +72,11 @@ class Mention:
         return self.shape in _TELLING_SHAPES or self.context.startswith("after_")
 
 
-def find_mentions(text: str, checked: Sequence[Span]) -> list[Mention]:
-    """Return, in order, the checked spans and the other tokens that could be personal data."""
+def find_mentions(text: str, checked: Sequence[Span], bare_words: bool = False) -> list[Mention]:
+    """Return, in order, the checked spans and the other tokens that could be personal data.
+
+    With ``bare_words``, these include the capitalised words that have neither a cue nor a tie.
+    """
     mentions = [_checked_mention(text, span) for span in checked]
     for match in regex.finditer(_TOKEN, _blanked(text, checked)):
         if match.lastgroup == "number":
@@ -89,7 +92,7 @@ def find_mentions(text: str, checked: Sequence[Span]) -> list[Mention]:
     _mark_continued_names(text, mentions)
 
     ties = {tie for mention in mentions if mention.is_telling for tie in mention.ties}
-    kept = [m for m in mentions if m.shape != "word" or not ties.isdisjoint(m.ties)]
+    kept = [m for m in mentions if bare_words or m.shape != "word" or not ties.isdisjoint(m.ties)]
     if any(mention.shape == "word" for mention in kept):
         plain_words = set(regex.findall(r"\b\p{Ll}++\b", _blanked(text, checked)))
         for mention in kept:
@@ -141,17 +144,16 @@ def _number_ties(number: str) -> list[str]:
 
 
 def _mark_continued_names(text: str, mentions: Sequence[Mention]) -> None:
-    words_left = 0
+    in_name = False
     for previous, mention in zip([None, *mentions], mentions, strict=False):
         if mention.shape == "word" and mention.context == "after_name_cue":
-            if text[mention.start : mention.end].lower() in _CUE_KINDS:
-                mention.context, words_left = "alone", 0
-            else:
-                words_left = _MAX_NAME_WORDS - 1
-        elif words_left and mention.shape == "word" and _are_neighbours(text, previous, mention):
-            mention.context, words_left = "continues", words_left - 1
+            in_name = text[mention.start : mention.end].lower() not in _CUE_KINDS
+            if not in_name:
+                mention.context = "alone"
+        elif in_name and mention.shape == "word" and _are_neighbours(text, previous, mention):
+            mention.context = "continues"
         else:
-            words_left = 0
+            in_name = False
 
 
 def _are_neighbours(text: str, first: Mention, second: Mention) -> bool:

@@ -90,6 +90,20 @@ def test_hand_labels_change_the_spans_of_held_out_texts():
     assert found_in(refined, "try 555-0199") == [("phone", "555-0199")]
 
 
+@pytest.mark.parametrize("name", ["Maria Jose Garcia Lopez", "Ana Ilsa Rosa Luz Vantor Ruiz Lopez"])
+def test_a_long_name_is_found_whole_and_so_are_its_repeats(tagger, name):
+    found = found_in(tagger, f"Mrs {name} wrote from Velmar. Later, Lopez left.")
+    assert found == [("name", name), ("name", "Lopez")]
+
+
+def test_hand_labels_can_teach_names_without_a_cue():
+    names = map(" ".join, product(["Jo", "Mira", "Tovin", "Ana"], ["Orlen", "Kesh", "Dravo"]))
+    examples = [(f"{name} spoke. Then all left.", [("name", 0, len(name))]) for name in names]
+    text = "Ilsa Vantor wrote. Nobody answered."
+    assert found_in(Tagger.untrained(), text) == []
+    assert found_in(Tagger.untrained().refine(examples), text) == [("name", "Ilsa Vantor")]
+
+
 def test_masking_odd_rows(spark, tagger):
     unchanged = [*ODD_TEXTS, "7" * 200_000, "a" * 200_000 + "@", "0" * 5_000 + "256.1.1.1"]
     unchanged += ["1 " * 50_000 + "1x", "1 " + "Aa-" * 50_000 + "Aa1"]
