@@ -6,9 +6,10 @@ distance. Windows that hold too few of the items' word pairs to be within the di
 embedded; by the q-gram lemma that loses nothing. The corpus is only scanned, never shuffled.
 """
 
+import logging
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ from edgeloom.plans.levels import union_all
 # Nearly every word starts a passage with keys of its own, so an index is far larger than its text.
 BLOCK_BYTES = 512 << 10
 
+_log = logging.getLogger(__name__)
+
 
 class _Pattern(NamedTuple):
     item_id: int | None
@@ -34,6 +37,11 @@ class _Pattern(NamedTuple):
     max_edits: int
 
 
+class _Block(NamedTuple):
+    with_edits: list["_Index"]
+    verbatim: list["_Index"]
+
+
 class _Leak(NamedTuple):
     doc_id: int
     item_id: int | None
@@ -50,6 +58,7 @@ def find_leaks(
     recall: float = 0.95,
     passage_words: int | None = 20,
     min_words: int = 8,
+    min_chars: int = 20,
 ) -> DataFrame:
     """Return ``(doc_id, item_id, n_words, distance, start, end)`` for each item in a document.
 
@@ -60,7 +69,10 @@ def find_leaks(
     copies are always found, those at the edit limit about as often as ``recall`` or more, and
     nothing beyond the limit is reported.
 
-    Items under ``min_words``, null and empty ones too, would match by chance and are not sought.
+    Each Chinese or Japanese character counts as a word. An item under ``min_words`` is sought
+    without edits. If it also has under ``min_chars`` letters and digits, as null and empty ones do,
+    it would match by chance and is not sought; the number of such items is logged as a warning.
+
     A null or empty document has no leaks. Rows without a ``doc_id`` are left out, rows with the
     same id count as one document or item, other columns are ignored, and if either table is empty
     so is the result.
@@ -71,23 +83,50 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text"))
     items = items.distinct()
     blocks = max(1, math.ceil(text_bytes(items) / BLOCK_BYTES))
+    unsought = []
 
     def scan_for(block: int) -> DataFrame:
         own = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
-        by_size = defaultdict(list)
-        for pattern in _patterns(own, edit_share, passage_words, min_words):
-            by_size[int(math.log(len(pattern.words), 1.25))].append(pattern)
-        longest_first = sorted(by_size, reverse=True)
-        indexes = context.broadcast([_Index(by_size[size], recall) for size in longest_first])
+        built, left_out = _index_block(own, edit_share, recall, passage_words, min_words, min_chars)
+        unsought.append(left_out)
+        indexes = context.broadcast(built)
         schema = ", ".join(f"{name} BIGINT" for name in _Leak._fields)
         return map_texts(texts, lambda rows: _search(rows, indexes.value), schema)
 
     best = "max(struct(n_words - distance AS kept, -start AS early, n_words, distance, start, end))"
     leaks = union_all(map(scan_for, range(blocks))).groupBy("doc_id", "item_id")
+    if sum(unsought):
+        _log.warning("%d benchmark items are too short to be sought", sum(unsought))
     fields = [f"best.{name}" for name in _Leak._fields[2:]]
     return leaks.agg(F.expr(f"{best} AS best")).select("doc_id", "item_id", *fields)
 
 
+def _index_block(
+    items: pa.Table,
+    edit_share: float,
+    recall: float,
+    passage_words: int | None,
+    min_words: int,
+    min_chars: int,
+) -> tuple[_Block, int]:
+    """Return the indexes of some items, and the number of those that are too short to seek."""
+    short = items.filter(Words.normalised(items["text"]).counts < min_words)
+    words = Words.normalised(short["text"], fine=True)
+    hashes, ids = np.split(words.hashes(), words.bounds[1:-1]), short["item_id"].to_pylist()
+    sought = np.flatnonzero(words.characters() >= max(min_chars, 1))
+    verbatim = [_Pattern(ids[row], hashes[row], 0) for row in sought]
+    with_edits = _patterns(items, edit_share, passage_words, min_words)
+    return _Block(_indexes(with_edits, recall), _indexes(verbatim, recall)), len(ids) - len(sought)
+
+
+def _indexes(patterns: Iterable[_Pattern], recall: float) -> list["_Index"]:
+    """Return one index for each group of about equally long patterns, the longest first."""
+    by_size = defaultdict(list)
+    for pattern in patterns:
+        by_size[int(math.log(len(pattern.words), 1.25))].append(pattern)
+    return [_Index(by_size[size], recall) for size in sorted(by_size, reverse=True)]
+
+
 def _patterns(
     items: pa.Table, edit_share: float, passage_words: int | None, min_words: int
 ) -> Iterator[_Pattern]:
@@ -148,8 +187,16 @@ def _pair_hashes(words: np.ndarray) -> np.ndarray:
     return words[:-1] * GOLDEN + words[1:]
 
 
-def _search(rows: pa.RecordBatch, indexes: Sequence[_Index]) -> pa.RecordBatch:
-    words, leaks = Words.normalised(rows["text"]), []
+def _search(rows: pa.RecordBatch, block: _Block) -> pa.RecordBatch:
+    leaks = [*_leaks(rows, block.with_edits, fine=False), *_leaks(rows, block.verbatim, fine=True)]
+    schema = pa.schema(dict.fromkeys(_Leak._fields, pa.int64()))
+    return pa.RecordBatch.from_pylist([leak._asdict() for leak in leaks], schema)
+
+
+def _leaks(rows: pa.RecordBatch, indexes: Sequence[_Index], fine: bool) -> Iterator[_Leak]:
+    if not indexes:
+        return
+    words = Words.normalised(rows["text"], fine)
     hashes = words.hashes()
     pairs, owners = _pair_hashes(hashes), np.repeat(np.arange(len(rows)), words.counts)
     most_kept = defaultdict(int)
@@ -170,8 +217,7 @@ def _search(rows: pa.RecordBatch, indexes: Sequence[_Index]) -> pa.RecordBatch:
                     most_kept[pair] = max(most_kept[pair], size - distance)
                     found = rows["doc_id"][row].as_py(), pattern.item_id, size
                     span = words.code_points(row, low + start, low + end)
-                    leaks.append(_Leak(*found, distance, *span)._asdict())
-    return pa.RecordBatch.from_pylist(leaks, pa.schema(dict.fromkeys(_Leak._fields, pa.int64())))
+                    yield _Leak(*found, distance, *span)
 
 
 def _surroundings(starts: list[int], size: int, first: int, last: int) -> list[list[int]]:

@@ -19,6 +19,13 @@ from edgeloom.llm.arrays import (
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
+# Ranges of code points, both ends included.
+_KANA = ((0x3040, 0x30FF), (0xFF66, 0xFF9F))
+_HAN = ((0x3005, 0x3007), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+_THAI_LAO_BURMESE_KHMER = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF))
+_CJK_SIGNS = ((0x3000, 0x3004), (0x3008, 0x3020), (0x30FB, 0x30FB))
+_FULL_WIDTH_SIGNS = ((0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
+
 
 @dataclass
 class Words:
@@ -37,17 +44,28 @@ class Words:
         return cls._of_runs(data, text_bounds, (data != 32) & ((data < 9) | (data > 13)))
 
     @classmethod
-    def normalised(cls, texts: pa.Array | pa.ChunkedArray) -> "Words":
-        """Return the lower-cased runs of letters and digits."""
+    def normalised(cls, texts: pa.Array | pa.ChunkedArray, fine: bool = False) -> "Words":
+        """Return the lower-cased runs of letters and digits.
+
+        Chinese and Japanese have no spaces, so each of their characters is a word. With ``fine``,
+        so is each letter of Thai, Lao, Burmese and Khmer, which have spaces only between phrases.
+        """
         data, text_bounds = bytes_of(pc.utf8_lower(texts))
         digits = (data >= ord("0")) & (data <= ord("9"))
-        return cls._of_runs(data, text_bounds, letter_bytes(data) | digits)
+        inside = letter_bytes(data) | digits
+        starts, sizes, codes = _wide_characters(data)
+        signs = _among(codes, _CJK_SIGNS + _FULL_WIDTH_SIGNS)
+        inside[ranges(starts[signs], sizes[signs])] = False
+        alone = _among(codes, _KANA + _HAN + (_THAI_LAO_BURMESE_KHMER if fine else ()))
+        return cls._of_runs(data, text_bounds, inside, starts[alone], (starts + sizes)[alone])
 
     @classmethod
-    def _of_runs(cls, data: np.ndarray, text_bounds: np.ndarray, inside: np.ndarray) -> "Words":
+    def _of_runs(
+        cls, data: np.ndarray, text_bounds: np.ndarray, inside: np.ndarray, *cuts: np.ndarray
+    ) -> "Words":
         joined = np.zeros(len(data) + 1, dtype=bool)
         joined[1:-1] = inside[1:] & inside[:-1]
-        joined[text_bounds] = False
+        joined[np.concatenate([text_bounds, *cuts])] = False
         starts = np.flatnonzero(inside > joined[:-1])
         ends = np.flatnonzero(inside > joined[1:]) + 1
         return cls(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
@@ -57,6 +75,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def characters(self) -> np.ndarray:
+        """Return the number of code points in the words of each text."""
+        before = bounds_of((self.data & 0xC0) != 0x80)
+        return sum_lists(before[self.ends] - before[self.starts], self.bounds)
+
     def hashes(self) -> np.ndarray:
         """Return a 64-bit hash of each word."""
         return hash_spans(self.data, self.starts, self.ends)
@@ -119,6 +142,19 @@ def letter_bytes(data: np.ndarray) -> np.ndarray:
     return letters
 
 
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the start, size and code point of each UTF-8 character of three or four bytes."""
+    starts = np.flatnonzero(data >= 0xE0)
+    four = data[starts] >= 0xF0
+    rest = [data.take(starts + byte, mode="clip").astype(np.int32) & 0x3F for byte in (1, 2, 3)]
+    codes = (data[starts].astype(np.int32) & 0x0F) << 12 | rest[0] << 6 | rest[1]
+    return starts, 3 + four, np.where(four, codes << 6 | rest[2], codes)
+
+
+def _among(codes: np.ndarray, limits: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.logical_or.reduce([(codes >= low) & (codes <= high) for low, high in limits])
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Return a 64-bit hash of each byte range, reading eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])

@@ -98,6 +98,29 @@ def test_quotes_are_found_at_every_offset(spark, size, edits, recall):
     assert len(found.items() & expected.items()) >= recall * len(expected)
 
 
+def test_short_items_are_sought_verbatim_and_the_shortest_are_counted(spark, caplog):
+    # These items and their copies are made up for the test.
+    items = ["Who painted the Velmar harbour?", "Velmarhafenmalereiverein", "the end", None]
+    texts = ["So: WHO painted the Velmar-harbour", "Who painted the Orlen harbour? The end."]
+    texts += ["Ein Velmarhafenmalereiverein", "Velmarhafenmalereivereine"]
+    leaks = find_leaks(documents(spark, texts), frame(spark, enumerate(items), ITEMS))
+    assert rows_of(leaks) == [(0, 0, 5, 0, 4, 34), (2, 1, 1, 0, 4, 28)]
+    assert "2 benchmark items are too short" in caplog.text
+
+
+def test_items_without_spaces_are_found_within_running_text(spark):
+    # These items and their damaged copies are made up for the test.
+    items = ["蓝色的小船，昨天停在𠮷村桥下。", "あおいボートが橋の下にある", "เรือสีฟ้าจอดอยู่ใต้สะพานเก่า"]
+    texts = ["他说蓝色的小船, 昨天停在𠮷村桥下了", "他说红色的小船昨天停在𠮷村桥下了", "蓝色的天空下没有别的东西"]
+    texts += [f"あの{items[1]}よ", f"เขาว่า{items[2]}นะ"]
+    assert rows_of(find_leaks(documents(spark, texts), frame(spark, enumerate(items), ITEMS))) == [
+        (0, 0, 13, 0, 2, 17),
+        (1, 0, 13, 1, 3, 15),
+        (3, 1, 13, 0, 2, 15),
+        (4, 2, len(items[2]), 0, 6, 6 + len(items[2])),
+    ]
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a " * 9)]), (["a " * 9], [])])
 def test_an_empty_table_has_no_leaks(spark, texts, items):
     assert find_leaks(documents(spark, texts), frame(spark, items, ITEMS)).collect() == []
