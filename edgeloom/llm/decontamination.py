@@ -4,10 +4,14 @@ Items of similar length share a window size. Windows of that size in the documen
 CGK walks and looked up among the items' keys, and every collision is verified by exact edit
 distance. Windows that hold too few of the items' word pairs to be within the distance are not
 embedded; by the q-gram lemma that loses nothing. The corpus is only scanned, never shuffled.
+
+Tasks index the items in blocks and store the indexes in the shared checkpoint folder. One finished
+block at a time is broadcast, sought in the corpus and released.
 """
 
 import logging
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -15,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +27,15 @@ from edgeloom.llm.arrays import GOLDEN, bounds_of, ranges
 from edgeloom.llm.documents import document_texts, map_texts, text_bytes, text_or_empty
 from edgeloom.llm.edit_distance import CgkHasher, best_match
 from edgeloom.llm.words import Words
-from edgeloom.plans.levels import union_all
+from edgeloom.plans.workspace import Saved, read_together, save
 
 # The items are indexed and broadcast in blocks of about this much text, one scan per block.
 # Nearly every word starts a passage with keys of its own, so an index is far larger than its text.
 BLOCK_BYTES = 512 << 10
 
+_PART_BYTES = 16 << 10
+_PARTS = "block BIGINT, part BIGINT, data BINARY, unsought BIGINT"
+
 _log = logging.getLogger(__name__)
 
 
@@ -51,6 +59,16 @@ class _Leak(NamedTuple):
     end: int
 
 
+class _Pickled:
+    """A pickle that is passed on unopened, and arrives as the value that it holds."""
+
+    def __init__(self, data: bytes) -> None:
+        self._data = data
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._data,)
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -83,20 +101,31 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text"))
     items = items.distinct()
     blocks = max(1, math.ceil(text_bytes(items) / BLOCK_BYTES))
-    unsought = []
 
-    def scan_for(block: int) -> DataFrame:
-        own = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
-        built, left_out = _index_block(own, edit_share, recall, passage_words, min_words, min_chars)
-        unsought.append(left_out)
-        indexes = context.broadcast(built)
+    def build(own: pa.Table) -> pa.Table:
+        block, unsought = _index_block(own, edit_share, recall, passage_words, min_words, min_chars)
+        return _packed(own["block"][0].as_py(), block, unsought)
+
+    def scan_for(block: int) -> Saved:
+        parts = built.frame.where(F.col("block") == block).toArrow().sort_by("part")
+        data = b"".join(parts["data"].to_pylist())
+        indexes = context.broadcast(_Pickled(data or cloudpickle.dumps(_Block([], []))))
         schema = ", ".join(f"{name} BIGINT" for name in _Leak._fields)
-        return map_texts(texts, lambda rows: _search(rows, indexes.value), schema)
+        try:
+            return save(map_texts(texts, lambda rows: _search(rows, indexes.value), schema))
+        finally:
+            indexes.destroy()
+
+    dealt = items.withColumn("block", F.expr(f"pmod(xxhash64(item_id, text), {blocks})"))
+    groups = dealt.repartition(blocks, "block").groupBy("block")
+    built = save(groups.applyInArrow(build, _PARTS), unsought="sum(unsought)")
+    if built.metrics["unsought"]:
+        _log.warning("%d benchmark items are too short to be sought", built.metrics["unsought"])
+    matches = read_together([scan_for(block) for block in range(blocks)])
+    built.release()
 
     best = "max(struct(n_words - distance AS kept, -start AS early, n_words, distance, start, end))"
-    leaks = union_all(map(scan_for, range(blocks))).groupBy("doc_id", "item_id")
-    if sum(unsought):
-        _log.warning("%d benchmark items are too short to be sought", sum(unsought))
+    leaks = matches.groupBy("doc_id", "item_id")
     fields = [f"best.{name}" for name in _Leak._fields[2:]]
     return leaks.agg(F.expr(f"{best} AS best")).select("doc_id", "item_id", *fields)
 
@@ -119,6 +148,17 @@ def _index_block(
     return _Block(_indexes(with_edits, recall), _indexes(verbatim, recall)), len(ids) - len(sought)
 
 
+def _packed(number: int, block: _Block, unsought: int) -> pa.Table:
+    """Return a pickled block as small rows, the first of which counts its unsought items."""
+    data = cloudpickle.dumps(block)
+    rows = [
+        {"block": number, "part": part, "data": data[start : start + _PART_BYTES], "unsought": 0}
+        for part, start in enumerate(range(0, len(data), _PART_BYTES))
+    ]
+    rows[0]["unsought"] = unsought
+    return pa.Table.from_pylist(rows)
+
+
 def _indexes(patterns: Iterable[_Pattern], recall: float) -> list["_Index"]:
     """Return one index for each group of about equally long patterns, the longest first."""
     by_size = defaultdict(list)

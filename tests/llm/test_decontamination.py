@@ -1,9 +1,11 @@
+import os
 import random
 from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 
 from edgeloom.llm import decontamination
 from edgeloom.llm.decontamination import find_leaks
@@ -121,6 +123,28 @@ def test_items_without_spaces_are_found_within_running_text(spark):
     ]
 
 
+def test_blocks_are_indexed_in_tasks_and_broadcast_one_at_a_time(spark, monkeypatch):
+    caller, patterns, broadcast = os.getpid(), decontamination._patterns, SparkContext.broadcast
+    sent = []
+
+    def in_a_task(*arguments):
+        assert os.getpid() != caller
+        return patterns(*arguments)
+
+    def alone(context, value):
+        assert not any(earlier._jbroadcast.isValid() for earlier in sent)
+        sent.append(broadcast(context, value))
+        return sent[-1]
+
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(decontamination, "_patterns", in_a_task)
+    monkeypatch.setattr(SparkContext, "broadcast", alone)
+    items = [" ".join(prose(seed, 250)) for seed in range(3)]
+    leaks = find_leaks(documents(spark, items), frame(spark, enumerate(items), ITEMS))
+    assert rows_of(leaks) == [(key, key, 250, 0, 0, len(item)) for key, item in enumerate(items)]
+    assert len(sent) > len(items)
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a " * 9)]), (["a " * 9], [])])
 def test_an_empty_table_has_no_leaks(spark, texts, items):
     assert find_leaks(documents(spark, texts), frame(spark, items, ITEMS)).collect() == []
