@@ -1,8 +1,11 @@
 """Exact betweenness, by the two passes of Brandes (2001) for all sources at once.
 
-The work is in proportion to the reachable pairs and their edges, not to the number of paths.
+The work is in proportion to the reachable pairs and their edges, not to the number of paths. Only
+the pairs of pieces that are too large for a task are ever stored or shuffled.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +13,48 @@ from edgeloom.functions.skew import chain_join
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.links import Links
-from edgeloom.operators.reachability import transitive_closure
+from edgeloom.operators.piece_search import PieceGraph
+from edgeloom.operators.pieces import MAX_PIECE_EDGES, split_by_paths
+from edgeloom.operators.reachability import closure_by_joins
 from edgeloom.plans.levels import sum_levels
-from edgeloom.plans.workspace import frees_intermediates, materialize
+from edgeloom.plans.workspace import frees_intermediates, materialize, save
 
 
 @frees_intermediates
-def betweenness(graph: Graph) -> DataFrame:
+def betweenness(graph: Graph, max_piece_edges: int = MAX_PIECE_EDGES) -> DataFrame:
     """Return ``(id, betweenness)``: the shares of other pairs' shortest paths through each vertex.
 
     Loops and parallel edges play no part.
     """
-    graph = graph.with_stored_pairs()
-    distances = transitive_closure(graph)
-    steps = materialize(_shortest_path_steps(graph, distances))
+    pieces = split_by_paths(save(directed_pairs(graph, loops=False)), max_piece_edges)
+    through = pieces.finish_small(_shares_in_pieces, f"id {graph.id_type}, betweenness DOUBLE")
+    if pieces.large:
+        through = through.union(_shares_by_joins(pieces.large.frame.select("src", "dst")))
+    everyone = through.union(graph.vertices.selectExpr("id", "0D"))
+    return everyone.groupBy("id").agg(F.expr("sum(betweenness) AS betweenness"))
+
+
+def _shares_in_pieces(edges: pa.Table) -> pa.Table:
+    """Do what ``_shares_by_joins`` does, on the arrays of small pieces."""
+    graph = PieceGraph(edges)
+    total = np.zeros(graph.size)
+    for reach in graph.search(graph.src, graph.src, graph.dst):
+        steps = np.stack([reach.tail, reach.head])
+        steps = steps[:, reach.hops[reach.head] > reach.hops[reach.tail]]
+        levels = np.split(steps, np.flatnonzero(np.diff(reach.hops[steps[0]])) + 1, axis=1)
+        paths, onward = (reach.hops == 0).astype(float), np.zeros(len(reach.hops))
+        for tail, head in levels:
+            np.add.at(paths, head, paths[tail])
+        for tail, head in reversed(levels[1:]):
+            np.add.at(onward, tail, 1 / paths[head] + onward[head])
+        np.add.at(total, reach.vertex, paths * onward)
+    return pa.table({"id": graph.ids, "betweenness": total}).filter(total != 0)
+
+
+def _shares_by_joins(pairs: DataFrame) -> DataFrame:
+    """Return ``(id, betweenness)`` once for each source whose shortest paths pass the vertex."""
+    distances, _ = closure_by_joins(pairs)
+    steps = materialize(_shortest_path_steps(pairs, distances))
     forwards = Links(steps)
     backwards = Links(steps.selectExpr("dst AS src", "src AS dst"))
 
@@ -35,16 +66,14 @@ def betweenness(graph: Graph) -> DataFrame:
     # Each way on from a stop to a later one carries one of the later stop's shortest paths.
     shares = backwards.send(paths, "sum(1 / n) AS n")
     onward = total(backwards, materialize(shares)).withColumnRenamed("n", "share")
-    through = paths.join(onward, "id").selectExpr("id.vertex AS id", "n * share AS betweenness")
-    everyone = through.union(graph.vertices.selectExpr("id", "0D"))
-    return everyone.groupBy("id").agg(F.expr("sum(betweenness) AS betweenness"))
+    return paths.join(onward, "id").selectExpr("id.vertex AS id", "n * share AS betweenness")
 
 
-def _shortest_path_steps(graph: Graph, distances: DataFrame) -> DataFrame:
+def _shortest_path_steps(pairs: DataFrame, distances: DataFrame) -> DataFrame:
     """Return the edges between stops ``(source, vertex)`` on the source's shortest paths."""
     extended = chain_join(
         distances.selectExpr("src", "dst AS via", "hops + 1 AS hops"),
-        directed_pairs(graph, loops=False).toDF("via", "dst"),
+        pairs.toDF("via", "dst"),
     )
     tight = extended.join(distances, ["src", "dst", "hops"], "semi")
     return tight.selectExpr(f"{_stop('via')} AS src", f"{_stop('dst')} AS dst")

@@ -47,6 +47,21 @@ def split_into_pieces(pairs: Saved, max_edges: int) -> Pieces:
     return split_by_size(Hubs(pairs.frame).join(pairs.frame, labels, "src"), max_edges)
 
 
+def split_by_paths(pairs: Saved, max_edges: int, end: str = "dst") -> Pieces:
+    """Divide stored, distinct pairs without loops so that all paths to a vertex lie in one piece.
+
+    No path passes through a vertex that no edge enters, so such a vertex ties nothing together,
+    however many edges it has: each joins the piece of its destination. With ``end="src"``, the
+    same holds for the paths from a vertex and the vertices that no edge leaves.
+    """
+    edges, hubs, other = pairs.frame, Hubs(pairs.frame), "src" if end == "dst" else "dst"
+    passable = edges.selectExpr(f"{end} AS id").distinct()
+    inner = save(hubs.join(edges.select("src", "dst"), passable, other, "semi"))
+    labelled = hubs.join(edges, weak_labels(inner), end, "left")
+    piece = f"coalesce(component, {end}) AS piece"
+    return split_by_size(labelled.selectExpr(*edges.columns, piece), max_edges)
+
+
 def split_by_size(edges: DataFrame, limit: int, size: str = "count(1)") -> Pieces:
     """Divide edges that have a ``piece`` by whether an SQL count over it is within a limit."""
     stored = save(edges)

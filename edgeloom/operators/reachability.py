@@ -1,11 +1,16 @@
 """Which vertices lead to which, and the edges that this makes superfluous."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.skew import Hubs, chain_join, salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import directed_pairs
+from edgeloom.operators.piece_search import PieceGraph
+from edgeloom.operators.pieces import MAX_PIECE_EDGES, split_by_paths
 from edgeloom.operators.strong_components import cycle_labels
 from edgeloom.plans.concurrency import run_together
 from edgeloom.plans.workspace import frees_intermediates, materialize, read_together, save
@@ -14,9 +19,13 @@ from edgeloom.plans.workspace import frees_intermediates, materialize, read_toge
 _NARROW_FRONT = 0.1
 
 
-def transitive_closure(graph: Graph) -> DataFrame:
+@frees_intermediates
+def transitive_closure(graph: Graph, max_piece_edges: int = MAX_PIECE_EDGES) -> DataFrame:
     """Return ``(src, dst, hops)`` for each pair of different vertices that a path joins."""
-    return _closure(directed_pairs(graph, loops=False))[0]
+    pieces = split_by_paths(save(directed_pairs(graph, loops=False)), max_piece_edges)
+    schema = f"src {graph.id_type}, dst {graph.id_type}, hops INT"
+    closure = pieces.finish_small(_closure_in_pieces, schema)
+    return closure.union(closure_by_joins(pieces.large.frame)[0]) if pieces.large else closure
 
 
 @frees_intermediates
@@ -39,7 +48,7 @@ def redundant_edges(graph: Graph) -> DataFrame:
         )
         .where("src <> dst")
     )
-    closure, bypassed = _closure(lifted.select("src", "dst").distinct())
+    closure, bypassed = closure_by_joins(lifted.select("src", "dst").distinct())
     witnesses = materialize(_smallest_between(bypassed, closure))
     return lifted.join(witnesses, ["src", "dst"]).selectExpr(
         "edge_src AS src", "edge_dst AS dst", "via"
@@ -75,7 +84,7 @@ def compare_reach(before: Graph, after: Graph) -> DataFrame:
     )
 
 
-def _closure(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def closure_by_joins(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the closure, and those of the pairs that the search met again by a longer way.
 
     The longest known shortest paths are extended until they lead nowhere new. While they are many,
@@ -129,3 +138,11 @@ def _smallest_between(pairs: DataFrame, closure: DataFrame) -> DataFrame:
     legs = closure.selectExpr("src AS leg_src", "dst AS leg_dst")
     confirmed = candidates.join(legs, ["leg_src", "leg_dst"])
     return confirmed.groupBy("src", "dst").agg(F.expr("min(via) AS via"))
+
+
+def _closure_in_pieces(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the closure of small pieces block by block, as it may be far larger than they are."""
+    graph = PieceGraph(pa.Table.from_batches(edges))
+    for reach in graph.search(graph.src, graph.src, graph.dst):
+        columns = [graph.ids.take(reach.origin), graph.ids.take(reach.vertex), reach.hops]
+        yield pa.record_batch(columns, ["src", "dst", "hops"]).filter(reach.hops > 0)
