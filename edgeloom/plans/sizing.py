@@ -6,8 +6,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 # A task that holds its rows in memory gets at least the first and at most the second number.
+# Python workers keep their peak memory while idle, and an executor may have several per core.
 MIN_TASK_ROWS = 20_000
-MAX_TASK_ROWS = 2_000_000
+MAX_TASK_ROWS = 250_000
 
 _MIN_PARTITION_BYTES = 4 << 20
 

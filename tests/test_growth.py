@@ -4,9 +4,9 @@ from itertools import pairwise
 
 import pytest
 
-from edgeloom.operators import piece_search, reachability
+from edgeloom.operators import components, piece_search, reachability
 from edgeloom.operators.betweenness import betweenness
-from edgeloom.plans import workspace
+from edgeloom.plans import sizing, workspace
 from tests import brute_force
 from tests.support import by_id, graph_of, in_order, rows_of
 
@@ -52,3 +52,18 @@ def test_betweenness_and_closure_of_small_and_large_pieces(spark):
 def test_the_closure_of_a_path_too_long_for_a_task(spark):
     closure = reachability.transitive_closure(graph_of(spark, list(pairwise(range(40)))), 10)
     assert rows_of(closure) == in_order((a, b, b - a) for b in range(40) for a in range(b))
+
+
+def test_a_task_merges_a_bounded_number_of_arcs_however_few_cores_share_them(spark, monkeypatch):
+    merge = components._merge_arcs
+
+    def checked_merge(arcs):
+        if len(arcs) > 600_000:
+            raise MemoryError(f"{len(arcs)} arcs at once")
+        return merge(arcs)
+
+    monkeypatch.setattr(components, "_merge_arcs", checked_merge)
+    monkeypatch.setattr(sizing, "MIN_TASK_ROWS", 10**9)
+    pairs = spark.range(400_000).selectExpr("id AS src", "id - id % 10 AS dst")
+    labels = components.weak_labels(workspace.save(pairs))
+    assert labels.where("component = id - id % 10").count() == 400_000
