@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from edgeloom.functions.skew import Hubs, chain_join, salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import directed_pairs
-from edgeloom.operators.piece_search import PieceGraph
+from edgeloom.operators.piece_search import PieceGraph, settle
 from edgeloom.operators.pieces import MAX_PIECE_EDGES, split_by_paths
 from edgeloom.operators.strong_components import cycle_labels
 from edgeloom.plans.concurrency import run_together
@@ -18,6 +19,10 @@ from edgeloom.plans.workspace import frees_intermediates, materialize, read_toge
 # A front with less than this share of the edges is compared only with its own sources' pairs.
 _NARROW_FRONT = 0.1
 
+# Bits that mark in which of two compared graphs an edge or a path exists.
+_BEFORE, _AFTER, _BOTH = 1, 2, 3
+_CHANGES = {"kept": _BOTH, "gained": _AFTER, "lost": _BEFORE}
+
 
 @frees_intermediates
 def transitive_closure(graph: Graph, max_piece_edges: int = MAX_PIECE_EDGES) -> DataFrame:
@@ -56,31 +61,26 @@ def redundant_edges(graph: Graph) -> DataFrame:
 
 
 @frees_intermediates
-def compare_reach(before: Graph, after: Graph) -> DataFrame:
+def compare_reach(before: Graph, after: Graph, max_piece_edges: int = MAX_PIECE_EDGES) -> DataFrame:
     """Tell for each vertex of two graphs over the same vertices how what leads to it has changed.
 
     The result is ``(id, kept, gained, lost, on_cycle_before, on_cycle_after)``. The counts are of
     the other vertices that reach it in both graphs, only in the second and only in the first.
     """
-
-    def marked(graph: Graph, mark: int) -> DataFrame:
-        """List the closure, in which a vertex reaches itself only if it lies on a cycle."""
-        graph = graph.with_stored_pairs()
-        closure, pairs = transitive_closure(graph).drop("hops"), directed_pairs(graph)
-        closing = pairs.join(closure.toDF("dst", "src"), ["src", "dst"], "semi")
-        circular = closing.union(pairs.where("src = dst")).selectExpr("src", "src AS dst")
-        return closure.union(circular).selectExpr("*", f"{mark} AS mark")
-
-    spark = before.vertices.sparkSession
-    old, new = run_together(spark, lambda: marked(before, 1), lambda: marked(after, 2))
-    pairs = old.union(new).groupBy("src", "dst").agg(F.expr("bit_or(mark) AS marks"))
-    everyone = pairs.union(before.vertices.selectExpr("id", "id", "0"))
-    return everyone.groupBy(F.expr("dst AS id")).agg(
-        F.expr("count_if(src <> dst AND marks = 3) AS kept"),
-        F.expr("count_if(src <> dst AND marks = 2) AS gained"),
-        F.expr("count_if(src <> dst AND marks = 1) AS lost"),
-        F.expr("bool_or(src = dst AND marks IN (1, 3)) AS on_cycle_before"),
-        F.expr("bool_or(src = dst AND marks IN (2, 3)) AS on_cycle_after"),
+    old = before.edges.selectExpr("src", "dst", f"{_BEFORE} AS mark")
+    new = after.edges.selectExpr("src", "dst", f"{_AFTER} AS mark")
+    pairs = materialize(_merge_marks(old, new))
+    pieces = split_by_paths(save(pairs.where("src <> dst")), max_piece_edges)
+    schema = f"id {before.id_type}, kept BIGINT, gained BIGINT, lost BIGINT, cycles INT"
+    changes = pieces.finish_small(_changes_in_pieces, schema)
+    if pieces.large:
+        changes = changes.union(_changes_by_joins(pieces.large.frame))
+    loops = pairs.where("src = dst").selectExpr("src", "0L", "0L", "0L", "marks")
+    everyone = changes.union(loops).union(before.vertices.selectExpr("id", "0L", "0L", "0L", "0"))
+    return everyone.groupBy("id").agg(
+        *[F.expr(f"sum({name}) AS {name}") for name in _CHANGES],
+        F.expr(f"(bit_or(cycles) & {_BEFORE}) > 0 AS on_cycle_before"),
+        F.expr(f"(bit_or(cycles) & {_AFTER}) > 0 AS on_cycle_after"),
     )
 
 
@@ -146,3 +146,41 @@ def _closure_in_pieces(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for reach in graph.search(graph.src, graph.src, graph.dst):
         columns = [graph.ids.take(reach.origin), graph.ids.take(reach.vertex), reach.hops]
         yield pa.record_batch(columns, ["src", "dst", "hops"]).filter(reach.hops > 0)
+
+
+def _merge_marks(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.union(new).groupBy("src", "dst").agg(F.expr("bit_or(mark) AS marks"))
+
+
+def _changes_by_joins(edges: DataFrame) -> DataFrame:
+    """Return ``(id, kept, gained, lost, cycles)`` for each pair that marked edges join."""
+
+    def marked(mark: int) -> DataFrame:
+        """List the closure, in which a vertex reaches itself only if it lies on a cycle."""
+        pairs = edges.where(f"(marks & {mark}) > 0").select("src", "dst")
+        closure = closure_by_joins(pairs)[0].drop("hops")
+        closing = pairs.join(closure.toDF("dst", "src"), ["src", "dst"], "semi")
+        circular = closing.selectExpr("src", "src AS dst")
+        return closure.union(circular).selectExpr("*", f"{mark} AS mark")
+
+    old, new = run_together(edges.sparkSession, lambda: marked(_BEFORE), lambda: marked(_AFTER))
+    counts = [f"bigint(src <> dst AND marks = {mark}) AS {name}" for name, mark in _CHANGES.items()]
+    cycles = "if(src = dst, marks, 0) AS cycles"
+    return _merge_marks(old, new).selectExpr("dst AS id", *counts, cycles)
+
+
+def _changes_in_pieces(edges: pa.Table) -> pa.Table:
+    """Search both graphs at once: a path keeps the marks that all of its edges have."""
+    graph, marks = PieceGraph(edges), edges["marks"].to_numpy()
+    counts = np.zeros((_BOTH + 1, graph.size), dtype=np.int64)
+    cycles = np.zeros(graph.size, dtype=marks.dtype)
+    for reach in graph.search(graph.src, graph.src, graph.dst):
+        is_origin, step_marks = reach.hops == 0, marks[reach.edge]
+        held = np.where(is_origin, _BOTH, 0).astype(marks.dtype)
+        settle(held, is_origin, (reach.tail, reach.head, step_marks), np.bitwise_and, np.bitwise_or)
+        np.add.at(counts, (held[~is_origin], reach.vertex[~is_origin]), 1)
+        closes = is_origin[reach.head]
+        closing_marks = held[reach.tail[closes]] & step_marks[closes]
+        np.bitwise_or.at(cycles, reach.vertex[reach.head[closes]], closing_marks)
+    changes = {name: counts[mark] for name, mark in _CHANGES.items()}
+    return pa.table({"id": graph.ids, **changes, "cycles": cycles}).filter(counts.any(axis=0))

@@ -67,3 +67,27 @@ def test_a_task_merges_a_bounded_number_of_arcs_however_few_cores_share_them(spa
     pairs = spark.range(400_000).selectExpr("id AS src", "id - id % 10 AS dst")
     labels = components.weak_labels(workspace.save(pairs))
     assert labels.where("component = id - id % 10").count() == 400_000
+
+
+def test_comparing_reach_stores_no_reachable_pairs(spark, saved):
+    before = graph_of(spark, FAN)
+    changes = by_id(reachability.compare_reach(before, before.filter_edges("dst <> 110")))
+    assert (changes[119], changes[219]) == ((9, 0, 11, False, False), (20, 0, 0, False, False))
+    assert max(table.rows for table in saved) <= len(FAN)
+
+
+@pytest.mark.parametrize("max_piece_edges", [MIXED_LIMIT, 100])
+def test_comparing_reach_in_small_and_large_pieces(spark, max_piece_edges):
+    edited = sorted({*MIXED, (4, 2), (13, 11), (6, 6), (6, 1)} - {(5, 3), (12, 11), (0, 1)})
+
+    def leading_to(vertex, edges):
+        reach = brute_force.distances(MIXED_IDS, edges)
+        on_cycle = any(vertex in reach[dst] for src, dst in edges if src == vertex)
+        return {other for other in reach if vertex in reach[other]} - {vertex}, on_cycle
+
+    expected = {}
+    for vertex in MIXED_IDS:
+        (old, was), (new, now) = leading_to(vertex, MIXED), leading_to(vertex, edited)
+        expected[vertex] = (len(old & new), len(new - old), len(old - new), was, now)
+    graphs = [graph_of(spark, edges, MIXED_IDS) for edges in (MIXED, edited)]
+    assert by_id(reachability.compare_reach(*graphs, max_piece_edges)) == expected
