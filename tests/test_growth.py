@@ -2,10 +2,12 @@
 
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from edgeloom.operators import components, piece_search, reachability
 from edgeloom.operators.betweenness import betweenness
+from edgeloom.operators.pieces import Pieces
 from edgeloom.plans import sizing, workspace
 from tests import brute_force
 from tests.support import by_id, graph_of, in_order, rows_of
@@ -91,3 +93,11 @@ def test_comparing_reach_in_small_and_large_pieces(spark, max_piece_edges):
         expected[vertex] = (len(old & new), len(new - old), len(old - new), was, now)
     graphs = [graph_of(spark, edges, MIXED_IDS) for edges in (MIXED, edited)]
     assert by_id(reachability.compare_reach(*graphs, max_piece_edges)) == expected
+
+
+def test_more_small_pieces_make_more_batches_and_not_larger_ones(spark):
+    pieces = Pieces(spark.range(4_000_000).selectExpr("id DIV 10 AS piece"), 4_000_000, None)
+    batches = pieces.finish_small(lambda edges: pa.table({"size": [len(edges)]}), "size BIGINT")
+    sizes = [row.size for row in batches.collect()]
+    assert sum(sizes) == 4_000_000
+    assert max(sizes) < 60_000
