@@ -30,6 +30,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_levels(frames: Iterable[DataFrame], first: int = 0) -> DataFrame:
+    """Return the rows of all frames with a ``level`` that numbers the frames from ``first``.
+
+    Spark divides the cores among the parts of a union, but then gives parts that are partitioned
+    alike to the same few tasks. Generating the columns anew keeps each level in tasks of its own.
+    """
+    return union_all(
+        frame.selectExpr(f"inline(array(struct(*, {level} AS level)))")
+        for level, frame in enumerate(frames, first)
+    )
+
+
 class Levels:
     """The stored results of a repeated step: level 0 is ``start``, level n + 1 its step from n.
 
@@ -58,9 +70,9 @@ class Levels:
         return read_together(self._tables)
 
     def _store(self, frames: Sequence[DataFrame]) -> None:
-        numbered = dict(enumerate(frames, len(self.sizes)))
-        counts = {f"size_{level}": f"count_if(level = {level})" for level in numbered}
-        table = save(union_all(_with_level(numbered[level], level) for level in numbered), **counts)
+        numbers = range(len(self.sizes), len(self.sizes) + len(frames))
+        counts = {f"size_{level}": f"count_if(level = {level})" for level in numbers}
+        table = save(union_levels(frames, numbers.start), **counts)
         self._tables.append(table)
         self.sizes += [table.metrics[name] for name in counts]
         self.last = table.part(f"level = {self.depth}", self.sizes[-1]).drop("level")
@@ -77,15 +89,15 @@ def sum_levels(
     """
     keys = [column for column in start.columns if column not in amounts]
     sums = [F.expr(f"sum({name}) AS {name}") for name in amounts]
-    lasts = [F.expr(f"sum({name}) FILTER (WHERE level = 1) AS last_{name}") for name in amounts]
+    is_last = f"level = {STEPS_PER_PLAN}"
+    lasts = [F.expr(f"sum({name}) FILTER (WHERE {is_last}) AS last_{name}") for name in amounts]
     growing = " OR ".join(f"last_{name} > {small_amount!r}D" for name in amounts)
     in_last = f"last_{amounts[0]} IS NOT NULL"
     counts = {"growing": f"count_if({growing})", "last": f"count_if({in_last})"}
 
     last, totals, gains = start, None, []
     while True:
-        *earlier, last = repeat(step, last, STEPS_PER_PLAN)
-        rows = _with_level(union_all(earlier), 0).unionByName(_with_level(last, 1))
+        rows = union_levels(repeat(step, last, STEPS_PER_PLAN), first=1)
         newest = save(rows.groupBy(*keys).agg(*sums, *lasts), **counts)
         finished = not newest.metrics["growing"]
         if finished or sum(table.rows for table in gains) > 2 * (totals or newest).rows:
@@ -101,7 +113,3 @@ def sum_levels(
         last = newest.part(in_last, newest.metrics["last"]).selectExpr(
             *keys, *[f"last_{name} AS {name}" for name in amounts]
         )
-
-
-def _with_level(frame: DataFrame, level: int) -> DataFrame:
-    return frame.selectExpr("*", f"{level} AS level")

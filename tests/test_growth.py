@@ -5,12 +5,13 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
+from edgeloom.markov import matrix
 from edgeloom.operators import components, piece_search, reachability
 from edgeloom.operators.betweenness import betweenness
 from edgeloom.operators.pieces import Pieces
 from edgeloom.plans import sizing, workspace
 from tests import brute_force
-from tests.support import by_id, graph_of, in_order, rows_of
+from tests.support import by_id, frame, graph_of, in_order, rows_of, spark_settings
 
 # Three chains from one hub, with about ten times as many reachable pairs as edges.
 FAN = [edge for first in (100, 200, 300) for edge in pairwise([0, *range(first, first + 20)])]
@@ -21,6 +22,9 @@ MIXED += [(0, 12), (12, 11), (11, 12), (11, 13), (0, 13), (0, 13)]
 MIXED_IDS = [*range(7), 11, 12, 13]
 MIXED_LIMIT = 7
 
+CELLS = "src BIGINT, dst BIGINT, value DOUBLE"
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def saved(monkeypatch):
@@ -101,3 +105,13 @@ def test_more_small_pieces_make_more_batches_and_not_larger_ones(spark):
     sizes = [row.size for row in batches.collect()]
     assert sum(sizes) == 4_000_000
     assert max(sizes) < 60_000
+
+
+def test_no_task_of_a_forecast_gathers_several_moves(spark):
+    cells = frame(spark, [(n, (n + 1) % 30, 1.0) for n in range(30)], CELLS)
+    with spark_settings(spark, NO_BROADCASTS):
+        result = matrix.forecast(cells, spark.range(30), moves=10)
+    expected = [(start, n, (start + n) % 30, 1.0) for start in range(30) for n in range(1, 11)]
+    assert rows_of(result) == in_order(expected)
+    written = set(rows_of(result.selectExpr("input_file_name()", "n")))
+    assert len({file for file, _ in written}) == len(written)
