@@ -12,9 +12,9 @@ from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.piece_search import PieceGraph, settle
 from edgeloom.operators.pieces import MAX_PIECE_EDGES, split_by_paths
-from edgeloom.operators.strong_components import cycle_labels
+from edgeloom.operators.strong_components import cycle_labels, smallest_on_cycle
 from edgeloom.plans.concurrency import run_together
-from edgeloom.plans.workspace import frees_intermediates, materialize, read_together, save
+from edgeloom.plans.workspace import Saved, frees_intermediates, materialize, read_together, save
 
 # A front with less than this share of the edges is compared only with its own sources' pairs.
 _NARROW_FRONT = 0.1
@@ -34,14 +34,38 @@ def transitive_closure(graph: Graph, max_piece_edges: int = MAX_PIECE_EDGES) ->
 
 
 @frees_intermediates
-def redundant_edges(graph: Graph) -> DataFrame:
+def redundant_edges(graph: Graph, max_piece_edges: int = MAX_PIECE_EDGES) -> DataFrame:
     """Return ``(src, dst, via)`` for the pairs that a longer path joins as well.
 
     ``via`` is the smallest vertex on such a path that shares a cycle with neither end, so all
     listed pairs can be removed at once. The search runs on the graph of strong components, whose
     names are their smallest ids, so that a large cycle does not square the work.
     """
-    pairs = save(directed_pairs(graph, loops=False))
+    pieces = split_by_paths(save(directed_pairs(graph, loops=False)), max_piece_edges)
+    schema = ", ".join(f"{name} {graph.id_type}" for name in ("src", "dst", "via"))
+    found = pieces.finish_small(_redundant_in_pieces, schema)
+    return found.union(_redundant_by_joins(pieces.large)) if pieces.large else found
+
+
+def _redundant_in_pieces(edges: pa.Table) -> pa.Table:
+    """Carry the smallest component passed so far along all paths from each component."""
+    graph = PieceGraph(edges)
+    component = smallest_on_cycle(graph.src, graph.dst, graph.size)
+    between = component[graph.src] != component[graph.dst]
+    src, dst, nothing = component[graph.src[between]], component[graph.dst[between]], graph.size
+    via = np.full(len(src), nothing)
+    for reach in graph.search(src, src, dst):
+        is_origin = reach.hops == 0
+        direct = is_origin[reach.tail]
+        steps = (reach.tail, reach.head, np.where(direct, nothing, reach.vertex[reach.tail]))
+        unreached = np.full(len(is_origin), nothing + 1)
+        smallest = settle(unreached, is_origin, steps, np.minimum, np.minimum)
+        via[reach.edge[direct]] = smallest[reach.head[direct]]
+    bypassed = edges.select(["src", "dst"]).filter(between).filter(via < nothing)
+    return bypassed.append_column("via", graph.ids.take(via[via < nothing]))
+
+
+def _redundant_by_joins(pairs: Saved) -> DataFrame:
     lifted = (
         Hubs(pairs.frame)
         .join_ends(pairs.frame, cycle_labels(pairs), "component", "left")

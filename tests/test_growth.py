@@ -115,3 +115,16 @@ def test_no_task_of_a_forecast_gathers_several_moves(spark):
     assert rows_of(result) == in_order(expected)
     written = set(rows_of(result.selectExpr("input_file_name()", "n")))
     assert len({file for file, _ in written}) == len(written)
+
+
+def test_finding_redundant_edges_stores_no_reachable_pairs(spark, saved):
+    edges = [*FAN, (0, 119), (205, 210)]
+    found = reachability.redundant_edges(graph_of(spark, edges))
+    assert rows_of(found) == [(0, 119, 100), (205, 210, 206)]
+    assert max(table.rows for table in saved) <= len(edges)
+
+
+def test_redundant_edges_of_small_and_large_pieces_with_string_ids(spark):
+    graph = graph_of(spark, [(f"v{src}", f"v{dst}") for src, dst in MIXED])
+    expected = [("v0", "v13", "v11"), ("v0", "v4", "v1"), ("v1", "v4", "v2")]
+    assert rows_of(reachability.redundant_edges(graph, MIXED_LIMIT)) == expected
