@@ -1,32 +1,74 @@
 """Critical-path schedules: when each vertex can and must come on the way to a target."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.skew import chain_join, salted_join
 from edgeloom.graph import Graph
+from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.links import Links
 from edgeloom.operators.longest_paths import longest_paths
-from edgeloom.operators.strong_components import strongly_connected_components
+from edgeloom.operators.piece_search import PieceGraph, settle
+from edgeloom.operators.pieces import MAX_PIECE_EDGES, split_by_paths
+from edgeloom.operators.strong_components import smallest_on_cycle, strongly_connected_components
 from edgeloom.plans.concurrency import run_together
 from edgeloom.plans.levels import Levels
-from edgeloom.plans.workspace import frees_intermediates, materialize
+from edgeloom.plans.workspace import frees_intermediates, materialize, save
 
 
 @frees_intermediates
-def schedules(graph: Graph, targets: Column | str) -> DataFrame:
+def schedules(
+    graph: Graph, targets: Column | str, max_piece_edges: int = MAX_PIECE_EDGES
+) -> DataFrame:
     """Return ``(target_id, id, earliest, latest)`` for each target and all that leads to it.
 
     Terms count from 1. Every edge leads to a later term, except that the vertices of a cycle share
     one. ``latest`` is the last term that does not delay the target.
     """
-    graph = graph.with_stored_pairs()
+    goals = graph.vertices.where(targets).selectExpr("id", "true AS at_target")
+    marked = graph.hubs.join(directed_pairs(graph, loops=False), goals, "dst", "left")
+    pairs = save(marked.fillna(False, ["at_target"]))
+    pieces = split_by_paths(pairs, max_piece_edges)
+    schema = f"target_id {graph.id_type}, id {graph.id_type}, earliest INT, latest INT"
+    plans = pieces.finish_small(_schedules_in_pieces, schema)
+    if pieces.large:
+        plans = plans.union(_schedules_by_joins(pieces.large.frame))
+    entered = pairs.frame.where("at_target").selectExpr("dst AS id").distinct()
+    alone = goals.join(entered, "id", "anti").selectExpr("id AS target_id", "id", "1", "1")
+    return materialize(plans.union(alone))
+
+
+def _schedules_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find longest paths in small pieces, where an edge within a cycle takes no term."""
+    edges = pa.Table.from_batches(batches)
+    graph = PieceGraph(edges)
+    component = smallest_on_cycle(graph.src, graph.dst, graph.size)
+    terms = (component[graph.src] != component[graph.dst]).astype(np.int32)
+    earliest = np.ones(graph.size, dtype=np.int32)
+    settle(earliest, earliest > 0, (graph.src, graph.dst, terms), np.add, np.maximum)
+    goals = graph.dst[edges["at_target"].to_numpy()]
+    for reach in graph.search(goals, graph.dst, graph.src):
+        is_goal, steps = reach.hops == 0, (reach.tail, reach.head, terms[reach.edge])
+        remaining = settle(is_goal.astype(np.int32) - 1, is_goal, steps, np.add, np.maximum)
+        ids = graph.ids.take(reach.origin), graph.ids.take(reach.vertex)
+        columns = [*ids, earliest[reach.vertex], earliest[reach.origin] - remaining]
+        yield pa.record_batch(columns, ["target_id", "id", "earliest", "latest"])
+
+
+def _schedules_by_joins(edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, src, false, dst, at_target) AS (id, is_target)")
+    ends = materialize(ends.groupBy("id").agg(F.expr("bool_or(is_target) AS is_target")))
+    graph = Graph(ends, edges.select("src", "dst"), checked=True).with_stored_pairs()
     members = materialize(strongly_connected_components(graph))
     between = graph.hubs.join_ends(graph.pairs, members, "component")
     between = between.selectExpr("src_component AS src", "dst_component AS dst").where("src <> dst")
     groups = members.where("id = component").select("id")
     acyclic = Graph(groups, materialize(between.distinct()), checked=True)
-    goals = members.join(graph.vertices.where(targets), "id", "semi").toDF("target_id", "id")
+    goals = members.join(ends.where("is_target"), "id", "semi").toDF("target_id", "id")
 
     depths, remaining = run_together(
         members.sparkSession,

@@ -9,6 +9,7 @@ from edgeloom.markov import matrix
 from edgeloom.operators import components, piece_search, reachability
 from edgeloom.operators.betweenness import betweenness
 from edgeloom.operators.pieces import Pieces
+from edgeloom.operators.schedules import schedules
 from edgeloom.plans import sizing, workspace
 from tests import brute_force
 from tests.support import by_id, frame, graph_of, in_order, rows_of, spark_settings
@@ -128,3 +129,23 @@ def test_redundant_edges_of_small_and_large_pieces_with_string_ids(spark):
     graph = graph_of(spark, [(f"v{src}", f"v{dst}") for src, dst in MIXED])
     expected = [("v0", "v13", "v11"), ("v0", "v4", "v1"), ("v1", "v4", "v2")]
     assert rows_of(reachability.redundant_edges(graph, MIXED_LIMIT)) == expected
+
+
+def test_a_schedule_stores_no_row_per_length_of_way(spark, saved):
+    edges = [(src, dst) for dst in range(25) for src in (dst - 2, dst - 1) if src >= 0]
+    plan = schedules(graph_of(spark, edges), "id = 24")
+    assert rows_of(plan) == in_order((24, n, n + 1, n + 1) for n in range(25))
+    assert max(table.rows for table in saved) <= len(edges)
+
+
+def test_schedules_of_small_and_large_pieces(spark):
+    graph = graph_of(spark, [*MIXED, (6, 4), (6, 13)], [*MIXED_IDS, 20])
+    plans = {
+        0: {0: (1, 1)},
+        4: {0: (1, 1), 1: (2, 2), 2: (3, 3), 3: (3, 3), 5: (3, 3), 6: (1, 3), 4: (4, 4)},
+        12: {0: (1, 1), 11: (2, 2), 12: (2, 2)},
+        13: {0: (1, 1), 11: (2, 2), 12: (2, 2), 6: (1, 2), 13: (3, 3)},
+        20: {20: (1, 1)},
+    }
+    expected = [(goal, n, *terms) for goal, plan in plans.items() for n, terms in plan.items()]
+    assert rows_of(schedules(graph, "id IN (0, 4, 12, 13, 20)", MIXED_LIMIT)) == in_order(expected)
