@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.functions.skew import salted_join
 from edgeloom.markov.visits import observed_moves
 from edgeloom.models.attributes import NeighbourVote
 from edgeloom.models.links import EdgeSuggester
@@ -59,21 +60,25 @@ def prerequisite_suggestion(
     graph = course_graph(spark, source)
     is_training = _before("recorded_at", cutoff)
     model = EdgeSuggester(graph.filter_edges(is_training), limit)
-    pair = ["src", "dst"]
 
     def check_baseline() -> DataFrame:
         later = directed_pairs(graph.filter_edges(~is_training), loops=False)
-        later = materialize(later.join(model.known_pairs, pair, "anti"))
-        baseline = model.suggest_baseline(later).selectExpr(*pair, "true AS by_baseline")
-        return materialize(later.join(baseline, pair, "left"))
+        later = materialize(later.join(model.known_pairs, ["src", "dst"], "anti"))
+        return materialize(_mark_found(later, model.suggest_baseline(later), "by_baseline"))
 
     suggestions, cases = run_together(spark, lambda: materialize(model.suggest()), check_baseline)
-    cases = cases.join(suggestions.selectExpr(*pair, "true AS by_model"), pair, "left")
-    report = accuracy_report(cases, "by_model", "by_baseline")
+    report = accuracy_report(_mark_found(cases, suggestions, "by_model"), "by_model", "by_baseline")
     _publish(spark, "prerequisite_suggestion", output, report)
     return suggestions.selectExpr("dst AS class_id", "position", "src AS prereq_id", "score")
 
 
+def _mark_found(pairs: DataFrame, suggestions: DataFrame, name: str) -> DataFrame:
+    """Tell which stored pairs were suggested. A vertex's few suggestions travel as one row."""
+    offers = suggestions.groupBy("dst").agg(F.expr("collect_list(src) AS offered"))
+    marked = salted_join(pairs, offers, "dst", "left")
+    return marked.selectExpr(*pairs.columns, f"array_contains(offered, src) AS {name}")
+
+
 def _before(column: str, cutoff: str) -> Column:
     return F.expr(f"{column} < TIMESTAMP_NTZ '{datetime.fromisoformat(cutoff)}'")
 

@@ -1,5 +1,7 @@
 """Suggesting incoming edges that a vertex probably lacks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,15 @@ from edgeloom.graph import Graph
 from edgeloom.operators.degrees import degrees
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.plans.concurrency import run_together
-from edgeloom.plans.sizing import fits_broadcast
+from edgeloom.plans.levels import union_all
+from edgeloom.plans.sizing import fits_broadcast, partition_count
 from edgeloom.plans.workspace import Saved, materialize, save
 
 _RELATIONS = ("upstream", "alongside")
 
+# The sources of a vertex travel as one array up to this depth, and as numbered rows beyond it.
+_MAX_ARRAY_DEPTH = 2_000
+
 
 class EdgeSuggester:
     """Proposes up to ``limit`` new sources per vertex, as ``(src, dst, score, position)``.
@@ -33,7 +39,7 @@ class EdgeSuggester:
     def __init__(self, graph: Graph, limit: int) -> None:
         self._limit = limit
         self.known_pairs = materialize(directed_pairs(graph, loops=False))
-        simple = Graph(graph.vertices, self.known_pairs, checked=True)
+        self._graph = simple = Graph(graph.vertices, self.known_pairs, checked=True)
         counted = save(degrees(simple, isolated=True), deepest=f"max(in_degree) + {limit + 1}")
         vertices = counted.frame.selectExpr(
             "id",
@@ -43,8 +49,8 @@ class EdgeSuggester:
         deepest = counted.metrics["deepest"] or 0
         self._popular, related = run_together(
             vertices.sparkSession,
-            lambda: _popular_sources(vertices, deepest),
-            lambda: _related_sources(simple, vertices, deepest),
+            lambda: _popular_sources(simple, vertices, deepest),
+            lambda: _related_sources(simple, vertices, deepest, limit),
         )
         self._related = related.frame
         self.rates = {relation: rate or 0.0 for relation, rate in related.metrics.items()}
@@ -53,57 +59,123 @@ class EdgeSuggester:
         """Rank by popularity and relation."""
         rates = ", ".join(f"if({name}, {rate!r}D, 0)" for name, rate in self.rates.items())
         either = f"1 - (1 - popularity) * (1 - greatest({rates}))"
-        related = self._related.selectExpr("src", "dst", f"{either} AS score")
-        candidates = self._popular.union(related).groupBy("src", "dst")
-        return self._best(candidates.agg(F.expr("max(score) AS score")))
+        related = self._related.where("NOT known").selectExpr("src", "dst", f"{either} AS score")
+        return self._best(self._popular.union(related))
 
     def suggest_baseline(self, wanted: DataFrame) -> DataFrame:
         """Rank by popularity alone, for the vertices that ``wanted`` names as ``dst``."""
         return self._best(self._popular.join(wanted.select("dst").distinct(), "dst", "semi"))
 
     def _best(self, candidates: DataFrame) -> DataFrame:
-        allowed = candidates.where("src <> dst").join(self.known_pairs, ["src", "dst"], "anti")
-        return top_per_group(allowed, ["dst"], [F.desc("score"), "src"], self._limit)
+        def rank(rows: DataFrame) -> DataFrame:
+            best = F.expr("if(bool_or(score IS NULL), NULL, max(score)) AS score")
+            allowed = rows.groupBy("src", "dst").agg(best).where("score IS NOT NULL")
+            return top_per_group(allowed, ["dst"], [F.desc("score"), "src"], self._limit)
+
+        return _per_destination(self._graph, candidates.where("src <> dst"), rank)
 
 
-def _popular_sources(vertices: DataFrame, deepest: int) -> DataFrame:
-    """Offer each vertex as many of the most popular sources as its ``depth``."""
+def _per_destination(
+    graph: Graph, rows: DataFrame, work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``work``, which groups within ``dst``, after a single shuffle by ``dst``.
+
+    The rows of hubs are left to the shuffles of ``work`` itself, which spread them over all tasks.
+    """
+    is_hub = graph.hubs.anywhere.salt_count("dst") > 1
+    gathered = rows.where(~is_hub).repartition(partition_count(graph.edges), "dst")
+    return work(gathered).union(work(rows.where(is_hub)))
+
+
+def _popular_sources(graph: Graph, vertices: DataFrame, deepest: int) -> DataFrame:
+    """Offer each vertex as many of the most popular sources as its ``depth``.
+
+    The edges that these sources already have are listed too, with a null score.
+    """
     ranking = number_rows(vertices.drop("depth"), [F.desc("popularity"), "id"], "slot")
     head = materialize(ranking.where(f"slot < {deepest}"))
+    known = graph.hubs.join(graph.edges, head.select("id"), "src", "semi")
     # Spark takes exploded rows for no larger than their source, and might broadcast those instead.
     head = head.hint("broadcast" if fits_broadcast(head) else "merge")
     readers = vertices.selectExpr("id AS dst", "depth")
     reads = explode_range(readers, "0L", "depth - 1", "slot", deepest)
-    return salted_join(reads, head, "slot").selectExpr("id AS src", "dst", "popularity AS score")
+    offers = salted_join(reads, head, "slot").selectExpr("id AS src", "dst", "popularity AS score")
+    return offers.unionByName(known, allowMissingColumns=True)
+
+
+def _related_sources(graph: Graph, vertices: DataFrame, deepest: int, limit: int) -> Saved:
+    """Offer each vertex its neighbours' most popular sources, and learn the relations' rates."""
+    if deepest <= _MAX_ARRAY_DEPTH:
+        offers = _read_short_lists(graph, graph.edges, vertices, limit)
+    else:
+        deep = materialize(vertices.where(f"depth > {_MAX_ARRAY_DEPTH}").select("id", "depth"))
+        short = graph.hubs.join(graph.edges, deep, "dst", "anti")
+        long = materialize(graph.hubs.join(graph.edges, deep, "dst"))
+        offers = _read_short_lists(graph, short, vertices, limit, long).unionByName(
+            _read_long_lists(graph, long.drop("depth"), vertices, deepest)
+        )
+
+    def merge(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy("src", "dst").agg(
+            F.expr("max(popularity) AS popularity"),
+            F.expr("bool_or(is_upstream) AS upstream"),
+            F.expr("bool_or(NOT is_upstream) AS alongside"),
+            F.expr("bool_or(is_upstream IS NULL) AS known"),
+        )
+        return merged.where("popularity IS NOT NULL").sortWithinPartitions("dst")
+
+    rows = offers.where("src <> dst").unionByName(graph.edges, allowMissingColumns=True)
+    rates = {name: f"avg(if({name}, int(known), NULL))" for name in _RELATIONS}
+    return save(_per_destination(graph, rows, merge), **rates)
 
 
-def _related_sources(graph: Graph, vertices: DataFrame, deepest: int) -> Saved:
-    """Offer each vertex the most popular sources of its neighbours, and learn the relations' rates.
+def _read_short_lists(
+    graph: Graph, edges: DataFrame, vertices: DataFrame, limit: int, *deep_edges: DataFrame
+) -> DataFrame:
+    """Return ``(src, dst, popularity, is_upstream)`` from the lists of sources that ``edges`` form.
 
-    All lists of sources are numbered in one run, so the head of a list is a range of slots.
+    ``deep_edges`` hold the rest of the graph's edges, with the ``depth`` of their destinations.
     """
-    entries = graph.hubs.join(graph.edges, vertices.drop("depth"), "src")
-    entries = number_rows(entries, ["dst", F.desc("popularity"), "src"], "slot")
-    lists = entries.groupBy(F.expr("dst AS id")).agg(
-        F.expr("min(slot) AS first"), F.expr("max(slot) AS last")
+    entries = graph.hubs.join(edges, vertices, "src")
+    lists = materialize(
+        entries.repartition(partition_count(graph.edges), "dst")
+        .groupBy(F.expr("dst AS id"))
+        .agg(F.expr("sort_array(collect_list(struct(-popularity AS rank, src, depth))) AS list"))
+        .selectExpr("id", "list.src AS sources", "list.rank AS ranks", "list.depth AS depths")
     )
-    facts = vertices.join(lists, "id", "left")
-    facts = materialize(facts.selectExpr("id", "struct(depth, first, last) AS list"))
-    neighbours = graph.hubs.join_ends(graph.edges, facts, "list").selectExpr(
-        "stack(2, dst, 'upstream', dst_list.depth, src_list.first, src_list.last,"
-        " src, 'alongside', src_list.depth, dst_list.first, dst_list.last)"
-        " AS (dst, relation, depth, first, last)"
+    depth = f"size(sources) + {limit + 1}L AS depth"
+    readers = lists.selectExpr("explode(sources) AS src", "id AS dst", depth)
+    upstream = graph.hubs.join(union_all([readers, *deep_edges]), lists.drop("depths"), "src")
+    alongside = lists.selectExpr("*", "inline(arrays_zip(sources, depths)) AS (dst, depth)")
+    length = "int(least(depth, size(sources)))"
+    head = f"inline(arrays_zip(slice(sources, 1, {length}), slice(ranks, 1, {length})))"
+    return union_all(
+        rows.selectExpr("dst", f"{head} AS (src, rank)").selectExpr(
+            "src", "dst", "-rank AS popularity", f"{is_upstream} AS is_upstream"
+        )
+        for rows, is_upstream in ((upstream, True), (alongside, False))
     )
-    reads = explode_range(neighbours, "first", "least(last, first + depth - 1)", "slot", deepest)
-    reads = materialize(reads.select("dst", "relation", "slot"))
-    related = (
-        salted_join(reads, entries.drop("dst"), "slot")
-        .where("src <> dst")
-        .groupBy("src", "dst")
-        .agg(
-            F.expr("max(popularity) AS popularity"),
-            *[F.expr(f"bool_or(relation = '{name}') AS {name}") for name in _RELATIONS],
+
+
+def _read_long_lists(
+    graph: Graph, edges: DataFrame, vertices: DataFrame, deepest: int
+) -> DataFrame:
+    """Do what ``_read_short_lists`` does, for lists of any length.
+
+    All lists are numbered in one run, so the head of a list is a range of slots.
+    """
+    entries = graph.hubs.join(edges, vertices.drop("depth"), "src")
+    entries = number_rows(entries, ["dst", F.desc("popularity"), "src"], "slot")
+    slots = F.expr("min(slot) AS first"), F.expr("max(slot) AS last")
+    lists = materialize(entries.groupBy(F.expr("dst AS id")).agg(*slots))
+    readers = union_all(
+        graph.hubs.join(graph.edges, lists, owner).selectExpr(
+            f"{reader} AS dst", f"{reader == 'dst'} AS is_upstream", "first", "last"
         )
-        .join(graph.edges.withColumn("exists", F.lit(1)), ["src", "dst"], "left")
+        for owner, reader in (("src", "dst"), ("dst", "src"))
     )
-    return save(related, **{name: f"avg(if({name}, nvl(exists, 0), NULL))" for name in _RELATIONS})
+    depths = vertices.selectExpr("id AS dst", "depth")
+    readers = salted_join(readers, depths, "dst", hot=graph.hubs.anywhere)
+    reads = explode_range(readers, "first", "least(last, first + depth - 1)", "slot", deepest)
+    reads = materialize(reads.select("dst", "is_upstream", "slot"))
+    return salted_join(reads, entries.drop("dst"), "slot").drop("slot")

@@ -6,13 +6,14 @@ import pyarrow as pa
 import pytest
 
 from edgeloom.markov import matrix
+from edgeloom.models import links
 from edgeloom.operators import components, piece_search, reachability
 from edgeloom.operators.betweenness import betweenness
 from edgeloom.operators.pieces import Pieces
 from edgeloom.operators.schedules import schedules
 from edgeloom.plans import sizing, workspace
-from tests import brute_force
-from tests.support import by_id, frame, graph_of, in_order, rows_of, spark_settings
+from tests import brute_force, support
+from tests.support import assert_same_rows, by_id, frame, graph_of, in_order, rows_of, spark_settings
 
 # Three chains from one hub, with about ten times as many reachable pairs as edges.
 FAN = [edge for first in (100, 200, 300) for edge in pairwise([0, *range(first, first + 20)])]
@@ -149,3 +150,22 @@ def test_schedules_of_small_and_large_pieces(spark):
     }
     expected = [(goal, n, *terms) for goal, plan in plans.items() for n, terms in plan.items()]
     assert rows_of(schedules(graph, "id IN (0, 4, 12, 13, 20)", MIXED_LIMIT)) == in_order(expected)
+
+
+def test_suggesting_stores_no_row_per_entry_read(spark, saved):
+    edges = [(src, dst) for src in range(8) for dst in range(10, 30)]
+    model = links.EdgeSuggester(graph_of(spark, edges), limit=5)
+    assert rows_of(model.suggest().where("dst = 0").select("src", "position")) == [
+        (n, n) for n in range(1, 6)
+    ]
+    assert max(table.rows for table in saved) <= len(edges)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lists_too_long_for_an_array_give_the_same_suggestions(spark, monkeypatch):
+    graph = graph_of(spark, support.random_edges(4, 40, 130, hub_share=0.25), range(40))
+    in_arrays = links.EdgeSuggester(graph, limit=2)
+    monkeypatch.setattr(links, "_MAX_ARRAY_DEPTH", 6)
+    in_rows = links.EdgeSuggester(graph, limit=2)
+    assert in_rows.rates == in_arrays.rates
+    assert_same_rows(in_rows.suggest().collect(), in_arrays.suggest().collect())
