@@ -5,6 +5,7 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
+from edgeloom.jobs.importance import ranked_graph_flows
 from edgeloom.markov import matrix
 from edgeloom.models import links
 from edgeloom.operators import components, piece_search, reachability
@@ -169,3 +170,21 @@ def test_lists_too_long_for_an_array_give_the_same_suggestions(spark, monkeypatc
     in_rows = links.EdgeSuggester(graph, limit=2)
     assert in_rows.rates == in_arrays.rates
     assert_same_rows(in_rows.suggest().collect(), in_arrays.suggest().collect())
+
+
+def test_flows_store_the_edges_once_and_shuffle_them_once_per_end(spark, saved, tmp_path):
+    def shuffles(plan):
+        """Count the shuffles of ``effort``, which a triplet carries as its edge's fourth field."""
+        children = [plan.children().apply(n) for n in range(plan.children().size())]
+        moves_edges = plan.nodeName() == "Exchange" and "edge:3" in plan.output().toString()
+        return moves_edges + sum(map(shuffles, children))
+
+    edges = [(src, dst, "REQUIRED", 1) for src in range(5) for dst in range(5, 10)]
+    strays = [(0, 99), (99, 5), (None, 5), (0, None)]
+    tables = support.write_tables(tmp_path, courses=zip(range(10)), prereqs=edges + strays)
+    with spark_settings(spark, NO_BROADCASTS):
+        flows = ranked_graph_flows(spark, tables)
+        assert shuffles(flows._jdf.queryExecution().executedPlan().initialPlan()) == 2
+    shares = flows.select("src", "dst", "weight", "inflow_share").collect()
+    assert_same_rows(shares, [(*edge[:2], 0.2, 0.2) for edge in edges])
+    assert max(table.rows for table in saved) < len(edges)
