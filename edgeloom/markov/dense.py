@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from edgeloom.functions.arrow import encode_ends
+from edgeloom.operators.piece_search import PieceGraph
 
 _MAX_STACK_CELLS = 2_000_000
 
@@ -52,6 +53,31 @@ def visit_classes(jumps: pa.Table) -> pa.Table:
     return pa.table({"src": ids.take(starts), "dst": ids.take(ends), "visits": visits})
 
 
+def visit_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each start the visits, as ``mass``, to every state that it reaches in its piece.
+
+    A move has a probability ``value``, and says whether its source ``is_start``. ``src_end_p`` and
+    ``dst_end_p`` are the chances that a visit ends with the next move from its two states.
+    """
+    moves = pa.Table.from_batches(batches)
+    graph = PieceGraph(moves)
+    end_p, is_start = np.zeros(graph.size), np.zeros(graph.size, dtype=bool)
+    end_p[graph.src], end_p[graph.dst] = moves["src_end_p"], moves["dst_end_p"]
+    is_start[graph.src] = moves["is_start"]
+    src = np.append(graph.src, np.arange(graph.size))
+    dst = np.append(graph.dst, np.full(graph.size, graph.size))
+    value = np.append(moves["value"], end_p)
+    jumps = pa.table({"piece": graph.piece[src], "p": value, "t": value})
+    layer, place = np.zeros((2, graph.size), dtype=np.int64)
+    for states, p, _ in _stacks(jumps, src, dst):
+        inner, visits = states[:, :-1], expected_visits(p[..., :-1], p[..., -1])
+        layer[inner], place[inner] = np.indices(inner.shape)
+        for reach in graph.search(inner[is_start[inner]], graph.src, graph.dst):
+            mass = visits[layer[reach.origin], place[reach.origin], place[reach.vertex]]
+            columns = [graph.ids.take(reach.origin), graph.ids.take(reach.vertex), mass]
+            yield pa.record_batch(columns, ["start_id", "id", "mass"])
+
+
 def expected_visits(p: np.ndarray, leave_p: np.ndarray) -> np.ndarray:
     """Invert ``I - p`` without subtracting, given what each row of ``p`` lacks to 1.
 

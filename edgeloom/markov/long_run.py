@@ -12,12 +12,13 @@ from edgeloom.functions.grouping import with_group_total
 from edgeloom.functions.skew import HotKeys, salted_join
 from edgeloom.graph import Graph
 from edgeloom.markov.classes import cells_by_class
-from edgeloom.markov.dense import balance_classes, leave_classes, visit_classes
+from edgeloom.markov.dense import balance_classes, leave_classes, visit_classes, visit_pieces
 from edgeloom.markov.reduction import MAX_DENSE_STATES, Reduction, reduce_classes
 from edgeloom.markov.tiles import TILE_STATES, SolvedClasses
 from edgeloom.operators.diffusion import Flow, diffuse
 from edgeloom.operators.links import Links
 from edgeloom.operators.paths import nearest_targets
+from edgeloom.operators.pieces import split_by_paths
 from edgeloom.operators.strong_components import cycle_labels
 from edgeloom.plans.levels import sum_levels, union_all
 from edgeloom.plans.workspace import frees_intermediates, materialize, save
@@ -83,24 +84,51 @@ def time_in_states(
 
     A visit lasts while it is in active states: those that are no exit but can still reach one. It
     begins at an active state that meets ``is_start``; both conditions are SQL on ``states``.
+
+    Where all that a visit can reach fits one dense matrix, it is solved at once. Other visits are
+    followed from class to class.
     """
     cells = materialize(transitions)
-    near = nearest_targets(Graph(states, cells, checked=True), is_exit)
-    active = near.where("hops > 0").select("id")
+    graph = Graph(states, cells, checked=True)
+    near = nearest_targets(graph, is_exit).where("hops > 0").selectExpr("id", "true AS goes_on")
+    moves = materialize(graph.hubs.join(cells.where("src <> dst"), near, "dst", "left"))
+    outlooks = moves.groupBy(F.expr("src AS id")).agg(
+        F.expr("sum(if(goes_on, 0D, value)) AS end_p"), F.expr("count(goes_on) = 0 AS is_last")
+    )
+    starts = states.selectExpr("id", f"({is_start}) IS TRUE AS is_start")
+    active = materialize(outlooks.join(near, "id", "semi").join(starts, "id"))
+
+    inner = moves.where("goes_on").select("src", "dst", "value")
+    inner = graph.hubs.join(inner, active.selectExpr("id", "end_p AS dst_end_p"), "dst")
+    inner = graph.hubs.join(inner, active.selectExpr("id", "end_p AS src_end_p", "is_start"), "src")
+    pieces = split_by_paths(save(inner), max_dense_states - 1, end="src")
+    schema = f"start_id {graph.id_type}, id {graph.id_type}, mass DOUBLE"
+    alone = active.where("is_start AND is_last")
+    parts = [
+        pieces.finish_small(visit_pieces, schema),
+        alone.selectExpr("id AS start_id", "id", "1 / end_p AS mass"),
+    ]
+    if pieces.large:
+        parts.append(_visits_by_class(cells, pieces.large.frame, max_dense_states))
+    return with_group_total(materialize(union_all(parts)), "start_id", "mass").selectExpr(
+        "start_id", "id", "mass AS expected_units", "mass / total AS share"
+    )
+
+
+def _visits_by_class(cells: DataFrame, moves: DataFrame, max_dense_states: int) -> DataFrame:
+    """Do what ``visit_pieces`` does, for the moves of pieces of any size."""
+    active = moves.selectExpr("explode(array(src, dst)) AS id").distinct()
     passage = _Passage(salted_join(cells, active.toDF("src"), "src", "semi"), max_dense_states)
     onward, within = Links(materialize(passage.onward())), Links(materialize(passage.visits()))
 
     def move_on(level: DataFrame) -> DataFrame:
         return onward.send(level, "sum(mass * p) AS mass", keys=["start_id"])
 
-    starts = states.where(is_start).join(active, "id", "semi")
+    starts = moves.where("is_start").selectExpr("src AS id").distinct()
     entering = starts.selectExpr("id AS start_id", "id", "1D AS mass")
     arrivals = sum_levels(entering, move_on, ["mass"])
     visits = within.send(arrivals, "sum(mass * visits) AS mass", keys=["start_id"])
-    visits = _with_eliminated_states(visits, passage.reduction, "start_id")
-    return with_group_total(visits, "start_id", "mass").selectExpr(
-        "start_id", "id", "mass AS expected_units", "mass / total AS share"
-    )
+    return _with_eliminated_states(visits, passage.reduction, "start_id")
 
 
 class _Passage:

@@ -11,13 +11,15 @@ from edgeloom.graph import Graph, GraphError
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.links import Links
 from edgeloom.plans.levels import STEPS_PER_PLAN, repeat, union_all
-from edgeloom.plans.workspace import frees_intermediates, materialize, save
+from edgeloom.plans.workspace import frees_intermediates, materialize, read_together, save
 
 # Within one plan, a route is extended even where a better one is already known. That is cheap for
 # a narrow front; a wide one is compared with the known routes more often.
 _WIDE_FRONT_ROWS = 1_000_000
 _WIDE_FRONT_STEPS = 2
 _NO_LIMIT = 2**31 - 1
+# Vertices with a final route are set aside once they number this share of the edges left.
+_SETTLED_SHARE = 0.1
 
 Condition = Column | str
 
@@ -85,13 +87,39 @@ def cheapest_paths(graph: Graph, sources: Condition, cost: str) -> DataFrame:
 
 @frees_intermediates
 def nearest_targets(graph: Graph, targets: Condition) -> DataFrame:
-    """Return ``(id, hops, target_id)`` where a target is in reach; ties go to the smallest."""
-    backwards = Links(materialize(directed_pairs(graph.reverse(), loops=False)))
+    """Return ``(id, hops, target_id)`` where a target is in reach; ties go to the smallest.
+
+    The first routes to reach a vertex include its best. Reached vertices are therefore set aside
+    with their edges, and the late steps of a few long routes read only what is left.
+    """
+    pairs = save(directed_pairs(graph.reverse(), loops=False))
+    backwards = Links(pairs.frame)
     start = graph.vertices.where(targets).selectExpr(
         "id", "struct(0 AS hops, id AS target_id) AS route"
     )
-    extended = "struct(route.hops + 1 AS hops, route.target_id AS target_id)"
-    return best_routes(backwards, start, extended).select("id", "route.*")
+
+    def step(level: DataFrame) -> DataFrame:
+        extended = "struct(route.hops + 1 AS hops, route.target_id AS target_id)"
+        return backwards.send(level, f"min({extended}) AS route")
+
+    front = materialize(start) if backwards.is_large else start
+    known, settled, previous, hops = [front], [], None, 0
+    while True:
+        steps = _WIDE_FRONT_STEPS if backwards.is_large and not previous else STEPS_PER_PLAN
+        hops += steps
+        routes = union_all([*known, *repeat(step, front, steps)])
+        best = routes.groupBy("id").agg(F.expr("min(route) AS route"))
+        table = save(best, front=f"count_if(route.hops = {hops})")
+        if previous:
+            previous.release()
+        if not table.metrics["front"]:
+            return read_together([*settled, table]).select("id", "route.*")
+        front = table.part(f"route.hops = {hops}", table.metrics["front"])
+        known, previous = [table.frame], table
+        if table.rows >= _SETTLED_SHARE * pairs.rows:
+            pairs = save(backwards.hubs.join(pairs.frame, table.frame.select("id"), "dst", "anti"))
+            backwards, known, previous = Links(pairs.frame), [], None
+            settled.append(table)
 
 
 @frees_intermediates

@@ -39,7 +39,7 @@ class PieceGraph:
         piece = pc.index_in(edges["piece"], value_set=pc.unique(edges["piece"])).to_numpy()
         ends = np.tile(piece.astype(np.int64), 2) * len(ids) + np.concatenate([src, dst])
         keys, ends = np.unique(ends, return_inverse=True)
-        owner = keys // len(ids)
+        self.piece = owner = keys // len(ids)
         self.ids, self.size = ids.take(keys % len(ids)), len(keys)
         self.src, self.dst = np.split(ends, 2)
         self._place = np.arange(self.size) - np.searchsorted(owner, owner)

@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 
 from edgeloom.jobs.importance import ranked_graph_flows
-from edgeloom.markov import matrix
+from edgeloom.markov import long_run, matrix
 from edgeloom.models import links
 from edgeloom.operators import components, piece_search, reachability
 from edgeloom.operators.betweenness import betweenness
+from edgeloom.operators.paths import nearest_targets
 from edgeloom.operators.pieces import Pieces
 from edgeloom.operators.schedules import schedules
 from edgeloom.plans import sizing, workspace
@@ -188,3 +189,23 @@ def test_flows_store_the_edges_once_and_shuffle_them_once_per_end(spark, saved,
     shares = flows.select("src", "dst", "weight", "inflow_share").collect()
     assert_same_rows(shares, [(*edge[:2], 0.2, 0.2) for edge in edges])
     assert max(table.rows for table in saved) < len(edges)
+
+
+def test_one_long_route_does_not_rewrite_all_nearer_vertices(spark, saved):
+    edges = [*((n, 0) for n in range(100, 200)), *((n + 1, n) for n in range(14))]
+    hops = {n: (n, 0) for n in range(15)} | dict.fromkeys(range(100, 200), (1, 0))
+    assert by_id(nearest_targets(graph_of(spark, edges), "id = 0")) == hops
+    assert sum(table.rows for table in saved if "route" in table.frame.columns) == len(hops)
+
+
+def test_a_longer_visit_takes_no_more_passes(spark, saved):
+    passes = []
+    for length in (3, 30):
+        ids = range(-2, length + 1)
+        cells = [(n, to, 0.5) for n in range(length) for to in (n + 1, -2)]
+        cells += [(length, -1, 1.0), (-2, -2, 0.75), (-2, -1, 0.25)]
+        states, before = frame(spark, zip(ids), "id BIGINT"), len(saved)
+        result = long_run.time_in_states(states, frame(spark, cells, CELLS), "true", "id = -1")
+        assert_same_rows(result.collect(), brute_force.time_in_states(ids, cells, ids, {-1}))
+        passes.append(len(saved) - before)
+    assert passes[0] == passes[1]
