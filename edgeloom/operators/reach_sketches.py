@@ -11,7 +11,7 @@ from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.links import Links
 from edgeloom.operators.walks import OPENING_STEPS, Walks
-from edgeloom.plans.levels import STEPS_PER_PLAN
+from edgeloom.plans.levels import STEPS_PER_PLAN, repeat, union_all, union_levels
 from edgeloom.plans.workspace import frees_intermediates, materialize, save
 
 # 2 ** 13 registers give a standard error of 1.2%.
@@ -20,11 +20,32 @@ SKETCH_BITS = 13
 
 @frees_intermediates
 def estimate_reach(graph: Graph, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """Return ``(id, reach)`` for every vertex: about how many others it reaches at any depth."""
-    levels = _sketch_levels(graph, sketch_bits, OPENING_STEPS + STEPS_PER_PLAN)
-    _advance_until_settled(levels)
-    others = F.expr("hll_sketch_estimate(hll_union_agg(sketch)) - 1 AS reach")
-    counts = levels.rows().groupBy("id").agg(others)
+    """Return ``(id, reach)`` for every vertex: about how many others it reaches at any depth.
+
+    Level n sketches the ends of a vertex's walks of n + 1 edges. Levels are added until the last
+    makes no sketch grow; then no later one can change a sketch either. They are united as they are
+    made, and only a vertex whose walks go on has its running sketch stored.
+    """
+    backwards = Links(materialize(directed_pairs(graph.reverse(), loops=False)))
+    successors = F.expr(f"hll_sketch_agg(xxhash64(src), {sketch_bits}) AS sketch")
+    seen = last = backwards.frame.groupBy(F.expr("dst AS id")).agg(successors)
+
+    def step(level: DataFrame) -> DataFrame:
+        return backwards.send(level, "hll_union_agg(sketch) AS sketch")
+
+    finished, senders = [], None
+    while True:
+        united = _unite_levels([seen, *repeat(step, last, STEPS_PER_PLAN)], sketch_bits)
+        table = save(united, grown="count_if(grown)", active="count(last)")
+        if not table.metrics["grown"]:
+            break
+        finished.append(table.frame.where("last IS NULL"))
+        active = table.part("last IS NOT NULL", table.metrics["active"])
+        seen, last = (active.selectExpr("id", f"{name} AS sketch") for name in ("seen", "last"))
+        senders = senders or table.rows
+        if 2 * table.metrics["active"] <= senders:
+            backwards, senders = backwards.narrowed(last), table.metrics["active"]
+    counts = union_all([*finished, table.frame]).select("id", "reach")
     return graph.vertices.select("id").join(counts, "id", "left").fillna(0, ["reach"])
 
 
@@ -57,27 +78,26 @@ def _sketch_levels(graph: Graph, bits: int, steps: int) -> Walks:
     return Walks(backwards, first, lambda links, level: links.send(level, united), steps)
 
 
-def _advance_until_settled(levels: Walks) -> None:
-    """Add levels until the last makes no sketch grow; then no later one can change a sketch either.
-
-    One running sketch is kept per vertex that is still active, so each level is read once.
-    """
+def _unite_levels(levels: list[DataFrame], bits: int) -> DataFrame:
+    """Return ``(id, reach, grown, seen, last)``, with sketches only for the last level's ids."""
+    is_last = f"level = {len(levels) - 1}"
     # United with itself, a sketch forgets the order of its updates, which would sway the estimate.
     before, after = (f"hll_sketch_estimate(hll_union({s}, {s}))" for s in ("before", "after"))
-    unread = levels.rows()
-    while levels.sizes[-1]:
-        depth = levels.depth
-        unions = (
-            unread.join(levels.last, "id", "semi")
-            .groupBy("id")
-            .agg(
-                F.expr(f"hll_union_agg(sketch) FILTER (WHERE level < {depth}) AS before"),
-                F.expr("hll_union_agg(sketch) AS after"),
-            )
+    return (
+        union_levels(levels)
+        .repartition("id")
+        .groupBy("id")
+        .agg(
+            F.expr(f"hll_union_agg(sketch) FILTER (WHERE NOT {is_last}) AS before"),
+            F.expr("hll_union_agg(sketch) AS after"),
+            F.expr(f"max(sketch) FILTER (WHERE {is_last}) AS last"),
+            F.expr(f"hll_sketch_agg(xxhash64(id), {bits}) AS itself"),
         )
-        running = save(unions, grown=f"count_if({before} <> {after})")
-        if not running.metrics["grown"]:
-            return
-        levels.advance()
-        so_far = running.frame.selectExpr("id", "after AS sketch", f"{depth} AS level")
-        unread = levels.rows().where(f"level > {depth}").unionByName(so_far)
+        .selectExpr(
+            "id",
+            "hll_sketch_estimate(hll_union(after, itself)) - 1 AS reach",
+            f"last IS NOT NULL AND {before} <> {after} AS grown",
+            "if(last IS NULL, NULL, after) AS seen",
+            "last",
+        )
+    )

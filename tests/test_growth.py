@@ -12,6 +12,7 @@ from edgeloom.operators import components, piece_search, reachability
 from edgeloom.operators.betweenness import betweenness
 from edgeloom.operators.paths import nearest_targets
 from edgeloom.operators.pieces import Pieces
+from edgeloom.operators.reach_sketches import estimate_reach
 from edgeloom.operators.schedules import schedules
 from edgeloom.plans import sizing, workspace
 from tests import brute_force, support
@@ -209,3 +210,10 @@ def test_a_longer_visit_takes_no_more_passes(spark, saved):
         assert_same_rows(result.collect(), brute_force.time_in_states(ids, cells, ids, {-1}))
         passes.append(len(saved) - before)
     assert passes[0] == passes[1]
+
+
+def test_estimating_reach_stores_no_row_per_level(spark, saved):
+    edges = [*pairwise(range(13)), (1, 0)]
+    reach = {n: 12 - n for n in range(13)} | {1: 12}
+    assert by_id(estimate_reach(graph_of(spark, edges))) == reach
+    assert max(table.rows for table in saved) <= len(edges)
