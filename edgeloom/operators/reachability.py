@@ -91,21 +91,25 @@ def compare_reach(before: Graph, after: Graph, max_piece_edges: int = MAX_PIECE_
     The result is ``(id, kept, gained, lost, on_cycle_before, on_cycle_after)``. The counts are of
     the other vertices that reach it in both graphs, only in the second and only in the first.
     """
-    old = before.edges.selectExpr("src", "dst", f"{_BEFORE} AS mark")
-    new = after.edges.selectExpr("src", "dst", f"{_AFTER} AS mark")
-    pairs = materialize(_merge_marks(old, new))
-    pieces = split_by_paths(save(pairs.where("src <> dst")), max_piece_edges)
+    old = before.edge_rows.selectExpr("src", "dst", f"{_BEFORE} AS mark")
+    new = after.edge_rows.selectExpr("src", "dst", f"{_AFTER} AS mark")
+    # Merging first checks each pair's ends once, and keeps those joins out of the merging tasks.
+    merged = materialize(_merge_marks(old, new))
+    both = Graph(before.vertices, merged, checked=before.checked and after.checked)
+    pieces = split_by_paths(save(both.edges.where("src <> dst")), max_piece_edges)
     schema = f"id {before.id_type}, kept BIGINT, gained BIGINT, lost BIGINT, cycles INT"
     changes = pieces.finish_small(_changes_in_pieces, schema)
     if pieces.large:
         changes = changes.union(_changes_by_joins(pieces.large.frame))
-    loops = pairs.where("src = dst").selectExpr("src", "0L", "0L", "0L", "marks")
+    # A loop brings no counts, so one at an unknown id ends up without any and is left out.
+    loops = merged.where("src = dst").selectExpr("src", "NULL", "NULL", "NULL", "marks")
     everyone = changes.union(loops).union(before.vertices.selectExpr("id", "0L", "0L", "0L", "0"))
-    return everyone.groupBy("id").agg(
+    totals = everyone.groupBy("id").agg(
         *[F.expr(f"sum({name}) AS {name}") for name in _CHANGES],
         F.expr(f"(bit_or(cycles) & {_BEFORE}) > 0 AS on_cycle_before"),
         F.expr(f"(bit_or(cycles) & {_AFTER}) > 0 AS on_cycle_after"),
     )
+    return totals.where("kept IS NOT NULL")
 
 
 def closure_by_joins(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -44,6 +44,29 @@ def saved(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The plans, as first made, of the intermediate tables that are written during the test."""
+    plans, frame_type = [], type(spark.range(0))
+    observe = frame_type.observe
+
+    def record(rows, *args):
+        plan = rows._jdf.queryExecution().executedPlan()
+        plans.append(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+        return observe(rows, *args)
+
+    monkeypatch.setattr(frame_type, "observe", record)
+    return plans
+
+
+def steps_of(plan, across_shuffles=True):
+    """Yield the nodes of a physical plan, or only those that run in the same tasks as its root."""
+    yield plan
+    for child in (plan.children().apply(n) for n in range(plan.children().size())):
+        if across_shuffles or child.nodeName() != "Exchange":
+            yield from steps_of(child, across_shuffles)
+
+
 def test_betweenness_stores_no_reachable_pairs(spark, saved, monkeypatch):
     monkeypatch.setattr(piece_search, "_BLOCK_STEPS", 50)
     ids = {end for edge in FAN for end in edge}
@@ -104,6 +127,32 @@ def test_comparing_reach_in_small_and_large_pieces(spark, max_piece_edges):
     assert by_id(reachability.compare_reach(*graphs, max_piece_edges)) == expected
 
 
+def test_comparing_reach_holds_one_join_at_most_in_a_task(spark, written):
+    before = graph_of(spark, FAN)
+    with spark_settings(spark, NO_BROADCASTS):
+        reachability.compare_reach(before, before.filter_edges("dst <> 110"))
+    for step in (step for plan in written for step in steps_of(plan)):
+        names = [held.nodeName() for held in steps_of(step, across_shuffles=False)]
+        assert names.count("SortMergeJoin") <= 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_comparing_reach_ignores_null_and_unknown_ends_and_repeats(spark):
+    strays = [(9, 9), (9, 1), (2, 9), (None, 1), (2, None), (None, None)]
+    ids = [1, 2, 3, 3, 4, None]
+    before = graph_of(spark, [(1, 2), (1, 2), (2, 3), (4, 4), *strays], ids)
+    after = graph_of(spark, [(1, 2), (2, 1), (4, 3), (4, 3), (8, 8), *strays], ids)
+    assert by_id(reachability.compare_reach(before, after)) == {
+        1: (0, 1, 0, False, True),
+        2: (1, 0, 0, False, True),
+        3: (0, 1, 2, False, False),
+        4: (0, 0, 0, True, False),
+        None: (0, 0, 0, False, False),
+    }
+    empty = graph_of(spark, [], [1])
+    assert by_id(reachability.compare_reach(empty, empty)) == {1: (0, 0, 0, False, False)}
+
+
 def test_more_small_pieces_make_more_batches_and_not_larger_ones(spark):
     pieces = Pieces(spark.range(4_000_000).selectExpr("id DIV 10 AS piece"), 4_000_000, None)
     batches = pieces.finish_small(lambda edges: pa.table({"size": [len(edges)]}), "size BIGINT")
