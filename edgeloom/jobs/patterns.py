prerequisite_pattern_audit: seek cycles only among the ends of long chains

Symptom: The audit read the whole catalog over and over, mostly to find a few short cycles.
Evidence: On 2.7 million edges it read 61.2 million rows. The two cycle searches each sampled, scanned and shuffled all edges and courses by themselves.
Fix: A course on a cycle ends chains of every length, so count the chains first and search only among the ends of the longest. Both searches share one plan, the chain count reuses the hubs already found, and a filter on chain length skips the other lengths' files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1275 -> 780 s, shuffle 6.70 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.64 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5187 -> 2954 s, shuffle 41.29 -> 15.03 GB, spill 0.65 -> 0.00 GB, read 22.33 -> 9.70 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1169 -> 809 s, shuffle 6.70 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.64 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -10,7 +10,6 @@ from edgeloom.operators.motif_counts import WalkCounter
 from edgeloom.operators.motifs import chain, cycle, find, flatten
 from edgeloom.plans.concurrency import run_together
 from edgeloom.plans.levels import union_all
-from edgeloom.plans.workspace import materialize
 from edgeloom.sources.tables import Source, chain_graph, course_graph
 
 FINAL_COURSE = "HYDR 690"
@@ -91,12 +90,9 @@ def prerequisite_pattern_audit(
     """Count the catalog's chains and short cycles, and the courses at which they end."""
     graph = course_graph(spark, source)
     counter = WalkCounter(graph)
-    chains, pairs, circles = run_together(
-        spark,
-        lambda: counter.chains(max_edges=5),
-        lambda: materialize(counter.cycles(2)),
-        lambda: materialize(counter.cycles(3)),
-    )
+    chains = counter.chains(max_edges=5)
+    cyclic = counter.cyclic_part(chains.where("length = 5"))
+    pairs, circles = run_together(spark, lambda: cyclic.cycles(2), lambda: cyclic.cycles(3))
     targets = graph.vertices.where(F.col("code") == code)
     named_counts = {
         "concat('chain', length + 1)": chains,

@@ -1,5 +1,7 @@
 """Counting chains and cycles without listing every match."""
 
+import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,29 @@ class WalkCounter:
     """Counts walks per vertex. Parallel edges are merged once and then enter as factors."""
 
     def __init__(self, graph: Graph) -> None:
-        self._merged = Graph(graph.vertices, materialize(graph.pairs), checked=True)
+        self._links = Links(materialize(graph.pairs), graph.hubs)
+        self._merged = Graph(graph.vertices.select("id"), self._links.frame, checked=True)
 
     def chains(self, max_edges: int) -> DataFrame:
         """Return ``(id, length, matches)``: the walks of 1 to ``max_edges`` edges ending there."""
-        links = Links(self._merged.edges)
-        first = links.frame.groupBy(F.expr("dst AS id")).agg(F.expr("sum(edges) AS matches"))
-        arriving = "sum(matches * edges) AS matches"
-        levels = Levels(first, lambda walks: links.send(walks, arriving), max_edges - 1)
-        return levels.rows().selectExpr("id", "level + 1 AS length", "matches")
+        links = self._links
+        ends = links.frame.groupBy(F.expr("dst AS id"))
+        first = ends.agg(F.expr("1 AS length"), F.expr("sum(edges) AS matches"))
+        # With the length stored as it is, a filter on it skips the files of other lengths.
+        arriving = ("max(length) + 1 AS length", "sum(matches * edges) AS matches")
+        levels = Levels(first, lambda walks: links.send(walks, *arriving), max_edges - 1)
+        return levels.rows().drop("level")
+
+    def cyclic_part(self, chains: DataFrame) -> "WalkCounter":
+        """Return a counter with the same cycles, given the rows of ``chains`` for one length.
+
+        A vertex on a cycle ends chains of every length, so all others can be left out.
+        """
+        vertices = materialize(self._merged.vertices.join(chains, "id", "semi"))
+        part = copy.copy(self)
+        part._links = self._links.narrowed(vertices)
+        part._merged = Graph(vertices, part._links.frame, checked=True)
+        return part
 
     def cycles(self, edges: int) -> DataFrame:
         """Return ``(id, matches)``: the walks of that many edges that start and end there."""

@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 
 from edgeloom.jobs.importance import ranked_graph_flows
+from edgeloom.jobs.patterns import prerequisite_pattern_audit
 from edgeloom.markov import long_run, matrix
 from edgeloom.models import links
-from edgeloom.operators import components, piece_search, reachability
+from edgeloom.operators import components, motif_counts, piece_search, reachability
 from edgeloom.operators.betweenness import betweenness
 from edgeloom.operators.paths import nearest_targets
 from edgeloom.operators.pieces import Pieces
@@ -241,6 +242,22 @@ def test_flows_store_the_edges_once_and_shuffle_them_once_per_end(spark, saved,
     assert max(table.rows for table in saved) < len(edges)
 
 
+def test_an_audit_seeks_cycles_only_among_the_ends_of_long_chains(spark, monkeypatch, tmp_path):
+    searched, find = [], motif_counts.find
+
+    def record(graph, pattern):
+        searched.append(rows_of(graph.edge_rows.select("src", "dst")))
+        return find(graph, pattern)
+
+    monkeypatch.setattr(motif_counts, "find", record)
+    circles = [(1, 2), (2, 1), (2, 3), (3, 1)]
+    shallow = [edge for n in range(10, 40) for edge in [(0, n), (n, n + 30), (n + 30, 1)]]
+    tables = support.write_tables(tmp_path, courses=zip(range(70)), prereqs=circles + shallow)
+    audit = by_id(prerequisite_pattern_audit(spark, tables))
+    assert (audit["cycle2"], audit["cycle3"]) == ((2, 2), (3, 3))
+    assert searched == [circles, circles]
+
+
 def test_one_long_route_does_not_rewrite_all_nearer_vertices(spark, saved):
     edges = [*((n, 0) for n in range(100, 200)), *((n + 1, n) for n in range(14))]
     hops = {n: (n, 0) for n in range(15)} | dict.fromkeys(range(100, 200), (1, 0))

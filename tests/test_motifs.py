@@ -4,11 +4,12 @@ from itertools import combinations
 import pytest
 
 from edgeloom import Graph, GraphError
+from edgeloom.jobs.patterns import prerequisite_pattern_audit
 from edgeloom.operators import triangles
 from edgeloom.operators.motifs import chain, cycle, find
 from edgeloom.plans.workspace import materialize
 from edgeloom.sources.tables import course_graph
-from tests import brute_force
+from tests import brute_force, support
 from tests.support import by_id, graph_of, in_order, plan_of, random_edges, rows_of, spark_settings
 
 IDS = range(12)
@@ -90,6 +91,39 @@ def test_filters_reach_the_scan_through_salted_joins(spark, sample_tables):
     assert "effort" not in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_an_audit_of_loops_repeats_and_stray_rows(spark, tmp_path):
+    courses = [(1,), (2, None, "HYDR 690"), (3,), (4,), (None,)]
+    strays = [(9, 9), (1, 9), (9, 1), (None, 1), (1, None), (None, None)]
+    edges = [(1, 2), (1, 2), (2, 1), (3, 3), (4, 3), *strays]
+    tables = support.write_tables(tmp_path, courses=courses, prereqs=edges)
+    assert by_id(prerequisite_pattern_audit(spark, tables)) == {
+        "chain2": (5, 3),
+        "chain3": (6, 3),
+        "chain4": (8, 3),
+        "chain5": (10, 3),
+        "chain6": (14, 3),
+        "chain5_to_target": (4, 1),
+        "cycle2": (5, 3),
+        "cycle3": (1, 1),
+    }
+
+
+def test_an_audit_counts_cycles_per_row_of_a_repeated_course(spark, tmp_path):
+    tables = support.write_tables(tmp_path, courses=zip([1, 2, 2]), prereqs=[(1, 2), (2, 1)])
+    audit = by_id(prerequisite_pattern_audit(spark, tables))
+    assert (audit["chain3"], audit["cycle2"]) == ((2, 2), (4, 2))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("edges", [[], [(1, 2)]])
+def test_an_audit_without_long_chains_lists_zeros(spark, tmp_path, edges):
+    tables = support.write_tables(tmp_path, courses=zip([1, 2]), prereqs=edges)
+    audit = by_id(prerequisite_pattern_audit(spark, tables))
+    assert audit.pop("chain2") == (len(edges), len(edges))
+    assert list(audit.values()) == [(0, 0)] * 7
+
+
 @pytest.fixture
 def spindle(spark):
     """One source and one sink, joined directly and through each of 5,000 middles."""
