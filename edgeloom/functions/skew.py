motif_diamond: store each edge once and only the routes that have a partner

Symptom: Finding diamonds read large intermediate tables again and again, and made the distinct edges twice.
Evidence: On 2.7 million edges it read 48.6 million rows: the edges, stored in both directions, four times, and 5.7 million two-edge routes three times, though most routes pair with nothing.
Fix: Store each ranked edge once, take degrees from the edge rows and reuse the hubs already found. Count routes with the same ends as they are made, and store and pair only those with a partner.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1260 -> 838 s, shuffle 7.46 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.73 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 872 -> 604 MB; at 6 GB of input CPU 23692 -> 3584 s, shuffle 76.74 -> 28.24 GB, spill 46.37 -> 0.00 GB, read 24.44 -> 10.53 GB, longest task 114 -> 15 s, peak JVM execution memory of a task 1510 -> 1007 MB; with hot keys, at 1 GB of input CPU 1451 -> 834 s, shuffle 7.46 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.73 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 872 -> 604 MB.

@@ -239,8 +239,14 @@ def many_to_many_join(left: Side, right: Side, *keys: str) -> DataFrame:
     return joined.drop(*salts, *more) if salts or more else joined
 
 
-def chain_join(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Join the stored tables ``first(src, via, ...)`` and ``second(via, dst, ...)``."""
+def chain_join(first: DataFrame, second: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Join the stored tables ``first(src, via, ...)`` and ``second(via, dst, ...)``.
+
+    Both are sampled for hot values of ``via``. Pass ``hot`` if those of ``second`` are known and
+    ``first`` has no others.
+    """
+    if hot:
+        return salted_join(second, first, "via", hot=hot, spread_by=["dst"])
     return many_to_many_join(
         Side(first, HotKeys(first, "via"), ["src"]),
         Side(second, HotKeys(second, "via"), ["dst"]),

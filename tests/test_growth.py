@@ -9,7 +9,7 @@ from edgeloom.jobs.importance import ranked_graph_flows
 from edgeloom.jobs.patterns import prerequisite_pattern_audit
 from edgeloom.markov import long_run, matrix
 from edgeloom.models import links
-from edgeloom.operators import components, motif_counts, piece_search, reachability
+from edgeloom.operators import components, motif_counts, piece_search, reachability, triangles
 from edgeloom.operators.betweenness import betweenness
 from edgeloom.operators.paths import nearest_targets
 from edgeloom.operators.pieces import Pieces
@@ -258,6 +258,13 @@ def test_an_audit_seeks_cycles_only_among_the_ends_of_long_chains(spark, monkeyp
     assert searched == [circles, circles]
 
 
+def test_diamonds_store_each_edge_once_and_no_route_without_a_partner(spark, saved):
+    # Both hubs lead to the same 300 vertices, from which nothing leads on.
+    edges = [(hub, n) for hub in (0, 1) for n in range(10, 310)] + [(2, 3), (2, 4), (3, 5), (4, 5)]
+    assert rows_of(triangles.diamonds(graph_of(spark, edges))) == [(2, 3, 4, 5)]
+    assert [table.rows for table in saved] == [len(edges), 2]
+
+
 def test_one_long_route_does_not_rewrite_all_nearer_vertices(spark, saved):
     edges = [*((n, 0) for n in range(100, 200)), *((n + 1, n) for n in range(14))]
     hops = {n: (n, 0) for n in range(15)} | dict.fromkeys(range(100, 200), (1, 0))

@@ -157,6 +157,24 @@ def test_diamonds(spark):
     assert rows_of(triangles.diamonds(graph_of(spark, edges))) == in_order(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("bucket_routes", [1, 256])
+@pytest.mark.parametrize("busiest", [1, 2, 4])
+def test_diamonds_ignore_repeats_and_stray_rows(spark, monkeypatch, busiest, bucket_routes):
+    monkeypatch.setattr(triangles, "_BUCKET_ROUTES", bucket_routes)
+    edges = [(1, 2), (1, 2), (1, 3), (1, 5), (2, 4), (3, 4), (5, 4), (6, 2), (6, 3), (3, 3)]
+    strays = [(1, 9), (9, 4), (1, None), (None, 4), (None, None), *[(busiest, 9)] * 20]
+    graph = graph_of(spark, edges + strays, [1, 2, 3, 3, 4, 5, 6, None])
+    expected = [(1, 2, 3, 4), (1, 2, 5, 4), (1, 3, 5, 4), (6, 2, 3, 4)]
+    assert rows_of(triangles.diamonds(graph)) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("edges", [[], [(1, 1)], [(1, 2), (2, 3)]])
+def test_a_graph_without_diamonds(spark, edges):
+    assert rows_of(triangles.diamonds(graph_of(spark, edges, [1, 2, 3]))) == []
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_triangle_counts(spark):
     edges = random_edges(11, 30, 150, hub_share=0.2)
