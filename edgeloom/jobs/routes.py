@@ -12,6 +12,7 @@ from edgeloom.operators import paths, reach_sketches, reachability
 from edgeloom.operators.edits import apply_edits
 from edgeloom.operators.longest_paths import longest_paths
 from edgeloom.operators.schedules import schedules
+from edgeloom.plans.sizing import shuffle_partitions
 from edgeloom.plans.workspace import materialize
 from edgeloom.sources.tables import PREREQUISITE_ENDS, Source, course_graph, read_table
 
@@ -92,7 +93,9 @@ def prerequisite_edit_impact(spark: SparkSession, source: Source) -> DataFrame:
     edits = read_table(spark, source, "prereq_edits").withColumnsRenamed(PREREQUISITE_ENDS)
     after = Graph(before.vertices, materialize(apply_edits(before.edge_rows, edits, "recorded_at")))
     impact = reachability.compare_reach(before, after)
-    return before.vertices.select("id", "code").join(impact, "id")
+    # A stated partition count keeps Spark from packing the join into a few tasks that spill.
+    codes = before.vertices.select("id", "code").repartition(shuffle_partitions(spark), "id")
+    return codes.join(impact, "id")
 
 
 def approx_unlock_counts(spark: SparkSession, source: Source) -> DataFrame:

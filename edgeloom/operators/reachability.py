@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.skew import Hubs, chain_join, salted_join
+from edgeloom.functions.skew import HotKeys, Hubs, chain_join, salted_join
 from edgeloom.graph import Graph
 from edgeloom.operators.edge_lists import directed_pairs
 from edgeloom.operators.piece_search import PieceGraph, settle
 from edgeloom.operators.pieces import MAX_PIECE_EDGES, split_by_paths
 from edgeloom.operators.strong_components import cycle_labels, smallest_on_cycle
 from edgeloom.plans.concurrency import run_together
+from edgeloom.plans.sizing import shuffle_partitions
 from edgeloom.plans.workspace import Saved, frees_intermediates, materialize, read_together, save
 
 # A front with less than this share of the edges is compared only with its own sources' pairs.
@@ -94,8 +95,11 @@ def compare_reach(before: Graph, after: Graph, max_piece_edges: int = MAX_PIECE_
     old = before.edge_rows.selectExpr("src", "dst", f"{_BEFORE} AS mark")
     new = after.edge_rows.selectExpr("src", "dst", f"{_AFTER} AS mark")
     # Merging first checks each pair's ends once, and keeps those joins out of the merging tasks.
-    merged = materialize(_merge_marks(old, new))
-    both = Graph(before.vertices, merged, checked=before.checked and after.checked)
+    repeats = HotKeys(old.union(new), "src", "dst", spread_by=())
+    merged = materialize(_merge_marks(old, new, shuffle_first=not repeats.salts))
+    # A stated partition count keeps Spark from packing the join into a few tasks that spill.
+    ids = before.vertices.select("id").repartition(shuffle_partitions(merged.sparkSession), "id")
+    both = Graph(ids, merged, checked=before.checked and after.checked)
     pieces = split_by_paths(save(both.edges.where("src <> dst")), max_piece_edges)
     schema = f"id {before.id_type}, kept BIGINT, gained BIGINT, lost BIGINT, cycles INT"
     changes = pieces.finish_small(_changes_in_pieces, schema)
@@ -176,8 +180,12 @@ def _closure_in_pieces(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch(columns, ["src", "dst", "hops"]).filter(reach.hops > 0)
 
 
-def _merge_marks(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.union(new).groupBy("src", "dst").agg(F.expr("bit_or(mark) AS marks"))
+def _merge_marks(old: DataFrame, new: DataFrame, shuffle_first: bool = False) -> DataFrame:
+    """Unless a pair is hot, ``shuffle_first`` spares each reading task a table of all its rows."""
+    rows = old.union(new)
+    if shuffle_first:
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), "src", "dst")
+    return rows.groupBy("src", "dst").agg(F.expr("bit_or(mark) AS marks"))
 
 
 def _changes_by_joins(edges: DataFrame) -> DataFrame:

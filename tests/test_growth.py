@@ -137,6 +137,13 @@ def test_comparing_reach_holds_one_join_at_most_in_a_task(spark, written):
         assert names.count("SortMergeJoin") <= 1
 
 
+def test_comparing_reach_holds_no_rows_while_it_reads_the_graphs(spark, written):
+    before = graph_of(spark, FAN)
+    reachability.compare_reach(before, before.filter_edges("dst <> 110"))
+    shuffle = next(step for step in steps_of(written[0]) if step.nodeName() == "Exchange")
+    assert "HashAggregate" not in [step.nodeName() for step in steps_of(shuffle)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_comparing_reach_ignores_null_and_unknown_ends_and_repeats(spark):
     strays = [(9, 9), (9, 1), (2, 9), (None, 1), (2, None), (None, None)]
